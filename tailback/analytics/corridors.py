@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from tailback.analytics.quality import IMPACT_TOLERANCE
 from tailback.functions.roads import impact, total
-from tailback.functions.times import local_start_day
+from tailback.functions.times import is_working_day, working_day_number
 from tailback.operators import summaries
 from tailback.operators.joins import lookup
 from tailback.operators.labels import drop_flagged, duplicate_labels
 from tailback.operators.ordered import merge_intervals, split_at_midnight
 from tailback.operators.scoping import corridor_members, on_segments
-from tailback.operators.scoring import score_occurrences, with_epoch_span
+from tailback.operators.scoring import score_occurrences, with_epoch_span, with_start_day
 
 COMPARISON_DAYS = 56
 
@@ -56,11 +56,12 @@ def corridor_hour_summaries(traffic: CorridorTraffic) -> DataFrame:
 
 def daily_corridor_impact(traffic: CorridorTraffic) -> DataFrame:
     """``occurrences`` and ``impact_factor`` per corridor and local start date that has any."""
-    per_segment = traffic.rows.groupBy("xd_seg_id", local_start_day().alias("date_et")).agg(
+    dated = with_start_day(traffic.rows).where("date_et IS NOT NULL")
+    per_segment = dated.groupBy("xd_seg_id", "date_et").agg(
         F.count("*").alias("occurrences"), total(impact()).alias("impact_factor")
     )
     return (
-        traffic.by_corridor(per_segment.where("date_et IS NOT NULL"))
+        traffic.by_corridor(per_segment)
         .groupBy("corridor_id", "date_et")
         .agg(*[F.sum(name).alias(name) for name in ("occurrences", "impact_factor")])
     )
@@ -123,6 +124,38 @@ def corridor_congested_time(traffic: CorridorTraffic) -> DataFrame:
     )
 
 
+def lane_opening_hours(traffic: CorridorTraffic, least_share: float = 0.2) -> DataFrame:
+    """When a part-time lane would be needed: each corridor's runs of often congested hours.
+
+    An hour qualifies if a queue is counted in it on ``least_share`` of the working days between the
+    corridor's first and last queue. ``impact_share`` is the run's part of all working-day impact.
+    """
+    corridor = Window.partitionBy("corridor_id")
+    day = working_day_number(F.col("date_et"))
+    hours = (
+        corridor_hour_summaries(traffic)
+        .where(is_working_day(F.col("date_et")))
+        .groupBy("corridor_id", "hour")
+        .agg(
+            (F.expr("count_if(count > 0)") / (F.max(day) - F.min(day) + 1)).alias("share"),
+            F.sum("impact_factor").alias("impact"),
+        )
+        .withColumn("all_impact", F.sum("impact").over(corridor))
+    )
+    return (
+        hours.where(F.col("share") >= least_share)
+        .withColumn("run", F.col("hour") - F.row_number().over(corridor.orderBy("hour")))
+        .groupBy("corridor_id", "run")
+        .agg(
+            F.min("hour").alias("first_hour"),
+            F.max("hour").alias("last_hour"),
+            F.avg("share").alias("congested_share"),
+            F.try_divide(F.sum("impact"), F.max("all_impact")).alias("impact_share"),
+        )
+        .drop("run")
+    )
+
+
 def corridor_box_duplicates(labels: DataFrame, corridors: DataFrame) -> DataFrame:
     """The flagged label rows that have each corridor's direction and their head in its box.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tailback.functions.geo import usable_point
 from tailback.functions.roads import total
-from tailback.functions.times import month_start
+from tailback.functions.times import is_working_day, month_start, working_day_number
 from tailback.operators.graph import connected_components
 from tailback.operators.joins import lookup
 from tailback.operators.ordered import rank_with_totals, running_totals
@@ -20,7 +20,6 @@ from tailback.storage.scratch import materialize
 
 LOCATION = ["to_intersection_name", "direction"]
 
-_WORKING_DAY = "weekday(date_et) < 5"
 _CELLS_PER_DEGREE = 100
 _GRID_WIDTH = 400 * _CELLS_PER_DEGREE
 
@@ -69,7 +68,7 @@ def peak_period_by_location(facts: DataFrame, hours: int = 3) -> DataFrame:
     """Each location's worst run of consecutive clock hours on working days; it may wrap at 24."""
     profile = (
         dated(located(facts))
-        .where(_WORKING_DAY)
+        .where(is_working_day(F.col("date_et")))
         .groupBy(*LOCATION)
         .agg(*[F.expr(f"sum(greatest({cell}, 0d)) AS {cell}") for cell in CELLS])
     )
@@ -154,14 +153,13 @@ def unusual_days(facts: DataFrame, deviations: float = 5, least_days: int = 10)
 
 def recurring_streaks(facts: DataFrame) -> DataFrame:
     """Runs of two or more consecutive working days on which a location jammed."""
-    working_day = F.expr("floor((unix_date(date_et) - weekday(date_et)) / 7) * 5 + weekday(date_et)")
     by_day = Window.partitionBy(*LOCATION).orderBy("date_et")
     return (
         dated(located(facts))
-        .where(_WORKING_DAY)
+        .where(is_working_day(F.col("date_et")))
         .groupBy(*LOCATION, "date_et")
         .agg(total("total_impact_factor").alias("impact_factor"))
-        .withColumn("streak", working_day - F.row_number().over(by_day))
+        .withColumn("streak", working_day_number(F.col("date_et")) - F.row_number().over(by_day))
         .groupBy(*LOCATION, "streak")
         .agg(
             F.min("date_et").alias("first_day"),

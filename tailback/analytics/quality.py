@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tailback.functions.geo import usable_point
 from tailback.functions.roads import impact, total
-from tailback.functions.times import local_day_at, month_start
+from tailback.functions.times import epoch_seconds, local_day_at, month_start, parse_epoch_seconds
+from tailback.operators.computed import with_computed
 from tailback.operators.joins import lookup
 from tailback.operators.labels import DUPLICATE, GENUINE, mark_flagged
-from tailback.operators.scoring import parse_utc_times, with_epoch_span
+from tailback.operators.revisions import latest_occurrences
+from tailback.operators.scoring import EDGES, derive_columns, parse_utc_times, with_epoch_span
 from tailback.operators.summaries import unpivot_hours, with_day_total
-from tailback.schemas import DIRECTIONS, TEXT_LIMITS
+from tailback.schemas import CELLS, DIRECTIONS, TEXT_LIMITS
 from tailback.sources import workbooks
 from tailback.sources.deliveries import ARCHIVE_SUFFIX, read_zipped_occurrences
 from tailback.sources.files import stored_files
@@ -19,6 +21,8 @@ from tailback.storage.scratch import materialize
 # Two impacts count as equal if they agree to this much.
 IMPACT_TOLERANCE = 0.005
 
+_READING = ("start_date_utc", "end_date_utc", "max_duration_minutes", "max_length_miles")
+
 
 def with_faults(occurrences: DataFrame, segment_map: DataFrame) -> DataFrame:
     """Add ``faults``, the names of all the checks that a raw occurrence fails."""
@@ -81,6 +85,95 @@ def allocation_loss_audit(facts: DataFrame) -> DataFrame:
     )
 
 
+def audit_stored_facts(facts: DataFrame) -> DataFrame:
+    """Stored rows whose derived columns are not what their UTC times, minutes and miles give.
+
+    ``wrong_columns`` names those columns, and ``impact_error`` is how much more impact the stored
+    cells hold than they should.
+    """
+    clocks = [f"{edge}_date_et" for edge in EDGES]
+    clocks += [f"{edge}_{part}_et" for edge in EDGES for part in ("hour", "minute")]
+    amounts = ["total_impact_factor", *CELLS]
+    derived = F.expr(f"struct({', '.join(clocks)}, array({', '.join(amounts)}) AS amounts)")
+    both = derive_columns(facts.withColumn("stored", derived).drop(*clocks, *amounts))
+
+    clocks_differ = ", ".join(f"stored.{name} IS DISTINCT FROM fresh.{name}" for name in clocks)
+    amounts_differ = f"(a, b) -> coalesce(abs(a - b) > {IMPACT_TOLERANCE}d, a IS DISTINCT FROM b)"
+    differ = f"array({clocks_differ}) || zip_with(stored.amounts, fresh.amounts, {amounts_differ})"
+    names = ", ".join(f"'{name}'" for name in clocks + amounts)
+    wrong = f"zip_with({differ}, array({names}), (differs, name) -> if(differs, name, NULL))"
+    stored_sum, fresh_sum = (
+        f"aggregate(slice({side}.amounts, 2, 24), 0d, (total, cell) -> total + coalesce(cell, 0))"
+        for side in ("stored", "fresh")
+    )
+    return (
+        both.withColumn("fresh", derived)
+        .transform(with_computed, {"wrong_columns": F.array_compact(F.expr(wrong))})
+        .where("array_size(wrong_columns) > 0")
+        .selectExpr(
+            "id", "start_date_utc", "wrong_columns", f"{stored_sum} - {fresh_sum} AS impact_error"
+        )
+    )
+
+
+def reconcile_feed_with_facts(
+    occurrences: DataFrame, labels: DataFrame, facts: DataFrame
+) -> DataFrame:
+    """Per start day and ``state``: how many ids the feed and the fact table agree or differ on.
+
+    An id is ``flagged`` (stored although it is a duplicate), ``missing`` (delivered, not stored),
+    ``undelivered`` (stored only), ``outdated`` (stored with another than its latest reading),
+    ``repeated`` or ``current``. The states say whether to purge, merge or compact.
+    """
+    delivered = parse_utc_times(latest_occurrences(occurrences)).select(
+        F.substring("id", 1, TEXT_LIMITS["id"]).alias("id"), F.struct(*_READING).alias("latest")
+    )
+    stored = facts.where("id IS NOT NULL").select("id", F.struct(*_READING).alias("stored"))
+    ids = (
+        delivered.unionByName(stored, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(
+            F.max("latest").alias("latest"),
+            F.min("stored").alias("lowest"),
+            F.max("stored").alias("highest"),
+            F.count("stored").alias("copies"),
+        )
+    )
+    state = """CASE WHEN flagged THEN 'flagged'
+                    WHEN copies = 0 THEN 'missing'
+                    WHEN latest IS NULL THEN 'undelivered'
+                    WHEN lowest != latest OR highest != latest THEN 'outdated'
+                    WHEN copies > 1 THEN 'repeated'
+                    ELSE 'current' END AS state"""
+    start = epoch_seconds(F.expr("coalesce(latest, highest).start_date_utc"))
+    return (
+        mark_flagged(ids, labels)
+        .where("copies > 0 OR NOT flagged")
+        .groupBy(local_day_at(start).alias("date_et"), F.expr(state))
+        .agg(F.count("*").alias("ids"), F.sum("copies").alias("stored_rows"))
+    )
+
+
+def delivery_lag(occurrences: DataFrame) -> DataFrame:
+    """Per month: the ids that first arrived so many days after their start day.
+
+    ``arrived_share`` is the share of the month's ids that were there by then, which shows how long
+    a load must wait, or how far back it must reach, to be complete.
+    """
+    ids = _first_sightings(occurrences)
+    started, arrived = local_day_at(F.col("begins")), local_day_at(epoch_seconds(F.col("first_at")))
+    month = Window.partitionBy("month_start")
+    return (
+        ids.groupBy(
+            month_start(started).alias("month_start"), F.datediff(arrived, started).alias("lag_days")
+        )
+        .agg(F.count("*").alias("ids"))
+        .withColumn(
+            "arrived_share", F.sum("ids").over(month.orderBy("lag_days")) / F.sum("ids").over(month)
+        )
+    )
+
+
 def label_conflicts(labels: DataFrame) -> DataFrame:
     """Ids labelled both ways, and ids that only a misspelt label keeps off the block list.
 
@@ -110,12 +203,6 @@ def label_conflicts(labels: DataFrame) -> DataFrame:
 
 def label_coverage(occurrences: DataFrame, labels: DataFrame) -> DataFrame:
     """Per start day: how many ids there are, how many have a verdict and how many are flagged."""
-    ids = (
-        with_epoch_span(occurrences.where("id IS NOT NULL"))
-        .groupBy("id")
-        .agg(F.min("begins").alias("begins"), F.min("landed_at").alias("first_at"))
-        .where("begins IS NOT NULL")
-    )
     verdicts = (
         labels.where(F.col("label").isin(DUPLICATE, GENUINE))
         .groupBy("id")
@@ -125,7 +212,8 @@ def label_coverage(occurrences: DataFrame, labels: DataFrame) -> DataFrame:
         )
     )
     return (
-        ids.join(verdicts, "id", "left")
+        _first_sightings(occurrences)
+        .join(verdicts, "id", "left")
         .groupBy(local_day_at(F.col("begins")).alias("date_et"))
         .agg(
             F.count("*").alias("ids"),
@@ -142,12 +230,11 @@ def delivery_revisions(occurrences: DataFrame) -> DataFrame:
 
     Rows are reduced to one per id and delivery before the window, which copies therefore never fill.
     """
-    reading = F.struct("start_date_utc", "end_date_utc", "max_duration_minutes", "max_length_miles")
     by_arrival = Window.partitionBy("id").orderBy("landed_at")
     return (
         parse_utc_times(occurrences.where("id IS NOT NULL"))
         .groupBy("id", "landed_at")
-        .agg(F.max(reading).alias("reading"))
+        .agg(F.max(F.struct(*_READING)).alias("reading"))
         .withColumn("previous", F.lag("reading").over(by_arrival))
         .where("reading IS DISTINCT FROM previous")
         .select(
@@ -235,3 +322,16 @@ def reconcile_workbooks(sheet_rows: DataFrame) -> DataFrame:
     return hours.selectExpr("file_name", comparisons).where(
         f"abs(data_value - sheet_value) > {IMPACT_TOLERANCE}d"
     )
+
+
+def _first_sightings(occurrences: DataFrame) -> DataFrame:
+    """Per id with a readable start: its earliest start and its earliest arrival."""
+    return (
+        occurrences.where("id IS NOT NULL")
+        .groupBy("id")
+        .agg(
+            F.min(parse_epoch_seconds(F.col("start_date"))).alias("begins"),
+            F.min("landed_at").alias("first_at"),
+        )
+        .where("begins IS NOT NULL")
+    )

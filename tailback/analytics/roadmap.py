@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailback.functions.roads import TICKS_PER_MILE, ticks
-from tailback.functions.times import local_start_day
+from tailback.functions.roads import TICKS_PER_MILE, impact, ticks, total
+from tailback.functions.times import month_start
+from tailback.operators.computed import with_computed
 from tailback.operators.graph import connected_groups
 from tailback.operators.joins import TICK_BINS, YEAR_BINS, lookup, overlap_join
 from tailback.operators.labels import drop_flagged
 from tailback.operators.ordered import coverage_runs, merge_intervals, running_totals
 from tailback.operators.scoping import ROAD, DateWindow, valid_on, with_mileposts
+from tailback.operators.scoring import with_start_day
 
 UPSTATION, DOWNSTATION = "Upstation", "Downstation"
 
@@ -72,7 +74,7 @@ def locate_occurrences(occurrences: DataFrame, segment_map: DataFrame) -> DataFr
         .groupBy("xd_seg_id", "start_date", "end_date")
         .agg(F.expr(f"min(struct({ranking}, map_version)) AS place"))
     )
-    dated = occurrences.withColumn("date_et", local_start_day())
+    dated = with_start_day(occurrences)
     segment_day = ["xd_seg_id", "date_et"]
     chosen = (
         dated.select(*segment_day)
@@ -140,6 +142,29 @@ def segment_lineage(segment_map: DataFrame) -> DataFrame:
     )
 
 
+def lineage_monthly_impact(
+    occurrences: DataFrame, labels: DataFrame, segment_map: DataFrame
+) -> DataFrame:
+    """Unflagged queues and their impact per month and lineage, a history no renumbering breaks.
+
+    A segment that the map does not know is a lineage of its own.
+    """
+    per_segment = (
+        with_start_day(drop_flagged(occurrences, labels))
+        .where("xd_seg_id IS NOT NULL AND date_et IS NOT NULL")
+        .groupBy("xd_seg_id", month_start(F.col("date_et")).alias("month_start"))
+        .agg(F.count("*").alias("queues"), total(impact()).alias("impact_factor"))
+    )
+    return (
+        per_segment.join(segment_lineage(segment_map), "xd_seg_id", "left")
+        .groupBy(F.coalesce("lineage_id", "xd_seg_id").alias("lineage_id"), "month_start")
+        .agg(
+            F.count("*").alias("segments"),
+            *[F.sum(name).alias(name) for name in ("queues", "impact_factor")],
+        )
+    )
+
+
 def milepost_gaps(segment_map: DataFrame) -> DataFrame:
     """Stretches of a road that a version covers with no segment, or with several."""
     road = ["map_version", *ROAD]
@@ -175,7 +200,8 @@ def queue_segment_impact(
     lengths = (
         drop_flagged(occurrences, labels)
         .where("max_duration_minutes > 0 AND max_length_miles > 0")
-        .groupBy("xd_seg_id", ticks(F.col("max_length_miles")).alias("length"))
+        .transform(with_computed, {"length": ticks(F.col("max_length_miles"))})
+        .groupBy("xd_seg_id", "length")
         .agg(F.count("*").alias("queues"), F.sum("max_duration_minutes").alias("minutes"))
     )
     queues = lookup(lengths.where("length > 0"), entries, ["xd_seg_id"]).selectExpr(
@@ -219,8 +245,8 @@ def measured_rows(segment_map: DataFrame) -> DataFrame:
     """Complete map rows in ticks: from ``begins`` up to ``ends``, with travel toward ``head``."""
     identity = ["map_version", *ROAD, "xd_seg_id"]
     rows = with_mileposts(segment_map).dropna(subset=[*identity, "ctl_beg", "ctl_end"])
-    in_ticks = rows.withColumns({"tail": ticks(F.col("ctl_beg")), "head": ticks(F.col("ctl_end"))})
-    return in_ticks.selectExpr(
+    in_ticks = {"tail": ticks(F.col("ctl_beg")), "head": ticks(F.col("ctl_end"))}
+    return with_computed(rows, in_ticks).selectExpr(
         *identity, "least(tail, head) AS begins", "greatest(tail, head) AS ends", "head"
     )
 

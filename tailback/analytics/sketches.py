@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.functions.times import local_start_day
+from tailback.operators.scoring import with_start_day
 
 # 2^15 registers: at most 32 KB per sketch and a standard error of about 0.6%.
 _REGISTER_BITS = 15
@@ -18,13 +18,14 @@ def daily_sketches(occurrences: DataFrame) -> DataFrame:
     """Per local start date: the exact row count and HyperLogLog sketches of ids and segments."""
     hashed_id = F.when(F.col("id").isNotNull(), F.xxhash64("id"))
     return (
-        occurrences.groupBy(local_start_day().alias("date_et"))
+        with_start_day(occurrences)
+        .where("date_et IS NOT NULL")
+        .groupBy("date_et")
         .agg(
             F.count("*").alias("rows_seen"),
             F.hll_sketch_agg(hashed_id, _REGISTER_BITS).alias("ids"),
             F.hll_sketch_agg("xd_seg_id", _REGISTER_BITS).alias("segments"),
         )
-        .where("date_et IS NOT NULL")
     )
 
 

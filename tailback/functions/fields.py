@@ -5,34 +5,77 @@ match its type's written form first. The builders return SQL text: they are appl
 columns at once, and one ``selectExpr`` is much quicker to build than as many ``Column`` trees.
 """
 
+from collections import defaultdict
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tailback.functions.times import DAY_PATTERN, WALL_CLOCK_PATTERN
+from tailback.schemas import DATE, DOUBLE, INT, LONG, TIME
 
 DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
-OFFSET_LENGTH = len("-05:00")
 
+_OFFSET_LENGTH = len("-05:00")
 _WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 _WRITTEN_FORMS = {
-    "int": _WHOLE_NUMBER,
-    "bigint": _WHOLE_NUMBER,
-    "double": rf"^{DECIMAL}(?:[eE][+-]?[0-9]+)?\z",
-    "date": DAY_PATTERN,
-    "timestamp_ntz": WALL_CLOCK_PATTERN,
+    INT: _WHOLE_NUMBER,
+    LONG: _WHOLE_NUMBER,
+    DOUBLE: rf"^{DECIMAL}(?:[eE][+-]?[0-9]+)?\z",
+    DATE: DAY_PATTERN,
+    TIME: WALL_CLOCK_PATTERN,
 }
 
 
 def typed_sql(text: str, data_type: DataType) -> str:
-    """SQL that reads the expression ``text`` as ``data_type``, or as null if it does not fit."""
-    name = data_type.simpleString()
-    if name == "string":
-        return text
-    value = f"try_cast(if({text} RLIKE r'{_WRITTEN_FORMS[name]}', {text}, NULL) AS {name})"
-    if name == "double":
-        return f"nullif(nullif({value}, double('inf')), double('-inf'))"
-    return value
+    """SQL that reads the expression ``text`` as ``data_type``, or as null if it is not so written."""
+    written = f"if({text} RLIKE r'{_WRITTEN_FORMS[data_type]}', {text}, NULL)"
+    return f"try_cast({written} AS {data_type.simpleString()})"
 
 
 def without_offset_sql(text: str) -> str:
     """SQL that takes the trailing UTC offset off a local time, leaving its wall clock."""
-    return f"left({text}, length({text}) - {OFFSET_LENGTH})"
+    return f"left({text}, length({text}) - {_OFFSET_LENGTH})"
+
+
+class FieldParser:
+    """Converts many named fields, each given as a text expression and a type; doubles must be finite.
+
+    Fields of one type are converted in a loop over an array. One expression per field would make
+    Spark generate a method too long for the JVM to compile, which then runs several times slower.
+    """
+
+    def __init__(self, fields: Mapping[str, tuple[str, DataType]]) -> None:
+        self._texts: dict[DataType, list[str]] = defaultdict(list)
+        self._values = {}
+        for name, (text, data_type) in fields.items():
+            self._values[name] = f"get({_array_name(data_type)}, {len(self._texts[data_type])})"
+            self._texts[data_type].append(text)
+
+    def arrays(self) -> dict[str, Column]:
+        """The helper columns that the other methods refer to."""
+        arrays = {}
+        for data_type, texts in self._texts.items():
+            values = f"transform(array({', '.join(texts)}), x -> {typed_sql('x', data_type)})"
+            if data_type == DOUBLE:
+                values = f"transform({values}, x -> if(abs(x) < double('inf'), x, NULL))"
+            arrays[_array_name(data_type)] = F.expr(values)
+        return arrays
+
+    def value_sql(self, name: str) -> str:
+        """A field's value, null if it does not fit."""
+        return self._values[name]
+
+    def any_unfit_sql(self) -> str:
+        """Whether any field that is not null has failed to convert."""
+        failures = [
+            f"""exists(zip_with(array({", ".join(texts)}), {_array_name(data_type)},
+                                (text, value) -> text IS NOT NULL AND value IS NULL), x -> x)"""
+            for data_type, texts in self._texts.items()
+        ]
+        return " OR ".join(failures) or "false"
+
+
+def _array_name(data_type: DataType) -> str:
+    return f"_{data_type.simpleString()}_values"

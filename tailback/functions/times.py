@@ -2,7 +2,8 @@
 
 Every timestamp is ``timestamp_ntz``; the column name says whether it holds UTC or local time.
 Zone changes go through ``from_utc_timestamp``, which resolves a constant zone once per task,
-where ``convert_timezone`` resolves both zones again for every row.
+where ``convert_timezone`` resolves both zones again for every row. Differences are taken by
+subtraction, because ``timestamp_diff`` would read its arguments in the session's zone.
 """
 
 from pyspark.sql import Column
@@ -34,7 +35,7 @@ def from_epoch_seconds(seconds: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds from 1970-01-01 00:00, for stored times that may carry a fraction."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), time)
+    return ((time - F.expr(_EPOCH)).cast("decimal(18, 6)") * SECOND_MICROS).cast("long")
 
 
 def from_epoch_micros(micros: Column) -> Column:
@@ -68,11 +69,6 @@ def local_day_at(seconds: Column, zone: str = LOCAL_ZONE) -> Column:
     return local_time_at(seconds, zone).cast("date")
 
 
-def local_start_day(zone: str = LOCAL_ZONE) -> Column:
-    """The local date on which a raw occurrence starts; null if its start is unreadable."""
-    return local_day_at(parse_epoch_seconds(F.col("start_date")), zone)
-
-
 def midnight_seconds(day: Column, zone: str = LOCAL_ZONE) -> Column:
     """The epoch second at which a date begins in ``zone``."""
     wall_clock = F.timestamp_seconds(F.unix_date(day).cast("long") * (24 * HOUR_SECONDS))
@@ -84,9 +80,24 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
+def is_working_day(day: Column) -> Column:
+    """Whether a date is a Monday to Friday; holidays count as ordinary days."""
+    return F.weekday(day) < 5
+
+
+def working_day_number(day: Column) -> Column:
+    """Numbers working days consecutively, so that a Monday follows its Friday."""
+    return F.floor((F.unix_date(day) - F.weekday(day)) / 7) * 5 + F.weekday(day)
+
+
+def wall_clock_text(time: Column) -> Column:
+    """A time like ``2024-01-10 13:05:00``. ``date_format`` would pass through the session zone."""
+    return F.substring_index(time.cast("string"), ".", 1)
+
+
 def offset_text(utc: Column, local: Column) -> Column:
     """How far a local time is from UTC, written like ``-05:00``."""
-    minutes = F.timestamp_diff("MINUTE", utc, local)
+    minutes = ((local - utc).cast("long") / 60).cast("int")
     sign = F.when(minutes < 0, "-").otherwise("+")
     size = F.abs(minutes)
     return F.concat(sign, _two_digits(F.floor(size / 60)), F.lit(":"), _two_digits(size % 60))

@@ -91,9 +91,7 @@ def _stage(batch: Batch, labels: DataFrame, staging: Staging) -> None:
     output = staging.new_output_folder()
     concurrently(
         kept.sparkSession,
-        lambda: write_wide_csv(
-            score_occurrences(kept.hint("rebalance", "source_name"), keep=["source_name"]), output
-        ),
+        lambda: write_wide_csv(score_occurrences(kept, keep=["source_name"]), output),
         lambda: staging.ledger.quarantine.append(scan.malformed(), batch.load_id),
     )
     receipts = scan.files(F.expr("count_if(flagged AND NOT malformed) AS duplicates_removed"))

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.roads import impact, total
-from tailback.functions.times import local_start_day
 from tailback.operators.joins import WEEK_BINS, overlap_join
 from tailback.operators.labels import mark_flagged
 from tailback.operators.scoping import on_segments
-from tailback.operators.scoring import score_occurrences
+from tailback.operators.scoring import score_occurrences, with_start_day
 from tailback.session import concurrently
 from tailback.storage.scratch import materialize
 from tailback.storage.table import Table
@@ -30,7 +29,7 @@ def backfill_requests(
         "unix_date(window_end) AS last_day",
         "explode(array_distinct(segment_ids)) AS xd_seg_id",
     )
-    wanted = on_segments(occurrences, scopes).withColumn("day", F.unix_date(local_start_day()))
+    wanted = with_start_day(on_segments(occurrences, scopes))
     rows = materialize(mark_flagged(wanted, labels))
 
     kept = _per_request(rows.where("NOT flagged"), scopes)
@@ -40,7 +39,7 @@ def backfill_requests(
         lambda: unserved.replace(plans.where("status != 'ok'").select("request_id", "status")),
     )
 
-    segment_days = rows.groupBy("xd_seg_id", "day").agg(
+    segment_days = rows.groupBy("xd_seg_id", "date_et").agg(
         F.count("*").alias("rows_in"),
         F.count_if("flagged").alias("rows_removed"),
         F.count_if(~F.col("flagged")).alias("rows_kept"),
@@ -56,5 +55,5 @@ def backfill_requests(
 
 
 def _per_request(rows: DataFrame, scopes: DataFrame) -> DataFrame:
-    window = ("first_day", "last_day")
-    return overlap_join(rows, ("day", "day"), scopes, window, ["xd_seg_id"], WEEK_BINS)
+    day, window = "unix_date(date_et)", ("first_day", "last_day")
+    return overlap_join(rows, (day, day), scopes, window, ["xd_seg_id"], WEEK_BINS)

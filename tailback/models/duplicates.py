@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tailback.analytics.relations import SAME_PLACE_MILES, placed_reports
 from tailback.functions import geo
-from tailback.functions.times import HOUR_SECONDS
+from tailback.functions.times import HOUR_SECONDS, parse_epoch_seconds
 from tailback.operators.joins import lookup
 from tailback.operators.labels import DUPLICATE, GENUINE
 from tailback.operators.nearby import open_neighbours
@@ -40,7 +40,8 @@ _SCORE_STEPS = 100_000
 def describe_reports(occurrences: DataFrame) -> DataFrame:
     """Per id: ``features`` and ``first_begins``, its earliest start. No label is involved."""
     ids = (
-        with_epoch_span(occurrences.where("id IS NOT NULL"))
+        occurrences.where("id IS NOT NULL")
+        .withColumn("begins", parse_epoch_seconds(F.col("start_date")))
         .groupBy("id")
         .agg(newest_delivery().alias("row"), F.min("begins").alias("first_begins"))
         .select("id", "first_begins", "row.*")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tailback.analytics.corridors import COMPARISON_DAYS, CorridorTraffic
 from tailback.functions.roads import impact, total
-from tailback.functions.times import local_start_day
 from tailback.operators.joins import lookup
+from tailback.operators.scoring import with_start_day
 from tailback.storage.scratch import materialize, materialize_measured
 
 REGION_DEGREES = 4
@@ -83,14 +83,14 @@ def estimate_go_live_effect(
 
 def _segment_days(rows: DataFrame) -> DataFrame:
     return (
-        rows.where("max_duration_minutes > 0 AND max_length_miles > 0")
-        .groupBy("xd_seg_id", local_start_day().alias("date_et"))
+        with_start_day(rows)
+        .where("date_et IS NOT NULL AND max_duration_minutes > 0 AND max_length_miles > 0")
+        .groupBy("xd_seg_id", "date_et")
         .agg(
             F.count("*").alias("queues"),
             F.sum(impact()).alias("impact"),
             F.sum(impact() ** 2).alias("squares"),
         )
-        .where("date_et IS NOT NULL")
     )
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tailback.analytics import roadmap
 from tailback.functions import geo
 from tailback.functions.roads import TICKS_PER_MILE, ticks
-from tailback.functions.times import local_start_day
 from tailback.operators.joins import TICK_BINS, lookup, overlap_join
 from tailback.operators.scoping import ROAD
+from tailback.operators.scoring import with_start_day
 from tailback.storage.scratch import materialize
 
 SEARCH_MILES = 0.25
@@ -83,10 +83,9 @@ def match_queues(
     the segment ``is_head``. A record without any keeps one row, whose ``status`` is ``no_point``,
     ``no_landmark``, ``no_map`` or ``no_segment`` in place of ``matched``.
     """
-    needed = records.select(
-        *keys, "direction", *_HEAD, "max_length_miles", local_start_day().alias("date_et")
+    needed = materialize(
+        with_start_day(records).select(*keys, "direction", *_HEAD, "max_length_miles", "date_et")
     )
-    needed = materialize(needed)
     versioned = roadmap.with_current_version(needed, "date_et", segment_map)
     queues = materialize(
         place_records(versioned, landmarks)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tailback.functions.fields import typed_sql, without_offset_sql
-from tailback.functions.times import WALL_CLOCK_FORMAT, offset_text
+from tailback.functions.fields import FieldParser, typed_sql, without_offset_sql
+from tailback.functions.times import offset_text, wall_clock_text
 from tailback.operators.scoring import EDGES
 from tailback.schemas import TEXT, TEXT_LIMITS, TIME, WIDE
 
@@ -22,24 +22,26 @@ def conform_schema(
 
     Text that does not fit its column's type becomes null.
     """
-    given = rows.schema
+    given = {field.name: field.dataType for field in rows.schema}
+    from_text = [f for f in schema if given[f.name] == TEXT and f.dataType != TEXT]
+    parser = FieldParser({f.name: (f"`{f.name}`", f.dataType) for f in from_text})
     columns = []
     for field in schema:
         value = f"`{field.name}`"
-        if given[field.name].dataType == TEXT:
-            value = typed_sql(value, field.dataType)
-        elif given[field.name].dataType != field.dataType:
+        if field in from_text:
+            value = parser.value_sql(field.name)
+        elif given[field.name] != field.dataType:
             value = f"cast({value} AS {field.dataType.simpleString()})"
         if field.name in limits:
             value = f"left({value}, {limits[field.name]})"
         columns.append(f"{value} AS `{field.name}`")
-    return rows.selectExpr(*keep, *columns)
+    return rows.withColumns(parser.arrays()).selectExpr(*keep, *columns)
 
 
 def format_utc_times(rows: DataFrame) -> DataFrame:
     """Write the two UTC times like ``2024-01-10 13:05:00``."""
     names = [f"{edge}_date_utc" for edge in EDGES]
-    return rows.withColumns({name: F.date_format(name, WALL_CLOCK_FORMAT) for name in names})
+    return rows.withColumns({name: wall_clock_text(F.col(name)) for name in names})
 
 
 def format_local_times(rows: DataFrame) -> DataFrame:
@@ -50,8 +52,7 @@ def format_local_times(rows: DataFrame) -> DataFrame:
     formatted = {}
     for edge in EDGES:
         utc, local = F.col(f"{edge}_date_utc"), F.col(f"{edge}_date_et")
-        clock = F.date_format(local, WALL_CLOCK_FORMAT)
-        formatted[f"{edge}_date_et"] = F.concat(clock, offset_text(utc, local))
+        formatted[f"{edge}_date_et"] = F.concat(wall_clock_text(local), offset_text(utc, local))
     return rows.withColumns(formatted)
 
 

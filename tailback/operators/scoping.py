@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tailback.functions.roads import milepost
 from tailback.functions.times import LOCAL_ZONE, parse_epoch_seconds
+from tailback.operators.computed import with_computed
 from tailback.operators.joins import MILE_BINS, lookup, overlap_join
 
 ROAD = ["nlfid", "station_direction"]
@@ -85,8 +86,11 @@ def filter_date_window(raw: DataFrame, window: DateWindow, zone: str = LOCAL_ZON
     earliest = date.fromordinal(max(window.first_day.toordinal() - 2, 1))
     latest = date.fromordinal(min(window.last_day.toordinal() + 2, date.max.toordinal()))
     start = F.col("start_date")
-    return raw.where(start.between(f"{earliest}T00", f"{latest}T24")).where(
-        parse_epoch_seconds(start).between(int(begins.timestamp()), int(ends.timestamp()))
+    nearby = raw.where(start.between(f"{earliest}T00", f"{latest}T24"))
+    return (
+        with_computed(nearby, {"_start": parse_epoch_seconds(start)})
+        .where(F.col("_start").between(int(begins.timestamp()), int(ends.timestamp())))
+        .drop("_start")
     )
 
 
@@ -97,7 +101,7 @@ def filter_weekly_window(raw: DataFrame, run_date: date, zone: str = LOCAL_ZONE)
 
 def with_mileposts(segment_map: DataFrame) -> DataFrame:
     """Map rows with ``ctl_beg`` and ``ctl_end`` as numbers, null where unreadable."""
-    return segment_map.withColumns({end: milepost(F.col(end)) for end in ("ctl_beg", "ctl_end")})
+    return with_computed(segment_map, {end: milepost(F.col(end)) for end in ("ctl_beg", "ctl_end")})
 
 
 def valid_on(day: Column) -> Column:

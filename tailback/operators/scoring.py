@@ -12,10 +12,12 @@ from tailback.functions.roads import impact
 from tailback.functions.times import (
     LOCAL_ZONE,
     epoch_seconds,
+    local_day_at,
     local_time_at,
     parse_epoch_seconds,
     parse_instant,
 )
+from tailback.operators.computed import with_computed
 from tailback.operators.labels import drop_flagged
 from tailback.schemas import CELLS, WIDE
 
@@ -30,12 +32,14 @@ def parse_utc_times(rows: DataFrame) -> DataFrame:
 
 def with_epoch_span(raw: DataFrame) -> DataFrame:
     """Add ``begins`` and ``ends``: the raw times as epoch seconds, null if unreadable."""
-    return raw.withColumns(
-        {
-            "begins": parse_epoch_seconds(F.col("start_date")),
-            "ends": parse_epoch_seconds(F.col("end_date")),
-        }
-    )
+    begins, ends = (parse_epoch_seconds(F.col(f"{edge}_date")) for edge in EDGES)
+    return with_computed(raw, {"begins": begins, "ends": ends})
+
+
+def with_start_day(raw: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Add ``date_et``, the local date of a raw start; null if that is unreadable."""
+    day = local_day_at(parse_epoch_seconds(F.col("start_date")), zone)
+    return with_computed(raw, {"date_et": day})
 
 
 def with_local_times(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -72,30 +76,25 @@ def allocate_hours(rows: DataFrame) -> DataFrame:
     cells need not add up to the total. ``analytics.network.calendar_hour_impact`` is the split
     that loses nothing.
     """
-    timed = "start_hour_et IS NOT NULL AND end_hour_et IS NOT NULL"
-    shares = rows.selectExpr(
-        "*",
-        f"coalesce(if({timed}, start_hour_et, NULL), 24) AS _first",
-        "coalesce(end_hour_et, -1) AS _last",
-        f"{_share_sql('60 - start_minute_et')} AS _first_share",
-        f"{_share_sql('end_minute_et')} AS _last_share",
-        f"{_share_sql('60')} AS _full_share",
+    day = f"""
+        CASE WHEN start_hour_et < end_hour_et THEN concat(
+                 array_repeat(0d, start_hour_et),
+                 array({_share_sql("60 - start_minute_et")}),
+                 array_repeat({_share_sql("60")}, end_hour_et - start_hour_et - 1),
+                 array({_share_sql("end_minute_et")}),
+                 array_repeat(0d, 23 - end_hour_et))
+             WHEN start_hour_et = end_hour_et
+                 THEN array_insert(array_repeat(0d, 23), start_hour_et + 1, total_impact_factor)
+             ELSE array_repeat(0d, 24) END"""
+    return rows.withColumn("_day", F.expr(day)).selectExpr(
+        *[f"`{name}`" for name in rows.columns],
+        *[f"get(_day, {hour}) AS {cell}" for hour, cell in enumerate(CELLS)],
     )
-    cells = [
-        f"""CASE WHEN {hour} < _first OR {hour} > _last THEN 0d
-                 WHEN {hour} = _first THEN _first_share
-                 WHEN {hour} = _last THEN _last_share
-                 ELSE _full_share END AS {cell}"""
-        for hour, cell in enumerate(CELLS)
-    ]
-    return shares.selectExpr(*[f"`{name}`" for name in rows.columns], *cells)
 
 
 def _share_sql(minutes: str) -> str:
-    return f"""CASE WHEN total_impact_factor IS NULL OR start_hour_et = end_hour_et
-                        THEN total_impact_factor
-                    WHEN max_duration_minutes = 0 THEN 0d
-                    ELSE total_impact_factor * (({minutes}) / max_duration_minutes) END"""
+    return f"""if(max_duration_minutes = 0 AND total_impact_factor IS NOT NULL,
+                  0d, total_impact_factor * (({minutes}) / max_duration_minutes))"""
 
 
 def select_wide(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -103,20 +102,23 @@ def select_wide(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return rows.selectExpr(*keep, *WIDE.names)
 
 
-def score_occurrences(
-    raw: DataFrame, keep: Sequence[str] = (), zone: str = LOCAL_ZONE
-) -> DataFrame:
-    """One wide row per raw occurrence."""
+def derive_columns(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Add every wide column that follows from the UTC times, the minutes and the miles."""
     return (
-        raw.transform(parse_utc_times)
-        .transform(with_local_times, zone)
+        rows.transform(with_local_times, zone)
         .transform(with_clock_parts)
         .transform(with_impact_factor)
         .transform(allocate_hours)
-        .transform(select_wide, keep)
     )
 
 
+def score_occurrences(
+    raw: DataFrame, keep: Sequence[str] = (), zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """One wide row per raw occurrence."""
+    return select_wide(derive_columns(parse_utc_times(raw), zone), keep)
+
+
 def process_occurrences(
     raw: DataFrame, labels: DataFrame, keep: Sequence[str] = (), zone: str = LOCAL_ZONE
 ) -> DataFrame:

@@ -29,6 +29,24 @@ def allocation_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.allocation_loss_audit(Dataset(spark, data_dir).wide_facts)
 
 
+def audit_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored facts whose local times, impact or cells do not follow from their own readings."""
+    return quality.audit_stored_facts(Dataset(spark, data_dir).wide_facts)
+
+
+def reconcile_feed_with_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: the ids that the facts lack, hold twice, hold outdated or should not hold."""
+    data = Dataset(spark, data_dir)
+    return quality.reconcile_feed_with_facts(
+        data.occurrences, data.occurrence_labels, data.wide_facts
+    )
+
+
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each month's occurrences took to arrive."""
+    return quality.delivery_lag(Dataset(spark, data_dir).occurrences)
+
+
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids with contradicting labels, and ids whose only flag is misspelt."""
     return quality.label_conflicts(Dataset(spark, data_dir).occurrence_labels)

@@ -36,6 +36,11 @@ def corridor_congested_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return corridors.corridor_congested_time(_traffic(spark, data_dir))
 
 
+def lane_opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours of a working day in which each corridor is regularly congested."""
+    return corridors.lane_opening_hours(_traffic(spark, data_dir))
+
+
 def query_daily_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date-by-24-hour matrices of counts and of impact, from one stored query."""
     return network.daily_matrix(Dataset(spark, data_dir).wide_facts)

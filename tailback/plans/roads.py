@@ -44,6 +44,14 @@ def segment_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return roadmap.segment_lineage(Dataset(spark, data_dir).segment_map)
 
 
+def lineage_monthly_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly impact on each stretch of road, whatever ids it had over time."""
+    data = Dataset(spark, data_dir)
+    return roadmap.lineage_monthly_impact(
+        data.occurrences, data.occurrence_labels, data.segment_map
+    )
+
+
 def milepost_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road that a map version leaves out or covers twice."""
     return roadmap.milepost_gaps(Dataset(spark, data_dir).segment_map)

@@ -13,7 +13,13 @@ def definitions() -> dict[str, str]:
     """The complete SQL of every plan that has any, by the plan's name."""
     folder = files(__package__)
     shared = {name: f"{name} AS (\n{body})" for name, body in _read(folder / "shared").items()}
-    return {name: Template(text).substitute(shared) for name, text in _read(folder).items()}
+    return {name: _expanded(text, shared) for name, text in _read(folder).items()}
+
+
+def _expanded(text: str, shared: dict[str, str]) -> str:
+    while Template(text).get_identifiers():
+        text = Template(text).substitute(shared)
+    return text
 
 
 def _read(folder: Traversable) -> dict[str, str]:

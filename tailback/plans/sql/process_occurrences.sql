@@ -1,2 +1,2 @@
 WITH $timed, $scored
-SELECT * EXCLUDE (xd_seg_id, landed_at) FROM scored
+SELECT * EXCLUDE (xd_seg_id, source_name, landed_at) FROM scored

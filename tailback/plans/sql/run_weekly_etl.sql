@@ -1,5 +1,5 @@
 WITH $timed, $scored, $bounded, $map_rows, $corridor_rows
-SELECT * EXCLUDE (xd_seg_id, landed_at)
+SELECT * EXCLUDE (xd_seg_id, source_name, landed_at)
 FROM bounded
 WHERE start_date_et::DATE BETWEEN '2024-03-09' AND '2024-03-15' AND xd_seg_id IN (
     SELECT xd_seg_id

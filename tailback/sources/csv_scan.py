@@ -15,9 +15,10 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from tailback.functions.fields import typed_sql
+from tailback.functions.fields import FieldParser
+from tailback.operators.computed import with_computed
 from tailback.schemas import TEXT, header
 from tailback.sources.files import opened_files, source_columns
 from tailback.sources.unpacking import damage_errors, in_batches, verify_member
@@ -76,12 +77,12 @@ def scan_exact(
     schema: StructType,
     member: str | None = None,
     strict: bool = False,
-    checks: Mapping[str, str] | None = None,
+    checks: Mapping[str, tuple[str, DataType]] | None = None,
 ) -> CsvScan:
     """Read files, or a ``member`` of each archive, that must have exactly the schema's headers.
 
     A record is malformed if it has too few or too many fields, or a non-empty field that does not
-    fit its type. ``checks`` holds, for text columns, SQL that is null where the text is unfit. An
+    fit its type. ``checks`` names expressions over the text columns that must fit a type too. An
     unusable file yields no records or, if ``strict``, fails the scan with its name.
     """
     headers = [header(name) for name in schema.names]
@@ -100,13 +101,9 @@ def scan_exact(
         for number, fields in enumerate(records, 1):
             yield name, None, number, fields
 
-    lines = _typed(_split(files, lines_of), schema)
-    values = {field.name: field.name for field in schema if field.dataType != TEXT}
-    unfit = [
-        f"({value} IS NULL AND get(fields, {schema.names.index(name)}) != '')"
-        for name, value in {**values, **(checks or {})}.items()
-    ]
-    return _judged(lines, " OR ".join([f"array_size(fields) != {len(schema)}", *unfit]), schema)
+    lines, parser = _with_texts(_split(files, lines_of), schema, checks or {})
+    malformed = f"array_size(fields) != {len(schema)} OR {parser.any_unfit_sql()}"
+    return _judged(lines, parser, schema, malformed)
 
 
 def scan_by_name(files: DataFrame, schema: StructType, required: Iterable[str] = ()) -> CsvScan:
@@ -126,7 +123,7 @@ def scan_by_name(files: DataFrame, schema: StructType, required: Iterable[str] =
         for number, fields in enumerate(records, 1):
             yield name, None, number, [fields[at] if 0 <= at < len(fields) else "" for at in places]
 
-    return _judged(_typed(_split(files, lines_of), schema), "false", schema)
+    return _judged(*_with_texts(_split(files, lines_of), schema, {}), schema, malformed="false")
 
 
 def _split(files: DataFrame, lines_of) -> DataFrame:
@@ -137,15 +134,28 @@ def _split(files: DataFrame, lines_of) -> DataFrame:
     return source_columns(files).mapInArrow(split_all, _LINES)
 
 
-def _typed(lines: DataFrame, schema: StructType) -> DataFrame:
-    texts = [f"nullif(get(fields, {place}), '')" for place in range(len(schema))]
-    typed = [f"{typed_sql(text, f.dataType)} AS {f.name}" for text, f in zip(texts, schema)]
-    return lines.selectExpr("*", *typed)
-
-
-def _judged(lines: DataFrame, malformed: str, schema: StructType) -> CsvScan:
-    judged = lines.withColumn("malformed", F.expr(f"if(record_no IS NULL, NULL, {malformed})"))
-    return CsvScan(judged.withColumn("fields", F.expr("if(malformed, fields, NULL)")), schema.names)
+def _with_texts(
+    lines: DataFrame, schema: StructType, checks: Mapping[str, tuple[str, DataType]]
+) -> tuple[DataFrame, FieldParser]:
+    """The lines with their text columns, and a parser for the other fields."""
+    fields = {f.name: (f"get(fields, {place})", f.dataType) for place, f in enumerate(schema)}
+    texts = [f"{text} AS {name}" for name, (text, kind) in fields.items() if kind == TEXT]
+    others = {name: field for name, field in fields.items() if field[1] != TEXT}
+    blanked = lines.withColumn("fields", F.expr("transform(fields, x -> if(x = '', NULL, x))"))
+    return blanked.selectExpr("*", *texts), FieldParser({**others, **checks})
+
+
+def _judged(lines: DataFrame, parser: FieldParser, schema: StructType, malformed: str) -> CsvScan:
+    verdict = {"malformed": F.expr(f"if(record_no IS NULL, NULL, {malformed})")}
+    judged = with_computed(lines.withColumns(parser.arrays()), verdict).selectExpr(
+        "file_name",
+        "problem",
+        "record_no",
+        "malformed",
+        "if(malformed, fields, NULL) AS fields",
+        *[f.name if f.dataType == TEXT else f"{parser.value_sql(f.name)} {f.name}" for f in schema],
+    )
+    return CsvScan(judged, schema.names)
 
 
 def _member_of(stream: BinaryIO, member: str) -> BinaryIO:

@@ -33,7 +33,8 @@ _PLAIN_NAME = r"[A-Za-z0-9][A-Za-z0-9 ._()+=,'-]*"
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """``file_name``, ``path`` and ``modified`` of a folder's files that end in ``suffix``.
 
-    Names that begin with ``.`` or ``_`` are left out, so an upload in progress can hide as one.
+    Like every Spark source this leaves out files without any bytes and names that begin with
+    ``.`` or ``_``: they count as uploads in progress.
     """
     return _named(spark.read.format("binaryFile").load(folder), suffix)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tailback.functions.times import WALL_CLOCK_FORMAT
+from tailback.operators.computed import with_computed
 from tailback.operators.conform import conform_schema
 from tailback.schemas import TEXT, WIDE, header
 
@@ -37,9 +38,8 @@ def parse_json_arrays(batches: DataFrame, column: str, schema: StructType = WIDE
     """
     as_text = StructType([StructField(header(name), TEXT) for name in schema.names])
     wrapped = F.concat(F.lit("["), F.col(column), F.lit(",[]]"))
-    parsed = batches.withColumn(
-        "records", F.from_json(wrapped, ArrayType(ArrayType(as_text)), _STRICT)
-    )
+    arrays = F.from_json(wrapped, ArrayType(ArrayType(as_text)), _STRICT)
+    parsed = with_computed(batches, {"records": arrays})
     complete = "array_size(records) = 2 AND forall(get(records, 0), record -> record IS NOT NULL)"
     return parsed.withColumn("records", F.expr(f"if({complete}, get(records, 0), NULL)"))
 
@@ -52,11 +52,9 @@ def json_to_rows(
     ``record_no`` is the object's place in its array. Invalid arrays give no rows.
     """
     objects = parse_json_arrays(batches, column, schema).selectExpr(
-        *keep, "posexplode_outer(records) AS (record_no, record)"
-    )
-    text = objects.where("record_no IS NOT NULL").selectExpr(
-        *keep, "record_no", *_from_headers(schema)
+        *keep, "posexplode(records) AS (record_no, record)"
     )
+    text = objects.selectExpr(*keep, "record_no", *_from_headers(schema))
     return conform_schema(text, schema, keep=[*keep, "record_no"])
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailback.functions.fields import typed_sql, without_offset_sql
+from tailback.functions.fields import without_offset_sql
 from tailback.operators.conform import format_local_times, format_utc_times
 from tailback.operators.scoring import EDGES
 from tailback.schemas import STAGED, TIME, header
@@ -22,7 +22,7 @@ def write_wide_csv(wide: DataFrame, path: str) -> None:
 
     An output is a folder too, so that many tasks can share the work of one large source.
     """
-    text = format_utc_times(format_local_times(wide))
+    text = format_utc_times(format_local_times(wide.hint("rebalance", "source_name")))
     titled = text.selectExpr("source_name", *[f"{c} AS `{header(c)}`" for c in STAGED.names])
     titled.write.partitionBy("source_name").csv(
         path,
@@ -49,6 +49,6 @@ def read_wide_csv(files: DataFrame) -> CsvScan:
     """Staged CSV files. Times stay text, but a record with an unreadable one is malformed."""
     checks = {}
     for edge in EDGES:
-        checks[f"{edge}_date_utc"] = typed_sql(f"{edge}_date_utc", TIME)
-        checks[f"{edge}_date_et"] = typed_sql(without_offset_sql(f"{edge}_date_et"), TIME)
+        checks[f"{edge}_date_utc"] = (f"{edge}_date_utc", TIME)
+        checks[f"{edge}_date_et"] = (without_offset_sql(f"{edge}_date_et"), TIME)
     return scan_exact(files, STAGED, checks=checks)

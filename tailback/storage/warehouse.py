@@ -14,8 +14,10 @@ from tailback.storage.table import Table
 
 Days = Collection[date | None]
 
+# A partition is named by this many leading characters of its ISO dates.
+GRAINS = {"month": len("2024-01"), "day": len("2024-01-31")}
+
 _UNDATED = "undated"
-_LABEL_LENGTHS = {"month": len("2024-01"), "day": len("2024-01-31")}
 
 
 class FactTable(Table):
@@ -26,7 +28,7 @@ class FactTable(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str, grain: str = "month") -> None:
-        label = f"left(string(date(start_date_et)), {_LABEL_LENGTHS[grain]})"
+        label = f"left(string(date(start_date_et)), {GRAINS[grain]})"
         super().__init__(spark, path, partition_by=f"coalesce({label}, '{_UNDATED}')")
 
     def read_days(self, days: Days) -> DataFrame:
@@ -123,5 +125,5 @@ def _partitions(days: Days) -> set[str]:
     return {
         day.isoformat()[:length] if day else _UNDATED
         for day in days
-        for length in _LABEL_LENGTHS.values()
+        for length in GRAINS.values()
     }

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tailback.functions.roads import impact
-from tailback.functions.times import HOUR_SECONDS, from_epoch_seconds
+from tailback.functions.times import HOUR_SECONDS, from_epoch_seconds, parse_epoch_seconds
 from tailback.operators.joins import lookup
 from tailback.operators.ordered import number_spells
 from tailback.operators.scoring import with_epoch_span
@@ -36,7 +36,8 @@ class CongestionAlerts:
 
     def run(self, occurrences: DataFrame) -> None:
         readings = (
-            with_epoch_span(occurrences.where("max_duration_minutes > 0 AND max_length_miles > 0"))
+            occurrences.where("max_duration_minutes > 0 AND max_length_miles > 0")
+            .withColumn("begins", parse_epoch_seconds(F.col("start_date")))
             .withColumn("quarter", F.expr(f"begins - pmod(begins, {_QUARTER_SECONDS})"))
             .select("xd_seg_id", "quarter", "id", impact().alias("impact"))
         )

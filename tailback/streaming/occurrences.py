@@ -8,16 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.functions.roads import impact, total
-from tailback.functions.times import local_start_day
 from tailback.operators.joins import lookup
-from tailback.operators.labels import (
-    drop_flagged,
-    duplicate_labels,
-    keep_flagged,
-    mark_flagged,
-)
+from tailback.operators.labels import drop_flagged, duplicate_labels, keep_flagged, mark_flagged
 from tailback.operators.revisions import newest_delivery
-from tailback.operators.scoring import parse_utc_times, process_occurrences
+from tailback.operators.scoring import parse_utc_times, process_occurrences, with_start_day
 from tailback.operators.summaries import hour_summary
 from tailback.session import concurrently
 from tailback.storage.keyed import KeyedTable
@@ -108,8 +102,8 @@ class LabelledFeed:
         return keep_flagged(self._rows.read(), self._flags.read())
 
     def run(self, occurrences: DataFrame, labels: DataFrame) -> None:
-        rows = occurrences.select(
-            "id", "source_name", local_start_day().alias("date_et"), impact().alias("impact")
+        rows = with_start_day(occurrences).select(
+            "id", "source_name", "date_et", impact().alias("impact")
         )
         flags = duplicate_labels(labels).select("id", "label")
         events = rows.unionByName(flags, allowMissingColumns=True)
