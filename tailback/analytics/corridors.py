@@ -96,8 +96,9 @@ def rolling_corridor_impact(traffic: CorridorTraffic) -> DataFrame:
     series = (
         daily_corridor_impact(traffic)
         .withColumn("until", F.coalesce(F.lead("date_et").over(by_day) - 1, F.col("date_et")))
-        .selectExpr("corridor_id", "impact_factor", "posexplode(sequence(date_et, until))")
-        .selectExpr("corridor_id", "col AS date_et", "if(pos = 0, impact_factor, 0d) impact_factor")
+        .withColumn("day", F.expr("explode(sequence(date_et, until))"))
+        .withColumn("impact_factor", F.expr("if(day = date_et, impact_factor, 0d)"))
+        .selectExpr("corridor_id", "day AS date_et", "impact_factor")
     )
     means = {
         f"mean_{days}d": F.when(

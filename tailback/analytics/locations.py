@@ -32,7 +32,7 @@ def located(facts: DataFrame) -> DataFrame:
 def top_bottlenecks_by_month(facts: DataFrame, top: int = 10) -> DataFrame:
     """Each month's worst locations, with their rank among all locations the month before.
 
-    No month is ranked in full: an earlier rank is the count of locations that did at least as badly.
+    No month is ranked in full: an earlier rank counts the locations that did at least as badly.
     """
     monthly = (
         dated(located(facts))
@@ -134,7 +134,7 @@ def impact_concentration(facts: DataFrame) -> DataFrame:
 
 
 def unusual_days(facts: DataFrame, deviations: float = 5, least_days: int = 10) -> DataFrame:
-    """Days on which a location's impact lies far above its median, in median absolute deviations."""
+    """Days on which a location's impact is many median absolute deviations above its median."""
     location = Window.partitionBy(*LOCATION)
     excess = F.col("impact_factor") - F.col("median_impact")
     return (

@@ -137,7 +137,10 @@ def peak_concurrency(facts: DataFrame) -> DataFrame:
     spans = (
         facts.where("id IS NOT NULL AND start_date_utc < end_date_utc")
         .groupBy("id")
-        .agg(F.expr("min(start_date_utc) start_date_utc"), F.expr("max(end_date_utc) end_date_utc"))
+        .agg(
+            F.min("start_date_utc").alias("start_date_utc"),
+            F.max("end_date_utc").alias("end_date_utc"),
+        )
         .transform(_with_micro_span)
     )
     steps = (

@@ -165,7 +165,8 @@ def delivery_lag(occurrences: DataFrame) -> DataFrame:
     month = Window.partitionBy("month_start")
     return (
         ids.groupBy(
-            month_start(started).alias("month_start"), F.datediff(arrived, started).alias("lag_days")
+            month_start(started).alias("month_start"),
+            F.datediff(arrived, started).alias("lag_days"),
         )
         .agg(F.count("*").alias("ids"))
         .withColumn(
@@ -228,7 +229,7 @@ def label_coverage(occurrences: DataFrame, labels: DataFrame) -> DataFrame:
 def delivery_revisions(occurrences: DataFrame) -> DataFrame:
     """The history of each id's times, duration and length, with the span in which each applied.
 
-    Rows are reduced to one per id and delivery before the window, which copies therefore never fill.
+    Rows are reduced to one per id and delivery first, so copies never pile up in a window.
     """
     by_arrival = Window.partitionBy("id").orderBy("landed_at")
     return (
@@ -251,8 +252,9 @@ def truncation_collisions(
     occurrences: DataFrame, limit: int = TEXT_LIMITS["to_intersection_name"]
 ) -> DataFrame:
     """Stored junction names that stand for several different full names."""
+    both_names = F.array("from_intersection_name", "to_intersection_name")
     return (
-        occurrences.selectExpr("explode(array(from_intersection_name, to_intersection_name)) name")
+        occurrences.select(F.explode(both_names).alias("name"))
         .where(F.length("name") >= limit)
         .groupBy("name")
         .count()

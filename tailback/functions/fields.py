@@ -29,7 +29,7 @@ _WRITTEN_FORMS = {
 
 
 def typed_sql(text: str, data_type: DataType) -> str:
-    """SQL that reads the expression ``text`` as ``data_type``, or as null if it is not so written."""
+    """SQL that reads the expression ``text`` as ``data_type``; null if it is written otherwise."""
     written = f"if({text} RLIKE r'{_WRITTEN_FORMS[data_type]}', {text}, NULL)"
     return f"try_cast({written} AS {data_type.simpleString()})"
 
@@ -40,7 +40,7 @@ def without_offset_sql(text: str) -> str:
 
 
 class FieldParser:
-    """Converts many named fields, each given as a text expression and a type; doubles must be finite.
+    """Converts named fields, each given as a text expression and a type; doubles must be finite.
 
     Fields of one type are converted in a loop over an array. One expression per field would make
     Spark generate a method too long for the JVM to compile, which then runs several times slower.

@@ -41,7 +41,7 @@ class Staging:
     def outputs(self, not_in: Ledger | None = None) -> DataFrame:
         """The staged files; folders that the ledger ``not_in`` has wholly accepted are skipped."""
         staged = self.ledger.receipts.read().where("output IS NOT NULL")
-        staged = deliveries.with_source_name(staged).selectExpr("source_name AS file_name", "output")
+        staged = deliveries.with_source_name(staged).withColumn("file_name", F.col("source_name"))
         if not_in is not None:
             staged = not_in.not_accepted(staged)
         one_per_run = staged.select("output").distinct().collect()

@@ -48,10 +48,12 @@ class Dashboard:
         self.refresh_summaries(wide.sparkSession)
 
     def refresh_summaries(self, spark: SparkSession) -> None:
-        """Replace the summaries' rows, which are computed in full before a table is emptied."""
+        """Replace the rows of both summaries from one scan of the stored facts."""
         summary = materialize(summaries.hour_summary(self.facts(spark)))
-        self.database.refresh(summary.select(*summaries.COUNT_COLUMNS), self.count_table)
-        self.database.refresh(summary.select(*summaries.IMPACT_COLUMNS), self.impact_table)
+        counts = summary.select(*summaries.COUNT_COLUMNS)
+        impacts = summary.select(*summaries.IMPACT_COLUMNS)
+        self.database.refresh(counts, self.count_table)
+        self.database.refresh(impacts, self.impact_table)
 
     def facts(self, spark: SparkSession) -> DataFrame:
         """The stored facts, split by start minute, which is even however skewed the traffic is."""

@@ -111,12 +111,15 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     return (
         scored.where("known_duplicate IS NOT NULL")
         .groupBy("held_out", F.floor(F.col("score") * _SCORE_STEPS).alias("step"))
-        .agg(F.expr("count_if(known_duplicate) AS yes"), F.expr("count_if(NOT known_duplicate) no"))
-        .withColumn("beaten", F.sum("no").over(by_score) - F.col("no") / 2)
+        .agg(
+            F.expr("count_if(known_duplicate) AS copies"),
+            F.expr("count_if(NOT known_duplicate) AS genuine"),
+        )
+        .withColumn("beaten", F.sum("genuine").over(by_score) - F.col("genuine") / 2)
         .groupBy("held_out")
         .agg(
-            F.sum("yes").alias("duplicates"),
-            F.sum("no").alias("true_reports"),
-            F.expr("try_divide(sum(yes * beaten), double(sum(yes)) * sum(no)) AS auc"),
+            F.sum("copies").alias("duplicates"),
+            F.sum("genuine").alias("true_reports"),
+            F.expr("try_divide(sum(copies * beaten), double(sum(copies)) * sum(genuine)) AS auc"),
         )
     )

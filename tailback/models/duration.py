@@ -71,7 +71,7 @@ class DurationModel:
         return joined.withColumn("predicted_minutes", predicted).drop("effect")
 
     def errors(self, predicted: DataFrame) -> DataFrame:
-        """One row: the mean absolute log error of the model, and of always predicting the median."""
+        """One row: the mean absolute log error of the model and of always predicting the median."""
         actual = F.ln("actual_minutes")
         return predicted.agg(
             F.count("*").alias("queues"),

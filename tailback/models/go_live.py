@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.analytics.corridors import COMPARISON_DAYS, CorridorTraffic
-from tailback.functions.roads import impact, total
+from tailback.functions.roads import total
 from tailback.operators.joins import lookup
 from tailback.operators.scoring import with_start_day
 from tailback.storage.scratch import materialize, materialize_measured
@@ -20,6 +20,9 @@ REGION_DEGREES = 4
 # A region's own trend gets half the weight once it rests on this many queues.
 REGION_PRIOR_QUEUES = 2000
 
+# A queue counts for at most this long: one closure of several days would outweigh all the rest.
+LONGEST_MINUTES = 240
+
 _Z_95 = 1.96
 _SUMS = ("queues", "impact", "squares")
 _SIDES = ("before", "after")
@@ -30,10 +33,10 @@ def estimate_go_live_effect(
 ) -> DataFrame:
     """Per corridor with a go-live date: the impact its lane removed, with a 95% interval.
 
-    Up to ``days`` whole weeks' worth of days on each side are compared, as many as the data covers
-    on both. ``relative_effect`` is -0.3 for 30% less impact than expected. The interval treats
-    queues as independent. ``status`` says why there is no estimate: ``outside_data``,
-    ``no_baseline`` or ``no_controls``.
+    Whole weeks are compared: as many as the data covers on both sides, and at most ``days``.
+    ``relative_effect`` is -0.3 for 30% less impact than expected. The interval treats queues as
+    independent. ``status`` is ``estimated`` or says why not: ``outside_data``, ``no_baseline`` or
+    ``no_controls``.
     """
     traffic = CorridorTraffic(traffic.rows, materialize(traffic.members))
     segment_days, extent = materialize_measured(
@@ -82,14 +85,15 @@ def estimate_go_live_effect(
 
 
 def _segment_days(rows: DataFrame) -> DataFrame:
+    impact = F.expr(f"least(max_duration_minutes, {LONGEST_MINUTES}) * max_length_miles")
     return (
         with_start_day(rows)
         .where("date_et IS NOT NULL AND max_duration_minutes > 0 AND max_length_miles > 0")
         .groupBy("xd_seg_id", "date_et")
         .agg(
             F.count("*").alias("queues"),
-            F.sum(impact()).alias("impact"),
-            F.sum(impact() ** 2).alias("squares"),
+            F.sum(impact).alias("impact"),
+            F.sum(impact**2).alias("squares"),
         )
     )
 

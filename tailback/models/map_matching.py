@@ -48,7 +48,9 @@ def learn_landmarks(occurrences: DataFrame, segment_map: DataFrame) -> DataFrame
     )
 
 
-def place_records(records: DataFrame, landmarks: DataFrame, miles: float = SEARCH_MILES) -> DataFrame:
+def place_records(
+    records: DataFrame, landmarks: DataFrame, miles: float = SEARCH_MILES
+) -> DataFrame:
     """Add the road and ``head`` of the nearest landmark, and ``landmark_miles``; null if none."""
     spot = ["heading", *_HEAD]
     records = records.selectExpr("*", _HEADING)

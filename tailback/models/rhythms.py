@@ -13,7 +13,8 @@ from tailback.storage.scratch import materialize_measured
 
 def location_profiles(facts: DataFrame, least_hours: int = 10) -> DataFrame:
     """Per location with enough ``occurrence_hours``: the ``profile`` of their shares by hour."""
-    counts = with_day_total(located(facts).groupBy(*LOCATION).agg(*cell_counts()), "occurrence_hours")
+    by_hour = located(facts).groupBy(*LOCATION).agg(*cell_counts())
+    counts = with_day_total(by_hour, "occurrence_hours")
     return (
         counts.where(F.col("occurrence_hours") >= least_hours)
         .withColumn("counts", F.expr(f"array({', '.join(CELLS)})"))

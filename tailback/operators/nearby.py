@@ -78,7 +78,7 @@ def _boxes(members: DataFrame, *keys: str) -> DataFrame:
 
 
 def _cubes_around(members: DataFrame, reach: float) -> DataFrame:
-    """For each occupied ``home`` cube, the occupied cubes in reach; geometry bounds their number."""
+    """The occupied cubes in reach of each occupied ``home`` cube; geometry bounds their number."""
     boxes = _boxes(members)
     block = _REACHES_PER_BLOCK * reach
     homes = boxes.selectExpr("direction", "cube AS home", "box.low", "box.high").withColumn(

@@ -98,10 +98,11 @@ def coverage_runs(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     edges = "inline(array(struct(begins AS at, 1 AS step), struct(ends AS at, -1 AS step)))"
     steps = intervals.selectExpr(*keys, edges).groupBy(*keys, "at").agg(F.sum("step").alias("step"))
     along = Window.partitionBy(*keys).orderBy("at")
+    kind = F.expr("CASE depth WHEN 0 THEN 'gap' WHEN 1 THEN 'once' ELSE 'overlap' END")
     pieces = (
         steps.withColumns({"depth": F.sum("step").over(along), "ends": F.lead("at").over(along)})
         .where("ends IS NOT NULL")
-        .selectExpr("*", "CASE depth WHEN 0 THEN 'gap' WHEN 1 THEN 'once' ELSE 'overlap' END kind")
+        .withColumn("kind", kind)
     )
     changes = ~F.col("kind").eqNullSafe(F.lag("kind").over(along))
     return (
@@ -115,7 +116,7 @@ def coverage_runs(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def split_at_midnight(intervals: DataFrame, per_second: int = 1) -> DataFrame:
-    """Cut non-empty intervals, in epoch units of which ``per_second`` make a second, by local day."""
+    """Cut non-empty intervals by local day; ``per_second`` of their epoch units make a second."""
     first, last = (
         local_day_at(F.expr(f"({instant} - pmod({instant}, {per_second})) div {per_second}"))
         for instant in ("begins", "ends - 1")

@@ -7,7 +7,7 @@ from tailback.jobs import archives, exports, imports
 from tailback.operators import labels
 from tailback.plans import settings
 from tailback.plans.workspace import Workspace
-from tailback.schemas import RECORD
+from tailback.schemas import RECORD, WIDE, subset
 from tailback.session import concurrently
 from tailback.sources import deliveries
 from tailback.sources.csv_scan import CsvScan
@@ -93,9 +93,8 @@ def export_wide_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the facts as JSON lines; return each line with some values decoded from it."""
     work = Workspace(spark, data_dir)
     folder = exports.export_json(work.data.wide_facts, work.path("export"))
-    return decode_json(spark.read.text(folder).toDF("record_json")).select(
-        "id", "to_intersection_name", "start_date_et", "total_impact_factor", "record_json"
-    )
+    shown = subset(WIDE, "id", "to_intersection_name", "start_date_et", "total_impact_factor")
+    return decode_json(spark.read.text(folder).toDF("record_json"), shown)
 
 
 def replace_long_facts(spark: SparkSession, data_dir: str) -> DataFrame:

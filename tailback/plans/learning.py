@@ -1,4 +1,4 @@
-"""Training the models on earlier months and judging them on later ones."""
+"""Training the models on earlier months and testing them on later ones."""
 
 import logging
 
@@ -33,27 +33,28 @@ def learn_duplicate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     concurrently(
         spark,
         lambda: model.save(work.path("model")),
-        lambda: _report("Duplicate scores", duplicates.ranking_quality(scored)),
+        lambda: _report(work, duplicates.ranking_quality(scored)),
     )
     return scored.select("id", "known_duplicate", "held_out", "score")
 
 
 def predict_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and actual durations of the queues that the model has not seen."""
-    queues = materialize(duration.timed_queues(Dataset(spark, data_dir).occurrences))
+    work = Workspace(spark, data_dir)
+    queues = materialize(duration.timed_queues(work.data.occurrences))
     held_out = F.col("begins") >= settings.DURATIONS_HELD_OUT_FROM.timestamp()
     model = duration.DurationModel.fit(queues.where(~held_out))
     predicted = model.predict(queues.where(held_out))
-    _report("Durations", model.errors(predicted))
+    _report(work, model.errors(predicted))
     return predicted.select("id", "actual_minutes", "predicted_minutes")
 
 
 def forecast_hourly_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four weeks of hourly impact as forecast and as it turned out."""
-    facts = Dataset(spark, data_dir).wide_facts
-    series = materialize(forecast.hourly_series(facts, settings.FORECAST_PERIOD))
+    work = Workspace(spark, data_dir)
+    series = materialize(forecast.hourly_series(work.data.wide_facts, settings.FORECAST_PERIOD))
     forecasts = materialize(forecast.forecast(series, settings.FORECAST_FROM))
-    _report("Hourly impact", forecast.forecast_errors(series, forecasts, settings.FORECAST_FROM))
+    _report(work, forecast.forecast_errors(series, forecasts, settings.FORECAST_FROM))
     return forecasts
 
 
@@ -86,7 +87,9 @@ def match_queues_to_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _report(subject: str, quality: DataFrame) -> None:
-    """Log a model's quality figures, which are one or two rows."""
-    for row in quality.collect():
-        log.info("%s: %s", subject, row.asDict())
+def _report(work: Workspace, quality: DataFrame) -> None:
+    """Store and log a model's quality figures, which are one or two rows."""
+    table = work.table("quality")
+    table.refresh(quality)
+    for row in table.read().collect():
+        log.info("Model quality: %s", row.asDict())

@@ -1,7 +1,9 @@
 WITH clocked AS (
-    SELECT stored, max_duration_minutes, max_duration_minutes * max_length_miles AS total_impact_factor,
+    SELECT stored, max_duration_minutes,
+        max_duration_minutes * max_length_miles AS total_impact_factor,
         [*COLUMNS('^h\d+')] AS stored_cells,
-        date_trunc('second', timezone('America/New_York', timezone('UTC', start_date_utc))) AS began,
+        date_trunc('second', timezone('America/New_York', timezone('UTC', start_date_utc)))
+            AS began,
         date_trunc('second', timezone('America/New_York', timezone('UTC', end_date_utc))) AS ended,
         hour(began) AS start_hour_et, minute(began) AS start_minute_et,
         hour(ended) AS end_hour_et, minute(ended) AS end_minute_et
@@ -22,7 +24,8 @@ SELECT
            'total_impact_factor', NULL)
     ], lambda name: name IS NOT NULL) || [
         'h' || (n - 1) FOR n IN range(1, 25)
-        IF (cells[n] IS NULL) != (stored_cells[n] IS NULL) OR abs(cells[n] - stored_cells[n]) > 0.005
+        IF (cells[n] IS NULL) != (stored_cells[n] IS NULL)
+            OR abs(cells[n] - stored_cells[n]) > 0.005
     ] AS wrong_columns,
     coalesce(list_sum(stored_cells), 0) - coalesce(list_sum(cells), 0) AS impact_error
 FROM allocated

@@ -1,15 +1,19 @@
 WITH $timed, $map_rows, $corridor_rows, $traffic,
 steps AS (
-    SELECT corridor_id, instant, sum(sum(step)) OVER (PARTITION BY corridor_id ORDER BY instant) AS depth
+    SELECT corridor_id, instant,
+        sum(sum(step)) OVER (PARTITION BY corridor_id ORDER BY instant) AS depth
     FROM (
-        SELECT corridor_id, unnest([start_date_utc, end_date_utc]) AS instant, unnest([1, -1]) AS step
+        SELECT corridor_id, unnest([start_date_utc, end_date_utc]) AS instant,
+            unnest([1, -1]) AS step
         FROM traffic
         WHERE start_date_utc < end_date_utc)
     GROUP BY corridor_id, instant
 ), stretches AS (
-    SELECT corridor_id, timezone('UTC', min(instant)) AS began, timezone('UTC', max(instant)) AS ended
+    SELECT corridor_id, timezone('UTC', min(instant)) AS began,
+        timezone('UTC', max(instant)) AS ended
     FROM (
-        SELECT *, count(*) FILTER (depth = 0) OVER (PARTITION BY corridor_id ORDER BY instant DESC) AS run
+        SELECT *, count(*) FILTER (depth = 0) OVER (PARTITION BY corridor_id ORDER BY instant DESC)
+            AS run
         FROM steps)
     GROUP BY corridor_id, run
 ), days AS (

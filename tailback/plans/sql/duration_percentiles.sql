@@ -1,7 +1,8 @@
 WITH $located,
 sorted AS (
     SELECT to_intersection_name, direction, count(*) AS fact_rows,
-        list_sort(list(max_duration_minutes)) AS durations, list_sort(list(max_length_miles)) AS lengths
+        list_sort(list(max_duration_minutes)) AS durations,
+            list_sort(list(max_length_miles)) AS lengths
     FROM located
     WHERE max_duration_minutes >= 0 AND max_length_miles >= 0
     GROUP BY ALL

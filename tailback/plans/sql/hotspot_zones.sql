@@ -10,7 +10,8 @@ WITH RECURSIVE dense AS (
     SELECT y AS cell_y, x AS cell_x, fact_rows, y, x FROM dense
     UNION
     SELECT cell_y, cell_x, r.fact_rows, d.y, d.x
-    FROM reachable r JOIN dense d ON d.y BETWEEN r.y - 1 AND r.y + 1 AND d.x BETWEEN r.x - 1 AND r.x + 1
+    FROM reachable r JOIN dense d
+        ON d.y BETWEEN r.y - 1 AND r.y + 1 AND d.x BETWEEN r.x - 1 AND r.x + 1
 )
 SELECT cell_y, cell_x, reachable.fact_rows, min(y) AS zone_y, first(x ORDER BY y, x) AS zone_x,
     count(*) AS zone_cells, sum(impact) AS zone_impact

@@ -5,7 +5,8 @@ facts AS (
 ), $hourly,
 totals AS (
     SELECT corridor_id, sum(coalesce(cell, 0)) AS all_impact, len(list_filter(
-        generate_series(min(date_et), max(date_et), INTERVAL 1 DAY), lambda d: isodow(d) <= 5)) AS days
+        generate_series(min(date_et), max(date_et), INTERVAL 1 DAY), lambda d: isodow(d) <= 5))
+            AS days
     FROM hourly
     GROUP BY corridor_id
 ), busy AS (

@@ -10,7 +10,8 @@ spans AS (
     QUALIFY next_mark IS NOT NULL
 ), kinds AS (
     SELECT p.road, mark, next_mark,
-        CASE count(DISTINCT xd_seg_id) WHEN 0 THEN 'gap' WHEN 1 THEN 'once' ELSE 'overlap' END AS kind
+        CASE count(DISTINCT xd_seg_id) WHEN 0 THEN 'gap' WHEN 1 THEN 'once' ELSE 'overlap' END
+            AS kind
     FROM pieces p LEFT JOIN spans s ON s.road = p.road AND lo <= mark AND hi >= next_mark
     GROUP BY p.road, mark, next_mark
 ), runs AS (

@@ -1,5 +1,6 @@
 WITH spans AS (
-    SELECT timezone('UTC', min(start_date_utc)) AS began, timezone('UTC', max(end_date_utc)) AS ended
+    SELECT timezone('UTC', min(start_date_utc)) AS began,
+        timezone('UTC', max(end_date_utc)) AS ended
     FROM wide_facts
     WHERE id IS NOT NULL AND start_date_utc < end_date_utc
     GROUP BY id

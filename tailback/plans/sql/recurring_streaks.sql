@@ -10,7 +10,8 @@ daily AS (
         IS DISTINCT FROM day - if(isodow(day) = 1, 3, 1) AS opens
     FROM daily
 ), numbered AS (
-    SELECT *, sum(opens::INT) OVER (PARTITION BY to_intersection_name, direction ORDER BY day) AS run
+    SELECT *,
+        sum(opens::INT) OVER (PARTITION BY to_intersection_name, direction ORDER BY day) AS run
     FROM marked
 )
 SELECT to_intersection_name, direction, min(day) AS first_day, max(day) AS last_day,

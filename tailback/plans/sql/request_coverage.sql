@@ -9,7 +9,8 @@ calendar AS (
     SELECT c.corridor_id, day, count(request_id) AS requests,
         CASE count(request_id) WHEN 0 THEN 'gap' WHEN 1 THEN 'once' ELSE 'overlap' END AS kind
     FROM calendar c
-    LEFT JOIN windowed w ON w.corridor_id = c.corridor_id AND day BETWEEN window_start AND window_end
+    LEFT JOIN windowed w
+        ON w.corridor_id = c.corridor_id AND day BETWEEN window_start AND window_end
     GROUP BY c.corridor_id, day
 )
 SELECT corridor_id, min(day) AS first_day, max(day) AS last_day, kind, max(requests) AS max_requests

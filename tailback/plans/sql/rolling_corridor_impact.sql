@@ -1,6 +1,7 @@
 WITH $timed, $map_rows, $corridor_rows, $traffic,
 calendar AS (
-    SELECT corridor_id, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS date_et
+    SELECT corridor_id,
+        unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS date_et
     FROM (
         SELECT corridor_id, min(date_et) AS first_day, max(date_et) AS last_day
         FROM traffic

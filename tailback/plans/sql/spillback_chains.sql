@@ -10,7 +10,8 @@ parents AS (
 ), ancestors AS (
     SELECT id, parent_id, parent_id AS ancestor, 1 AS steps FROM parents
     UNION ALL
-    SELECT a.id, a.parent_id, p.parent_id, steps + 1 FROM ancestors a JOIN parents p ON p.id = ancestor
+    SELECT a.id, a.parent_id, p.parent_id, steps + 1 FROM ancestors a JOIN parents p
+        ON p.id = ancestor
 )
 SELECT id, parent_id, arg_max(ancestor, steps) AS root_id, max(steps) AS depth
 FROM ancestors

@@ -8,6 +8,7 @@ placed AS (
 )
 SELECT xd_seg_id, window_start_utc, count(*) AS ids, round(sum(impact), 2) AS impact_factor
 FROM (
-    SELECT xd_seg_id, window_start_utc, id, max(total_impact_factor) AS impact FROM placed GROUP BY ALL)
+    SELECT xd_seg_id, window_start_utc, id, max(total_impact_factor) AS impact
+    FROM placed GROUP BY ALL)
 GROUP BY xd_seg_id, window_start_utc
 HAVING impact_factor >= 300

@@ -10,7 +10,8 @@ SELECT id, source_name, list_filter([
     if(direction IN ('Northbound', 'Southbound', 'Eastbound', 'Westbound'), NULL, 'bad_direction'),
     if(abs(from_point_lat) <= 90 AND abs(from_point_lon) <= 180
        AND abs(to_point_lat) <= 90 AND abs(to_point_lon) <= 180
-       AND (from_point_lat != 0 OR from_point_lon != 0) AND (to_point_lat != 0 OR to_point_lon != 0),
+       AND (from_point_lat != 0 OR from_point_lon != 0)
+           AND (to_point_lat != 0 OR to_point_lon != 0),
        NULL, 'bad_point'),
     if(known, NULL, 'unknown_segment')
 ], lambda fault: fault IS NOT NULL) AS faults

@@ -1,7 +1,8 @@
 WITH facts AS (FROM wide_facts WHERE start_date_et IS NOT NULL AND direction IS NOT NULL), $hourly,
 weekdays AS (
     SELECT isodow(day)::INT AS iso_weekday, count(*)::INT AS calendar_days
-    FROM (SELECT unnest(generate_series(min(date_et), max(date_et), INTERVAL 1 DAY)) AS day FROM hourly)
+    FROM (SELECT unnest(generate_series(min(date_et), max(date_et), INTERVAL 1 DAY)) AS day
+        FROM hourly)
     GROUP BY ALL
 )
 SELECT direction, iso_weekday, hour, calendar_days,

@@ -52,7 +52,7 @@ class Workspace:
         if url:
             return Database(url)
         master = self.spark.sparkContext.master
-        if master != "local" and not master.startswith("local["):
+        if master.partition("[")[0] != "local" or not self.folder.startswith("file:"):
             raise RuntimeError(f"Set {DATABASE_SETTING} to a database that all executors can reach")
-        name = self.folder.rpartition("/")[2]
-        return Database(f"jdbc:derby:memory:{name};create=true", connections=2)
+        folder = self.path("database").removeprefix("file:")
+        return Database(f"jdbc:derby:{folder};create=true", connections=2)

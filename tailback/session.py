@@ -41,9 +41,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 @contextmanager
 def batched_listing(spark: SparkSession) -> Iterator[None]:
     """List many paths with one task per slot; by default Spark starts a task for every path."""
-    previous = spark.conf.get(_LISTING_TASKS)
+    previous = spark.conf.get(_LISTING_TASKS, None)
     spark.conf.set(_LISTING_TASKS, str(task_slots(spark)))
     try:
         yield
     finally:
-        spark.conf.set(_LISTING_TASKS, previous)
+        if previous is None:
+            spark.conf.unset(_LISTING_TASKS)
+        else:
+            spark.conf.set(_LISTING_TASKS, previous)

@@ -3,12 +3,12 @@
 Spark's own CSV source cannot look inside a ZIP archive, fails the whole scan on one wrong header,
 and reads several files by position even if their columns differ. So tasks only split the text into
 fields, and everything after that, types and verdicts included, is done by Spark.
+
+Neither a compressed stream nor text with quoted line breaks can be entered in the middle. One task
+therefore streams through a large file, but only to cut it into pieces for all the others.
 """
 
-import csv
-import io
-import zipfile
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import BinaryIO
 
@@ -20,11 +20,15 @@ from pyspark.sql.types import DataType, StructType
 from tailback.functions.fields import FieldParser
 from tailback.operators.computed import with_computed
 from tailback.schemas import TEXT, header
-from tailback.sources.files import opened_files, source_columns
-from tailback.sources.unpacking import damage_errors, in_batches, verify_member
+from tailback.session import task_slots
+from tailback.sources.csv_text import UnusableFile, open_text, pieces, records
+from tailback.sources.files import as_sources, opened_files
+from tailback.sources.unpacking import in_batches
 from tailback.storage.scratch import materialize
 
-_LONGEST_FIELD = 2**31 - 1
+LARGE_FILE_BYTES = 8 * 1024 * 1024
+RECORDS_PER_PIECE = 20_000
+
 _LINES = "file_name string, problem string, record_no long, fields array<string>"
 _ARROW_LINES = pa.schema(
     {
@@ -36,10 +40,6 @@ _ARROW_LINES = pa.schema(
 )
 
 
-class UnusableFile(Exception):
-    """A file that yields no records; the message is its status."""
-
-
 @dataclass(frozen=True)
 class CsvScan:
     """The outcome of reading some files: a row for each file and a row for each of its records."""
@@ -87,10 +87,11 @@ def scan_exact(
     """
     headers = [header(name) for name in schema.names]
 
-    def lines_of(name: str, stream: BinaryIO) -> Iterator[tuple]:
+    def lines_of(file: dict, stream: BinaryIO) -> Iterator[tuple]:
+        name = file["file_name"]
         try:
-            records = _records(_member_of(stream, member) if member else stream)
-            if next(records, None) != headers:
+            rows = records(open_text(stream, member))
+            if next(rows, None) != headers:
                 raise UnusableFile("bad_header")
         except UnusableFile as problem:
             if strict:
@@ -98,12 +99,12 @@ def scan_exact(
             yield name, str(problem), None, None
             return
         yield name, None, None, None
-        for number, fields in enumerate(records, 1):
+        for number, fields in enumerate(rows, file["records_before"] + 1):
             yield name, None, number, fields
 
-    lines, parser = _with_texts(_split(files, lines_of), schema, checks or {})
+    lines, parser = _with_texts(_lines(files, member, lines_of), schema, checks or {})
     malformed = f"array_size(fields) != {len(schema)} OR {parser.any_unfit_sql()}"
-    return _judged(lines, parser, schema, malformed)
+    return _as_scan(lines, parser, schema, malformed)
 
 
 def scan_by_name(files: DataFrame, schema: StructType, required: Iterable[str] = ()) -> CsvScan:
@@ -115,23 +116,53 @@ def scan_by_name(files: DataFrame, schema: StructType, required: Iterable[str] =
     headers = [header(name) for name in schema.names]
     expected = {header(name) for name in required}
 
-    def lines_of(name: str, stream: BinaryIO) -> Iterator[tuple]:
-        records = _records(stream)
-        found = next(records, [])
+    def lines_of(file: dict, stream: BinaryIO) -> Iterator[tuple]:
+        name, rows = file["file_name"], records(open_text(stream, None))
+        found = next(rows, [])
         yield name, None if expected.issubset(found) else "missing_columns", None, None
         places = [found.index(title) if title in found else -1 for title in headers]
-        for number, fields in enumerate(records, 1):
+        for number, fields in enumerate(rows, file["records_before"] + 1):
             yield name, None, number, [fields[at] if 0 <= at < len(fields) else "" for at in places]
 
-    return _judged(*_with_texts(_split(files, lines_of), schema, {}), schema, malformed="false")
+    lines, parser = _with_texts(_lines(files, None, lines_of), schema, {})
+    return _as_scan(lines, parser, schema, malformed="false")
 
 
-def _split(files: DataFrame, lines_of) -> DataFrame:
-    def split_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = (line for name, stream in opened_files(batches) for line in lines_of(name, stream))
+def _lines(
+    files: DataFrame, member: str | None, lines_of: Callable[[dict, BinaryIO], Iterator[tuple]]
+) -> DataFrame:
+    def read_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines = (line for file, stream in opened_files(batches) for line in lines_of(file, stream))
         return in_batches(lines, _ARROW_LINES)
 
-    return source_columns(files).mapInArrow(split_all, _LINES)
+    sources = as_sources(files).withColumn("records_before", F.lit(0).cast("long"))
+    is_large = F.col("size") > LARGE_FILE_BYTES
+    small = sources.where(~is_large).unionByName(_cut_up(sources.where(is_large), member))
+    return small.mapInArrow(read_all, _LINES)
+
+
+def _cut_up(large: DataFrame, member: str | None) -> DataFrame:
+    def pieces_of(file: dict, stream: BinaryIO) -> Iterator[dict]:
+        try:
+            text = open_text(stream, member)
+        except UnusableFile:
+            yield file
+            return
+        for before, content in pieces(text, member, RECORDS_PER_PIECE):
+            yield {**file, "content": content, "records_before": before}
+
+    def cut_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, stream in opened_files([batch]):
+                for piece in pieces_of(file, stream):
+                    yield pa.RecordBatch.from_pylist([piece], batch.schema)
+
+    slots = task_slots(large.sparkSession)
+    return (
+        large.repartition(slots, "file_name", "path")
+        .mapInArrow(cut_all, large.schema)
+        .repartition(slots, "file_name", "path", "records_before")
+    )
 
 
 def _with_texts(
@@ -145,32 +176,18 @@ def _with_texts(
     return blanked.selectExpr("*", *texts), FieldParser({**others, **checks})
 
 
-def _judged(lines: DataFrame, parser: FieldParser, schema: StructType, malformed: str) -> CsvScan:
+def _as_scan(lines: DataFrame, parser: FieldParser, schema: StructType, malformed: str) -> CsvScan:
+    values = [
+        field.name if field.dataType == TEXT else f"{parser.value_sql(field.name)} AS {field.name}"
+        for field in schema
+    ]
     verdict = {"malformed": F.expr(f"if(record_no IS NULL, NULL, {malformed})")}
-    judged = with_computed(lines.withColumns(parser.arrays()), verdict).selectExpr(
+    typed = with_computed(lines.withColumns(parser.arrays()), verdict).selectExpr(
         "file_name",
         "problem",
         "record_no",
         "malformed",
         "if(malformed, fields, NULL) AS fields",
-        *[f.name if f.dataType == TEXT else f"{parser.value_sql(f.name)} {f.name}" for f in schema],
+        *values,
     )
-    return CsvScan(judged, schema.names)
-
-
-def _member_of(stream: BinaryIO, member: str) -> BinaryIO:
-    try:
-        archive = zipfile.ZipFile(stream)
-        verify_member(archive, member)
-        return archive.open(member)
-    except KeyError as error:
-        raise UnusableFile("no_member") from error
-    except damage_errors(stream) as error:
-        raise UnusableFile("not_zip") from error
-
-
-def _records(stream: BinaryIO) -> Iterator[list[str]]:
-    """The records of UTF-8 CSV text, without blank lines and without a byte order mark."""
-    csv.field_size_limit(_LONGEST_FIELD)
-    text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
-    return filter(None, csv.reader(text))
+    return CsvScan(typed, schema.names)

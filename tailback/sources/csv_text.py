@@ -1,0 +1,73 @@
+"""Inside a task: the records of a CSV file, plain or zipped, as lists of text fields."""
+
+import csv
+import io
+import zipfile
+from collections.abc import Iterable, Iterator
+from itertools import islice
+from typing import BinaryIO, TextIO
+
+from tailback.sources.unpacking import damage_errors
+
+_LONGEST_FIELD = 2**31 - 1
+_CHUNK_BYTES = 1024 * 1024
+
+
+class UnusableFile(Exception):
+    """A file that yields no records; the message is its status."""
+
+
+def open_text(stream: BinaryIO, member: str | None) -> TextIO:
+    """The UTF-8 text of a file or of one member of an archive, without a byte order mark.
+
+    A member is unpacked to its end first, so that damage shows before any record is passed on.
+    """
+    if member:
+        try:
+            archive = zipfile.ZipFile(stream)
+            with archive.open(member) as trial:
+                while trial.read(_CHUNK_BYTES):
+                    pass
+            stream = archive.open(member)
+        except KeyError as error:
+            raise UnusableFile("no_member") from error
+        except damage_errors(stream) as error:
+            raise UnusableFile("not_zip") from error
+    return io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
+
+
+def records(lines: Iterable[str]) -> Iterator[list[str]]:
+    """The header and the records; blank lines are neither."""
+    csv.field_size_limit(_LONGEST_FIELD)
+    return filter(None, csv.reader(lines))
+
+
+def pieces(text: TextIO, member: str | None, size: int) -> Iterator[tuple[int, bytes]]:
+    """Cut a file into files of the same kind, each with the header and at most ``size`` records.
+
+    Each comes with the number of records before it. There is always at least one.
+    """
+    taken: list[str] = []
+
+    def tapped() -> Iterator[str]:
+        for line in text:
+            taken.append(line)
+            yield line
+
+    remaining = records(tapped())
+    next(remaining, None)
+    header_lines, before, count = len(taken), 0, size
+    while count == size:
+        count = sum(1 for _ in islice(remaining, size))
+        yield before, _packed("".join(taken).encode(), member)
+        before += count
+        del taken[header_lines:]
+
+
+def _packed(content: bytes, member: str | None) -> bytes:
+    if not member:
+        return content
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_STORED) as archive:
+        archive.writestr(zipfile.ZipInfo(member), content)
+    return packed.getvalue()

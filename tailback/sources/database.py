@@ -1,20 +1,26 @@
 """Relational databases, over JDBC, and SQL that runs against warehouse tables."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from importlib.resources.abc import Traversable
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
     """A database that the caller names.
 
     ``options`` go to Spark's JDBC source as they are, credentials included, and are never stored
-    or printed. ``connections`` bounds how many tasks talk to the database at once. JDBC commits
-    per task, so a write that fails can leave some of its rows behind.
+    or printed. ``connections`` bounds how many tasks talk to the database at once.
+
+    Spark commits a JDBC write task by task. So rows go to a staging table of their own first, and
+    one transaction then moves them into place.
     """
 
     url: str = field(repr=False)
@@ -32,17 +38,48 @@ class Database:
         return self.read(spark, table, partitionColumn=column, **bounds)
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Add rows, creating the table if there is none."""
-        rows.write.save(format="jdbc", mode="append", **self._settings(table))
+        """Add rows, all of them or none, creating the table if there is none."""
+        self._load(rows, table)
 
     def refresh(self, rows: DataFrame, table: str) -> None:
-        """Replace a table's rows and keep its definition, with its indexes and grants."""
-        rows.write.save(format="jdbc", mode="overwrite", truncate=True, **self._settings(table))
+        """Replace a table's rows at once and keep its definition, with its indexes and grants."""
+        self._load(rows, table, f"DELETE FROM {table}")
 
     def replace(self, rows: DataFrame, table: str) -> None:
         """Create a table anew with the columns of ``rows``."""
         rows.write.save(format="jdbc", mode="overwrite", **self._settings(table))
 
+    def _load(self, rows: DataFrame, table: str, *first: str) -> None:
+        rows.limit(0).write.save(format="jdbc", mode="ignore", **self._settings(table))
+        staging = f"{table}_{uuid4().hex[:8]}"
+        rows.limit(0).write.save(format="jdbc", **self._settings(staging))
+        with closing(self._connect(rows.sparkSession)) as connection:
+            try:
+                self._fill(rows, staging)
+                mark = connection.getMetaData().getIdentifierQuoteString().strip()
+                columns = ", ".join(f"{mark}{name}{mark}" for name in rows.columns)
+                move = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
+                _transaction(connection, *first, move)
+            finally:
+                _transaction(connection, f"DROP TABLE {staging}")
+
+    def _fill(self, rows: DataFrame, staging: str) -> None:
+        """Write until the count is right: a task lost just after its commit is run again."""
+        counting = f"(SELECT count(*) AS n FROM {staging}) counted"
+        expected = rows.count()
+        for _ in range(_ATTEMPTS):
+            rows.write.save(format="jdbc", mode="overwrite", **self._settings(staging))
+            if self.read(rows.sparkSession, counting).first()[0] == expected:
+                return
+        raise RuntimeError(f"Tasks kept repeating rows in {staging}")
+
+    def _connect(self, spark: SparkSession):
+        java = spark.sparkContext._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        return java.sql.DriverManager.getConnection(self.url, properties)
+
     def _settings(self, table: str) -> dict[str, Any]:
         return {
             "url": self.url,
@@ -55,6 +92,17 @@ class Database:
         }
 
 
+def _transaction(connection, *statements: str) -> None:
+    connection.setAutoCommit(False)
+    try:
+        with closing(connection.createStatement()) as cursor:
+            for statement in statements:
+                cursor.execute(statement)
+        connection.commit()
+    finally:
+        connection.rollback()
+
+
 def read_warehouse_query(
     spark: SparkSession,
     sql: str | Traversable,

@@ -1,14 +1,13 @@
 """Sets of files as DataFrames.
 
-The readers of this package take a DataFrame with a ``file_name`` and either the file's ``path`` or
-its ``content``. Passing paths lets a job filter and shuffle files without touching their bytes,
-and lets a task stream a file that is too large to be held in one value.
+The readers of this package take a DataFrame with a ``file_name`` and either the file's ``content``
+or its ``path`` and ``size``. Passing paths lets a job filter and shuffle files without touching
+their bytes, and lets a task stream a file that is too large to be held in one value.
 """
 
 import io
 import re
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from typing import BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
@@ -31,7 +30,7 @@ _PLAIN_NAME = r"[A-Za-z0-9][A-Za-z0-9 ._()+=,'-]*"
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """``file_name``, ``path`` and ``modified`` of a folder's files that end in ``suffix``.
+    """The listing of a folder's files that end in ``suffix``.
 
     Like every Spark source this leaves out files without any bytes and names that begin with
     ``.`` or ``_``: they count as uploads in progress.
@@ -72,23 +71,35 @@ def restore_files(table: DataFrame, folder: str) -> str:
 
     def write_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, directory = _resolve(location, {})
-        for file_name, content in named_sources(batches):
+        for file in _rows(batches):
             draft = f"{directory}/.{uuid4().hex}"
             with file_system.open_output_stream(draft, compression=None) as stream:
-                stream.write(content)
-            file_system.move(draft, f"{directory}/{_visible(file_name)}")
+                stream.write(file["content"])
+            file_system.move(draft, f"{directory}/{_visible(file['file_name'])}")
         yield from ()
 
-    source_columns(table).mapInArrow(write_all, "file_name string").write.save(
-        format="noop", mode="append"
-    )
+    writing = as_sources(table).mapInArrow(write_all, "file_name string")
+    writing.write.save(format="noop", mode="append")
     return location
 
 
-def source_columns(files: DataFrame) -> DataFrame:
-    """The two columns that :func:`named_sources` expects."""
-    source = F.col("content").cast("binary") if "content" in files.columns else F.col("path")
-    return files.select("file_name", source.alias("source"))
+def as_sources(files: DataFrame) -> DataFrame:
+    """Either kind of files as ``file_name``, ``path``, ``content`` and ``size``."""
+    if "content" not in files.columns:
+        return files.selectExpr("file_name", "path", "binary(NULL) AS content", "size")
+    return files.selectExpr(
+        "file_name",
+        "string(NULL) AS path",
+        "binary(content) AS content",
+        "bigint(octet_length(content)) AS size",
+    )
+
+
+def as_listing(binary_files: DataFrame, file_name: Column) -> DataFrame:
+    """``file_name``, ``path``, ``size`` and ``modified`` from Spark's binary file source."""
+    return binary_files.withColumn("file_name", file_name).selectExpr(
+        "file_name", "path", "length AS size", "modificationTime AS modified"
+    )
 
 
 def percent_decoded(text: Column) -> Column:
@@ -96,32 +107,25 @@ def percent_decoded(text: Column) -> Column:
     return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def named_sources(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str | bytes]]:
-    """Inside a task: the name and the path or content of each file."""
-    for batch in batches:
-        for name, source in zip(*batch.columns):
-            yield name.as_py(), source.as_py()
-
-
-def opened_files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:
-    """Inside a task: the name of each file and a seekable stream that lasts until the next."""
+def opened_files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, BinaryIO]]:
+    """Inside a task: each row of :func:`as_sources` and a seekable stream, open until the next."""
     file_systems: dict = {}
-    for name, source in named_sources(batches):
-        with _open(source, file_systems) as stream:
-            yield name, stream
-
-
-@contextmanager
-def _open(source: str | bytes, file_systems: dict) -> Iterator[BinaryIO]:
-    if isinstance(source, bytes):
-        yield io.BytesIO(source)
-        return
-    file_system, path = _resolve(source, file_systems)
-    with file_system.open_input_file(path) as file:
-        if file.size() <= _READ_AT_ONCE_BYTES:
-            yield io.BytesIO(file.read())
-        else:
-            yield io.BufferedReader(file, _BUFFER_BYTES)
+    for file in _rows(batches):
+        if file["content"] is not None:
+            yield file, io.BytesIO(file["content"])
+            continue
+        file_system, path = _resolve(file["path"], file_systems)
+        with file_system.open_input_file(path) as stream:
+            if file["size"] <= _READ_AT_ONCE_BYTES:
+                yield file, io.BytesIO(stream.read())
+            else:
+                yield file, io.BufferedReader(stream, _BUFFER_BYTES)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for place in range(len(batch)):
+            yield from batch.slice(place, 1).to_pylist()
 
 
 def _resolve(location: str, file_systems: dict) -> tuple[FileSystem, str]:
@@ -145,6 +149,5 @@ def _visible(file_name: str) -> str:
 def _named(listing: DataFrame, suffix: str) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     encoded = F.when(name.startswith(_ENCODED), F.substr(name, F.lit(len(_ENCODED) + 1)))
-    file_name = F.coalesce(percent_decoded(encoded), name).alias("file_name")
-    files = listing.select(file_name, "path", F.col("modificationTime").alias("modified"))
+    files = as_listing(listing, F.coalesce(percent_decoded(encoded), name))
     return files.where(F.col("file_name").endswith(suffix))

@@ -11,7 +11,6 @@ from typing import BinaryIO
 import pyarrow as pa
 
 _ROWS_PER_BATCH = 8192
-_CHUNK_BYTES = 1024 * 1024
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
 
 
@@ -23,13 +22,6 @@ def damage_errors(stream: BinaryIO) -> tuple[type[Exception], ...]:
     return (*_DAMAGE, OSError) if isinstance(stream, io.BytesIO) else _DAMAGE
 
 
-def verify_member(archive: zipfile.ZipFile, member: str) -> None:
-    """Unpack a member to its end, so that damage shows before any of its rows is passed on."""
-    with archive.open(member) as stream:
-        while stream.read(_CHUNK_BYTES):
-            pass
-
-
 def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Rows as Arrow batches of bounded length, however large the file they come from."""
     rows = iter(rows)

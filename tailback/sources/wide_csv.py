@@ -11,7 +11,7 @@ from tailback.operators.scoring import EDGES
 from tailback.schemas import STAGED, TIME, header
 from tailback.session import batched_listing
 from tailback.sources.csv_scan import CsvScan, scan_exact
-from tailback.sources.files import no_files, percent_decoded
+from tailback.sources.files import as_listing, no_files, percent_decoded
 
 # Spark's folder name for an empty partition value.
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
@@ -20,9 +20,10 @@ _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 def write_wide_csv(wide: DataFrame, path: str) -> None:
     """Write wide rows to a new folder, with one CSV output in it per ``source_name``.
 
-    An output is a folder too, so that many tasks can share the work of one large source.
+    An output is a folder too. Each task writes the rows it already holds, so nothing is shuffled
+    and a large source is shared by many tasks.
     """
-    text = format_utc_times(format_local_times(wide.hint("rebalance", "source_name")))
+    text = format_utc_times(format_local_times(wide.sortWithinPartitions("source_name")))
     titled = text.selectExpr("source_name", *[f"{c} AS `{header(c)}`" for c in STAGED.names])
     titled.write.partitionBy("source_name").csv(
         path,
@@ -41,8 +42,7 @@ def list_wide_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
     escaped = F.regexp_extract("path", r"/source_name=([^/]*)/[^/]*\z", 1)
     source = F.when(escaped == _EMPTY_NAME, "").otherwise(percent_decoded(escaped))
-    modified = F.col("modificationTime").alias("modified")
-    return listing.select(source.alias("file_name"), "path", modified)
+    return as_listing(listing, source)
 
 
 def read_wide_csv(files: DataFrame) -> CsvScan:

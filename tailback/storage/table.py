@@ -88,7 +88,7 @@ class Table:
         return self._read(current, [part for part in current.parts if part.load_id in load_ids])
 
     def adopt(self, path: str, schema: StructType) -> None:
-        """Start the table as a copy of existing files, which are read in place and never changed."""
+        """Start the table from existing files, which are read in place and never changed."""
         self._commit(Version(), schema, [Part(Folder(self.spark, path).path)])
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:

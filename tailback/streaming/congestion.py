@@ -85,7 +85,11 @@ class CongestionSpells:
 
     def run(self, occurrences: DataFrame) -> None:
         queues = with_epoch_span(occurrences).selectExpr(
-            "xd_seg_id", "begins", "ends", "1L AS rows_seen", "max_length_miles longest_queue_miles"
+            "xd_seg_id",
+            "begins",
+            "ends",
+            "1L AS rows_seen",
+            "max_length_miles AS longest_queue_miles",
         )
         run_available(queues, self._update, self._checkpoint)
 

@@ -7,7 +7,7 @@ tables and its checkpoint in one folder, and ``run`` catches up with whatever ha
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailback.functions.roads import impact, total
+from tailback.functions.roads import impact
 from tailback.operators.joins import lookup
 from tailback.operators.labels import drop_flagged, duplicate_labels, keep_flagged, mark_flagged
 from tailback.operators.revisions import newest_delivery
@@ -129,7 +129,10 @@ class LabelledFeed:
             arrived.unionByName(recalled)
             .where("date_et IS NOT NULL")
             .selectExpr(
-                "date_et", "kept rows_kept", "withdrawn rows_withdrawn", "kept * impact impact_kept"
+                "date_et",
+                "kept AS rows_kept",
+                "withdrawn AS rows_withdrawn",
+                "kept * impact AS impact_kept",
             )
         )
         if self.daily.exists():
@@ -137,7 +140,7 @@ class LabelledFeed:
         daily = changes.groupBy("date_et").agg(
             F.sum("rows_kept").alias("rows_kept"),
             F.sum("rows_withdrawn").alias("rows_withdrawn"),
-            F.when(F.sum("rows_kept") > 0, total("impact_kept")).otherwise(0.0).alias("impact_kept"),
+            F.expr("coalesce(if(sum(rows_kept) > 0, sum(impact_kept), NULL), 0d) AS impact_kept"),
         )
         self.daily.refresh(daily, load_id)
 

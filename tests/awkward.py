@@ -39,6 +39,7 @@ POINTS = [
     *[(89.999, 0.0), (89.999, 180.0), (39.238639244, -84.40074758438617)],
 ]
 ARRIVALS = [datetime(2024, 2, 1), datetime(2024, 7, 1), datetime(2024, 12, 1), datetime(2025, 2, 1)]
+OPENINGS = [None, date(2024, 4, 15), date(2024, 4, 26), date(2028, 5, 1)]
 UNFIT = ["n/a", "NaN", "Infinity", "1e999", "1d", " 1", "2,5", "0x10", "\u0661"]
 ROADS = [("RT000001", "Downstation")] * 3 + [("RT000001", "Upstation"), ("RT2", "upstation")]
 VALIDITY = {
@@ -130,7 +131,8 @@ class _Maker(random.Random):
         version = self.choice(list(VALIDITY))
         begin = 25 + self.randrange(30) / 2
         posts = [begin, begin + self.choice([-1, -0.5, 0, 0.0004, 0.0005, 0.5, 1, 12])]
-        texts = [self.choice([*[f"{p:.4f}"] * 20, f" {p} ", "n/a", "NaN", "-3", "5000"]) for p in posts]
+        odd = ["n/a", "NaN", "-3", "5000"]
+        texts = [self.choice([*[f"{post:.4f}"] * 20, f" {post} ", *odd]) for post in posts]
         nlfid, way = self.choice(ROADS)
         first, last = self.choice([*[VALIDITY[version]] * 9, (date(2024, 5, 1), date(2024, 4, 1))])
         row = builders.segment(
@@ -158,12 +160,13 @@ class _Maker(random.Random):
             lat_max=39.26 + reach,
             lon_min=-84.35 - reach,
             lon_max=-84.35 + reach,
-            go_live_date=self.choice([None, date(2024, 4, 15), date(2024, 4, 26), date(2028, 5, 1)]),
+            go_live_date=self.choice(OPENINGS),
         )
         return self.with_nulls(row, *builders.corridor())
 
     def request(self, number: int) -> dict:
-        days = [*["2024-03-01", "2024-03-10", "2024-03-11", "2024-06-01"] * 3, "2024-02-30", "2024-3-1"]
+        days = ["2024-03-01", "2024-03-10", "2024-03-11", "2024-06-01"] * 3
+        days += ["2024-02-30", "2024-3-1"]
         return {
             "request_id": number,
             "corridor_id": self.choice([0, self.randrange(16)]),
@@ -186,7 +189,7 @@ class _Maker(random.Random):
         stored = builders.zipped({OCCURRENCE_MEMBER: extract()}, zipfile.ZIP_STORED)
         names = ["a.zip", "a copy.zip", "007.zip", "_a.zip", "../up: 5%41+[x].zip", ".zip", "b.ZIP"]
         contents = {
-            **{name: builders.zipped({"notes": "", OCCURRENCE_MEMBER: extract()}) for name in names},
+            **{n: builders.zipped({"notes": "", OCCURRENCE_MEMBER: extract()}) for n in names},
             "marked.zip": builders.zipped({OCCURRENCE_MEMBER: "\ufeff" + extract()}),
             "no records.zip": builders.archive(),
             "empty member.zip": builders.zipped({OCCURRENCE_MEMBER: ""}),
@@ -216,7 +219,8 @@ class _Maker(random.Random):
 
     def staged_files(self) -> list[dict]:
         def staged() -> str:
-            return builders.staged_csv(*(self.occurrence() for _ in range(20)), builders.occurrence())
+            rows = [self.occurrence() for _ in range(20)]
+            return builders.staged_csv(*rows, builders.occurrence())
 
         return _as_files(
             {

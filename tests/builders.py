@@ -138,7 +138,8 @@ def workbook(sheets: dict[str, list[list]], shared: bool = False) -> bytes:
             return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
         if not shared:
             return f'<c r="{address}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
-        strings.append(f"<si><r><t>{escape(value[:1])}</t></r><r><t>{escape(value[1:])}</t></r></si>")
+        runs = "".join(f"<r><t>{escape(run)}</t></r>" for run in (value[:1], value[1:]))
+        strings.append(f"<si>{runs}</si>")
         return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
 
     def row(number: int, values: list) -> str:

@@ -151,7 +151,7 @@ def read_payload(payload: str) -> list[dict]:
         return []
     return [
         {
-            f.name: entry.get(title) if f.dataType == TEXT else value(str(entry.get(title)), f.dataType)
+            f.name: _json_value(entry.get(title), f.dataType)
             for title, f in zip(WIDE_HEADERS, WIDE)
         }
         for entry in objects
@@ -170,7 +170,8 @@ def read_workbook(content: bytes, sheets: tuple[str, ...] = SHEETS) -> list[tupl
         strings = [_text(item) for item in tags("sharedStrings.xml", "si")] if has_strings else []
         links = tags("_rels/workbook.xml.rels", "Relationship")
         parts = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
-        named = {s.getAttribute("name"): s.getAttribute("r:id") for s in tags("workbook.xml", "sheet")}
+        entries = tags("workbook.xml", "sheet")
+        named = {entry.getAttribute("name"): entry.getAttribute("r:id") for entry in entries}
         return [
             (sheet, *row)
             for sheet in sheets
@@ -180,6 +181,10 @@ def read_workbook(content: bytes, sheets: tuple[str, ...] = SHEETS) -> list[tupl
         return []
 
 
+def _json_value(sent, kind):
+    return sent if kind == TEXT else value(str(sent), kind)
+
+
 def _sheet_rows(sheet: str, cells: list, strings: list[str]) -> list[tuple]:
     grid: dict[int, dict] = {}
     for cell in cells:

@@ -89,7 +89,9 @@ def test_held_out_labels_change_no_score_and_the_stored_model_agrees(spark, awkw
     data = Dataset(spark, awkward_dir)
     described = duplicates.describe_reports(data.occurrences)
     labelled = materialize(
-        duplicates.labelled_reports(described, data.occurrence_labels, settings.LABELS_HELD_OUT_FROM)
+        duplicates.labelled_reports(
+            described, data.occurrence_labels, settings.LABELS_HELD_OUT_FROM
+        )
     )
     flipped = labelled.withColumn("known_duplicate", F.expr("known_duplicate != held_out"))
     duplicates.train(flipped).save(f"{tmp_path}/model")
@@ -164,7 +166,8 @@ def test_held_out_heads_are_matched_to_their_segments(spark, sample_dir):
     queues = materialize(latest_occurrences(data.occurrences).where("xd_seg_id IS NOT NULL"))
     seen, unseen = queues.randomSplit([4.0, 1.0], 6)
     landmarks = map_matching.learn_landmarks(seen, data.segment_map)
-    matched = map_matching.match_queues(unseen.drop("xd_seg_id"), ["id"], landmarks, data.segment_map)
+    records = unseen.drop("xd_seg_id")
+    matched = map_matching.match_queues(records, ["id"], landmarks, data.segment_map)
     right = matched.where("is_head").join(unseen, ["id", "xd_seg_id"], "left_semi")
     assert right.count() >= 0.85 * unseen.count()
 

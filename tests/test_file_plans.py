@@ -183,7 +183,8 @@ def test_one_sheet_is_read_and_its_hours_renamed(spark, data_dir):
     rows = sheet_rows(data_dir, ("Data",))
     renamed = steps.rename_hour_columns(spark, data_dir)
     assert renamed.columns == ["file_name", "sheet_row", "Id", *map(str, range(24))]
-    assert_same_rows(renamed, [(name, number, id, *cells) for name, _, number, id, _, cells in rows])
+    expected = [(name, number, id, *cells) for name, _, number, id, _, cells in rows]
+    assert_same_rows(renamed, expected)
 
 
 def test_workbooks_are_reconciled(spark, data_dir):

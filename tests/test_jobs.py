@@ -5,6 +5,7 @@ from datetime import date
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tailback.analytics.network import daily_matrix
 from tailback.analytics.requests import plan_report_requests
@@ -94,7 +95,11 @@ def test_archives_are_loaded_once_through_stops_and_reruns(spark, warehouse, tmp
     assert stored_ids(warehouse) == ["a", "old"]
     assert_same_rows(
         staging.ledger.receipts.read().drop("output"),
-        [("one.zip", "ok", 2, 1, 1), ("two.zip", "not_zip", 0, 0, 0), ("only copies.zip", "ok", 1, 0, 1)],
+        [
+            ("one.zip", "ok", 2, 1, 1),
+            ("two.zip", "not_zip", 0, 0, 0),
+            ("only copies.zip", "ok", 1, 0, 1),
+        ],
     )
     assert_same_rows(staging.ledger.quarantine.read(), [("one.zip", 3, ["too", "short"])])
 
@@ -244,6 +249,32 @@ def test_the_database_keeps_facts_intact_and_summarises_all_of_them(spark, awkwa
     assert_same_rows(counts.drop("remark"), count_table(everything))
 
 
+def test_a_failed_database_write_changes_nothing(spark):
+    database = Database(f"jdbc:derby:memory:{uuid4().hex};create=true")
+    database.replace(spark.range(2), "numbers")
+    with_null = spark.range(0, 8, 1, 4).selectExpr("nullif(id, 7) AS id")
+    for write in (database.append, database.refresh):
+        with pytest.raises(Exception, match="cannot accept a NULL"):
+            write(with_null, "numbers")
+    assert_same_rows(database.read(spark, "numbers"), [(0,), (1,)])
+    assert database.read(spark, "sys.systables").where("tabletype = 'T'").count() == 1
+
+
+def test_rows_that_a_retried_task_wrote_twice_never_reach_the_table(spark, monkeypatch):
+    database = Database(f"jdbc:derby:memory:{uuid4().hex};create=true")
+    save, repeated = DataFrameWriter.save, []
+
+    def save_twice_once(writer, mode=None, **options):
+        save(writer, mode=mode, **options)
+        if mode == "overwrite" and not repeated:
+            repeated.append(save(writer, mode="append", **options))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice_once)
+    database.append(spark.range(2), "numbers")
+    assert repeated
+    assert_same_rows(database.read(spark, "numbers"), [(0,), (1,)])
+
+
 def test_connection_settings_are_not_printed():
     # The password is made up for the test.
     assert "made-up" not in repr(Database("jdbc:x;password=made-up", {"password": "made-up"}))

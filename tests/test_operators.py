@@ -105,7 +105,7 @@ def test_few_pairs_give_the_best_match_and_the_same_groups_as_all_pairs(spark, c
             if is_open and haversine_miles(place, spot) <= 0.25:
                 matches[id].append((-ended, began, other))
 
-    reports = spark.createDataFrame(rows, "id string, lat double, lon double, begins long, ends long")
+    reports = spark.createDataFrame(rows, ["id", "lat", "lon", "begins", "ends"])
     reports = reports.withColumns({"direction": F.lit("N"), "point": geo.position("lat", "lon")})
     found = defaultdict(list)
     for row in open_neighbours(materialize(reports), 0.25, crowd).collect():
@@ -113,5 +113,5 @@ def test_few_pairs_give_the_best_match_and_the_same_groups_as_all_pairs(spark, c
 
     assert {id: min(found[id]) for id in found} == {id: min(matches[id]) for id in matches}
     assert all(set(found[id]) <= set(matches[id]) for id in found)
-    few, every = ([(id, match[2]) for id in side for match in side[id]] for side in (found, matches))
+    few, every = ([(a, b) for a in side for *_, b in side[a]] for side in (found, matches))
     assert groups_by_search(few) == groups_by_search(every)

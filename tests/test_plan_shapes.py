@@ -48,11 +48,12 @@ def test_the_date_window_reaches_the_scan(spark, sample_dir, explain):
     ],
 )
 def test_no_python_and_no_join_without_keys(spark, sample_dir, explain, plan):
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", explain(plan(spark, sample_dir)))
+    physical = explain(plan(spark, sample_dir))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", physical)
 
 
 @pytest.mark.parametrize("plan", [steps.conform_schema, steps.read_wide_csv, steps.json_to_rows])
-def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, sample_dir, explain, plan):
+def test_generated_methods_are_short_enough_for_the_jit(spark, sample_dir, explain, plan):
     rows = plan(spark, sample_dir)
     rows.collect()
     sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", explain(rows, "codegen"))

@@ -48,7 +48,9 @@ RAW_ROWS = st.builds(
 
 def test_impact_is_split_over_clock_hours(spark):
     raw = [
-        occurrence(case, start_date=f"2024-{a}Z", end_date=f"2024-{b}Z", max_duration_minutes=minutes)
+        occurrence(
+            case, start_date=f"2024-{a}Z", end_date=f"2024-{b}Z", max_duration_minutes=minutes
+        )
         for case, (a, b, minutes, _) in ALLOCATIONS.items()
     ]
     wide = {row.id: row for row in scoring.score_occurrences(occurrences(spark, *raw)).collect()}

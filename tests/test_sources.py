@@ -3,8 +3,10 @@ import os
 import pytest
 
 from tailback.plans import exchange
-from tailback.sources import deliveries, files, workbooks
+from tailback.plans.workspace import Workspace
+from tailback.sources import csv_scan, deliveries, files, workbooks
 from tailback.sources.database import read_warehouse_query
+from tailback.sources.wide_csv import read_wide_csv
 from tests import builders
 from tests.builders import occurrence
 from tests.compare import assert_same_rows
@@ -22,7 +24,11 @@ def test_label_files_without_id_or_label_are_reported(spark):
     contents = {"whole": "label,Id\nNo,a\n", "no label": "Id\na\n", "other case": "id,label\n"}
     assert_same_rows(
         deliveries.read_labels(builders.files(spark, contents)).files().drop("bad_rows"),
-        [("whole", "ok", 1), ("no label", "missing_columns", 1), ("other case", "missing_columns", 0)],
+        [
+            ("whole", "ok", 1),
+            ("no label", "missing_columns", 1),
+            ("other case", "missing_columns", 0),
+        ],
     )
 
 
@@ -44,6 +50,22 @@ def test_files_too_large_for_memory_are_streamed_alike(spark, awkward_dir, monke
     assert_same_rows(plan(spark, awkward_dir), in_memory)
 
 
+@pytest.mark.parametrize(
+    ("table", "read"),
+    [
+        ("landed_files", lambda found: deliveries.read_zipped_occurrences(found, "skip")),
+        ("label_files", deliveries.read_labels),
+        ("staged_files", read_wide_csv),
+    ],
+)
+def test_a_file_cut_into_pieces_reads_like_the_whole(spark, awkward_dir, monkeypatch, table, read):
+    listed = Workspace(spark, awkward_dir).files(table)
+    whole = read(listed).materialized()
+    monkeypatch.setattr(csv_scan, "LARGE_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_scan, "RECORDS_PER_PIECE", 3)
+    assert_same_rows(read(listed).lines.distinct(), whole.lines)
+
+
 def test_any_file_name_stays_inside_its_folder_and_comes_back(spark, tmp_path):
     names = ["plain 1.csv", "../out", "/root", "_hidden", ".", "a:b", "%%41", "café+[1]", ""]
     folder = files.restore_files(builders.files(spark, dict.fromkeys(names, "x")), f"{tmp_path}/in")

@@ -31,7 +31,8 @@ def land(rows, folder):
 @pytest.mark.parametrize("name", JOBS)
 def test_random_order_and_a_failure_in_every_batch(spark, awkward_dir, tmp_path, name):
     data, (kind, result) = Dataset(spark, awkward_dir), JOBS[name]
-    halves = [table.randomSplit([1.0, 2.0], 5) for table in (data.occurrences, data.occurrence_labels)]
+    tables = (data.occurrences, data.occurrence_labels)
+    halves = [table.randomSplit([1.0, 2.0], 5) for table in tables]
     for rows, verdicts in zip(*halves):
         inputs = [land(rows, tmp_path / "feed")]
         if kind is HourSummaries:
