@@ -52,21 +52,16 @@ def spillback_chains(occurrences: DataFrame) -> DataFrame:
     A queue's parent is the newest queue standing with its tail at the child's head. Heads and tails
     of a junction are swept in time order, an hour per group, and are never paired.
     """
-    queues = with_epoch_span(latest_occurrences(occurrences)).where(
-        "begins <= ends AND direction IS NOT NULL"
+    queues = materialize(
+        with_epoch_span(latest_occurrences(occurrences))
+        .where("begins <= ends AND direction IS NOT NULL")
+        .withColumnsRenamed({"to_intersection_name": "head", "from_intersection_name": "tail"})
+        .select("id", "head", "tail", "direction", "begins", "ends")
     )
-    ends_of_queue = "stack(2, to_intersection_name, false, from_intersection_name, true)"
-    hours = f"floor(begins / {HOUR_SECONDS}), floor(if(is_tail, ends, begins) / {HOUR_SECONDS})"
-    group = ["junction", "direction", "hour"]
-    timeline = (
-        queues.selectExpr("*", f"{ends_of_queue} AS (junction, is_tail)")
-        .where("junction != ''")
-        .selectExpr("*", f"explode(sequence({hours})) AS hour")
-        .selectExpr(*group, "begins", "is_tail", "id", f"least(ends, (hour + 1) * {HOUR_SECONDS})")
-        .repartition(*group)
-        .sortWithinPartitions(*group, "begins", "is_tail", F.desc("id"))
+    parents = _timeline(queues).mapInPandas(
+        _sweep, "head string, direction string, begins long, parent_id string"
     )
-    return trace_to_roots(timeline.mapInPandas(_sweep, "id string, parent_id string"))
+    return trace_to_roots(queues.join(parents, ["head", "direction", "begins"]))
 
 
 def _neighbours(occurrences: DataFrame, miles: float) -> DataFrame:
@@ -74,22 +69,44 @@ def _neighbours(occurrences: DataFrame, miles: float) -> DataFrame:
     return open_neighbours(materialize(reports), miles)
 
 
+def _timeline(queues: DataFrame) -> DataFrame:
+    """Heads and tails in sweep order. Of those with the same seconds in an hour, one is enough."""
+    group = ["junction", "direction", "hour"]
+    both_ends = "stack(2, head, false, begins, tail, true, ends) AS (junction, is_tail, until)"
+    hours = f"sequence(floor(begins / {HOUR_SECONDS}), floor(until / {HOUR_SECONDS}))"
+    return (
+        queues.selectExpr("*", both_ends)
+        .where("junction != ''")
+        .selectExpr("*", f"explode({hours}) AS hour")
+        .groupBy(
+            *group,
+            "is_tail",
+            F.expr(f"greatest(begins, hour * {HOUR_SECONDS} - 1)"),
+            F.expr(f"least(until, (hour + 1) * {HOUR_SECONDS}) AS ends"),
+        )
+        .agg(F.expr("min(struct(-begins AS age, id)) AS newest"))
+        .selectExpr(*group, "-newest.age AS begins", "is_tail", "newest.id", "ends")
+        .repartition(*group)
+        .sortWithinPartitions(*group, "begins", "is_tail", F.desc("id"))
+    )
+
+
 def _sweep(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Keep the standing tails on a stack, newest on top.
 
     A tail that a newer one outlasts is dropped, so the stack has at most one entry per second.
     """
-    current, standing = None, []
+    group, standing = None, []
     for batch in batches:
-        links = []
-        for *group, begins, is_tail, queue, ends in batch.itertuples(index=False, name=None):
-            if group != current:
-                current, standing = group, []
+        found = []
+        for junction, direction, hour, begins, is_tail, queue, ends in batch.to_numpy().tolist():
+            if group != (junction, direction, hour):
+                group, standing = (junction, direction, hour), []
             needed_until = ends + 1 if is_tail else begins
             while standing and standing[-1][0] < needed_until:
                 standing.pop()
             if is_tail:
                 standing.append((ends, queue))
             elif standing:
-                links.append((queue, standing[-1][1]))
-        yield pd.DataFrame(links, columns=["id", "parent_id"])
+                found.append((junction, direction, begins, standing[-1][1]))
+        yield pd.DataFrame(found, columns=["head", "direction", "begins", "parent_id"])

@@ -1,10 +1,10 @@
 """Finding reports that are close in place and time without comparing all pairs.
 
-Space is cut into cubes so small that any two points in one cube are near each other. For each cube
-within reach of a report, a running window finds the cube's *leader*: of the reports that began
-earlier, the one that lasts longest. If the leader is near, no other report of that cube matters.
-If it is too far, a cube with few reports is searched directly, and a crowded one is cut into
-smaller cubes and asked again. Windows are split by the hour, so a hot spot spreads over many tasks.
+Space is cut into cubes so small that any two points in one cube are near each other. At any moment
+a cube has a *leader*: of the reports that have begun in it, the one that lasts longest. A report
+asks each cube within reach for its leader. If that one is near, no other report of the cube
+matters. If it is too far, a cube with few reports is searched directly, and a crowded one is cut
+into smaller cubes and asked again.
 """
 
 import math
@@ -22,6 +22,9 @@ CROWD = 64
 
 _REPORT = ["id", "direction", "point", "begins", "ends"]
 _LEADER = "struct(-ends AS rank, begins, id, ends, point)"
+_LEADERS_TURN = "struct(leader.begins, leader.rank, leader.id)"
+_OWN_TURN = "struct(begins, -ends AS rank, id)"
+_SLOT = ["direction", "cube", "hour"]
 _SUBDIVISION = 4
 _FINEST_LEVEL = 20
 _REACHES_PER_BLOCK = 4
@@ -97,36 +100,40 @@ def _by_hour(members: DataFrame) -> DataFrame:
     return members.selectExpr(*_REPORT, "cube", f"explode({hours}) AS hour")
 
 
-def _with_leaders(questions: DataFrame, members: DataFrame) -> DataFrame:
-    asked = questions.selectExpr(
-        *_REPORT, "cube", f"floor(begins / {HOUR_SECONDS}) AS hour", "false AS member"
-    )
-    timeline = asked.unionByName(_by_hour(members).withColumn("member", F.lit(True)))
-    in_order = Window.partitionBy("direction", "cube", "hour").orderBy(
-        "begins", F.desc("ends"), "id", "member"
-    )
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+def _reigns(members: DataFrame) -> DataFrame:
+    """The successive leaders of each cube and hour; a window holds at most a row per second."""
+    second = F.expr(f"greatest(begins, hour * {HOUR_SECONDS} - 1) AS second")
+    in_order = Window.partitionBy(*_SLOT).orderBy("second")
     everyone = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        timeline.withColumns(
-            {
-                "leader": F.min(F.expr(f"if(member, {_LEADER}, NULL)")).over(earlier),
-                "crowd": F.count_if("member").over(everyone),
-            }
+        _by_hour(members)
+        .groupBy(*_SLOT, second)
+        .agg(F.expr(f"min({_LEADER}) AS leader"), F.count("*").alias("crowd"))
+        .withColumns(
+            {"best": F.min("leader").over(in_order), "crowd": F.sum("crowd").over(everyone)}
         )
-        .where("NOT member AND leader.ends >= begins")
-        .drop("member")
+        .where("leader.id = best.id")
+        .withColumn("successor", F.lead(F.expr(_LEADERS_TURN)).over(in_order))
+        .drop("best", "second")
+    )
+
+
+def _with_leaders(questions: DataFrame, members: DataFrame) -> DataFrame:
+    asked = questions.selectExpr(*_REPORT, "cube", f"floor(begins / {HOUR_SECONDS}) AS hour")
+    return (
+        lookup(asked, _reigns(members).hint("merge"), _SLOT)
+        .where("begins BETWEEN leader.begins AND least(leader.ends, successor.begins)")
+        .where(f"{_LEADERS_TURN} < {_OWN_TURN} AND coalesce({_OWN_TURN} <= successor, true)")
+        .drop("successor")
     )
 
 
 def _searched(questions: DataFrame, members: DataFrame, reach: float) -> DataFrame:
-    slot = ["direction", "cube", "hour"]
-    others = _by_hour(members).selectExpr(*slot, f"{_LEADER} AS leader")
-    is_earlier = "struct(leader.begins, leader.rank, leader.id) < struct(begins, -ends AS rank, id)"
+    others = _by_hour(members).selectExpr(*_SLOT, f"{_LEADER} AS leader")
     return (
         questions.drop("leader")
-        .join(others, slot)
-        .where(f"{is_earlier} AND leader.ends >= begins")
+        .join(others, _SLOT)
+        .where(f"{_LEADERS_TURN} < {_OWN_TURN} AND leader.ends >= begins")
         .where(geo.distance("point", "leader.point") <= reach)
         .groupBy(*_REPORT, "cube")
         .agg(F.min("leader").alias("leader"))

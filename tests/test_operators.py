@@ -7,12 +7,14 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tailback.analytics import relations
 from tailback.functions import geo
 from tailback.operators.graph import connected_groups, trace_to_roots
 from tailback.operators.joins import Bins, overlap_join
 from tailback.operators.nearby import open_neighbours
 from tailback.operators.ordered import rank_with_totals, running_totals
 from tailback.storage.scratch import materialize
+from tests.builders import occurrence, occurrences
 from tests.compare import assert_same_rows
 
 
@@ -115,3 +117,13 @@ def test_few_pairs_give_the_best_match_and_the_same_groups_as_all_pairs(spark, c
     assert all(set(found[id]) <= set(matches[id]) for id in found)
     few, every = ([(a, b) for a in side for *_, b in side[a]] for side in (found, matches))
     assert groups_by_search(few) == groups_by_search(every)
+
+
+def test_twenty_thousand_copies_of_one_report_are_never_paired(spark):
+    original = occurrences(spark, occurrence(from_intersection_name="Birch St"))
+    numbers = F.expr("explode(transform(sequence(10000, 29999), n -> string(n)))")
+    later = occurrences(spark, occurrence("later", "2024-01-10 13:10:00"))
+    rows = original.withColumn("id", numbers).union(later)
+    groups = relations.duplicate_groups(rows).groupBy("group_id", "group_size").count()
+    assert_same_rows(groups, [("10000", 20_001, 20_001)])
+    assert_same_rows(relations.spillback_chains(rows), [("later", "10000", "10000", 1)])
