@@ -6,14 +6,17 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tailback.jobs import archives, etl, maintenance
+from tailback.jobs import archives, etl, exports, imports, maintenance
+from tailback.operators.labels import Box, corridor_duplicates
 from tailback.operators.scoping import Corridor, DateWindow, ScopeError
 from tailback.plans.catalog import all_plans
 from tailback.schemas import WIDE
 from tailback.session import build_session
+from tailback.sources.database import URL_SETTING, Database
 from tailback.sources.dataset import Dataset
+from tailback.sources.deliveries import read_labels
 from tailback.sources.files import list_files
 from tailback.storage.table import Table
 from tailback.storage.warehouse import GRAINS, Warehouse
@@ -35,7 +38,9 @@ _OPTIONS = {
     "--landing": dict(help="folder of ZIP archives"),
     "--labels": dict(help="folder of label files"),
     "--staging": dict(help="folder for staged CSV"),
-    "--files": dict(help="folder of staged CSV files"),
+    "--files": dict(help="folder of the files to load"),
+    "--direction": dict(help="compass direction, such as Northbound"),
+    "--box": dict(type=float, nargs=4, metavar=("WEST", "EAST", "SOUTH", "NORTH")),
     "--plan": dict(metavar="NAME", help="a name from the 'plans' command"),
     "--output": dict(default=None, help="new Parquet folder; without it the first rows are shown"),
 }
@@ -120,13 +125,28 @@ def compact(spark: SparkSession, args: Arguments) -> None:
     warehouse.rebuild_summaries()
 
 
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Bring the database named by spark.tailback.jdbc.url in line with the warehouse."""
+    dashboard = exports.Dashboard(Database(spark.conf.get(URL_SETTING)))
+    dashboard.mirror(Warehouse(spark, args.warehouse).facts.read())
+
+
+def load_workbooks(spark: SparkSession, args: Arguments) -> None:
+    """Replace the warehouse's legacy tables by a folder of workbooks."""
+    tables = imports.WorkbookTables(spark, f"{args.warehouse}/legacy")
+    imports.load_workbooks(spark, args.files, tables)
+
+
+def duplicates(spark: SparkSession, args: Arguments) -> None:
+    """List the ids that label files flag for one direction inside a box."""
+    verdicts = read_labels(list_files(spark, args.labels)).rows()
+    flagged = corridor_duplicates(verdicts, args.direction, Box(*args.box))
+    _deliver(flagged.select("file_name", "id"), args)
+
+
 def run(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made plan on a dataset."""
-    result = all_plans()[args.plan](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _deliver(all_plans()[args.plan](spark, args.data), args)
 
 
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, ...]] = {
@@ -139,6 +159,9 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, ...]] = {
     reload: (*_STORE, "--data", *_WINDOW),
     purge: (*_STORE, "--data"),
     compact: _STORE,
+    publish: ("--warehouse",),
+    load_workbooks: ("--warehouse", "--files"),
+    duplicates: ("--labels", "--direction", "--box", "--output"),
     run: ("--plan", "--data", "--output"),
 }
 
@@ -176,3 +199,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.grain)
+
+
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)

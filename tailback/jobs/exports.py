@@ -47,6 +47,11 @@ class Dashboard:
         self.database.append(conform_schema(wide), self.fact_table)
         self.refresh_summaries(wide.sparkSession)
 
+    def mirror(self, wide: DataFrame) -> None:
+        """Like :meth:`publish`, but the facts take the place of those the database holds."""
+        self.database.refresh(conform_schema(wide), self.fact_table)
+        self.refresh_summaries(wide.sparkSession)
+
     def refresh_summaries(self, spark: SparkSession) -> None:
         """Replace the rows of both summaries from one scan of the stored facts."""
         summary = materialize(summaries.hour_summary(self.facts(spark)))

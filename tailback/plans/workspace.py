@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.schemas import WIDE
-from tailback.sources.database import Database
+from tailback.sources.database import URL_SETTING, Database
 from tailback.sources.dataset import Dataset
 from tailback.sources.files import list_files, restore_files
 from tailback.storage.scratch import scratch_folder
 from tailback.storage.table import Table
 from tailback.storage.warehouse import Warehouse
 
-DATABASE_SETTING = "spark.tailback.jdbc.url"
-
 
 class Workspace:
     """A new shared folder for the outputs of a run on the dataset ``data``."""
@@ -48,11 +46,11 @@ class Workspace:
 
         Only its own process can see an embedded database, so a cluster needs the setting.
         """
-        url = self.spark.conf.get(DATABASE_SETTING, None)
+        url = self.spark.conf.get(URL_SETTING, None)
         if url:
             return Database(url)
         master = self.spark.sparkContext.master
         if master.partition("[")[0] != "local" or not self.folder.startswith("file:"):
-            raise RuntimeError(f"Set {DATABASE_SETTING} to a database that all executors can reach")
+            raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
         folder = self.path("database").removeprefix("file:")
         return Database(f"jdbc:derby:{folder};create=true", connections=2)

@@ -9,6 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+URL_SETTING = "spark.tailback.jdbc.url"
+
 _ATTEMPTS = 3
 
 

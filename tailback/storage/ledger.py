@@ -55,21 +55,23 @@ class Ledger:
         Retire each batch before asking for the next. The very first batch comes even if it is
         empty, so that the job creates its tables.
         """
-        for load_id in self._claims.version().load_ids[-1:]:
-            if not self.receipts.has_load(load_id):
-                yield self._batch(load_id)
+        claimed = self._claims.version().load_ids
+        if claimed and not self.receipts.has_load(claimed[-1]):
+            still_there = files.join(self._claims.read_load(claimed[-1]), "path", "left_semi")
+            yield Batch(claimed[-1], _spread(still_there))
         waiting = self.waiting(files)
         if not self.receipts.exists() or not waiting.isEmpty():
             load_id = f"files-{uuid4().hex}"
             self._claims.append(waiting, load_id)
-            yield self._batch(load_id)
+            yield Batch(load_id, _spread(self._claims.read_load(load_id)))
 
     def retire(self, load_id: str, receipts: DataFrame) -> None:
         """Record files as handled, with one row each. Call this last."""
         self.receipts.append(receipts, load_id)
 
-    def _batch(self, load_id: str) -> Batch:
-        files = self._claims.read_load(load_id)
-        count = files.count()
-        tasks = max(min(count, task_slots(files.sparkSession)), count // _FILES_PER_TASK, 1)
-        return Batch(load_id, files.repartition(tasks))
+
+def _spread(files: DataFrame) -> DataFrame:
+    """A listing is tiny beside the work it stands for, so its tasks are set by its length."""
+    count = files.count()
+    tasks = max(min(count, task_slots(files.sparkSession)), count // _FILES_PER_TASK, 1)
+    return files.repartition(tasks)

@@ -1,10 +1,9 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
-from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from tailback.storage.filesystem import Folder
 
@@ -28,11 +27,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """:func:`materialize`, together with aggregates that are taken during the write."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
+    """:func:`materialize`, together with one row of named aggregates over what was written."""
+    rows = materialize(rows)
+    return rows, rows.agg(*[measure.alias(name) for name, measure in measures.items()]).first()
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -1,8 +1,15 @@
+from dataclasses import astuple
+
 import pytest
 
 from tailback.cli import main
+from tailback.jobs.exports import Dashboard
+from tailback.jobs.imports import WorkbookTables
 from tailback.operators.summaries import hour_summary
 from tailback.plans.audits import dedup_audit
+from tailback.plans.exchange import corridor_duplicates
+from tailback.plans.settings import MAIN_BOX
+from tailback.sources.database import URL_SETTING, Database
 from tailback.sources.dataset import Dataset
 from tailback.sources.files import restore_files
 from tailback.storage.warehouse import Warehouse
@@ -35,6 +42,30 @@ def test_every_command_changes_the_facts_and_keeps_the_summaries_true(spark, awk
         assert_same_rows(warehouse.summaries.read(), hour_summary(warehouse.facts.read()))
 
 
+def test_publishing_twice_mirrors_the_warehouse_once(spark, awkward_dir, tmp_path):
+    database = Database(f"jdbc:derby:{tmp_path}/database;create=true")
+    main(f"adopt --facts {awkward_dir}/wide_facts.parquet --warehouse {tmp_path}".split())
+    spark.conf.set(URL_SETTING, database.url)
+    try:
+        for _ in range(2):
+            main(["publish", "--warehouse", str(tmp_path)])
+    finally:
+        spark.conf.unset(URL_SETTING)
+    assert_same_rows(Dashboard(database).facts(spark), Dataset(spark, awkward_dir).wide_facts)
+
+
+def test_workbooks_are_loaded_and_duplicates_listed(spark, awkward_dir, tmp_path):
+    data = Dataset(spark, awkward_dir)
+    books = restore_files(data.workbooks, f"{tmp_path}/books")
+    main(f"load-workbooks --files {books} --warehouse {tmp_path}".split())
+    assert WorkbookTables(spark, f"{tmp_path}/legacy").wide.read().count() == 15
+
+    verdicts = restore_files(data.label_files, f"{tmp_path}/labels")
+    area = "--direction Northbound --box " + " ".join(map(str, astuple(MAIN_BOX)))
+    main(f"duplicates --labels {verdicts} {area} --output {tmp_path}/out".split())
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), corridor_duplicates(spark, awkward_dir))
+
+
 def test_plans_are_listed_and_run(spark, awkward_dir, tmp_path, capsys):
     main(["plans"])
     assert "dedup_audit" in capsys.readouterr().out

@@ -4,8 +4,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tailback.sources.files import list_files
 from tailback.storage.filesystem import Folder
 from tailback.storage.keyed import KeyedTable
+from tailback.storage.ledger import Ledger
 from tailback.storage.scratch import CHECKPOINT_SETTING, materialize
 from tailback.storage.table import Table
 from tailback.storage.warehouse import FactTable
@@ -104,6 +106,23 @@ def test_a_keyed_table_upserts_removes_and_folds(spark, tmp_path):
     assert len(Table(spark, str(tmp_path)).version().parts) <= 2
 
 
+def test_an_unfinished_batch_comes_back_without_files_that_have_gone(spark, tmp_path):
+    ledger, folder = Ledger(spark, f"{tmp_path}/ledger"), tmp_path / "in"
+    folder.mkdir()
+    for name in ("stays", "goes"):
+        (folder / name).write_text("x")
+    unfinished = next(ledger.batches(list_files(spark, str(folder))))
+    (folder / "goes").rename(folder / "new")
+
+    handled = []
+    for batch in ledger.batches(list_files(spark, str(folder))):
+        names = [row.file_name for row in batch.files.collect()]
+        handled.append((batch.load_id == unfinished.load_id, names))
+        ledger.retire(batch.load_id, batch.files.selectExpr("file_name", "'ok' AS status"))
+    assert handled == [(True, ["stays"]), (False, ["new"])]
+    assert ledger.waiting(list_files(spark, str(folder))).isEmpty()
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
