@@ -34,7 +34,7 @@ def top_bottlenecks_by_month(facts: DataFrame, top: int = 10) -> DataFrame:
 
     No month is ranked in full: an earlier rank counts the locations that did at least as badly.
     """
-    monthly = (
+    monthly = materialize(
         dated(located(facts))
         .groupBy(month_start(F.col("date_et")).alias("month_start"), *LOCATION)
         .agg(

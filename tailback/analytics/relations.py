@@ -10,6 +10,7 @@ from tailback.functions import geo
 from tailback.functions.times import HOUR_SECONDS
 from tailback.operators.graph import connected_groups, trace_to_roots
 from tailback.operators.nearby import open_neighbours
+from tailback.operators.ordered import with_hours_open
 from tailback.operators.revisions import latest_occurrences
 from tailback.operators.scoring import with_epoch_span
 from tailback.storage.scratch import materialize
@@ -71,18 +72,18 @@ def _neighbours(occurrences: DataFrame, miles: float) -> DataFrame:
 
 def _timeline(queues: DataFrame) -> DataFrame:
     """Heads and tails in sweep order. Of those with the same seconds in an hour, one is enough."""
-    group = ["junction", "direction", "hour"]
-    both_ends = "stack(2, head, false, begins, tail, true, ends) AS (junction, is_tail, until)"
-    hours = f"sequence(floor(begins / {HOUR_SECONDS}), floor(until / {HOUR_SECONDS}))"
+    group = ["hour", "junction", "direction"]
+    both_ends = "stack(2, head, false, tail, true) AS (junction, is_tail)"
     return (
-        queues.selectExpr("*", both_ends)
-        .where("junction != ''")
-        .selectExpr("*", f"explode({hours}) AS hour")
+        with_hours_open(queues)
+        .selectExpr("*", "posexplode_outer(hours_open) AS (hours_in, hour)")
+        .selectExpr("*", both_ends)
+        .where("junction != '' AND (is_tail OR hours_in = 0)")
         .groupBy(
             *group,
             "is_tail",
             F.expr(f"greatest(begins, hour * {HOUR_SECONDS} - 1)"),
-            F.expr(f"least(until, (hour + 1) * {HOUR_SECONDS}) AS ends"),
+            F.expr(f"if(is_tail, least(ends, (hour + 1) * {HOUR_SECONDS}), begins) AS ends"),
         )
         .agg(F.expr("min(struct(-begins AS age, id)) AS newest"))
         .selectExpr(*group, "-newest.age AS begins", "is_tail", "newest.id", "ends")
@@ -99,9 +100,9 @@ def _sweep(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     group, standing = None, []
     for batch in batches:
         found = []
-        for junction, direction, hour, begins, is_tail, queue, ends in batch.to_numpy().tolist():
-            if group != (junction, direction, hour):
-                group, standing = (junction, direction, hour), []
+        for hour, junction, direction, begins, is_tail, queue, ends in batch.to_numpy().tolist():
+            if group != (hour, junction, direction):
+                group, standing = (hour, junction, direction), []
             needed_until = ends + 1 if is_tail else begins
             while standing and standing[-1][0] < needed_until:
                 standing.pop()

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_MILES = 3958.8
 AXES = ("x", "y", "z")
 
+_BITS_PER_AXIS = 21
+
 
 def chord_miles(surface_miles: float) -> float:
     """The straight-line distance between two points that are ``surface_miles`` apart."""
@@ -41,9 +43,11 @@ def distance(first: str, second: str) -> Column:
 
 
 def cube(point: str, side: float) -> Column:
-    """The cube of a grid that holds a position."""
-    indexes = ", ".join(f"floor({point}.{axis} / {side!r}d) AS {axis}" for axis in AXES)
-    return F.expr(f"struct({indexes})")
+    """The number of the cube of a grid that holds a position.
+
+    Numbers repeat after two million cubes along an axis, so only very fine grids reuse any.
+    """
+    return F.expr(_cube_number(*(f"floor({point}.{axis} / {side!r}d)" for axis in AXES)))
 
 
 def cubes_within(low: str, high: str, reach: float, side: float) -> Column:
@@ -53,7 +57,7 @@ def cubes_within(low: str, high: str, reach: float, side: float) -> Column:
         f" floor(({high}.{axis} + {reach!r}d) / {side!r}d))"
         for axis in AXES
     )
-    row = f"transform({z}, k -> named_struct('x', i, 'y', j, 'z', k))"
+    row = f"transform({z}, k -> {_cube_number('i', 'j', 'k')})"
     return F.expr(f"flatten(transform({x}, i -> flatten(transform({y}, j -> {row}))))")
 
 
@@ -76,5 +80,12 @@ def distance_to_box(low: str, high: str, box: str) -> Column:
     )
 
 
+def _cube_number(*indexes: str) -> str:
+    return " | ".join(
+        f"shiftleft({index} & {2**_BITS_PER_AXIS - 1}, {place * _BITS_PER_AXIS})"
+        for place, index in enumerate(indexes)
+    )
+
+
 def _length(components: list[str]) -> Column:
     return F.expr("sqrt({})".format(" + ".join(f"pow({part}, 2)" for part in components)))

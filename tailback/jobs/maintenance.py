@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.operators.conform import conform_schema
-from tailback.operators.labels import drop_flagged, keep_flagged
+from tailback.operators.labels import drop_flagged, duplicate_labels, keep_flagged
 from tailback.operators.revisions import distinct_facts, latest_occurrences
 from tailback.operators.scoping import DateWindow, filter_date_window
 from tailback.operators.scoring import process_occurrences, score_occurrences
 from tailback.schemas import RECORD
 from tailback.session import concurrently
-from tailback.storage.scratch import materialize_measured
+from tailback.storage.scratch import materialize, materialize_measured
 from tailback.storage.table import Table
 from tailback.storage.warehouse import FactTable, Warehouse, rows_per_start_day, starts_on
 
@@ -74,10 +74,11 @@ def purge_flagged(labels: DataFrame, warehouse: Warehouse) -> dict[date | None,
     The summaries are corrected first. Should the job stop in between, the flagged facts are still
     there to tell the next run which days to correct.
     """
-    removed = rows_per_start_day(keep_flagged(warehouse.facts.read(), labels))
+    flags = materialize(duplicate_labels(labels).select("id", "label"))
+    removed = rows_per_start_day(keep_flagged(warehouse.facts.read(), flags))
     if removed:
-        warehouse.update_summaries(removed, lambda facts: drop_flagged(facts, labels))
-        warehouse.facts.rewrite_days(removed, lambda facts: drop_flagged(facts, labels))
+        warehouse.update_summaries(removed, lambda facts: drop_flagged(facts, flags))
+        warehouse.facts.rewrite_days(removed, lambda facts: drop_flagged(facts, flags))
     log.info("Removed %d flagged rows", sum(removed.values()))
     return removed
 

@@ -66,7 +66,7 @@ def place_records(
         "block", F.explode(geo.cubes_within("point", "point", miles, block))
     )
     nearest = (
-        spots.join(reaching.hint("merge"), ["heading", "block"])
+        spots.join(reaching.hint("merge"), ["block", "heading"])
         .withColumn("landmark_miles", geo.distance("here", "point"))
         .where(F.col("landmark_miles") <= miles)
         .groupBy(*spot)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tailback.functions import geo
 from tailback.functions.times import HOUR_SECONDS
 from tailback.operators.joins import lookup
+from tailback.operators.ordered import with_hours_open
 from tailback.storage.scratch import materialize_measured
 
 CROWD = 64
@@ -24,9 +25,9 @@ _REPORT = ["id", "direction", "point", "begins", "ends"]
 _LEADER = "struct(-ends AS rank, begins, id, ends, point)"
 _LEADERS_TURN = "struct(leader.begins, leader.rank, leader.id)"
 _OWN_TURN = "struct(begins, -ends AS rank, id)"
-_SLOT = ["direction", "cube", "hour"]
+_SLOT = ["cube", "hour", "direction"]
 _SUBDIVISION = 4
-_FINEST_LEVEL = 20
+_FINEST_LEVEL = 8
 _REACHES_PER_BLOCK = 4
 
 
@@ -41,12 +42,12 @@ def open_neighbours(reports: DataFrame, miles: float, crowd: int = CROWD) -> Dat
     """
     reach = geo.chord_miles(miles)
     side = 0.999 * reach / math.sqrt(3)
-    members = reports.select(*_REPORT, geo.cube("point", side).alias("cube"))
+    members = with_hours_open(reports).withColumn("cube", geo.cube("point", side))
     askers = members.withColumnRenamed("cube", "home")
     cubes = _cubes_around(members, reach)
     found = []
     for level in range(_FINEST_LEVEL + 1):
-        questions = lookup(askers, cubes, ["direction", "home"]).where(
+        questions = lookup(askers, cubes, ["home", "direction"]).where(
             geo.distance_to_box("point", "point", "box") <= reach
         )
         outcome = (
@@ -67,9 +68,9 @@ def open_neighbours(reports: DataFrame, miles: float, crowd: int = CROWD) -> Dat
         side /= _SUBDIVISION
         askers = answers.where("outcome = 'divide'").selectExpr(*_REPORT, "cube AS home")
         members = lookup(
-            members.selectExpr(*_REPORT, "cube AS home"),
+            members.selectExpr(*_REPORT, "hours_open", "cube AS home"),
             askers.select("direction", "home").distinct(),
-            ["direction", "home"],
+            ["home", "direction"],
             "left_semi",
         ).withColumn("cube", geo.cube("point", side))
         cubes = _boxes(members, "home")
@@ -89,15 +90,14 @@ def _cubes_around(members: DataFrame, reach: float) -> DataFrame:
     )
     others = boxes.withColumn("block", geo.cube("box.low", block))
     return (
-        homes.join(others.hint("merge"), ["direction", "block"])
+        homes.join(others.hint("merge"), ["block", "direction"])
         .where(geo.distance_to_box("low", "high", "box") <= reach)
         .select("direction", "home", "cube", "box")
     )
 
 
 def _by_hour(members: DataFrame) -> DataFrame:
-    hours = f"sequence(floor(begins / {HOUR_SECONDS}), floor(ends / {HOUR_SECONDS}))"
-    return members.selectExpr(*_REPORT, "cube", f"explode({hours}) AS hour")
+    return members.selectExpr(*_REPORT, "cube", "explode_outer(hours_open) AS hour")
 
 
 def _reigns(members: DataFrame) -> DataFrame:

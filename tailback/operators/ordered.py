@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tailback.functions.times import local_day_at, midnight_seconds
+from tailback.functions.times import HOUR_SECONDS, local_day_at, midnight_seconds
 from tailback.session import task_slots
 from tailback.storage.scratch import materialize
 
@@ -19,7 +19,7 @@ def running_totals(
     ``order`` must be unique within the keys, and ``block`` must never decrease along it. Each
     block is summed on its own, and only one row per block passes through the window of its key.
     """
-    blocked = rows.withColumn("_block", block)
+    blocked = materialize(rows.withColumn("_block", block))
     of_key = Window.partitionBy(*keys)
     earlier_blocks = of_key.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = blocked.groupBy(*keys, "_block").agg(
@@ -130,6 +130,17 @@ def split_at_midnight(intervals: DataFrame, per_second: int = 1) -> DataFrame:
     )
 
 
+def with_hours_open(intervals: DataFrame) -> DataFrame:
+    """Add ``hours_open``: the epoch hours in which another interval could begin inside this one.
+
+    They stop at the latest start of all, so an end in the far future costs little.
+    """
+    latest = intervals.agg(F.max("begins")).first()[0]
+    first, last = F.col("begins"), F.least("ends", F.lit(latest))
+    hours = F.sequence(F.floor(first / HOUR_SECONDS), F.floor(last / HOUR_SECONDS))
+    return intervals.withColumn("hours_open", hours)
+
+
 def _rows_so_far(keys: Sequence[str], order: str) -> WindowSpec:
     frame = (Window.unboundedPreceding, Window.currentRow)
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(*frame)

@@ -64,7 +64,10 @@ def stored_files(table: DataFrame, suffix: str = "") -> DataFrame:
 
 
 def restore_files(table: DataFrame, folder: str) -> str:
-    """Write the ``file_name`` and ``content`` rows of a table as files, from the executors."""
+    """Write the ``file_name`` and ``content`` rows of a table as files, from the executors.
+
+    A file appears whole or not at all, and one that is already there is left as it is.
+    """
     target = Folder(table.sparkSession, folder)
     target.create()
     location = target.path
@@ -72,10 +75,13 @@ def restore_files(table: DataFrame, folder: str) -> str:
     def write_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, directory = _resolve(location, {})
         for file in _rows(batches):
+            path = f"{directory}/{_visible(file['file_name'])}"
+            if file_system.get_file_info(path).is_file:
+                continue
             draft = f"{directory}/.{uuid4().hex}"
             with file_system.open_output_stream(draft, compression=None) as stream:
                 stream.write(file["content"])
-            file_system.move(draft, f"{directory}/{_visible(file['file_name'])}")
+            file_system.move(draft, path)
         yield from ()
 
     writing = as_sources(table).mapInArrow(write_all, "file_name string")

@@ -127,3 +127,12 @@ def test_twenty_thousand_copies_of_one_report_are_never_paired(spark):
     groups = relations.duplicate_groups(rows).groupBy("group_id", "group_size").count()
     assert_same_rows(groups, [("10000", 20_001, 20_001)])
     assert_same_rows(relations.spillback_chains(rows), [("later", "10000", "10000", 1)])
+
+
+def test_a_queue_that_never_ends_is_handled_like_any_other(spark):
+    endless = occurrence(
+        "endless", end_date="9999-12-31T00:00:00Z", from_intersection_name="Birch St"
+    )
+    rows = occurrences(spark, endless, occurrence("summer", "2024-07-01 12:00:00"))
+    assert_same_rows(relations.duplicate_candidates(rows), [("summer", "endless")])
+    assert_same_rows(relations.spillback_chains(rows), [("summer", "endless", "endless", 1)])
