@@ -13,7 +13,7 @@ from tailback.operators.joins import lookup
 from tailback.operators.labels import mark_flagged
 from tailback.operators.scoring import score_occurrences
 from tailback.schemas import STAGED
-from tailback.session import concurrently
+from tailback.session import concurrently, task_slots
 from tailback.sources import deliveries
 from tailback.sources.csv_scan import CsvScan
 from tailback.sources.files import list_files
@@ -23,6 +23,8 @@ from tailback.storage.ledger import Batch, Ledger
 from tailback.storage.table import Table
 from tailback.storage.warehouse import Warehouse
 
+_RECORDS_PER_FILE = 100_000
+
 
 class Staging:
     """A folder of staged CSV outputs, one per archive, with the ledger of the archives behind them.
@@ -87,7 +89,7 @@ def run_archive_etl(
 def _stage(batch: Batch, labels: DataFrame, staging: Staging) -> None:
     scan = deliveries.read_zipped_occurrences(batch.files, on_error="skip")
     scan = CsvScan(mark_flagged(scan.lines, labels), scan.columns).materialized()
-    kept = deliveries.with_source_name(scan.rows("flagged").where("NOT flagged"))
+    kept = _gathered(scan.rows("record_no", "flagged").where("NOT flagged"))
     output = staging.new_output_folder()
     concurrently(
         kept.sparkSession,
@@ -99,6 +101,16 @@ def _stage(batch: Batch, labels: DataFrame, staging: Staging) -> None:
     staging.ledger.retire(batch.load_id, receipts.withColumn("output", F.when(has_output, output)))
 
 
+def _gathered(records: DataFrame) -> DataFrame:
+    """Bring each archive's records together, a large archive's in parts.
+
+    The join with a long block list scatters them, and each task would write a file per archive.
+    """
+    part = F.expr(f"record_no div {_RECORDS_PER_FILE}")
+    slots = task_slots(records.sparkSession)
+    return deliveries.with_source_name(records.repartition(slots, "file_name", part))
+
+
 def _load(batch: Batch, facts: Table, ledger: Ledger) -> str:
     scan = read_wide_csv(batch.files).materialized()
     rejected = scan.lines.where("problem IS NOT NULL OR malformed").select("file_name").distinct()

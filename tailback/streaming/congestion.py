@@ -2,7 +2,7 @@
 
 A late row can change any window or spell of the past, which a watermark would forbid and which
 Spark's session windows can only express by re-emitting everything. So these jobs keep their state
-in tables, and a batch reads back only the stretch of time and the segments that it touches.
+in tables, and a batch rewrites only the windows and spells that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

@@ -111,6 +111,18 @@ def test_archives_are_loaded_once_through_stops_and_reruns(spark, warehouse, tmp
     assert sorted(os.listdir(landing)) == sorted(contents)
 
 
+def test_a_shuffled_block_list_does_not_splinter_the_staged_output(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    content = builders.archive(*[occurrence(str(number)) for number in range(50)])
+    landing = folder_with(tmp_path / "landing", {"one.zip": content})
+    verdicts = folder_with(tmp_path / "labels", {"day.csv": "label,Id\nNo,7\n"})
+    staging = archives.Staging(session, f"{tmp_path}/staging")
+    archives.stage_archives(session, landing, verdicts, staging)
+    assert_same_rows(staging.outputs().select("file_name"), [("one",)])
+
+
 def test_rejected_staged_files_have_a_reason(spark, warehouse, tmp_path):
     # Three of the files are spoilt on purpose.
     text = builders.staged_csv(occurrence("a", minutes=10), occurrence("b"))
