@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,19 +36,32 @@ def task_slots(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side; wait for all, then raise the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]
 
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List many paths with one task per slot; by default Spark starts a task for every path."""
-    previous = spark.conf.get(_LISTING_TASKS, None)
-    spark.conf.set(_LISTING_TASKS, str(task_slots(spark)))
+    return setting(spark, _LISTING_TASKS, str(task_slots(spark)))
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free an action's shuffle files when it ends, rather than at some later garbage collection."""
+    return setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    previous = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         if previous is None:
-            spark.conf.unset(_LISTING_TASKS)
+            spark.conf.unset(name)
         else:
-            spark.conf.set(_LISTING_TASKS, previous)
+            spark.conf.set(name, previous)

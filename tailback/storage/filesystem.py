@@ -1,6 +1,7 @@
 """The few file operations the jobs need, on any file system that the cluster's Hadoop can reach."""
 
 import posixpath
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -9,7 +10,8 @@ class Folder:
     """A folder on a shared file system. Nothing here overwrites or removes an existing file."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark.sparkContext._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(str(path))
         self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(given).toString()
@@ -54,17 +56,30 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._at(draft), target):
             raise FileExistsError(self.child(name))
 
-    def create_temporary(self, name: str) -> str:
-        """Make a new folder inside this one that lasts until the application ends."""
-        target = self._at(name)
-        if self._fs.exists(target):
-            raise FileExistsError(self.child(name))
-        self._fs.mkdirs(target)
-        self._fs.deleteOnExit(target)
-        return self.child(name)
-
     def _at(self, name: str):
         return self._hadoop_path(self.child(name))
 
     def _entries(self, name: str):
-        return self._fs.globStatus(self._hadoop_path(self.child(name, "*"))) or []
+        if not self._fs.exists(self._at(name)):
+            return []
+        entries = self._fs.listStatus(self._at(name))
+        getattr(self._jvm, "java.util.Arrays").sort(entries)
+        return entries
+
+
+class NewFolder(Folder):
+    """A folder with a fresh name inside ``parent``. Having made it, this object may remove it."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self.name = f"{purpose}-{uuid4().hex}"
+        super().__init__(spark, posixpath.join(parent, self.name))
+        self.create()
+
+    def remove_at_exit(self) -> None:
+        """Let the folder last no longer than the application."""
+        self._fs.deleteOnExit(self._at(""))
+
+    def remove(self) -> None:
+        """Remove the folder and all that was put into it."""
+        self._fs.delete(self._at(""), True)
+        self._fs.cancelDeleteOnExit(self._at(""))

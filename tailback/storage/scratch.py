@@ -1,18 +1,56 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
-from tailback.storage.filesystem import Folder
+from tailback.storage.filesystem import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that every executor can reach, kept until the application ends."""
-    return Folder(spark, _shared_root(spark)).create_temporary(f"tailback-{purpose}-{uuid4().hex}")
+    """A new, empty folder that every executor can reach.
+
+    It lasts until the innermost :func:`scratch_scope` ends or, outside any, the application.
+    """
+    folder = NewFolder(spark, _shared_root(spark), f"tailback-{purpose}")
+    folder.remove_at_exit()
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends."""
+    made: list[NewFolder] = []
+    try:
+        with _made_for(made):
+            yield
+    finally:
+        for folder in made:
+            folder.remove()
+
+
+def frees_scratch[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function :func:`materialize` its result and remove its intermediate ones."""
+
+    @wraps(compute)
+    def settled(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        callers = _scope.get()
+        with scratch_scope():
+            rows = compute(*args, **kwargs)
+            with _made_for(callers):
+                return materialize(rows)
+
+    return settled
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,10 +71,19 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return rows, rows.agg(*[measure.alias(name) for name, measure in measures.items()]).first()
 
 
+@contextmanager
+def _made_for(scope: list[NewFolder] | None) -> Iterator[None]:
+    token = _scope.set(scope)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
