@@ -1,49 +1,43 @@
 """Graph problems whose chains may be of any length, solved in a logarithmic number of passes."""
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.operators.joins import lookup
-from tailback.storage.scratch import materialize, materialize_measured
-
-EDGES_PER_TASK = 200_000
+from tailback.storage.scratch import frees_scratch, materialize, materialize_measured
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+@frees_scratch
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges ``a``-``b`` a ``component``, named after one of its nodes.
 
     Each pass merges every node into the neighbour with the lowest hash, which removes a constant
     share of the nodes whatever the graph's shape (randomised contraction; Bögeholz, Brand and
-    Todor, 2020). Once no more than ``edges_per_task`` edges are left, one task finishes them.
-    Edges from a node to itself are ignored.
+    Todor, 2020), until no edge is left. Edges from a node to itself are ignored.
     """
     edges, measured = materialize_measured(edges.where("a != b").select("a", "b"), n=F.count("*"))
     merges = []
-    while measured["n"] > edges_per_task:
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
+    while measured["n"]:
+        merges.append(materialize(_merge_targets(edges, number=len(merges))))
         edges, measured = materialize_measured(_contracted(edges, merges[-1]), n=F.count("*"))
 
-    node_type = edges.schema["a"].dataType.simpleString()
-    labels = edges.coalesce(1).mapInArrow(_finish, f"node {node_type}, component {node_type}")
+    labels = (merges.pop() if merges else edges).toDF("node", "component")
     for merge in reversed(merges):
         merged = lookup(merge, labels.withColumnRenamed("node", "target"), ["target"], "left")
         labels = merged.selectExpr("node", "coalesce(component, target) AS component")
-    return materialize(labels)
+    return labels
 
 
-def connected_groups(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_groups(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest node of its component, ``group_id``, and ``group_size``."""
-    labels = connected_components(edges, edges_per_task)
+    labels = connected_components(edges)
     groups = labels.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
     return lookup(labels, groups, ["component"]).drop("component")
 
 
+@frees_scratch
 def trace_to_roots(links: DataFrame) -> DataFrame:
     """Add ``root_id`` and ``depth`` to a forest given as one ``id``, ``parent_id`` row per child.
 
@@ -68,12 +62,14 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
             return state.drop("done")
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = ", ".join(f"struct(xxhash64({end}, {seed}) AS draw, {end} AS node)" for end in "ab")
+def _merge_targets(edges: DataFrame, number: int) -> DataFrame:
+    """In every other pass no node may choose itself, so that a star of any size folds at once."""
+    choices = ["neighbour", "node"] if number % 2 else ["neighbour"]
+    draws = ", ".join(f"struct(xxhash64({end}, {number}) AS draw, {end} AS id)" for end in choices)
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"least({ends}) AS lowest")
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         .groupBy("node")
-        .agg(F.expr("min(lowest).node AS target"))
+        .agg(F.expr(f"min(array_min(array({draws}))).id AS target"))
     )
 
 
@@ -85,17 +81,3 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )
-
-
-def _finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
-    a, b = np.split(ends.indices.to_numpy(), 2)
-    root = np.arange(len(ends.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
