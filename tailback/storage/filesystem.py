@@ -1,11 +1,17 @@
 """The few file operations the jobs need, on any file system that the cluster's Hadoop can reach."""
 
 import posixpath
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """A path as Spark's readers need it, which would take ``[1]`` or ``*`` for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on a shared file system. Nothing here overwrites or removes an existing file."""
 
@@ -24,14 +30,17 @@ class Folder:
         """Make this folder, or one inside it, unless it exists."""
         self._fs.mkdirs(self._at(name))
 
+    def exists(self, name: str = "") -> bool:
+        return self._fs.exists(self._at(name))
+
     def names(self, name: str = "") -> list[str]:
         """What a folder holds, in order; nothing if it does not exist."""
-        return [entry.getPath().getName() for entry in self._entries(name)]
+        entries = self._fs.listStatus(self._at(name)) if self.exists(name) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def last_name(self, name: str = "") -> str | None:
-        """The last of :meth:`names`, without fetching the others."""
-        entries = self._entries(name)
-        return entries[len(entries) - 1].getPath().getName() if len(entries) else None
+        """The last of :meth:`names`, if any."""
+        return max(self.names(name), default=None)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
@@ -59,13 +68,6 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self.child(name))
 
-    def _entries(self, name: str):
-        if not self._fs.exists(self._at(name)):
-            return []
-        entries = self._fs.listStatus(self._at(name))
-        getattr(self._jvm, "java.util.Arrays").sort(entries)
-        return entries
-
 
 class NewFolder(Folder):
     """A folder with a fresh name inside ``parent``. Having made it, this object may remove it."""

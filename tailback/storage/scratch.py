@@ -8,7 +8,7 @@ from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
-from tailback.storage.filesystem import NewFolder
+from tailback.storage.filesystem import NewFolder, literal
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -62,7 +62,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal(path))
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tailback.storage.filesystem import Folder
+from tailback.storage.filesystem import Folder, literal
 
-_VERSIONS = "versions"
 _PARTITION = "partition"
 
 
@@ -65,10 +64,9 @@ class Table:
 
     def version(self) -> Version:
         """The current state; number 0 if nothing was ever written."""
-        name = self.folder.last_name(_VERSIONS)
-        if name is None:
+        if not (number := self._last_number()):
             return Version()
-        stored = json.loads(self.folder.read_text(f"{_VERSIONS}/{name}"))
+        stored = json.loads(self.folder.read_text(_version_file(number)))
         return Version(**{**stored, "parts": [Part(**part) for part in stored["parts"]]})
 
     def exists(self) -> bool:
@@ -120,11 +118,21 @@ class Table:
         written = [self.folder.child("data", name) for name in self.folder.names("data")]
         return [path for path in written if not any(p.startswith(f"{path}/") for p in used)]
 
+    def _last_number(self) -> int:
+        """Versions are numbered without gaps, so a long history need not be listed."""
+        known, step = 0, 1
+        while step:
+            if self.folder.exists(_version_file(known + step)):
+                known, step = known + step, 2 * step
+            else:
+                step //= 2
+        return known
+
     def _read(self, version: Version, parts: list[Part]) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.folder.path}")
         reader = self.spark.read.schema(version.schema).format(self._file_format)
-        return reader.load([part.path for part in parts])
+        return reader.load([literal(part.path) for part in parts])
 
     def _store(
         self,
@@ -168,7 +176,11 @@ class Table:
         following = Version(current.number + 1, schema.jsonValue(), parts, load_ids)
         draft = f"draft-{uuid4().hex}.json"
         self.folder.write_text(draft, json.dumps(asdict(following)))
-        self.folder.publish(draft, f"{_VERSIONS}/{following.number:012d}.json")
+        self.folder.publish(draft, _version_file(following.number))
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:012d}.json"
 
 
 def _holding(parts: list[Part], partitions: Collection[str] | None) -> list[Part]:

@@ -7,9 +7,9 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, LocalFileSystem
 
-DRAFTS = "_drafts"
+_DRAFTS = "_drafts"
 
 
 class TaskFiles:
@@ -22,6 +22,11 @@ class TaskFiles:
         file_system, path = self._resolve(location)
         return file_system.get_file_info(path).is_file
 
+    def files_in(self, location: str) -> list[FileInfo]:
+        """Every file that lies directly in a folder."""
+        file_system, path = self._resolve(location)
+        return [entry for entry in file_system.get_file_info(FileSelector(path)) if entry.is_file]
+
     def open(self, location: str) -> pa.NativeFile:
         """A seekable stream; its ``read_at`` fetches one range of bytes."""
         file_system, path = self._resolve(location)
@@ -35,7 +40,7 @@ class TaskFiles:
     def create(self, location: str) -> Iterator[pa.NativeFile]:
         """A stream whose bytes appear at ``location`` whole or not at all."""
         file_system, path = self._resolve(location)
-        drafts = posixpath.join(posixpath.dirname(path), DRAFTS)
+        drafts = posixpath.join(posixpath.dirname(path), _DRAFTS)
         file_system.create_dir(drafts)
         draft = posixpath.join(drafts, uuid4().hex)
         with file_system.open_output_stream(draft, compression=None) as stream:
