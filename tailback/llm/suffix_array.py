@@ -17,6 +17,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 # entries share its seed for one task to compare them.
 OPEN, REPEATED, CROWDED = range(3)
 
+Spans = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+_ENTRIES_COMPARED_AT_ONCE = 2048
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SIGN = np.uint64(1 << 63)
 _HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
@@ -25,14 +28,14 @@ _HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
 class SuffixArrays:
     """Operations on arrays of entries, for matches of ``window`` bytes.
 
-    Entries sort as plain bytes: by suffix, then by what precedes it, then by document. A seed with
-    more than ``crowd`` open entries is crowded; an entry without windows marks it as such.
+    Entries sort as plain bytes: by suffix, then by what precedes it, then by document. An entry
+    without windows is a mark, which says that its seed is crowded.
     """
 
-    def __init__(self, window: int, crowd: int) -> None:
+    def __init__(self, window: int) -> None:
         if not 10 <= window <= 255:
             raise ValueError("The match length must be between 10 and 255 bytes")
-        self.window, self.crowd = window, crowd
+        self.window = window
         self.seed = max(8, window // 3)
         self.reach = window - self.seed
         self.entry = np.dtype(
@@ -46,10 +49,12 @@ class SuffixArrays:
                 ("state", np.uint8),
             ]
         )
+        self._text_bytes = self.entry.fields["lead"][1]
         self._content_bytes = self.entry.fields["document"][1]
+        self._from_column = np.triu(np.ones((self._text_bytes + 1, self._text_bytes), bool))
 
     def sample(self, parts: Sequence[tuple[int, int, bytes]]) -> np.ndarray:
-        """The unsorted entries of ``(doc_id, offset, bytes)`` parts, each at least a window long."""
+        """The unsorted entries of ``(doc_id, offset, bytes)`` parts of a window or more."""
         doc_ids, offsets, contents = zip(*parts)
         text = b"".join(contents)
         bounds = np.cumsum([0, *map(len, contents)])
@@ -64,9 +69,7 @@ class SuffixArrays:
 
         padded = np.frombuffer(bytes(self.reach) + text + bytes(self.window), np.uint8)
         around = sliding_window_view(padded, self.reach + self.window)[position]
-        from_column = np.triu(np.full((around.shape[1] + 1, around.shape[1]), 255, np.uint8))
-        start = self.reach - lead
-        around &= from_column[start] ^ from_column[start + windows + self.window - 1]
+        around *= self._covered(lead, windows)
 
         entries = np.zeros(len(first), self.entry)
         entries["before"], entries["suffix"] = np.hsplit(around, [self.reach])
@@ -77,8 +80,8 @@ class SuffixArrays:
 
     def merge(self, arrays: Iterable[np.ndarray]) -> np.ndarray:
         """All entries in suffix order; sorted arrays are merged in linear time."""
-        merged = np.concatenate([self._flat(array) for array in (self.unpack(b""), *arrays)])
-        return merged[merged.argsort(kind="stable")].view(self.entry)
+        merged = np.concatenate([self._flat(array) for array in (np.empty(0, self.entry), *arrays)])
+        return merged.take(merged.argsort(kind="stable")).view(self.entry)
 
     def take(self, array: np.ndarray, which: np.ndarray) -> np.ndarray:
         """``array[which]``, moving whole entries rather than field after field."""
@@ -93,44 +96,35 @@ class SuffixArrays:
         matched = from_batch[_group_starts(both[order])]
         return self.take(level, matched[~from_batch])
 
-    def settle(self, array: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Split a sorted array into its open entries, with marks for crowded seeds, and the rest."""
+    def settle(self, array: np.ndarray, crowd: int) -> tuple[np.ndarray, np.ndarray]:
+        """Split a sorted array into its open entries and marks, and the rest.
+
+        A seed is crowded if it has a mark or more than ``crowd`` entries that are not repeated.
+        """
         content = _strings(self._bytes(array)[:, : self._content_bytes])
         is_mark = array["windows"] == 0
         repeated = (array["document"] > array["document"][_group_starts(content)]) & ~is_mark
         group = _group_starts(self._seeds(array))
-        weight = np.where(is_mark, self.crowd + 1, ~repeated)
-        crowded = np.bincount(group, weight)[group] > self.crowd
+        weight = np.where(is_mark, crowd + 1, ~repeated)
+        crowded = np.bincount(group, weight)[group] > crowd
 
         settled = (repeated | crowded) & ~is_mark
         done = self.take(array, settled)
         done["state"] = np.where(repeated[settled], REPEATED, CROWDED)
-        self._bytes(done)[repeated[settled], : self.window + self.reach] = 0
+        self._bytes(done)[repeated[settled], : self._text_bytes] = 0
 
         stays = np.where(crowded, group == np.arange(len(array)), ~repeated)
         remaining = self.take(array, stays)
         self._bytes(remaining)[crowded[stays], self.seed :] = 0
         return remaining, done
 
-    def repeated_windows(self, array: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``doc_id``, start and end of the runs of windows that a smaller id has too."""
+    def repeated_windows(self, array: np.ndarray) -> Iterator[Spans]:
+        """The runs of windows in a sorted array that a smaller id has too, some seeds at a time."""
         array = self._possible_matches(array)
-        counts = array["windows"].astype(np.intp)
-        owner = np.repeat(np.arange(len(array)), counts)
-        step = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
-        column = self.reach - array["lead"].astype(np.intp)[owner] + step
-        windows = sliding_window_view(self._around(array), self.window, axis=1)[owner, column]
-        distinct, which = np.unique(_strings(windows), return_inverse=True)
-
-        doc_ids, starts, _ = (values[owner] for values in self.spans(array))
-        earliest = np.full(len(distinct), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, which, doc_ids)
-        later = np.flatnonzero(doc_ids > earliest[which])
-        doc_ids, starts = doc_ids[later], (starts + step)[later]
-        opens = _changes(doc_ids) | _changes(starts - np.arange(len(later)))
-        return doc_ids[opens], starts[opens], starts[np.roll(opens, -1)] + self.window
+        cuts = np.unique(_group_starts(self._seeds(array))[::_ENTRIES_COMPARED_AT_ONCE])
+        return map(self._compare_windows, np.split(array, cuts[1:]))
 
-    def spans(self, array: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def spans(self, array: np.ndarray) -> Spans:
         """Each entry's ``doc_id`` and the start and end of the bytes that its windows cover."""
         starts = array["position"].astype(np.int64) - array["lead"]
         doc_ids = (array["document"] ^ _SIGN).view(np.int64)
@@ -152,12 +146,27 @@ class SuffixArrays:
         return (np.where(array["state"] == OPEN, digest, place) >> 32) % count
 
     def pack(self, array: np.ndarray) -> bytes:
-        """The entries as compressed bytes."""
-        return zstandard.compress(self._flat(array).tobytes(), 1) if len(array) else b""
+        """The entries compressed: their numbers byte plane by plane, then their unpadded text."""
+        numbers = self._bytes(array)[:, self._text_bytes :].T.tobytes()
+        text = self._around(array)[self._covered(array["lead"], array["windows"])].tobytes()
+        return len(array).to_bytes(4) + zstandard.compress(numbers + text, 2)
 
     def unpack(self, packed: bytes) -> np.ndarray:
         """The inverse of :meth:`pack`."""
-        return np.frombuffer(packed and zstandard.decompress(packed), self.entry)
+        array = np.empty(int.from_bytes(packed[:4]), self.entry)
+        content = np.frombuffer(zstandard.decompress(memoryview(packed)[4:]), np.uint8)
+        numbers = self._bytes(array)[:, self._text_bytes :]
+        numbers[:] = content[: numbers.size].reshape(numbers.T.shape).T
+        around = np.zeros((len(array), self._text_bytes), np.uint8)
+        around[self._covered(array["lead"], array["windows"])] = content[numbers.size :]
+        array["before"], array["suffix"] = np.hsplit(around, [self.reach])
+        return array
+
+    def _covered(self, lead: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """Which of the bytes around each entry's seed lie in its windows; a mark has its seed."""
+        end = np.where(windows > 0, windows.astype(np.intp) - lead + self.window - 1, self.seed)
+        starting, ended = self.reach - lead, self.reach + end
+        return self._from_column.take(starting, axis=0) ^ self._from_column.take(ended, axis=0)
 
     def _seed_of_each_window(self, text: bytes) -> np.ndarray:
         """A sliding minimum, by doubling, over hashes that carry their position in the low half."""
@@ -179,13 +188,32 @@ class SuffixArrays:
         group = _group_starts(self._seeds(array))
         array = self.take(array, np.bincount(group)[group] > 1)
         around, half = self._around(array), self.reach // 2
+        covered = self._covered(array["lead"], array["windows"])
         possible = np.zeros(len(array), bool)
         for start in (self.reach - half, self.reach):
-            side = _strings(around[:, start : start + self.seed + half])
+            stop = start + self.seed + half
+            has_side = covered[:, start] & covered[:, stop - 1]
+            side = _strings(around[has_side, start:stop])
             _, which, counts = np.unique(side, return_inverse=True, return_counts=True)
-            possible |= counts[which] > 1
+            possible[has_side] |= counts[which] > 1
         return self.take(array, possible)
 
+    def _compare_windows(self, array: np.ndarray) -> Spans:
+        counts = array["windows"].astype(np.intp)
+        owner = np.repeat(np.arange(len(array)), counts)
+        step = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+        column = self.reach - array["lead"].astype(np.intp)[owner] + step
+        windows = sliding_window_view(self._around(array), self.window, axis=1)[owner, column]
+        distinct, which = np.unique(_strings(windows), return_inverse=True)
+
+        doc_ids, starts, _ = (values[owner] for values in self.spans(array))
+        earliest = np.full(len(distinct), np.iinfo(np.int64).max)
+        np.minimum.at(earliest, which, doc_ids)
+        later = np.flatnonzero(doc_ids > earliest[which])
+        doc_ids, starts = doc_ids[later], (starts + step)[later]
+        opens = _changes(doc_ids) | _changes(starts - np.arange(len(later)))
+        return doc_ids[opens], starts[opens], starts[np.roll(opens, -1)] + self.window
+
     def _word_starts(self) -> list[int]:
         return [*range(0, self.seed - 8, 8), self.seed - 8]
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tailback.llm.rows import in_chunks, map_rows, text_bytes
-from tailback.llm.suffix_array import CROWDED, REPEATED, SuffixArrays
+from tailback.llm.suffix_array import CROWDED, OPEN, REPEATED, Spans, SuffixArrays
 from tailback.operators.joins import lookup
 from tailback.session import short_lived_shuffles, task_slots
 from tailback.storage.filesystem import Folder, NewFolder
@@ -33,6 +33,9 @@ CROWD = 256
 
 _SAMPLED_AT_ONCE = 128 * 1024
 _ENTRIES_SORTED_AT_ONCE = 200_000
+# A shard sees a seed's entries from all runs, and so lets a crowd be this much larger.
+_LEEWAY = 64
+_SPANS = "array<struct<start bigint, end bigint>>"
 _FINDINGS = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "undecided": pa.binary()}
 )
@@ -58,7 +61,7 @@ def remove_repeated_strings(
 
 
 def cut_spans(texts: DataFrame, repeats: DataFrame) -> DataFrame:
-    """Apply :meth:`SuffixIndex.repeats` to the ``doc_id`` and ``content`` rows that were indexed."""
+    """Apply :meth:`SuffixIndex.repeats` to the rows that were indexed."""
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, content, starts, ends in rows:
@@ -70,7 +73,7 @@ def cut_spans(texts: DataFrame, repeats: DataFrame) -> DataFrame:
     return map_rows(
         marked.select("doc_id", "content", "removed.start", "removed.end"),
         cut,
-        "doc_id bigint, n_bytes bigint, removed array<struct<start bigint, end bigint>>, kept binary",
+        f"doc_id bigint, n_bytes bigint, removed {_SPANS}, kept binary",
     )
 
 
@@ -82,9 +85,9 @@ class SuffixIndex:
     file, written last, so a failed :meth:`add` can be repeated. Merged levels are removed if this
     object wrote them; those of earlier jobs are only no longer used.
 
-    No task gets a hot string's occurrences: copies are settled before the shuffle, and a seed that
-    has more than ``crowd`` different surroundings leaves the arrays for a table in which Spark
-    compares its windows by grouping.
+    No task gets a hot string's occurrences: copies are settled before the shuffle, and a seed with
+    more than ``crowd`` different surroundings in one sorted run leaves the arrays for a table in
+    which Spark compares its windows by grouping.
     """
 
     def __init__(
@@ -102,7 +105,7 @@ class SuffixIndex:
         else:
             settings = {"shards": shards, "match_bytes": match_bytes, "crowd": crowd}
             self._state = settings | {"last_id": None, "levels": [], "findings": []}
-        self._arrays = SuffixArrays(self._state["match_bytes"], self._state["crowd"])
+        self._arrays = SuffixArrays(self._state["match_bytes"])
 
     @property
     def level_sizes(self) -> list[int]:
@@ -129,7 +132,7 @@ class SuffixIndex:
         self._commit(last_id=last_id, levels=levels, findings=[*self._state["findings"], findings])
 
     def repeats(self, from_batch: int = 0) -> DataFrame:
-        """The spans ``removed`` from each ``doc_id`` that has any, for this batch and later ones."""
+        """The spans ``removed`` from each ``doc_id`` that has any, from this batch on."""
         wanted = self._findings(self._state["findings"][from_batch:]).where("own")
         earliest = (
             self._windows(self._findings(self._state["findings"]))
@@ -139,40 +142,48 @@ class SuffixIndex:
         )
         late = lookup(self._windows(wanted), earliest, ["window"]).where("doc_id > earliest")
         span = ["doc_id", "start", "end"]
-        return _merged(wanted.where("undecided IS NULL").select(span).union(late.select(span)))
+        return (
+            wanted.where("undecided IS NULL")
+            .select(span)
+            .union(late.select(span))
+            .groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(self._state["shards"])))
+            .applyInArrow(_merge_spans, f"doc_id bigint, removed {_SPANS}")
+        )
 
     def _scan(self, texts: DataFrame, first_id: int, level: str) -> DataFrame:
         """Write the batch's level; return repeated spans, and crowded ones with their bytes."""
         arrays, shards, folder = self._arrays, self._state["shards"], self._folder.path
-        earlier = [name for name, _ in self._state["levels"]]
+        earlier, crowd = [name for name, _ in self._state["levels"]], self._state["crowd"]
 
         def sort_runs(rows: Iterator[tuple]) -> Iterator[tuple]:
             parts = in_chunks(_parts(rows, arrays.window), lambda p: len(p[2]), _SAMPLED_AT_ONCE)
             for samples in in_chunks(map(arrays.sample, parts), len, _ENTRIES_SORTED_AT_ONCE):
-                for is_settled, entries in enumerate(arrays.settle(arrays.merge(samples))):
+                for entries in arrays.settle(arrays.merge(samples), crowd):
                     dealt = arrays.shards(entries, shards)
                     order = dealt.argsort(kind="stable")
                     numbers, starts = np.unique(dealt[order], return_index=True)
                     for shard, run in zip(numbers.tolist(), np.split(order, starts[1:])):
-                        yield shard, bool(is_settled), arrays.pack(arrays.take(entries, run))
-
-        def scan_shard(key: tuple, runs: pa.Table) -> pa.Table:
-            shard, files = key[0].as_py(), TaskFiles()
-            unpacked = {False: [], True: []}
-            for is_settled, run in zip(runs["settled"].to_pylist(), runs["run"]):
-                unpacked[is_settled].append(arrays.unpack(run.as_py()))
-            batch = arrays.merge(unpacked.pop(False))
-            partners = [
-                arrays.sharing_seeds(stored, batch)
-                for stored in _read_shard(arrays, files, folder, earlier, shard)
-            ]
-            remaining, settled = arrays.settle(arrays.merge([*partners, batch]))
+                        yield shard, arrays.pack(arrays.take(entries, run))
+
+        def scan_shard(key: tuple, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shard, files, batch = key[0].as_py(), TaskFiles(), arrays.merge([])
+            runs = (arrays.unpack(run.as_py()) for some in rows for run in some["run"])
+            for some in in_chunks(runs, len, _ENTRIES_SORTED_AT_ONCE):
+                still_open = [run for run in some if run["state"][0] == OPEN]
+                closed = [run for run in some if run["state"][0] != OPEN]
+                batch, settled = arrays.settle(arrays.merge([batch, *still_open]), crowd * _LEEWAY)
+                yield from _settled_findings(arrays, arrays.merge([settled, *closed]))
+
+            levels = _read_shard(arrays, files, folder, earlier, shard)
+            partners = [arrays.sharing_seeds(stored, batch) for stored in levels]
+            remaining, settled = arrays.settle(arrays.merge([*partners, batch]), crowd * _LEEWAY)
             is_new = (arrays.spans(remaining)[0] >= first_id) | (remaining["windows"] == 0)
             files.write(f"{folder}/{level}/{shard}", arrays.pack(arrays.take(remaining, is_new)))
-            return _as_findings(arrays, remaining, arrays.merge([settled, *unpacked[True]]))
+            yield from _settled_findings(arrays, settled)
+            yield from map(_decided_findings, arrays.repeated_windows(remaining))
 
         return (
-            map_rows(texts, sort_runs, "shard int, settled boolean, run binary")
+            map_rows(texts, sort_runs, "shard int, run binary")
             .groupBy("shard")
             .applyInArrow(scan_shard, from_arrow_schema(_FINDINGS))
             .withColumn("own", F.col("doc_id") >= first_id)
@@ -229,7 +240,8 @@ class SuffixIndex:
 def _repeats_in(texts: DataFrame, match_bytes: int, batches: int) -> DataFrame:
     spark = texts.sparkSession
     shares = [number / batches for number in range(1, batches + 1)]
-    size, cuts = texts.agg(F.sum(F.length("content")), F.percentile_approx("doc_id", shares)).first()
+    quantiles = F.percentile_approx("doc_id", shares)
+    size, cuts = texts.agg(F.sum(F.length("content")), quantiles).first()
     shards = max(1, math.ceil((size or 0) / TEXT_BYTES_PER_SHARD))
     index = SuffixIndex(spark, scratch_folder(spark, "suffixes"), shards, match_bytes)
     for low, high in itertools.pairwise([None, *sorted(set((cuts or [])[:-1])), None]):
@@ -254,22 +266,23 @@ def _read_shard(
             yield arrays.unpack(files.read(path))
 
 
-def _as_findings(arrays: SuffixArrays, remaining: np.ndarray, settled: np.ndarray) -> pa.Table:
+def _settled_findings(arrays: SuffixArrays, settled: np.ndarray) -> Iterator[pa.RecordBatch]:
     repeated, crowded = (arrays.take(settled, settled["state"] == s) for s in (REPEATED, CROWDED))
-    decided = [arrays.spans(repeated), arrays.repeated_windows(remaining)]
-    columns = [[*spans, pa.nulls(len(spans[0]), pa.binary())] for spans in decided]
-    columns.append([*arrays.spans(crowded), pa.array(arrays.passages(crowded), pa.binary())])
-    return pa.concat_tables(pa.table(part, schema=_FINDINGS) for part in columns)
-
-
-def _merged(spans: DataFrame) -> DataFrame:
-    """Join each document's overlapping or touching spans."""
-    in_order = "PARTITION BY doc_id ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    return (
-        spans.selectExpr("*", f"max(end) OVER ({in_order} 1 PRECEDING) AS reached")
-        .selectExpr("*", f"count_if(start > reached) OVER ({in_order} CURRENT ROW) AS run")
-        .groupBy("doc_id", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy("doc_id")
-        .agg(F.expr("sort_array(collect_list(struct(start, end))) AS removed"))
-    )
+    yield _decided_findings(arrays.spans(repeated))
+    passages = pa.array(arrays.passages(crowded), pa.binary())
+    yield pa.record_batch([*arrays.spans(crowded), passages], schema=_FINDINGS)
+
+
+def _decided_findings(spans: Spans) -> pa.RecordBatch:
+    return pa.record_batch([*spans, pa.nulls(len(spans[0]), pa.binary())], schema=_FINDINGS)
+
+
+def _merge_spans(spans: pa.Table) -> pa.Table:
+    """Join the overlapping or touching spans of some documents, laid out along one axis."""
+    doc_ids, place = np.unique(spans["doc_id"].to_numpy(), return_inverse=True)
+    starts, ends = (np.sort(place << 32 | spans[edge].to_numpy()) for edge in ("start", "end"))
+    opens = np.concatenate([[True], starts[1:] > ends[:-1]])
+    starts, ends = starts[opens], ends[np.roll(opens, -1)]
+    runs = pa.StructArray.from_arrays([starts % (1 << 32), ends % (1 << 32)], ["start", "end"])
+    firsts = starts.searchsorted(np.arange(len(doc_ids) + 1) << 32)
+    return pa.table({"doc_id": doc_ids, "removed": pa.ListArray.from_arrays(firsts, runs)})
