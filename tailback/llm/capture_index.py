@@ -115,7 +115,8 @@ def _find(keys: DataFrame, folder: str, as_prefix: bool) -> DataFrame:
     def search(rows: Iterator[tuple]) -> Iterator[tuple]:
         files = TaskFiles()
         for shard, asked in itertools.groupby(rows, itemgetter(0)):
-            yield from _search_shard(files, f"{source}/{shard}", map(itemgetter(1), asked), as_prefix)
+            in_order = (key for _, key in asked)
+            yield from _search_shard(files, f"{source}/{shard}", in_order, as_prefix)
 
     routed = map_rows(keys, route, "shard string, key string")
     by_shard = routed.hint("rebalance", "shard").sortWithinPartitions("shard", "key")

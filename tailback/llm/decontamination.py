@@ -93,7 +93,7 @@ def find_passages(
     Columns: ``doc_id``, the half-open span of tokens ``start`` to ``end``, ``item_ids``,
     ``matched_tokens``, ``changed_slots``, ``consistency`` and the verdict ``leaked``. Case,
     punctuation and spacing do not hide a copy. A window that several items share is credited to
-    the shortest, then to the smallest ``item_id``, so a document's window finds one partner at most.
+    the shortest, then to the smallest ``item_id``, so a window finds one partner at most.
 
     Null texts, and texts or items shorter than a window, match nothing; long ones are searched
     whole. Null and repeated ids are resolved by :func:`~tailback.llm.rows.one_row_per_id`. Only

@@ -86,7 +86,7 @@ def identify_languages(
 
     Only the whole ``text`` is looked at, so null and repeated ids make no difference; columns with
     the three names are replaced. The score is the language's proportion, and ties go to the first
-    label in sort order. A further language must add ``penalty`` × ln(n-grams) to the log-likelihood.
+    label in sort order. A further language must gain ``penalty`` × ln(n-grams) in log-likelihood.
     A text that is null or has no letter, or any text under an empty model, is ``und`` with score 0.
     """
     languages = model.languages

@@ -27,7 +27,7 @@ def cut_pieces(
 ) -> DataFrame:
     """Encode each whole text, append ``end_id`` and cut what is longer than ``capacity``.
 
-    A piece is ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and its ``ids`` as little-endian
+    A piece is ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian
     unsigned 32-bit numbers. All but a document's first piece are full. A null or empty text is one
     piece, the end id. Null and repeated ids are resolved by
     :func:`~tailback.llm.rows.one_row_per_id`; other columns are not read.

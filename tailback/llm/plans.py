@@ -29,9 +29,9 @@ QUERY_EVERY = 20
 # What nearest_vectors returns, as DuckDB SQL for vectors of one length.
 NEAREST_VECTORS_SQL = f"""
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor({EMBEDDING_SCALE} * x::DOUBLE)) AS vector
+    SELECT vec_id, [floor({EMBEDDING_SCALE} * x::DOUBLE) FOR x IN embedding] AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scores AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id

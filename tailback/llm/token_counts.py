@@ -79,7 +79,7 @@ def join_fields(fields: Mapping[str, Column], separator: str = "\n") -> tuple[Co
 
 
 def outline(text: Column) -> Column:
-    """Prose as ``title`` (first line), ``lead`` (next sentence), ``body`` and ``footer`` (last line).
+    """The first line as ``title``, the next sentence as ``lead``, ``body``, and a ``footer`` line.
 
     Each section includes the line feed or space that ends it.
     """

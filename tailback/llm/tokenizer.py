@@ -13,6 +13,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 # How byte-level BPE cuts a text into words before it merges their bytes.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PLAIN_SPLIT = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
 _LONG_RUN = 4096
 
 
@@ -55,7 +56,7 @@ class ByteTokenizer:
 
 def _ranks(definition: dict) -> dict[bytes, int]:
     model, words = definition["model"], definition["pre_tokenizer"] or {}
-    plain = words.get("type") == "ByteLevel" and words["use_regex"] and not words["add_prefix_space"]
+    plain = words.items() >= _PLAIN_SPLIT.items()
     if model["type"] != "BPE" or definition["normalizer"] or not plain:
         raise ValueError("Only plain byte-level BPE tokenizers are supported")
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])

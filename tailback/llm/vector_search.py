@@ -78,7 +78,7 @@ def build_vector_index(
 def search_vector_index(
     queries: DataFrame, folder: str, k: int, exclude_own_id: bool = False
 ) -> DataFrame:
-    """The ``k`` highest inner products of each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Queries have the form of indexed rows, and odd ones are treated alike. Ties go to the smaller
     ``vec_id``; with fewer than ``k`` candidates all are returned, and with none no rows. A score
@@ -103,7 +103,8 @@ def search_vector_index(
         matches = []
         with TaskFiles().open(f"{source}/vectors/{stored['block']}") as stream:
             exact = _VectorFile(stream, *cells.low.shape)
-            for query_id, query, bounds in zip(asked["vec_id"].to_numpy(), matrix, cells.scan(matrix)):
+            query_ids = asked["vec_id"].to_numpy()
+            for query_id, query, bounds in zip(query_ids, matrix, cells.scan(matrix)):
                 rows = _in_bound_order(*bounds, k + exclude_own_id)
                 if exclude_own_id:
                     rows = rows[cells.ids[rows] != query_id]
@@ -222,7 +223,7 @@ def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
+    typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
     return one_row_per_id(typed, "vec_id", "vector").where("forall(vector, x -> x IS NOT NULL)")
 
 
