@@ -16,7 +16,7 @@ from tailback.schemas import STAGED
 from tailback.session import concurrently, task_slots
 from tailback.sources import deliveries
 from tailback.sources.csv_scan import CsvScan
-from tailback.sources.files import list_files
+from tailback.sources.files import list_files, spread
 from tailback.sources.wide_csv import list_wide_csv, read_wide_csv, write_wide_csv
 from tailback.storage.filesystem import Folder
 from tailback.storage.ledger import Batch, Ledger
@@ -87,7 +87,7 @@ def run_archive_etl(
 
 
 def _stage(batch: Batch, labels: DataFrame, staging: Staging) -> None:
-    scan = deliveries.read_zipped_occurrences(batch.files, on_error="skip")
+    scan = deliveries.read_zipped_occurrences(spread(batch.files), on_error="skip")
     scan = CsvScan(mark_flagged(scan.lines, labels), scan.columns).materialized()
     kept = _gathered(scan.rows("record_no", "flagged").where("NOT flagged"))
     output = staging.new_output_folder()

@@ -1,43 +1,29 @@
 """Reading CSV files, plain or zipped, with a verdict on every file and every record.
 
-Spark's own CSV source cannot look inside a ZIP archive, fails the whole scan on one wrong header,
-and reads several files by position even if their columns differ. So tasks only split the text into
-fields, and everything after that, types and verdicts included, is done by Spark.
-
-Neither a compressed stream nor text with quoted line breaks can be entered in the middle. One task
-therefore streams through a large file, but only to cut it into pieces for all the others.
+Left to itself, Spark's CSV source fails the whole scan on one wrong header, reads several files by
+position even if their columns differ, and accepts ``NaN`` as a number. So it only splits the text
+into fields here. Each file's first record is judged apart, and that verdict is joined back.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from typing import BinaryIO
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tailback.functions.fields import FieldParser
 from tailback.operators.computed import with_computed
+from tailback.operators.joins import lookup
 from tailback.schemas import TEXT, header
-from tailback.session import task_slots
-from tailback.sources.csv_text import UnusableFile, open_text, pieces, records
-from tailback.sources.files import as_sources, opened_files
-from tailback.sources.unpacking import in_batches
+from tailback.session import batched_listing
+from tailback.sources.files import percent_decoded, plain_paths
+from tailback.storage.filesystem import literal
 from tailback.storage.scratch import materialize
 
-LARGE_FILE_BYTES = 8 * 1024 * 1024
-RECORDS_PER_PIECE = 20_000
-
-_LINES = "file_name string, problem string, record_no long, fields array<string>"
-_ARROW_LINES = pa.schema(
-    {
-        "file_name": pa.string(),
-        "problem": pa.string(),
-        "record_no": pa.int64(),
-        "fields": pa.list_(pa.string()),
-    }
-)
+# With a fixed line separator, a CRLF within quotes is left as it is, and line ends may be mixed.
+_DIALECT = {"multiLine": True, "escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": "raw"}
+_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 @dataclass(frozen=True)
@@ -85,84 +71,84 @@ def scan_exact(
     fit its type. ``checks`` names expressions over the text columns that must fit a type too. An
     unusable file yields no records or, if ``strict``, fails the scan with its name.
     """
-    headers = [header(name) for name in schema.names]
-
-    def lines_of(file: dict, stream: BinaryIO) -> Iterator[tuple]:
-        name = file["file_name"]
-        try:
-            rows = records(open_text(stream, member))
-            if next(rows, None) != headers:
-                raise UnusableFile("bad_header")
-        except UnusableFile as problem:
-            if strict:
-                raise ValueError(f"Cannot read {name}: {problem}") from problem
-            yield name, str(problem), None, None
-            return
-        yield name, None, None, None
-        for number, fields in enumerate(rows, file["records_before"] + 1):
-            yield name, None, number, fields
-
-    lines, parser = _with_texts(_lines(files, member, lines_of), schema, checks or {})
+    headers = F.lit([header(name) for name in schema.names])
+    heads, records = _split(files, member, usual_width=len(schema))
+    wrong = F.when(~F.col("headers").eqNullSafe(headers), "bad_header")
+    heads = heads.withColumn("problem", F.coalesce("problem", wrong))
+    if strict and (unusable := heads.where("problem IS NOT NULL").first()):
+        raise ValueError(f"Cannot read {unusable.file_name}: {unusable.problem}")
+
+    lines = _lines(heads, records, F.col("fields"), read=F.col("problem").isNull())
+    lines, parser = _with_texts(lines, schema, checks or {})
     malformed = f"array_size(fields) != {len(schema)} OR {parser.any_unfit_sql()}"
     return _as_scan(lines, parser, schema, malformed)
 
 
-def scan_by_name(files: DataFrame, schema: StructType, required: Iterable[str] = ()) -> CsvScan:
+def scan_by_name(
+    files: DataFrame,
+    schema: StructType,
+    required: Iterable[str] = (),
+    usual_width: int | None = None,
+) -> CsvScan:
     """Read files whose columns differ in order and number, finding each by its header.
 
     No record is malformed: a missing or unfit field is null. A file that lacks a ``required``
-    column is still read, and gets the status ``missing_columns``.
+    column is still read, and gets the status ``missing_columns``. Records of any width are read,
+    those of the ``usual_width`` fastest.
     """
-    headers = [header(name) for name in schema.names]
-    expected = {header(name) for name in required}
-
-    def lines_of(file: dict, stream: BinaryIO) -> Iterator[tuple]:
-        name, rows = file["file_name"], records(open_text(stream, None))
-        found = next(rows, [])
-        yield name, None if expected.issubset(found) else "missing_columns", None, None
-        places = [found.index(title) if title in found else -1 for title in headers]
-        for number, fields in enumerate(rows, file["records_before"] + 1):
-            yield name, None, number, [fields[at] if 0 <= at < len(fields) else "" for at in places]
-
-    lines, parser = _with_texts(_lines(files, None, lines_of), schema, {})
+    heads, records = _split(files, None, usual_width or len(schema))
+    places = F.array(*[F.array_position("headers", header(name)) for name in schema.names])
+    lacking = F.array_except(F.array(*[F.lit(header(name)) for name in required]), "headers")
+    complete = F.array_size(lacking).eqNullSafe(0)
+    heads = heads.withColumns({"problem": F.when(~complete, "missing_columns"), "places": places})
+    fields = F.expr("transform(places, place -> get(fields, int(place) - 1))")
+    lines, parser = _with_texts(_lines(heads, records, fields, read=F.lit(True)), schema, {})
     return _as_scan(lines, parser, schema, malformed="false")
 
 
-def _lines(
-    files: DataFrame, member: str | None, lines_of: Callable[[dict, BinaryIO], Iterator[tuple]]
-) -> DataFrame:
-    def read_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = (line for file, stream in opened_files(batches) for line in lines_of(file, stream))
-        return in_batches(lines, _ARROW_LINES)
-
-    sources = as_sources(files).withColumn("records_before", F.lit(0).cast("long"))
-    is_large = F.col("size") > LARGE_FILE_BYTES
-    small = sources.where(~is_large).unionByName(_cut_up(sources.where(is_large), member))
-    return small.mapInArrow(read_all, _LINES)
-
-
-def _cut_up(large: DataFrame, member: str | None) -> DataFrame:
-    def pieces_of(file: dict, stream: BinaryIO) -> Iterator[dict]:
-        try:
-            text = open_text(stream, member)
-        except UnusableFile:
-            yield file
-            return
-        for before, content in pieces(text, member, RECORDS_PER_PIECE):
-            yield {**file, "content": content, "records_before": before}
-
-    def cut_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file, stream in opened_files([batch]):
-                for piece in pieces_of(file, stream):
-                    yield pa.RecordBatch.from_pylist([piece], batch.schema)
-
-    slots = task_slots(large.sparkSession)
-    return (
-        large.repartition(slots, "file_name", "path")
-        .mapInArrow(cut_all, large.schema)
-        .repartition(slots, "file_name", "path", "records_before")
+def _split(files: DataFrame, member: str | None, usual_width: int) -> tuple[DataFrame, DataFrame]:
+    """Each file with its ``headers``, and each record's ``fields`` at its ``place`` in the scan.
+
+    Text with quoted line breaks cannot be entered in the middle, so one task splits a file. Its
+    fields are written down, which spreads the costlier typing over all tasks.
+    """
+    spark, located = files.sparkSession, plain_paths(files, member)
+    names = [f"field{number}" for number in range(usual_width)]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in [*names, "raw"]))
+    with batched_listing(spark):
+        paths = [literal(path) for path in located["path"].drop_null().unique().to_pylist()]
+        texts = reader.load(paths, "csv", **_DIALECT)
+
+    def without_return(text: str) -> str:
+        return rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
+
+    # Spark hands over a record of another width as the text that it was.
+    written = f"regexp_extract_all({without_return('raw')} || ',', r'{_FIELD}', 1)"
+    unquoted = """if(x LIKE '"%"', replace(substr(x, 2, length(x) - 2), '""', '"'), x)"""
+    usual = f"array({', '.join([*names[:-1], without_return(names[-1])])})"
+    records = materialize(
+        texts.withColumn("path", percent_decoded(F.col("_metadata.file_path")))
+        .withColumn("raw", F.expr(r"trim(LEADING '\n' FROM raw)"))
+        .where(r"raw IS NULL OR raw NOT IN ('', '\r')")
+        .selectExpr(
+            "path",
+            "monotonically_increasing_id() AS place",
+            f"if(raw IS NULL, {usual}, transform({written}, x -> {unquoted})) AS fields",
+        )
+    )
+    firsts = records.groupBy("path").agg(
+        F.min("place").alias("first"), F.min_by("fields", "place").alias("headers")
+    )
+    return spark.createDataFrame(located).join(firsts, "path", "left"), records
+
+
+def _lines(heads: DataFrame, records: DataFrame, fields: Column, read: Column) -> DataFrame:
+    """A line for each file, and one for each further record of the files to be ``read``."""
+    numbered = lookup(records, heads.where(read), ["path"]).select(
+        "file_name", F.expr("place - first AS record_no"), fields.alias("fields")
     )
+    of_files = heads.select("file_name", "problem")
+    return of_files.unionByName(numbered.where("record_no > 0"), allowMissingColumns=True)
 
 
 def _with_texts(

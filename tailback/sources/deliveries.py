@@ -35,7 +35,8 @@ def read_zipped_occurrences(
 
 def read_labels(files: DataFrame, columns: Sequence[str] = LABELLED_RECORD.names) -> CsvScan:
     """Label files as one table, whatever columns each has and in whatever order."""
-    return scan_by_name(files, subset(LABELLED_RECORD, *columns), required=VERDICT_COLUMNS)
+    width_with_index = len(LABELLED_RECORD) + 1
+    return scan_by_name(files, subset(LABELLED_RECORD, *columns), VERDICT_COLUMNS, width_with_index)
 
 
 def with_source_name(rows: DataFrame) -> DataFrame:

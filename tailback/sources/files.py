@@ -5,24 +5,30 @@ or its ``path`` and ``size``. Passing paths lets a job filter and shuffle files
 their bytes, and lets a task stream a file that is too large to be held in one value.
 """
 
+import hashlib
 import io
 import re
+import shutil
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 from urllib.parse import quote
-from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.session import task_slots
-from tailback.storage.filesystem import Folder
+from tailback.sources.unpacking import StoredBytes, UnusableFile, member_chunks
+from tailback.storage.filesystem import Folder, literal
+from tailback.storage.scratch import scratch_folder
+from tailback.storage.task_files import TaskFiles
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp_ltz, length long, content binary"
-_READ_AT_ONCE_BYTES = 32 * 1024 * 1024
-_BUFFER_BYTES = 4 * 1024 * 1024
+_FILES_PER_TASK = 256
+_BUFFER_BYTES = 1024 * 1024
+
+# The paths that Spark's readers pass over in silence or cannot open.
+_SHUNNED = r"/(?:[._][^/]*|[^/]*:[^/]*|[^/]*\._COPYING_)\z"
 
 # Marks a name that had to be percent-encoded to be a visible file inside its folder.
 _ENCODED = "%%"
@@ -32,10 +38,18 @@ _PLAIN_NAME = r"[A-Za-z0-9][A-Za-z0-9 ._()+=,'-]*"
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """The listing of a folder's files that end in ``suffix``.
 
-    Like every Spark source this leaves out files without any bytes and names that begin with
-    ``.`` or ``_``: they count as uploads in progress.
+    It comes from the file system itself, because Spark's sources leave out files without any bytes
+    and names that begin with ``.`` or ``_``.
     """
-    return _named(spark.read.format("binaryFile").load(folder), suffix)
+    location = Folder(spark, folder)
+    entries = TaskFiles().files_in(location.path)
+    millis = [(entry.mtime_ns or 0) // 1_000_000 for entry in entries]
+    listing = {
+        "path": pa.array([location.child(entry.base_name) for entry in entries], pa.string()),
+        "modificationTime": pa.array(millis, pa.timestamp("ms", "UTC")),
+        "length": pa.array([entry.size for entry in entries], pa.int64()),
+    }
+    return _named(spark.createDataFrame(pa.table(listing)), suffix)
 
 
 def no_files(spark: SparkSession) -> DataFrame:
@@ -46,7 +60,7 @@ def no_files(spark: SparkSession) -> DataFrame:
 def watch_files(
     spark: SparkSession, folder: str, suffix: str = "", files_per_batch: int | None = None
 ) -> DataFrame:
-    """:func:`list_files` as a stream that yields each file once, when it has landed.
+    """A stream that yields each path once, if Spark's sources see it; see :func:`list_files`.
 
     By default Spark ignores a file dated a week before the newest; a late copy may well be.
     """
@@ -54,7 +68,14 @@ def watch_files(
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _named(reader.load(folder), suffix)
+    return _named(reader.load(literal(folder)), suffix)
+
+
+def spread(listing: DataFrame) -> DataFrame:
+    """A listing is tiny beside the work it stands for, so its tasks are set by its length."""
+    count = listing.count()
+    tasks = max(min(count, task_slots(listing.sparkSession)), count // _FILES_PER_TASK, 1)
+    return listing.repartition(tasks)
 
 
 def stored_files(table: DataFrame, suffix: str = "") -> DataFrame:
@@ -73,15 +94,11 @@ def restore_files(table: DataFrame, folder: str) -> str:
     location = target.path
 
     def write_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, directory = _resolve(location, {})
+        files = TaskFiles()
         for file in _rows(batches):
-            path = f"{directory}/{_visible(file['file_name'])}"
-            if file_system.get_file_info(path).is_file:
-                continue
-            draft = f"{directory}/.{uuid4().hex}"
-            with file_system.open_output_stream(draft, compression=None) as stream:
-                stream.write(file["content"])
-            file_system.move(draft, path)
+            path = f"{location}/{_visible(file['file_name'])}"
+            if not files.exists(path):
+                files.write(path, file["content"])
         yield from ()
 
     writing = as_sources(table).mapInArrow(write_all, "file_name string")
@@ -89,6 +106,28 @@ def restore_files(table: DataFrame, folder: str) -> str:
     return location
 
 
+def plain_paths(files: DataFrame, member: str | None = None) -> pa.Table:
+    """Per ``file_name``, a ``path`` at which Spark's readers find it, or else a ``problem``.
+
+    An archive's ``member``, stored content and files with shunned names are copied to scratch
+    space by the executors. Like any listing that Spark scans, the result is held by the caller.
+    """
+    scratch = scratch_folder(files.sparkSession, "files")
+
+    def copy_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        copies = TaskFiles()
+        for batch in batches:
+            outcomes = [_copied(*file, member, copies, scratch) for file in opened_files([batch])]
+            paths, problems = (pa.array(column, pa.string()) for column in zip(*outcomes))
+            yield pa.record_batch({"file_name": batch[0], "path": paths, "problem": problems})
+
+    sources = as_sources(files)
+    in_place = F.lit(member is None) & F.col("content").isNull() & ~F.col("path").rlike(_SHUNNED)
+    schema = "file_name string, path string, problem string"
+    copied = sources.where(~in_place).mapInArrow(copy_all, schema)
+    return copied.union(sources.where(in_place).selectExpr("file_name", "path", "NULL")).toArrow()
+
+
 def as_sources(files: DataFrame) -> DataFrame:
     """Either kind of files as ``file_name``, ``path``, ``content`` and ``size``."""
     if "content" not in files.columns:
@@ -115,17 +154,27 @@ def percent_decoded(text: Column) -> Column:
 
 def opened_files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, BinaryIO]]:
     """Inside a task: each row of :func:`as_sources` and a seekable stream, open until the next."""
-    file_systems: dict = {}
+    files = TaskFiles()
     for file in _rows(batches):
-        if file["content"] is not None:
-            yield file, io.BytesIO(file["content"])
-            continue
-        file_system, path = _resolve(file["path"], file_systems)
-        with file_system.open_input_file(path) as stream:
-            if file["size"] <= _READ_AT_ONCE_BYTES:
-                yield file, io.BytesIO(stream.read())
+        held = file["content"]
+        with files.open(file["path"]) if held is None else pa.BufferReader(held) as stream:
+            yield file, io.BufferedReader(StoredBytes(stream), _BUFFER_BYTES)
+
+
+def _copied(
+    file: dict, stream: BinaryIO, member: str | None, copies: TaskFiles, folder: str
+) -> tuple[str | None, str | None]:
+    """The copy appears only if the member unpacks to its end, so damage yields no record."""
+    name = hashlib.sha256(repr((file["file_name"], file["path"])).encode()).hexdigest()
+    try:
+        with copies.create(f"{folder}/{name}") as copy:
+            if member is None:
+                shutil.copyfileobj(stream, copy)
             else:
-                yield file, io.BufferedReader(stream, _BUFFER_BYTES)
+                copy.writelines(member_chunks(stream, member))
+    except UnusableFile as problem:
+        return None, str(problem)
+    return f"{folder}/{name}", None
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -134,18 +183,6 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(place, 1).to_pylist()
 
 
-def _resolve(location: str, file_systems: dict) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a path as Hadoop writes it, that is, without escapes."""
-    scheme, authority, path = re.fullmatch(r"(?s)([^:/]+):(?://([^/]*))?(/.*)", location).groups()
-    if scheme == "file":
-        return LocalFileSystem(), path
-    root = f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/"
-    if root not in file_systems:
-        file_systems[root] = FileSystem.from_uri(root)
-    file_system, base = file_systems[root]
-    return file_system, base.rstrip("/") + path
-
-
 def _visible(file_name: str) -> str:
     if re.fullmatch(_PLAIN_NAME, file_name):
         return file_name

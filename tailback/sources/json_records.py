@@ -34,14 +34,17 @@ def parse_json_arrays(batches: DataFrame, column: str, schema: StructType = WIDE
 
     Values are read as text, so one that does not fit spoils only its own column. The parser stops
     at the end of the first value and accepts a lone object, so the text is wrapped in an outer
-    array: its closing element is reached only if the text is a single, complete array.
+    array. Its closing element holds the text's own hash, which the text cannot forge, and comes
+    second only if the text is a single, complete array.
     """
     as_text = StructType([StructField(header(name), TEXT) for name in schema.names])
-    wrapped = F.concat(F.lit("["), F.col(column), F.lit(",[]]"))
+    key, seal = as_text.names[0], F.sha2(column, 256)
+    wrapped = F.concat(F.lit("["), F.col(column), F.lit(f',[{{"{key}":"'), seal, F.lit('"}]]'))
     arrays = F.from_json(wrapped, ArrayType(ArrayType(as_text)), _STRICT)
     parsed = with_computed(batches, {"records": arrays})
-    complete = "array_size(records) = 2 AND forall(get(records, 0), record -> record IS NOT NULL)"
-    return parsed.withColumn("records", F.expr(f"if({complete}, get(records, 0), NULL)"))
+    sealed = F.expr(f"get(get(records, 1), 0).`{key}`") == seal
+    objects = F.expr("forall(get(records, 0), record -> record IS NOT NULL)")
+    return parsed.withColumn("records", F.when(sealed & objects, F.get("records", 0)))
 
 
 def json_to_rows(
@@ -51,9 +54,14 @@ def json_to_rows(
 
     ``record_no`` is the object's place in its array. Invalid arrays give no rows.
     """
-    objects = parse_json_arrays(batches, column, schema).selectExpr(
-        *keep, "posexplode(records) AS (record_no, record)"
-    )
+    return records_to_rows(parse_json_arrays(batches, column, schema), schema, keep)
+
+
+def records_to_rows(
+    parsed: DataFrame, schema: StructType = WIDE, keep: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`json_to_rows` for what :func:`parse_json_arrays` has already parsed."""
+    objects = parsed.selectExpr(*keep, "posexplode(records) AS (record_no, record)")
     text = objects.selectExpr(*keep, "record_no", *_from_headers(schema))
     return conform_schema(text, schema, keep=[*keep, "record_no"])
 

@@ -2,6 +2,7 @@
 
 import io
 import lzma
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
@@ -10,16 +11,72 @@ from typing import BinaryIO
 
 import pyarrow as pa
 
+# What the standard library raises for a broken archive.
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
+
 _ROWS_PER_BATCH = 8192
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
+_CHUNK_BYTES = 1024 * 1024
+
+
+class UnusableFile(Exception):
+    """A file that yields no records; the message is its status."""
+
+
+class StorageError(Exception):
+    """A read has failed. That may pass, so it must fail the task and not condemn the file."""
+
+
+class StoredBytes(io.RawIOBase):
+    """A seekable stream whose failures cannot be mistaken for :data:`DAMAGE`."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("The position lies before the start of the file")
+        self._position = position
+        return position
 
+    def readinto(self, buffer: memoryview) -> int:
+        if self._position >= self._size:
+            return 0
+        try:
+            read = self._file.read_at(min(len(buffer), self._size - self._position), self._position)
+        except DAMAGE as error:
+            raise StorageError(str(error)) from error
+        buffer[: len(read)] = read
+        self._position += len(read)
+        return len(read)
 
-def damage_errors(stream: BinaryIO) -> tuple[type[Exception], ...]:
-    """What a broken archive raises.
 
-    An ``OSError`` from storage may be temporary; it must fail the task and not condemn the file.
-    """
-    return (*_DAMAGE, OSError) if isinstance(stream, io.BytesIO) else _DAMAGE
+def member_chunks(archive: BinaryIO, member: str) -> Iterator[bytes]:
+    """The bytes of one member of a ZIP archive; damage may show only at their end."""
+    try:
+        with zipfile.ZipFile(archive) as members, members.open(member) as stream:
+            while chunk := stream.read(_CHUNK_BYTES):
+                yield chunk
+    except KeyError as error:
+        raise UnusableFile("no_member") from error
+    except DAMAGE as error:
+        raise UnusableFile("not_zip") from error
 
 
 def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

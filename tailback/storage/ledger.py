@@ -6,11 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailback.session import task_slots
 from tailback.storage.table import Table
 
-_FILES_PER_TASK = 256
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -25,9 +22,11 @@ class Ledger:
 
     Waiting files are first claimed as a batch, then handled, and last retired with a receipt. A
     job that stops in between gets the same batch under the same load id, so the writes it had
-    finished are not repeated. A file name stands for one delivery: once it has a receipt with
-    the status ``ok`` it is never opened again. A file that was turned down gets another try when
-    it is modified.
+    finished are not repeated. A file that was turned down gets another try when it is modified.
+
+    A file name stands for one delivery. If an accepted file is modified, loading it again would
+    repeat its rows, so it gets a receipt with the status ``changed``; land it under a new name to
+    have it loaded.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -39,39 +38,41 @@ class Ledger:
         """The rows whose ``file_name`` has no receipt with the status ``ok``."""
         if not self.receipts.exists():
             return files
-        accepted = self.receipts.read().where("status = 'ok'").select("file_name")
-        return files.join(accepted, "file_name", "left_anti")
+        return files.join(self._accepted(), "file_name", "left_anti")
 
     def waiting(self, files: DataFrame) -> DataFrame:
         """The listed files that the next batch would claim."""
         if not self._claims.exists():
             return files
         claimed = self._claims.read().select("path", "modified")
-        return self.not_accepted(files).join(claimed, ["path", "modified"], "left_anti")
+        return files.join(claimed, ["path", "modified"], "left_anti")
+
+    def claim(self, files: DataFrame, load_id: str) -> Batch:
+        """The listed files that are waiting; asking again under the same id gives the same ones."""
+        self._claims.append(self.waiting(files), load_id)
+        return Batch(load_id, self.not_accepted(self._claims.read_load(load_id)))
 
     def batches(self, files: DataFrame) -> Iterator[Batch]:
-        """A batch left unfinished, if any, then one of the listed files that are still waiting.
+        """The batches left unfinished, then one of the listed files that are still waiting.
 
         Retire each batch before asking for the next. The very first batch comes even if it is
         empty, so that the job creates its tables.
         """
-        claimed = self._claims.version().load_ids
-        if claimed and not self.receipts.has_load(claimed[-1]):
-            still_there = files.join(self._claims.read_load(claimed[-1]), "path", "left_semi")
-            yield Batch(claimed[-1], _spread(still_there))
-        waiting = self.waiting(files)
-        if not self.receipts.exists() or not waiting.isEmpty():
-            load_id = f"files-{uuid4().hex}"
-            self._claims.append(waiting, load_id)
-            yield Batch(load_id, _spread(self._claims.read_load(load_id)))
+        retired = set(self.receipts.version().load_ids)
+        for load_id in self._claims.version().load_ids:
+            if load_id not in retired:
+                still_there = files.join(self._claims.read_load(load_id), "path", "left_semi")
+                yield Batch(load_id, self.not_accepted(still_there))
+        if not self.receipts.exists() or not self.waiting(files).isEmpty():
+            yield self.claim(files, f"files-{uuid4().hex}")
 
     def retire(self, load_id: str, receipts: DataFrame) -> None:
-        """Record files as handled, with one row each. Call this last."""
+        """Record a batch as handled, with a row for each file that it held. Call this last."""
+        if self.receipts.exists():
+            again = self._claims.read_load(load_id).join(self._accepted(), "file_name", "left_semi")
+            changed = again.selectExpr("file_name", "'changed' AS status").distinct()
+            receipts = receipts.unionByName(changed, allowMissingColumns=True)
         self.receipts.append(receipts, load_id)
 
-
-def _spread(files: DataFrame) -> DataFrame:
-    """A listing is tiny beside the work it stands for, so its tasks are set by its length."""
-    count = files.count()
-    tasks = max(min(count, task_slots(files.sparkSession)), count // _FILES_PER_TASK, 1)
-    return files.repartition(tasks)
+    def _accepted(self) -> DataFrame:
+        return self.receipts.read().where("status = 'ok'").select("file_name")

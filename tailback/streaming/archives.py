@@ -7,8 +7,8 @@ from tailback.operators.scoring import process_occurrences
 from tailback.session import concurrently
 from tailback.sources.csv_scan import CsvScan
 from tailback.sources.deliveries import ARCHIVE_SUFFIX, read_zipped_occurrences, with_source_name
-from tailback.sources.files import no_files, watch_files
-from tailback.storage.ledger import Ledger
+from tailback.sources.files import list_files, spread, watch_files
+from tailback.storage.ledger import Batch, Ledger
 from tailback.storage.table import Table
 from tailback.streaming.runner import run_available
 
@@ -26,21 +26,23 @@ def ingest_new_archives(
 
     An unusable archive does not stop the run. Every archive is retired with a receipt in
     ``ledger`` once its rows are stored, and its malformed records go to the ledger's quarantine.
+    Spark's stream never yields an empty, hidden or modified file, so a listing fetches those.
     """
 
     def facts_of(scan: CsvScan) -> DataFrame:
         wide = process_occurrences(with_source_name(scan.rows()), labels, keep=["source_name"])
         return conform_schema(wide, keep=["source_name"])
 
-    def load(files: DataFrame, load_id: str) -> None:
-        scan = read_zipped_occurrences(files, on_error="skip").materialized()
+    def load(batch: Batch) -> None:
+        scan = read_zipped_occurrences(spread(batch.files), on_error="skip").materialized()
         concurrently(
             spark,
-            lambda: target.append(facts_of(scan), load_id),
-            lambda: ledger.quarantine.append(scan.malformed(), load_id),
+            lambda: target.append(facts_of(scan), batch.load_id),
+            lambda: ledger.quarantine.append(scan.malformed(), batch.load_id),
         )
-        ledger.retire(load_id, scan.files())
+        ledger.retire(batch.load_id, scan.files())
 
-    run_available(watch_files(spark, landing, ARCHIVE_SUFFIX, files_per_batch), load, checkpoint)
-    if not target.exists():
-        load(no_files(spark), "nothing-landed")
+    stream = watch_files(spark, landing, ARCHIVE_SUFFIX, files_per_batch)
+    run_available(stream, lambda files, load_id: load(ledger.claim(files, load_id)), checkpoint)
+    for overlooked in ledger.batches(list_files(spark, landing, ARCHIVE_SUFFIX)):
+        load(overlooked)

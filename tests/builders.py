@@ -4,6 +4,7 @@ import csv
 import io
 import zipfile
 from datetime import date, datetime, timedelta
+from pathlib import Path
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -13,9 +14,17 @@ from pyspark.sql.types import StructType
 
 from tailback import schemas
 from tailback.sources.deliveries import OCCURRENCE_MEMBER
+from tailback.storage.scratch import CHECKPOINT_SETTING
 from tests import plain
 
 
+def with_scratch_in(spark: SparkSession, folder: Path) -> SparkSession:
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_SETTING, str(folder))
+    return session
+
+
 def table(rows: list[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(schema))
 
@@ -96,6 +105,13 @@ def files(spark: SparkSession, contents: dict[str, str | bytes]) -> DataFrame:
     return frame(spark, rows, schemas.BINARY_FILES)
 
 
+def folder_with(path: Path, contents: dict[str, str | bytes]) -> str:
+    path.mkdir(exist_ok=True)
+    for name, content in contents.items():
+        (path / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(path)
+
+
 def csv_text(lines: list[list], line_end: str = "\r\n") -> str:
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end).writerows(lines)

@@ -1,12 +1,15 @@
+import io
 import os
+import random
+import zipfile
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql.types import StructType
 
-from tailback.plans import exchange
-from tailback.plans.workspace import Workspace
 from tailback.sources import csv_scan, deliveries, files, workbooks
 from tailback.sources.database import read_warehouse_query
-from tailback.sources.wide_csv import read_wide_csv
+from tailback.sources.unpacking import StorageError, StoredBytes, member_chunks
 from tests import builders
 from tests.builders import occurrence
 from tests.compare import assert_same_rows
@@ -40,30 +43,48 @@ def test_a_long_file_and_a_long_field_are_read_whole(spark):
     assert_same_rows(sizes, [(20_001, 300_000)])
 
 
-@pytest.mark.parametrize(
-    "plan", [exchange.read_zipped_occurrences, exchange.read_label_files, exchange.load_workbooks]
-)
-def test_files_too_large_for_memory_are_streamed_alike(spark, awkward_dir, monkeypatch, plan):
-    in_memory = plan(spark, awkward_dir)
-    monkeypatch.setattr(files, "_READ_AT_ONCE_BYTES", 100)
-    monkeypatch.setattr(workbooks, "_ROWS_KEPT_IN_MEMORY", 2)
-    assert_same_rows(plan(spark, awkward_dir), in_memory)
-
-
-@pytest.mark.parametrize(
-    ("table", "read"),
-    [
-        ("landed_files", lambda found: deliveries.read_zipped_occurrences(found, "skip")),
-        ("label_files", deliveries.read_labels),
-        ("staged_files", read_wide_csv),
-    ],
-)
-def test_a_file_cut_into_pieces_reads_like_the_whole(spark, awkward_dir, monkeypatch, table, read):
-    listed = Workspace(spark, awkward_dir).files(table)
-    whole = read(listed).materialized()
-    monkeypatch.setattr(csv_scan, "LARGE_FILE_BYTES", 0)
-    monkeypatch.setattr(csv_scan, "RECORDS_PER_PIECE", 3)
-    assert_same_rows(read(listed).lines.distinct(), whole.lines)
+@pytest.mark.parametrize("width", [2, 3])
+def test_quotes_line_ends_and_blank_lines_read_like_the_standard_library(spark, width):
+    draw, contents, expected = random.Random(width), {}, []
+    for name in map(str, range(60)):
+        records = [
+            ["".join(draw.choices([*'ab ,"\\\n#é', "\r\n"], k=draw.randrange(5))) for _ in range(n)]
+            for n in draw.choices(range(5), k=4000 if name == "0" else draw.randrange(9))
+        ]
+        written = [[], [*"ABC"], *records]
+        lines = [builders.csv_text([record], draw.choice(["\n", "\r\n"])) for record in written]
+        text = "".join(lines[draw.randrange(2) :])
+        contents[name] = draw.choice(["", "\ufeff"]) + draw.choice([text, text.rstrip("\r\n")])
+        padded = [[field or None for field in [*r, "", ""][:3]] for r in records if r]
+        expected += [(name, number, *fields) for number, fields in enumerate(padded, 1)]
+    schema = StructType.fromDDL("a string, b string, c string")
+    scan = csv_scan.scan_by_name(builders.files(spark, contents), schema, usual_width=width)
+    assert_same_rows(scan.rows("record_no"), expected)
+
+
+def test_a_damaged_archive_has_the_same_status_at_any_size(spark, tmp_path):
+    # The compressed stream of the member is spoilt on purpose.
+    member = {deliveries.OCCURRENCE_MEMBER: builders.record_csv(occurrence())}
+    spoilt = builders.zipped(member, zipfile.ZIP_BZIP2).replace(b"1AY&SY", b"spoilt")
+    folder = builders.folder_with(tmp_path, {"small": spoilt, "large": bytes(34_000_000) + spoilt})
+    scan = deliveries.read_zipped_occurrences(files.list_files(spark, folder), "skip")
+    assert_same_rows(scan.files(), [("small", "not_zip", 0, 0), ("large", "not_zip", 0, 0)])
+
+
+def test_a_failing_store_does_not_condemn_the_file():
+    store = Mock(size=lambda: 500, read_at=Mock(side_effect=OSError("made to fail")))
+    with pytest.raises(StorageError):
+        list(member_chunks(io.BufferedReader(StoredBytes(store)), "any"))
+
+
+def test_a_workbook_that_breaks_off_late_gives_no_rows(spark):
+    rows = [["Id"], *[[str(number)] for number in range(9000)]]
+    # The last cell is made to be malformed XML.
+    books = {"cut": builders.workbook({"Data": [*rows, [b"<"]]})}
+    listed = builders.files(spark, books | {"whole": builders.workbook({"Data": rows})})
+    scan = workbooks.read_workbook_sheets(listed, ["Data"], workbooks.SHEET_COLUMNS)
+    assert_same_rows(scan.rows().groupBy("file_name").count(), [("whole", 9000)])
+    assert_same_rows(scan.skipped(), [("cut", "unreadable")])
 
 
 def test_any_file_name_stays_inside_its_folder_and_comes_back(spark, tmp_path):
