@@ -11,8 +11,12 @@ from tailback.storage.warehouse import FactTable
 from tailback.streaming import archives
 from tailback.streaming.congestion import CongestionAlerts, CongestionSpells
 from tailback.streaming.occurrences import HourSummaries, LabelledFeed, LatestOccurrences
+from tailback.streaming.periods import Periods
 from tailback.streaming.replay import Replay, replay_files
 
+# Each wave of a replay brings months at once.
+_PERIODS = Periods(days=28)
+
 
 def ingest_new_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each archive once as it lands; return the resulting fact table."""
@@ -47,7 +51,7 @@ def stream_apply_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish occurrences and withdraw them as flags arrive; return the tally of each day."""
     work, feed = _replayed_feed(spark, data_dir)
     verdicts = Replay(work.data.occurrence_labels, work.path("verdicts"))
-    job = LabelledFeed(spark, work.path("job"))
+    job = LabelledFeed(spark, work.path("job"), periods=_PERIODS)
     for _ in zip(feed, verdicts):
         job.run(feed.stream, verdicts.stream)
     return job.daily.read()
@@ -56,7 +60,7 @@ def stream_apply_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_congestion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise alerts for segments with a high impact in a sliding hour; return all alerts."""
     work, feed = _replayed_feed(spark, data_dir)
-    job = CongestionAlerts(spark, work.path("job"))
+    job = CongestionAlerts(spark, work.path("job"), periods=_PERIODS)
     for _ in feed:
         job.run(feed.stream)
     return job.alerts.read()
@@ -65,7 +69,7 @@ def stream_congestion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_congestion_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each segment's occurrences into spells of congestion; return all spells."""
     work, feed = _replayed_feed(spark, data_dir)
-    job = CongestionSpells(spark, work.path("job"))
+    job = CongestionSpells(spark, work.path("job"), periods=_PERIODS)
     for _ in feed:
         job.run(feed.stream)
     return job.spells()

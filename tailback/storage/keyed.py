@@ -1,6 +1,6 @@
 """A table with one row per key that is cheap to update in small batches."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +13,20 @@ REMOVED = "removed"
 class KeyedTable:
     """Changes are appended and the newest row of each key wins when the table is read.
 
-    A batch therefore writes only what it changes. Once ``fold_after`` batches have piled up they
-    are folded into one, which keeps reading cheap as well.
+    A batch therefore writes only what it changes. Once ``fold_after`` batches have piled up in a
+    partition they are folded into one, which keeps reading cheap as well. ``partition_by`` must
+    follow from the keys alone.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], fold_after: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        partition_by: str | None = None,
+        fold_after: int = 32,
     ) -> None:
-        self._changes = Table(spark, path)
+        self._changes = Table(spark, path, partition_by, gather=True)
         self._keys = list(keys)
         self._fold_after = fold_after
 
@@ -30,21 +36,24 @@ class KeyedTable:
     def has_load(self, load_id: str) -> bool:
         return self._changes.has_load(load_id)
 
-    def read(self) -> DataFrame:
-        """The current row of each key."""
-        return self._current().drop("sequence", REMOVED)
+    def partitions(self) -> Collection[str]:
+        return self._changes.partitions().keys()
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current row of each key, in all partitions or in the given ones."""
+        return self._current(self._changes.read(partitions)).drop("sequence", REMOVED)
 
     def upsert(self, rows: DataFrame, load_id: str) -> None:
         """Insert or replace one row per key, once; a row with ``removed`` true deletes its key."""
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        version = self._changes.version()
-        self._changes.append(rows.withColumn("sequence", F.lit(version.number)), load_id)
-        if len(version.parts) >= self._fold_after:
-            self._changes.refresh(self._current())
+        sequence = F.lit(self._changes.version().number)
+        self._changes.append(rows.withColumn("sequence", sequence), load_id)
+        piled_up = [name for name, n in self._changes.partitions().items() if n > self._fold_after]
+        if piled_up:
+            self._changes.rewrite(piled_up, self._current)
 
-    def _current(self) -> DataFrame:
-        changes = self._changes.read()
+    def _current(self, changes: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in changes.columns if name not in self._keys])
         return (
             changes.groupBy(*self._keys)

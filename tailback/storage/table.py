@@ -7,6 +7,7 @@ changed or deleted. A table expects one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -46,8 +47,9 @@ class Version:
 class Table:
     """A table in a folder, created by its first write.
 
-    ``partition_by`` is a SQL expression with a few short, non-null text values. A write that is
-    given a ``load_id`` happens once; repeating it changes nothing.
+    ``partition_by`` is a SQL expression with a few short, non-null text values. With ``gather``,
+    each partition is brought into well-sized files, and a hot one split. A write that is given a
+    ``load_id`` happens once; repeating it changes nothing.
     """
 
     def __init__(
@@ -56,11 +58,13 @@ class Table:
         path: str,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        gather: bool = False,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._partition_by = partition_by
         self._file_format = file_format
+        self._gather = gather
 
     def version(self) -> Version:
         """The current state; number 0 if nothing was ever written."""
@@ -75,6 +79,10 @@ class Table:
     def has_load(self, load_id: str) -> bool:
         return load_id in self.version().load_ids
 
+    def partitions(self) -> Counter[str | None]:
+        """Each partition with the number of its folders."""
+        return Counter(part.partition for part in self.version().parts)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or the rows of the folders that can hold the given partitions."""
         current = self.version()
@@ -155,9 +163,8 @@ class Table:
             rows.write.save(path, self._file_format)
             return [Part(path, None, load_id)]
         labelled = rows.withColumn(_PARTITION, F.expr(self._partition_by))
-        self._arrange(labelled, _PARTITION).write.save(
-            path, self._file_format, partitionBy=_PARTITION
-        )
+        arranged = labelled.hint("rebalance", _PARTITION) if self._gather else labelled
+        arranged.write.save(path, self._file_format, partitionBy=_PARTITION)
         prefix = f"{_PARTITION}="
         return [
             Part(f"{path}/{child}", child.removeprefix(prefix), load_id)
@@ -165,10 +172,6 @@ class Table:
             if child.startswith(prefix)
         ]
 
-    def _arrange(self, rows: DataFrame, partition_column: str) -> DataFrame:
-        """How rows are distributed for a partitioned write; by default, as they come."""
-        return rows
-
     def _commit(
         self, current: Version, schema: StructType, parts: list[Part], load_id: str | None = None
     ) -> None:

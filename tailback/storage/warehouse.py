@@ -29,7 +29,7 @@ class FactTable(Table):
 
     def __init__(self, spark: SparkSession, path: str, grain: str = "month") -> None:
         label = f"left(string(date(start_date_et)), {GRAINS[grain]})"
-        super().__init__(spark, path, partition_by=f"coalesce({label}, '{_UNDATED}')")
+        super().__init__(spark, path, f"coalesce({label}, '{_UNDATED}')", gather=True)
 
     def read_days(self, days: Days) -> DataFrame:
         """The rows that start on these local days; ``None`` stands for rows without a start."""
@@ -39,10 +39,6 @@ class FactTable(Table):
         """Rewrite only the partitions that hold these days; ``change`` gets all their rows."""
         self.rewrite(_partitions(days), change)
 
-    def _arrange(self, rows: DataFrame, partition_column: str) -> DataFrame:
-        """Gather each partition into well-sized files, splitting one that is hot."""
-        return rows.hint("rebalance", partition_column)
-
 
 class Summaries:
     """The count and impact tables, 24 rows per date each."""

@@ -2,7 +2,7 @@
 
 A late row can change any window or spell of the past, which a watermark would forbid and which
 Spark's session windows can only express by re-emitting everything. So these jobs keep their state
-in tables, and a batch rewrites only the windows and spells that it touches.
+in tables by period, and a batch reads and rewrites only the periods that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,11 +14,13 @@ from tailback.operators.joins import lookup
 from tailback.operators.ordered import number_spells
 from tailback.operators.scoring import with_epoch_span
 from tailback.storage.keyed import REMOVED, KeyedTable
-from tailback.storage.scratch import materialize_measured
+from tailback.storage.scratch import materialize
 from tailback.storage.table import Table
+from tailback.streaming.periods import Periods, named_in
 from tailback.streaming.runner import run_available
 
 _QUARTER_SECONDS = 15 * 60
+_WINDOW_REACH = HOUR_SECONDS - _QUARTER_SECONDS
 
 
 class CongestionAlerts:
@@ -28,9 +30,14 @@ class CongestionAlerts:
     A window's impact can only grow, so an alert is updated but never taken back.
     """
 
-    def __init__(self, spark: SparkSession, path: str, threshold: float = 300) -> None:
-        self.alerts = KeyedTable(spark, f"{path}/alerts", ["xd_seg_id", "window_start_utc"])
-        self._readings = Table(spark, f"{path}/readings")
+    def __init__(
+        self, spark: SparkSession, path: str, threshold: float = 300, periods: Periods = Periods()
+    ) -> None:
+        key = ["xd_seg_id", "window_start_utc"]
+        of_window = periods.of_date("date(window_start_utc)")
+        self.alerts = KeyedTable(spark, f"{path}/alerts", key, of_window)
+        self._readings = Table(spark, f"{path}/readings", periods.of_second("quarter"), gather=True)
+        self._periods = periods
         self._checkpoint = f"{path}/checkpoint"
         self._threshold = threshold
 
@@ -46,13 +53,13 @@ class CongestionAlerts:
     def _update(self, readings: DataFrame, load_id: str) -> None:
         self._readings.append(readings.dropna(), load_id)
         arrived = self._readings.read_load(load_id)
-        earliest = arrived.agg(F.min("quarter")).first()[0] or 0
-        recent = self._readings.read().where(F.col("quarter") > earliest - HOUR_SECONDS)
+        edges = [self._periods.of_second(f"quarter {sign} {_WINDOW_REACH}") for sign in "-+"]
+        nearby = self._readings.read(named_in(arrived, *edges))
 
         window = ["xd_seg_id", "window"]
         touched = _in_windows(arrived).select(*window).distinct()
         alerts = (
-            lookup(_in_windows(recent), touched, window, "left_semi")
+            lookup(_in_windows(nearby), touched, window, "left_semi")
             .groupBy(*window, "id")
             .agg(F.max("impact").alias("impact"))
             .groupBy("xd_seg_id", from_epoch_seconds(F.col("window")).alias("window_start_utc"))
@@ -67,10 +74,17 @@ class CongestionSpells:
 
     Spells merge just like single occurrences. A batch is merged day by day first, so a segment's
     window holds spells, of which a day has room for few, and never a hot segment's rows.
+    A spell is stored by its start, in cells of time at least as long as itself. So it cannot reach
+    beyond the next cell, and a batch knows from a cell's name whether to read it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 15) -> None:
-        self._spells = KeyedTable(spark, f"{path}/spells", ["xd_seg_id", "begins"])
+    def __init__(
+        self, spark: SparkSession, path: str, gap_minutes: int = 15, periods: Periods = Periods()
+    ) -> None:
+        lasting = f"greatest((ends - begins + 1) / {periods.seconds}, 1)"
+        width = f"bigint({periods.seconds} * pow(16, ceil(log(16, {lasting}))))"
+        cell = f"{width} || '_' || floor(begins / {width})"
+        self._spells = KeyedTable(spark, f"{path}/spells", ["xd_seg_id", "begins", "ends"], cell)
         self._checkpoint = f"{path}/checkpoint"
         self._gap = 60 * gap_minutes
 
@@ -95,7 +109,8 @@ class CongestionSpells:
 
     def _update(self, queues: DataFrame, load_id: str) -> None:
         usable = queues.where("xd_seg_id IS NOT NULL AND begins <= ends")
-        by_start = _combined(usable.withColumn("is_new", F.lit(True)), "begins")
+        fresh = usable.selectExpr("*", "true AS is_new", "bigint(NULL) AS stored_end")
+        by_start = _combined(fresh, "begins")
         day = F.floor(F.col("begins") / (24 * HOUR_SECONDS))
         runs = number_spells(by_start.withColumn("day", day), ["xd_seg_id", "day"], self._gap)
         pieces = _combined(runs, "day", "run").drop("day", "run")
@@ -103,20 +118,33 @@ class CongestionSpells:
             pieces = self._with_stored(pieces)
 
         spell = Window.partitionBy("xd_seg_id", "run")
-        changes = (
+        merged = (
             number_spells(pieces, ["xd_seg_id"], self._gap)
             .withColumns({name: merge(name).over(spell) for name, merge in _MERGES.items()})
             .where("is_new")
-            .withColumn(REMOVED, ~F.col("opens"))
-            .select("xd_seg_id", "begins", "ends", "rows_seen", "longest_queue_miles", REMOVED)
         )
+        new_and_superseded = f"""stack(2,
+            if(opens, ends, NULL), false,
+            if(opens AND stored_end = ends, NULL, stored_end), true) AS (until, {REMOVED})"""
+        changes = merged.selectExpr(
+            "xd_seg_id", "begins", "rows_seen", "longest_queue_miles", new_and_superseded
+        )
+        changes = changes.where("until IS NOT NULL").withColumnRenamed("until", "ends")
         self._spells.upsert(changes, load_id)
 
     def _with_stored(self, pieces: DataFrame) -> DataFrame:
-        pieces, extent = materialize_measured(pieces, earliest=F.zeroifnull(F.min("begins")))
-        stored = lookup(self._spells.read(), pieces, ["xd_seg_id"], "left_semi")
-        in_reach = stored.where(F.col("ends") > extent["earliest"] - self._gap)
-        return _combined(pieces.unionByName(in_reach.withColumn("is_new", F.lit(False))), "begins")
+        pieces = materialize(pieces)
+        by_day = pieces.groupBy(F.floor(F.col("begins") / (24 * HOUR_SECONDS)))
+        reaches = by_day.agg(F.min("begins") - self._gap, F.max("ends") + self._gap).collect()
+
+        def in_reach(cell: str) -> bool:
+            width, number = map(int, cell.split("_"))
+            return any(low // width - 1 <= number <= high // width for _, low, high in reaches)
+
+        nearby = self._spells.read(set(filter(in_reach, self._spells.partitions())))
+        stored = lookup(nearby, pieces, ["xd_seg_id"], "left_semi")
+        earlier = stored.selectExpr("*", "false AS is_new", "ends AS stored_end")
+        return _combined(pieces.unionByName(earlier), "begins")
 
 
 _MERGES = {"ends": F.max, "rows_seen": F.sum, "longest_queue_miles": F.max, "is_new": F.max}
@@ -125,9 +153,9 @@ _MERGES = {"ends": F.max, "rows_seen": F.sum, "longest_queue_miles": F.max, "is_
 def _combined(pieces: DataFrame, *keys: str) -> DataFrame:
     merges = _MERGES if "begins" in keys else {"begins": F.min, **_MERGES}
     merged = [merge(name).alias(name) for name, merge in merges.items()]
-    return pieces.groupBy("xd_seg_id", *keys).agg(*merged)
+    return pieces.groupBy("xd_seg_id", *keys).agg(*merged, F.max("stored_end").alias("stored_end"))
 
 
 def _in_windows(readings: DataFrame) -> DataFrame:
-    starts = f"sequence(quarter - {HOUR_SECONDS - _QUARTER_SECONDS}, quarter, {_QUARTER_SECONDS})"
+    starts = f"sequence(quarter - {_WINDOW_REACH}, quarter, {_QUARTER_SECONDS})"
     return readings.withColumn("window", F.expr(f"explode({starts})"))

@@ -7,16 +7,17 @@ tables and its checkpoint in one folder, and ``run`` catches up with whatever ha
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailback.functions.roads import impact
-from tailback.operators.joins import lookup
+from tailback.functions.roads import impact, total
 from tailback.operators.labels import drop_flagged, duplicate_labels, keep_flagged, mark_flagged
 from tailback.operators.revisions import newest_delivery
 from tailback.operators.scoring import parse_utc_times, process_occurrences, with_start_day
 from tailback.operators.summaries import hour_summary
 from tailback.session import concurrently
 from tailback.storage.keyed import KeyedTable
+from tailback.storage.scratch import materialize, scratch_scope
 from tailback.storage.table import Table
 from tailback.storage.warehouse import Summaries
+from tailback.streaming.periods import Periods, named_in
 from tailback.streaming.runner import run_available
 
 
@@ -30,18 +31,19 @@ class HourSummaries:
     def run(self, occurrences: DataFrame, labels: DataFrame) -> None:
         def add_batch(batch: DataFrame, load_id: str) -> None:
             self.summaries.store(
-                hour_summary(process_occurrences(batch, labels)),
+                hour_summary(process_occurrences(batch, block_list)),
                 lambda table, rows: _add_to(table, rows, ["date_et", "hour"], load_id),
             )
 
-        run_available(occurrences, add_batch, self._checkpoint)
+        with scratch_scope():
+            block_list = materialize(duplicate_labels(labels).select("id", "label").distinct())
+            run_available(occurrences, add_batch, self._checkpoint)
 
 
 class LatestOccurrences:
     """One current row per id, whatever order its deliveries arrive in.
 
-    Spark's state store holds the winning row of each id and emits only the ids that a batch
-    touches. State grows with the ids, so use the RocksDB state store for a large feed.
+    Spark's state store holds the winning row of each id and emits only those that a batch touches.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -85,63 +87,62 @@ class LatestOccurrences:
 class LabelledFeed:
     """Occurrences that are published at once and withdrawn whenever a flag turns up.
 
-    Rows and flags are only ever appended: the published feed is the rows without the flagged ids.
-    ``daily`` keeps, per date, the rows kept and withdrawn and the impact that is left.
+    Spark's state store remembers each id's dates and whether it is flagged, so a flag names the
+    dates that it withdraws rows from. Rows and withdrawals are only ever appended, by period.
+    ``daily`` keeps, per date, the rows kept and withdrawn and the impact that is left; a batch
+    counts the periods that it touches afresh and reads no others.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, periods: Periods = Periods()) -> None:
         self.daily = Table(spark, f"{path}/daily")
-        self._rows = Table(spark, f"{path}/rows")
-        self._flags = Table(spark, f"{path}/flags")
+        self._period = periods.of_date("date_et")
+        self._rows = Table(spark, f"{path}/rows", self._period, gather=True)
+        self._withdrawals = Table(spark, f"{path}/withdrawals", self._period, gather=True)
         self._checkpoint = f"{path}/checkpoint"
 
     def published(self) -> DataFrame:
-        return drop_flagged(self._rows.read(), self._flags.read())
+        return drop_flagged(self._rows.read(), self._withdrawals.read())
 
     def withdrawn(self) -> DataFrame:
-        return keep_flagged(self._rows.read(), self._flags.read())
+        return keep_flagged(self._rows.read(), self._withdrawals.read())
 
     def run(self, occurrences: DataFrame, labels: DataFrame) -> None:
         rows = with_start_day(occurrences).select(
             "id", "source_name", "date_et", impact().alias("impact")
         )
         flags = duplicate_labels(labels).select("id", "label")
-        events = rows.unionByName(flags, allowMissingColumns=True)
-        run_available(events, self._apply, self._checkpoint)
+        withdrawals = (
+            rows.select("id", F.struct("date_et").alias("day"))
+            .unionByName(flags, allowMissingColumns=True)
+            .groupBy("id")
+            .agg(F.collect_set("day").alias("days"), F.max("label").alias("label"))
+            .where("label IS NOT NULL")
+            .select("id", "label", F.inline("days"))
+        )
+        events = rows.unionByName(withdrawals, allowMissingColumns=True)
+        run_available(events, self._apply, self._checkpoint, output_mode="update")
 
     def _apply(self, events: DataFrame, load_id: str) -> None:
-        flags = duplicate_labels(events).select("id", "label").distinct()
-        if self._flags.exists():
-            flags = lookup(flags, self._flags.read(), ["id"], "left_anti")
-        concurrently(
+        events = materialize(events)
+        withdrawals = duplicate_labels(events).select("id", "date_et", "label")
+        touched, *_ = concurrently(
             events.sparkSession,
-            lambda: self._flags.append(flags, load_id),
+            lambda: named_in(events, self._period),
+            lambda: self._withdrawals.append(withdrawals, load_id),
             lambda: self._rows.append(events.where("label IS NULL").drop("label"), load_id),
         )
-        arrived = mark_flagged(self._rows.read_load(load_id), self._flags.read()).selectExpr(
-            "date_et", "int(NOT flagged) AS kept", "int(flagged) AS withdrawn", "impact"
-        )
-        earlier = self._rows.read_load(*self._rows.version().load_ids[:-1])
-        recalled = keep_flagged(earlier, self._flags.read_load(load_id)).selectExpr(
-            "date_et", "-1 AS kept", "1 AS withdrawn", "impact"
-        )
-        changes = (
-            arrived.unionByName(recalled)
+        daily = (
+            mark_flagged(self._rows.read(touched), self._withdrawals.read(touched))
             .where("date_et IS NOT NULL")
-            .selectExpr(
-                "date_et",
-                "kept AS rows_kept",
-                "withdrawn AS rows_withdrawn",
-                "kept * impact AS impact_kept",
+            .groupBy("date_et")
+            .agg(
+                F.expr("count_if(NOT flagged) AS rows_kept"),
+                F.expr("count_if(flagged) AS rows_withdrawn"),
+                total(F.expr("if(flagged, NULL, impact)")).alias("impact_kept"),
             )
         )
         if self.daily.exists():
-            changes = changes.unionByName(self.daily.read())
-        daily = changes.groupBy("date_et").agg(
-            F.sum("rows_kept").alias("rows_kept"),
-            F.sum("rows_withdrawn").alias("rows_withdrawn"),
-            F.expr("coalesce(if(sum(rows_kept) > 0, sum(impact_kept), NULL), 0d) AS impact_kept"),
-        )
+            daily = daily.unionByName(self.daily.read().where(~F.expr(self._period).isin(touched)))
         self.daily.refresh(daily, load_id)
 
 

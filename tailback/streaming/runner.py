@@ -4,10 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tailback.session import batched_listing
+from tailback.session import batched_listing, setting
+from tailback.storage.scratch import scratch_scope
 
 BatchHandler = Callable[[DataFrame, str], None]
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def run_available(
     stream: DataFrame, handle: BatchHandler, checkpoint: str, output_mode: str = "append"
@@ -16,13 +20,16 @@ def run_available(
 
     ``handle`` gets each batch and a load id. After a failure Spark delivers the same batch with the
     same load id again, and tables ignore a load they already have, so every row counts once.
+    A batch's scratch space ends with it. State grows with the ids, so it is kept in RocksDB.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"stream-{query_id}-{number}")
+        with scratch_scope():
+            handle(batch, f"stream-{query_id}-{number}")
 
-    with batched_listing(stream.sparkSession):
+    spark = stream.sparkSession
+    with batched_listing(spark), setting(spark, _STATE_STORE, _ROCKSDB):
         query = (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(on_batch)

@@ -4,14 +4,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tailback.session import concurrently
 from tailback.sources.files import list_files
-from tailback.storage.filesystem import Folder
 from tailback.storage.keyed import KeyedTable
 from tailback.storage.ledger import Ledger
-from tailback.storage.scratch import CHECKPOINT_SETTING, materialize
+from tailback.storage.scratch import frees_scratch, materialize, scratch_scope
 from tailback.storage.table import Table
 from tailback.storage.warehouse import FactTable
-from tests.builders import facts, occurrence
+from tests.builders import facts, occurrence, with_scratch_in
 from tests.compare import assert_same_rows
 
 
@@ -124,14 +124,23 @@ def test_an_unfinished_batch_comes_back_without_files_that_have_gone(spark, tmp_
 
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
-    files = materialize(session.range(3)).inputFiles()
+    files = materialize(with_scratch_in(spark, tmp_path).range(3)).inputFiles()
     assert files and all(str(tmp_path) in name for name in files)
 
 
-def test_a_temporary_folder_is_never_one_that_existed(spark, tmp_path):
+def test_a_scope_removes_its_own_scratch_and_nothing_else(spark, tmp_path):
+    session = with_scratch_in(spark, tmp_path)
     Path(tmp_path, "taken").mkdir()
-    with pytest.raises(FileExistsError):
-        Folder(spark, str(tmp_path)).create_temporary("taken")
+    earlier = materialize(session.range(3))
+    with pytest.raises(ZeroDivisionError), scratch_scope():
+        concurrently(session, lambda: materialize(earlier), lambda: 1 / 0)
+    result = frees_scratch(lambda: materialize(materialize(earlier)))()
+    assert len(list(tmp_path.iterdir())) == 3 and earlier.count() == result.count() == 3
+
+
+def test_a_table_under_a_path_with_pattern_characters_is_found(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/wh[1]/t{{a,b}}*", "string(id % 2)")
+    for _ in range(3):
+        table.append(spark.range(2))
+    assert table.version().number == 3
+    assert_same_rows(table.read(["1"]), [(1,)] * 3)

@@ -1,5 +1,7 @@
 """Arrival order, batch sizes, stops and replays must not change what a stream stores."""
 
+from datetime import date
+
 import pytest
 
 from tailback.plans.sql import definitions
@@ -80,6 +82,53 @@ def test_a_row_is_published_first_and_withdrawn_by_its_flag(spark, tmp_path):
     assert states == [(1, 0), (0, 1), (0, 1)]
 
 
+@pytest.mark.parametrize("kind", [LabelledFeed, CongestionAlerts, CongestionSpells])
+def test_a_late_row_reads_its_own_day_and_leaves_no_scratch(spark, tmp_path, monkeypatch, kind):
+    spark = builders.with_scratch_in(spark, tmp_path / "scratch")
+    job, read, partitions = kind(spark, f"{tmp_path}/job"), Table._read, set()
+
+    def run(days, flagged):
+        rows = [occurrence(f"{day}", f"2024-01-{day} 13:00", 200) for day in days]
+        verdicts = [land(labels(spark, (flagged, "No")), tmp_path / "verdicts")]
+        feed = land(occurrences(spark, *rows), tmp_path / "feed")
+        job.run(feed, *(verdicts if kind is LabelledFeed else []))
+
+    def noting(table, version, parts):
+        partitions.update(part.partition for part in parts if part.partition)
+        return read(table, version, parts)
+
+    run([10, 13, 16, 19], flagged="19")
+    monkeypatch.setattr(Table, "_read", noting)
+    run([10], flagged="10")
+    tenth = (date(2024, 1, 10) - date(1970, 1, 1)).days
+    assert [name.rpartition("_")[2] for name in partitions] == [str(tenth)]
+    assert not list(tmp_path.glob("scratch/*"))
+
+
+def test_a_spell_of_years_takes_in_rows_far_from_its_start(spark, tmp_path):
+    job = CongestionSpells(spark, f"{tmp_path}/job")
+    for starts, minutes in ((["2024", "2025"], 10), (["2024"], 2_000_000), (["2027", "2030"], 10)):
+        rows = [occurrence(start=f"{year}-01-10 12:00", minutes=minutes) for year in starts]
+        job.run(land(occurrences(spark, *rows), tmp_path / "feed"))
+    spells = job.spells().selectExpr("year(spell_start_utc)", "year(spell_end_utc)", "rows_seen")
+    assert_same_rows(spells, [(2024, 2027, 4), (2030, 2030, 1)])
+
+
+@pytest.mark.parametrize("verdicts", [["No", "Yes"], ["Yes", "No"]])
+def test_withdrawing_an_enormous_queue_leaves_the_others_exact(spark, tmp_path, verdicts):
+    job = LabelledFeed(spark, f"{tmp_path}/job")
+    rows = occurrences(spark, occurrence("a"), occurrence("huge", max_length_miles=1e30))
+    feed = land(rows, tmp_path / "feed")
+    for verdict in verdicts:
+        job.run(feed, land(labels(spark, ("huge", verdict)), tmp_path / "verdicts"))
+    assert_same_rows(job.daily.read(), [(date(2024, 1, 10), 1, 1, 40.0)])
+
+
+def test_state_is_kept_off_the_heap(spark, tmp_path):
+    LatestOccurrences(spark, str(tmp_path)).run(land(occurrences(spark), tmp_path / "feed"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+
+
 def test_each_archive_is_ingested_once(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -91,7 +140,7 @@ def test_each_archive_is_ingested_once(spark, tmp_path):
 
     (landing / "one.zip").write_bytes(builders.archive(occurrence("a"), occurrence("copy")))
     (landing / "bad.zip").write_bytes(b"made up")
-    assert run_with_stops(job) == 2
+    assert run_with_stops(job) == 3
     job()
     (landing / "two.zip").write_bytes(builders.archive(occurrence("a")))
     job()
