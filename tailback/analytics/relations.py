@@ -1,16 +1,14 @@
 """How occurrences relate to each other: repeated reports of one jam, and jams that cause jams."""
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailback.functions import geo
 from tailback.functions.times import HOUR_SECONDS
 from tailback.operators.graph import connected_groups, trace_to_roots
+from tailback.operators.joins import lookup
 from tailback.operators.nearby import open_neighbours
-from tailback.operators.ordered import with_hours_open
+from tailback.operators.ordered import hour_of, in_hours_open
 from tailback.operators.revisions import latest_occurrences
 from tailback.operators.scoring import with_epoch_span
 from tailback.storage.scratch import materialize
@@ -50,8 +48,8 @@ def duplicate_groups(occurrences: DataFrame, miles: float = SAME_PLACE_MILES) ->
 def spillback_chains(occurrences: DataFrame) -> DataFrame:
     """Queues that formed at the tail of a standing queue, traced to the one that began the chain.
 
-    A queue's parent is the newest queue standing with its tail at the child's head. Heads and tails
-    of a junction are swept in time order, an hour per group, and are never paired.
+    A queue's parent is the newest queue standing with its tail at the child's head. Queues are not
+    paired: heads and tails meet in bins of time, once each is reduced to its distinct seconds.
     """
     queues = materialize(
         with_epoch_span(latest_occurrences(occurrences))
@@ -59,10 +57,8 @@ def spillback_chains(occurrences: DataFrame) -> DataFrame:
         .withColumnsRenamed({"to_intersection_name": "head", "from_intersection_name": "tail"})
         .select("id", "head", "tail", "direction", "begins", "ends")
     )
-    parents = _timeline(queues).mapInPandas(
-        _sweep, "head string, direction string, begins long, parent_id string"
-    )
-    return trace_to_roots(queues.join(parents, ["head", "direction", "begins"]))
+    parents = _parents(queues).withColumnRenamed("junction", "head")
+    return trace_to_roots(lookup(queues, parents, ["head", "direction", "begins"]))
 
 
 def _neighbours(occurrences: DataFrame, miles: float) -> DataFrame:
@@ -70,44 +66,37 @@ def _neighbours(occurrences: DataFrame, miles: float) -> DataFrame:
     return open_neighbours(materialize(reports), miles)
 
 
-def _timeline(queues: DataFrame) -> DataFrame:
-    """Heads and tails in sweep order. Of those with the same seconds in an hour, one is enough."""
-    group = ["hour", "junction", "direction"]
-    both_ends = "stack(2, head, false, tail, true) AS (junction, is_tail)"
-    return (
-        with_hours_open(queues)
-        .selectExpr("*", "posexplode_outer(hours_open) AS (hours_in, hour)")
-        .selectExpr("*", both_ends)
-        .where("junction != '' AND (is_tail OR hours_in = 0)")
+def _parents(queues: DataFrame) -> DataFrame:
+    """The ``parent_id`` of whatever ``begins`` at a junction; busier hours get finer bins."""
+    place, hour = ["junction", "direction"], ["junction", "direction", "hour"]
+    seconds_in_hour = F.count("*").over(Window.partitionBy(*hour))
+    heads = materialize(
+        queues.where("head != ''")
+        .selectExpr("head AS junction", "direction", "begins")
+        .distinct()
+        .withColumn("hour", hour_of("begins"))
+        .withColumn("width", F.ceil(HOUR_SECONDS / F.sqrt(seconds_in_hour)))
+    )
+    widths = heads.select(*hour, "width").distinct()
+    standing = in_hours_open(queues.withColumnRenamed("tail", "junction"), widths, place)
+    first = f"floor(greatest(begins, hour * {HOUR_SECONDS}) / width)"
+    last = f"floor(least(ends, (hour + 1) * {HOUR_SECONDS} - 1) / width)"
+    tails = (
+        lookup(standing, widths, hour)
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS bin")
         .groupBy(
-            *group,
-            "is_tail",
-            F.expr(f"greatest(begins, hour * {HOUR_SECONDS} - 1)"),
-            F.expr(f"if(is_tail, least(ends, (hour + 1) * {HOUR_SECONDS}), begins) AS ends"),
+            *hour,
+            "bin",
+            F.expr("greatest(begins, bin * width - 1) AS after"),
+            F.expr("least(ends, (bin + 1) * width) AS until"),
         )
         .agg(F.expr("min(struct(-begins AS age, id)) AS newest"))
-        .selectExpr(*group, "-newest.age AS begins", "is_tail", "newest.id", "ends")
-        .repartition(*group)
-        .sortWithinPartitions(*group, "begins", "is_tail", F.desc("id"))
     )
-
-
-def _sweep(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep the standing tails on a stack, newest on top.
-
-    A tail that a newer one outlasts is dropped, so the stack has at most one entry per second.
-    """
-    group, standing = None, []
-    for batch in batches:
-        found = []
-        for hour, junction, direction, begins, is_tail, queue, ends in batch.to_numpy().tolist():
-            if group != (hour, junction, direction):
-                group, standing = (hour, junction, direction), []
-            needed_until = ends + 1 if is_tail else begins
-            while standing and standing[-1][0] < needed_until:
-                standing.pop()
-            if is_tail:
-                standing.append((ends, queue))
-            elif standing:
-                found.append((junction, direction, begins, standing[-1][1]))
-        yield pd.DataFrame(found, columns=["head", "direction", "begins", "parent_id"])
+    return (
+        heads.withColumn("bin", F.expr("floor(begins / width)"))
+        .join(tails.hint("merge"), [*hour, "bin"])
+        .where("after < begins AND begins <= until")
+        .groupBy(*hour, "bin", "begins")
+        .agg(F.expr("min(newest).id AS parent_id"))
+        .select(*place, "begins", "parent_id")
+    )

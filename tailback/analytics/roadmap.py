@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailback.functions.roads import TICKS_PER_MILE, impact, ticks, total
+from tailback.functions.roads import TICKS_PER_MILE, impact, length_ticks, ticks, total
 from tailback.functions.times import month_start
 from tailback.operators.computed import with_computed
 from tailback.operators.graph import connected_groups
@@ -14,10 +14,13 @@ from tailback.operators.labels import drop_flagged
 from tailback.operators.ordered import coverage_runs, merge_intervals, running_totals
 from tailback.operators.scoping import ROAD, DateWindow, valid_on, with_mileposts
 from tailback.operators.scoring import with_start_day
+from tailback.session import task_slots
+from tailback.storage.scratch import materialize
 
 UPSTATION, DOWNSTATION = "Upstation", "Downstation"
 
 _PLACE = [*ROAD, "ctl_beg", "ctl_end"]
+_ENTRIES_PER_SALT = 64
 
 
 def with_current_version(rows: DataFrame, day: str, segment_map: DataFrame) -> DataFrame:
@@ -192,7 +195,7 @@ def queue_segment_impact(
     many queues have begun and ended and how many minute-miles lie below it. A segment's share is
     the difference between its two ends. Whole numbers keep that difference exact.
     """
-    entries = (
+    entries = materialize(
         measured_rows(segment_map.where(F.col("map_version") == version))
         .where(F.col("station_direction").isin(UPSTATION, DOWNSTATION))
         .distinct()
@@ -200,11 +203,11 @@ def queue_segment_impact(
     lengths = (
         drop_flagged(occurrences, labels)
         .where("max_duration_minutes > 0 AND max_length_miles > 0")
-        .transform(with_computed, {"length": ticks(F.col("max_length_miles"))})
+        .transform(with_computed, {"length": length_ticks(F.col("max_length_miles"))})
         .groupBy("xd_seg_id", "length")
         .agg(F.count("*").alias("queues"), F.sum("max_duration_minutes").alias("minutes"))
     )
-    queues = lookup(lengths.where("length > 0"), entries, ["xd_seg_id"]).selectExpr(
+    queues = _on_each_entry(lengths.where("length > 0"), entries).selectExpr(
         *ROAD,
         "queues",
         "minutes",
@@ -251,6 +254,23 @@ def measured_rows(segment_map: DataFrame) -> DataFrame:
     )
 
 
+def _on_each_entry(lengths: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pair a segment's queue lengths with its map entries, salting a segment that has many.
+
+    Both sides are too small for adaptive execution to notice what their join would make of them.
+    """
+    needed = F.ceil(F.count("*") / _ENTRIES_PER_SALT)
+    salts = entries.groupBy("xd_seg_id").agg(needed.alias("salts"))
+    key, slots = ["xd_seg_id", "salt"], task_slots(entries.sparkSession)
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        with_salt = lookup(rows, salts, ["xd_seg_id"]).withColumn("salt", salt).drop("salts")
+        return with_salt.repartition(slots, *key)
+
+    dealt = salted(entries, F.pmod(F.xxhash64(*entries.columns), "salts"))
+    return salted(lengths, F.expr("explode(sequence(0, salts - 1))")).join(dealt.hint("merge"), key)
+
+
 def _successions(rows: DataFrame) -> DataFrame:
     """Each version beside the next higher one; the map gets about two versions a year."""
     versions = rows.agg(F.sort_array(F.collect_set("map_version")).alias("versions"))

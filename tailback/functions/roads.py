@@ -14,13 +14,26 @@ _FARTHEST_MILES = 1e12
 def milepost(value: Column) -> Column:
     """A milepost kept as text or as a number; outer spaces are ignored and other text is null."""
     text = value.cast("string")
-    return F.when(text.rlike(rf"^ *{DECIMAL} *\z"), text).try_cast("double")
+    written = F.when(text.rlike(rf"^ *{DECIMAL} *\z"), text).try_cast("double")
+    return F.when(F.typeof(value) == "string", written).otherwise(value.try_cast("double"))
 
 
-def ticks(miles: Column) -> Column:
-    """Miles as whole thousandths, so that stretches of road compare and add exactly."""
-    bounded = F.greatest(F.least(miles, F.lit(_FARTHEST_MILES)), F.lit(-_FARTHEST_MILES))
-    return F.when(miles.isNotNull(), F.rint(F.round(bounded, 3) * TICKS_PER_MILE).cast("long"))
+def ticks(milepost: Column) -> Column:
+    """A milepost as whole thousandths, so that stretches of road compare and add exactly.
+
+    One that lies beyond any road fails the job with its value.
+    """
+    complaint = F.concat(F.lit("No road has the milepost "), milepost.cast("string"))
+    refused = F.when(F.abs(milepost) > _FARTHEST_MILES, F.raise_error(complaint))
+    return _thousandths(refused.otherwise(milepost))
+
+
+def length_ticks(miles: Column) -> Column:
+    """How far a length reaches in ticks; none if it is null or negative.
+
+    All lengths that span every possible milepost cover the same road, and so count alike.
+    """
+    return _thousandths(F.least(F.greatest(miles, F.lit(0.0)), F.lit(2 * _FARTHEST_MILES)))
 
 
 def impact() -> Column:
@@ -31,3 +44,7 @@ def impact() -> Column:
 def total(value: Column | str) -> Column:
     """A sum of doubles that is 0 rather than null when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0.0))
+
+
+def _thousandths(miles: Column) -> Column:
+    return F.rint(F.round(miles, 3) * TICKS_PER_MILE).cast("long")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tailback.analytics import roadmap
 from tailback.functions import geo
-from tailback.functions.roads import TICKS_PER_MILE, ticks
+from tailback.functions.roads import TICKS_PER_MILE, length_ticks, ticks
 from tailback.operators.joins import TICK_BINS, lookup, overlap_join
 from tailback.operators.scoping import ROAD
 from tailback.operators.scoring import with_start_day
@@ -32,7 +32,8 @@ def learn_landmarks(occurrences: DataFrame, segment_map: DataFrame) -> DataFrame
     compared with, however hot the place is.
     """
     located = roadmap.locate_occurrences(occurrences.where(geo.usable_point(*_HEAD)), segment_map)
-    head = ticks(F.expr(f"ctl_end - {_FORWARD} * greatest(end_segment_offset_miles, 0)"))
+    offset = length_ticks(F.col("end_segment_offset_miles"))
+    head = ticks(F.col("ctl_end")) - F.expr(_FORWARD) * offset
     readings = (
         located.where(F.col("station_direction").isin(roadmap.UPSTATION, roadmap.DOWNSTATION))
         .select(F.expr(_HEADING), geo.position(*_HEAD).alias("point"), *ROAD, head.alias("head"))
@@ -91,7 +92,7 @@ def match_queues(
     versioned = roadmap.with_current_version(needed, "date_et", segment_map)
     queues = materialize(
         place_records(versioned, landmarks)
-        .withColumn("length", F.greatest(ticks(F.col("max_length_miles")), F.lit(1)))
+        .withColumn("length", F.greatest(length_ticks(F.col("max_length_miles")), F.lit(1)))
         .selectExpr("*", f"least(head, head - {_FORWARD} * length) AS low")
     )
     covered = (

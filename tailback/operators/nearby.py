@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tailback.functions import geo
 from tailback.functions.times import HOUR_SECONDS
 from tailback.operators.joins import lookup
-from tailback.operators.ordered import with_hours_open
-from tailback.storage.scratch import materialize_measured
+from tailback.operators.ordered import hour_of, in_hours_open
+from tailback.storage.scratch import materialize, materialize_measured
 
 CROWD = 64
 
@@ -42,33 +42,36 @@ def open_neighbours(reports: DataFrame, miles: float, crowd: int = CROWD) -> Dat
     """
     reach = geo.chord_miles(miles)
     side = 0.999 * reach / math.sqrt(3)
-    members = with_hours_open(reports).withColumn("cube", geo.cube("point", side))
+    members = reports.withColumn("cube", geo.cube("point", side))
     askers = members.withColumnRenamed("cube", "home")
     cubes = _cubes_around(members, reach)
     found = []
     for level in range(_FINEST_LEVEL + 1):
-        questions = lookup(askers, cubes, ["home", "direction"]).where(
-            geo.distance_to_box("point", "point", "box") <= reach
+        questions = materialize(
+            lookup(askers, cubes, ["home", "direction"])
+            .where(geo.distance_to_box("point", "point", "box") <= reach)
+            .select(*_REPORT, "cube", hour_of("begins").alias("hour"))
         )
+        present = in_hours_open(members.select(*_REPORT, "cube"), questions, ["cube", "direction"])
         outcome = (
             F.when(geo.distance("point", "leader.point") <= reach, "found")
             .when((F.col("crowd") <= crowd) | F.lit(level == _FINEST_LEVEL), "search")
             .otherwise("divide")
         )
         answers, pending = materialize_measured(
-            _with_leaders(questions, members).withColumn("outcome", outcome),
+            _with_leaders(questions, present).withColumn("outcome", outcome),
             search=F.expr("count_if(outcome = 'search')"),
             divide=F.expr("count_if(outcome = 'divide')"),
         )
         found.append(answers.where("outcome = 'found'").select(*_REPORT, "leader"))
         if pending["search"]:
-            found.append(_searched(answers.where("outcome = 'search'"), members, reach))
+            found.append(_searched(answers.where("outcome = 'search'"), present, reach))
         if not pending["divide"]:
             break
         side /= _SUBDIVISION
         askers = answers.where("outcome = 'divide'").selectExpr(*_REPORT, "cube AS home")
         members = lookup(
-            members.selectExpr(*_REPORT, "hours_open", "cube AS home"),
+            members.selectExpr(*_REPORT, "cube AS home"),
             askers.select("direction", "home").distinct(),
             ["home", "direction"],
             "left_semi",
@@ -96,18 +99,13 @@ def _cubes_around(members: DataFrame, reach: float) -> DataFrame:
     )
 
 
-def _by_hour(members: DataFrame) -> DataFrame:
-    return members.selectExpr(*_REPORT, "cube", "explode_outer(hours_open) AS hour")
-
-
-def _reigns(members: DataFrame) -> DataFrame:
+def _reigns(present: DataFrame) -> DataFrame:
     """The successive leaders of each cube and hour; a window holds at most a row per second."""
     second = F.expr(f"greatest(begins, hour * {HOUR_SECONDS} - 1) AS second")
     in_order = Window.partitionBy(*_SLOT).orderBy("second")
     everyone = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        _by_hour(members)
-        .groupBy(*_SLOT, second)
+        present.groupBy(*_SLOT, second)
         .agg(F.expr(f"min({_LEADER}) AS leader"), F.count("*").alias("crowd"))
         .withColumns(
             {"best": F.min("leader").over(in_order), "crowd": F.sum("crowd").over(everyone)}
@@ -118,18 +116,17 @@ def _reigns(members: DataFrame) -> DataFrame:
     )
 
 
-def _with_leaders(questions: DataFrame, members: DataFrame) -> DataFrame:
-    asked = questions.selectExpr(*_REPORT, "cube", f"floor(begins / {HOUR_SECONDS}) AS hour")
+def _with_leaders(questions: DataFrame, present: DataFrame) -> DataFrame:
     return (
-        lookup(asked, _reigns(members).hint("merge"), _SLOT)
+        lookup(questions, _reigns(present).hint("merge"), _SLOT)
         .where("begins BETWEEN leader.begins AND least(leader.ends, successor.begins)")
         .where(f"{_LEADERS_TURN} < {_OWN_TURN} AND coalesce({_OWN_TURN} <= successor, true)")
         .drop("successor")
     )
 
 
-def _searched(questions: DataFrame, members: DataFrame, reach: float) -> DataFrame:
-    others = _by_hour(members).selectExpr(*_SLOT, f"{_LEADER} AS leader")
+def _searched(questions: DataFrame, present: DataFrame, reach: float) -> DataFrame:
+    others = present.selectExpr(*_SLOT, f"{_LEADER} AS leader")
     return (
         questions.drop("leader")
         .join(others, _SLOT)

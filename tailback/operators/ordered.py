@@ -10,6 +10,9 @@ from tailback.functions.times import HOUR_SECONDS, local_day_at, midnight_second
 from tailback.session import task_slots
 from tailback.storage.scratch import materialize
 
+_CELLS = 128
+_CELL_HOURS = [_CELLS**level for level in range(4)]
+
 
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: str, block: Column, amounts: Sequence[str]
@@ -130,15 +133,34 @@ def split_at_midnight(intervals: DataFrame, per_second: int = 1) -> DataFrame:
     )
 
 
-def with_hours_open(intervals: DataFrame) -> DataFrame:
-    """Add ``hours_open``: the epoch hours in which another interval could begin inside this one.
+def hour_of(second: str) -> Column:
+    """The epoch hour that holds the epoch second in a column."""
+    return F.floor(F.col(second) / HOUR_SECONDS)
+
+
+def in_hours_open(intervals: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each interval in the ``hour`` of its start, and in every later ``wanted`` one it reaches.
 
-    They stop at the latest start of all, so an end in the far future costs little.
+    ``wanted`` has ``keys`` and ``hour``. An interval is cut into up to 129 cells of the width that
+    suits its length, and an hour looks into one cell of each width. So the cost follows the hours
+    that are asked for, even if an interval lasts for millennia.
     """
-    latest = intervals.agg(F.max("begins")).first()[0]
-    first, last = F.col("begins"), F.least("ends", F.lit(latest))
-    hours = F.sequence(F.floor(first / HOUR_SECONDS), F.floor(last / HOUR_SECONDS))
-    return intervals.withColumn("hours_open", hours)
+    first, last = hour_of("begins"), hour_of("ends")
+    width = F.coalesce(*[F.when(last - first <= _CELLS * hours, hours) for hours in _CELL_HOURS])
+    cells = F.sequence(F.floor((first + 1) / F.col("_width")), F.floor(last / F.col("_width")))
+    lasting = intervals.where(last > first).withColumn("_width", width)
+    hours = (
+        wanted.select(*keys, "hour")
+        .distinct()
+        .withColumn("_width", F.explode(F.lit(_CELL_HOURS)))
+        .withColumn("_cell", F.expr("floor(hour / _width)"))
+    )
+    later = (
+        lasting.withColumn("_cell", F.explode(cells))
+        .join(hours.hint("merge"), [*keys, "_width", "_cell"])
+        .where(F.col("hour").between(first + 1, last))
+    )
+    return intervals.withColumn("hour", first).unionByName(later.drop("_width", "_cell"))
 
 
 def _rows_so_far(keys: Sequence[str], order: str) -> WindowSpec:

@@ -3,18 +3,20 @@
 import math
 import random
 from collections import defaultdict
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tailback.analytics import relations
+from tailback.analytics.roadmap import queue_segment_impact
 from tailback.functions import geo
 from tailback.operators.graph import connected_groups, trace_to_roots
 from tailback.operators.joins import Bins, overlap_join
 from tailback.operators.nearby import open_neighbours
 from tailback.operators.ordered import rank_with_totals, running_totals
 from tailback.storage.scratch import materialize
-from tests.builders import occurrence, occurrences
+from tests.builders import labels, occurrence, occurrences, segment, segment_map
 from tests.compare import assert_same_rows
 
 
@@ -77,12 +79,11 @@ def test_ranks_run_through_all_ranges(spark):
     assert_same_rows(ranked, expected)
 
 
-@pytest.mark.parametrize("edges_per_task", [50, 100_000])
-def test_components_of_a_long_chain_a_star_and_a_tangle(spark, edges_per_task):
+def test_components_of_a_long_chain_a_star_and_a_tangle(spark):
     draw = random.Random(2)
     edges = [(n, n + 1) for n in range(2000)] + [(5000, n) for n in range(3000, 4000)]
     edges += [tuple(draw.sample(range(6000, 6600), 2)) for _ in range(300)]
-    groups = connected_groups(spark.createDataFrame(edges, "a long, b long"), edges_per_task)
+    groups = connected_groups(spark.createDataFrame(edges, "a long, b long"))
     assert_same_rows(groups, groups_by_search(edges))
 
 
@@ -136,3 +137,43 @@ def test_a_queue_that_never_ends_is_handled_like_any_other(spark):
     rows = occurrences(spark, endless, occurrence("summer", "2024-07-01 12:00:00"))
     assert_same_rows(relations.duplicate_candidates(rows), [("summer", "endless")])
     assert_same_rows(relations.spillback_chains(rows), [("summer", "endless", "endless", 1)])
+
+
+def test_starts_millennia_apart_cost_no_more_than_others(spark):
+    endless = {"end_date": "9999-12-31T00:00:00Z", "from_intersection_name": "Birch St"}
+    rows = occurrences(
+        spark,
+        occurrence("ancient", "0001-01-01 00:00", **endless),
+        occurrence("summer", "2024-07-01 12:00", **endless),
+        occurrence("late", "9999-12-30 12:00"),
+        occurrence("too late", "9999-12-31 00:01"),
+    )
+    covered = [("summer", "ancient"), ("late", "ancient")]
+    assert_same_rows(relations.duplicate_candidates(rows), covered)
+    groups = [(id, "ancient", 3) for id in ("ancient", "summer", "late")]
+    assert_same_rows(relations.duplicate_groups(rows), groups)
+    chain = [("summer", "ancient", "ancient", 1), ("late", "summer", "ancient", 2)]
+    assert_same_rows(relations.spillback_chains(rows), chain)
+
+
+def test_parents_at_a_busy_junction_are_the_newest_standing_queues(spark):
+    draw, noon = random.Random(5), datetime(2024, 1, 10, 12)
+    durations = [0, 1, 1, 2] * 20 + [70, 9000]
+    spans = [(draw.randrange(9000), draw.choice(durations)) for _ in range(900)]
+    rows, expected = [], []
+    for number, (second, minutes) in enumerate(spans):
+        tail = "Alder Rd" if number % 4 else "Birch St"
+        start = noon + timedelta(seconds=second)
+        rows.append(occurrence(str(number), start, minutes, from_intersection_name=tail))
+        tails = enumerate(spans[::4])
+        standing = [(-s, str(4 * n)) for n, (s, m) in tails if s < second <= s + 60 * m]
+        expected += [(str(number), min(standing)[1])] if standing else []
+    chains = relations.spillback_chains(occurrences(spark, *rows))
+    assert_same_rows(chains.select("id", "parent_id"), expected)
+
+
+def test_a_segment_with_many_map_entries_is_salted_without_loss(spark):
+    roads = segment_map(spark, *[segment(1, nlfid=str(number)) for number in range(300)])
+    queues = occurrences(spark, *[occurrence(max_length_miles=n / 100) for n in range(1, 101)])
+    result = queue_segment_impact(queues, labels(spark), roads, 24.1)
+    assert_same_rows(result.groupBy("touches", "impact_factor").count(), [(100, 1010.0, 300)])

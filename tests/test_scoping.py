@@ -2,6 +2,7 @@ from datetime import date
 
 import pytest
 
+from tailback.analytics.roadmap import measured_rows
 from tailback.operators import scoping
 from tailback.operators.scoping import DateWindow, ScopeError
 from tailback.plans.settings import MAIN_CORRIDOR
@@ -48,3 +49,13 @@ def test_a_segment_belongs_to_a_corridor_by_its_ends(spark):
     rows = segment_map(spark, *[segment(number, *ends) for number, ends in enumerate(posts)])
     chosen = scoping.corridor_segments(rows, 24.1, MAIN_CORRIDOR)
     assert {row.xd_seg_id for row in chosen.collect()} == {0, 1, 2}
+
+
+def test_mileposts_may_be_numbers_of_any_size(spark):
+    numbers = spark.createDataFrame([(0.0005, 10**7)], "ctl_beg double, ctl_end int")
+    assert scoping.with_mileposts(numbers).collect() == [(0.0005, 1e7)]
+
+
+def test_a_milepost_beyond_any_road_is_reported(spark):
+    with pytest.raises(Exception, match="No road has the milepost 1.0E20"):
+        measured_rows(segment_map(spark, segment(ctl_beg=str(10**20)))).collect()
