@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tailback.analytics.quality import IMPACT_TOLERANCE
 from tailback.functions.roads import impact, total
-from tailback.functions.times import is_working_day, working_day_number
+from tailback.functions.times import is_working_day
 from tailback.operators import summaries
 from tailback.operators.joins import lookup
 from tailback.operators.labels import drop_flagged, duplicate_labels
@@ -125,22 +125,25 @@ def corridor_congested_time(traffic: CorridorTraffic) -> DataFrame:
     )
 
 
-def lane_opening_hours(traffic: CorridorTraffic, least_share: float = 0.2) -> DataFrame:
+def lane_opening_hours(
+    traffic: CorridorTraffic, feed: DataFrame, least_share: float = 0.2, least_days: int = 10
+) -> DataFrame:
     """When a part-time lane would be needed: each corridor's runs of often congested hours.
 
-    An hour qualifies if a queue is counted in it on ``least_share`` of the working days between the
-    corridor's first and last queue. ``impact_share`` is the run's part of all working-day impact.
+    An hour qualifies if a queue is counted in it on ``least_share`` of the observed working days,
+    those on which the whole ``feed`` has any queue. Fewer than ``least_days`` of them show nothing
+    regular and give no rows. ``impact_share`` is the run's part of all working-day impact.
     """
     corridor = Window.partitionBy("corridor_id")
-    day = working_day_number(F.col("date_et"))
+    working = with_start_day(feed).where(is_working_day(F.col("date_et")))
+    days = F.count_distinct("date_et")
+    observed = working.agg(F.when(days >= max(least_days, 1), days)).scalar()
     hours = (
         corridor_hour_summaries(traffic)
         .where(is_working_day(F.col("date_et")))
         .groupBy("corridor_id", "hour")
-        .agg(
-            (F.expr("count_if(count > 0)") / (F.max(day) - F.min(day) + 1)).alias("share"),
-            F.sum("impact_factor").alias("impact"),
-        )
+        .agg(F.expr("count_if(count > 0) AS days"), F.sum("impact_factor").alias("impact"))
+        .withColumn("share", F.col("days") / observed)
         .withColumn("all_impact", F.sum("impact").over(corridor))
     )
     return (

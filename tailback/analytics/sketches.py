@@ -61,7 +61,9 @@ def frequent_locations(occurrences: DataFrame, share: float = 0.002) -> DataFram
     Each task fills a frequent-items sketch whose error is below a quarter of ``share``. The
     sketches are merged in two steps, so the last task sees a few hundred however many there are.
     """
-    tracked = min(math.ceil(16 / share), _MOST_TRACKED)
+    if share < 16 / _MOST_TRACKED:
+        raise ValueError(f"A sketch cannot keep its error bound for a share of {share}")
+    tracked = math.ceil(16 / share)
     groups = (
         occurrences.where("to_intersection_name IS NOT NULL")
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)

@@ -102,6 +102,12 @@ def score(model: LogisticRegressionModel, reports: DataFrame) -> DataFrame:
     return reports.withColumn("score", F.expr(f"1 / (1 + exp(-({margin})))"))
 
 
+def score_delivery(occurrences: DataFrame, model_path: str) -> DataFrame:
+    """Each ``id`` of later occurrences with its ``score`` under a model that was saved before."""
+    model = LogisticRegressionModel.load(model_path)
+    return score(model, describe_reports(occurrences)).select("id", "score")
+
+
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """For training and held-out ids: how often a duplicate outscores a true report (``auc``).
 

@@ -10,39 +10,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.analytics.corridors import COMPARISON_DAYS, CorridorTraffic
-from tailback.functions.roads import total
+from tailback.functions.roads import impact, total
 from tailback.operators.joins import lookup
+from tailback.operators.scoping import DateWindow
 from tailback.operators.scoring import with_start_day
-from tailback.storage.scratch import materialize, materialize_measured
+from tailback.storage.scratch import materialize
 
 REGION_DEGREES = 4
 
 # A region's own trend gets half the weight once it rests on this many queues.
 REGION_PRIOR_QUEUES = 2000
 
-# A queue counts for at most this long: one closure of several days would outweigh all the rest.
-LONGEST_MINUTES = 240
-
 _Z_95 = 1.96
+# If no event is seen, their expected number is below this with 95% confidence.
+_UNSEEN_95 = 3
 _SUMS = ("queues", "impact", "squares")
 _SIDES = ("before", "after")
 
 
 def estimate_go_live_effect(
-    traffic: CorridorTraffic, corridors: DataFrame, days: int = COMPARISON_DAYS
+    traffic: CorridorTraffic, corridors: DataFrame, period: DateWindow, days: int = COMPARISON_DAYS
 ) -> DataFrame:
     """Per corridor with a go-live date: the impact its lane removed, with a 95% interval.
 
-    Whole weeks are compared: as many as the data covers on both sides, and at most ``days``.
-    ``relative_effect`` is -0.3 for 30% less impact than expected. The interval treats queues as
-    independent. ``status`` is ``estimated`` or says why not: ``outside_data``, ``no_baseline`` or
-    ``no_controls``.
+    Whole weeks are compared: as many as the feed's ``period`` covers on both sides, and at most
+    ``days``. ``relative_effect`` is -0.3 for 30% less impact than expected. Every queue counts in
+    full; the interval treats queues as independent, so one enormous queue widens it. ``status`` is
+    ``estimated`` or says why not: ``outside_data``, ``no_baseline`` or ``no_controls``.
     """
     traffic = CorridorTraffic(traffic.rows, materialize(traffic.members))
-    segment_days, extent = materialize_measured(
-        _segment_days(traffic.rows), first=F.min("date_et"), last=F.max("date_et")
-    )
-    first, last = (F.lit(extent[end]).cast("date") for end in ("first", "last"))
+    segment_days = materialize(_segment_days(traffic.rows))
+    first, last = F.lit(period.first_day), F.lit(period.last_day)
     covered = F.least(F.datediff("go_live_date", first), F.datediff(last, "go_live_date") + 1)
     usable = F.least(F.greatest(covered, F.lit(0)), F.lit(days))
     corridors = corridors.select(
@@ -85,15 +83,14 @@ def estimate_go_live_effect(
 
 
 def _segment_days(rows: DataFrame) -> DataFrame:
-    impact = F.expr(f"least(max_duration_minutes, {LONGEST_MINUTES}) * max_length_miles")
     return (
         with_start_day(rows)
         .where("date_et IS NOT NULL AND max_duration_minutes > 0 AND max_length_miles > 0")
         .groupBy("xd_seg_id", "date_et")
         .agg(
             F.count("*").alias("queues"),
-            F.sum(impact).alias("impact"),
-            F.sum(impact**2).alias("squares"),
+            F.sum(impact()).alias("impact"),
+            F.sum(impact() ** 2).alias("squares"),
         )
     )
 
@@ -118,6 +115,8 @@ def _estimates(sides: DataFrame) -> DataFrame:
     trend = f"weight * {growth('regional')} + (1 - weight) * {growth('network')}"
     variance = f"""{log_variance("own")} + pow(1 - weight, 2) * {log_variance("network")}
                    + pow(weight, 2) * coalesce({log_variance("regional")}, 0d)"""
+    equivalent_queues = "control_trend * try_divide(pow(own_impact_before, 2), own_squares_before)"
+    highest = f"coalesce(ratio * margin, try_divide({_UNSEEN_95}, {equivalent_queues}))"
     return (
         sides.selectExpr("*", f"{status} AS status", f"{weight} AS weight")
         .selectExpr("*", f"if(status = 'estimated', {trend}, NULL) AS control_trend")
@@ -138,7 +137,7 @@ def _estimates(sides: DataFrame) -> DataFrame:
             "expected AS expected_impact_after",
             "expected - own_impact_after AS impact_removed",
             "ratio - 1 AS relative_effect",
-            "ratio / margin - 1 AS relative_effect_low",
-            "ratio * margin - 1 AS relative_effect_high",
+            "ratio / coalesce(margin, 1) - 1 AS relative_effect_low",
+            f"{highest} - 1 AS relative_effect_high",
         )
     )

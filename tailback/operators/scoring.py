@@ -76,19 +76,21 @@ def allocate_hours(rows: DataFrame) -> DataFrame:
     cells need not add up to the total. ``analytics.network.calendar_hour_impact`` is the split
     that loses nothing.
     """
+    # The day gets an hour -1 and an hour 24, which take in any impossible stored hour.
+    first, last = (f"least(greatest({edge}_hour_et, -1), 24)" for edge in EDGES)
     day = f"""
-        CASE WHEN start_hour_et < end_hour_et THEN concat(
-                 array_repeat(0d, start_hour_et),
+        CASE WHEN (start_hour_et <= end_hour_et) IS NOT TRUE THEN array_repeat(0d, 26)
+             WHEN {first} = {last}
+                 THEN array_insert(array_repeat(0d, 25), {first} + 2, total_impact_factor)
+             ELSE concat(
+                 array_repeat(0d, {first} + 1),
                  array({_share_sql("60 - start_minute_et")}),
-                 array_repeat({_share_sql("60")}, end_hour_et - start_hour_et - 1),
+                 array_repeat({_share_sql("60")}, {last} - {first} - 1),
                  array({_share_sql("end_minute_et")}),
-                 array_repeat(0d, 23 - end_hour_et))
-             WHEN start_hour_et = end_hour_et
-                 THEN array_insert(array_repeat(0d, 23), start_hour_et + 1, total_impact_factor)
-             ELSE array_repeat(0d, 24) END"""
+                 array_repeat(0d, 24 - {last})) END"""
     return rows.withColumn("_day", F.expr(day)).selectExpr(
         *[f"`{name}`" for name in rows.columns],
-        *[f"get(_day, {hour}) AS {cell}" for hour, cell in enumerate(CELLS)],
+        *[f"get(_day, {hour + 1}) AS {cell}" for hour, cell in enumerate(CELLS)],
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.analytics.corridors import CorridorTraffic
+from tailback.jobs.imports import ScanReport, read_and_report
 from tailback.models import duplicates, duration, forecast, go_live, map_matching, rhythms
 from tailback.operators.revisions import latest_occurrences
 from tailback.plans import settings
@@ -19,8 +20,10 @@ from tailback.storage.scratch import materialize
 log = logging.getLogger(__name__)
 
 
-def learn_duplicate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every id's learned probability of being a duplicate; the model is stored for reuse."""
+def learn_duplicate_labels(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Every id's learned probability of being a duplicate; the model is kept at ``model_path``."""
     work = Workspace(spark, data_dir)
     reports = duplicates.describe_reports(work.data.occurrences)
     labelled = materialize(
@@ -32,7 +35,7 @@ def learn_duplicate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = duplicates.score(model, labelled)
     concurrently(
         spark,
-        lambda: model.save(work.path("model")),
+        lambda: model.save(model_path or work.path("model")),
         lambda: _report(work, duplicates.ranking_quality(scored)),
     )
     return scored.select("id", "known_duplicate", "held_out", "score")
@@ -71,14 +74,16 @@ def estimate_go_live_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     latest = latest_occurrences(data.occurrences)
     traffic = CorridorTraffic.of(latest, data.occurrence_labels, data.segment_map, data.corridors)
-    return go_live.estimate_go_live_effect(traffic, data.corridors)
+    return go_live.estimate_go_live_effect(traffic, data.corridors, settings.FEED_PERIOD)
 
 
 def match_queues_to_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The road segments that the queue of each archive record covers."""
-    data = Dataset(spark, data_dir)
+    """The road segments that the queue of each archive record covers; bad input is reported."""
+    work = Workspace(spark, data_dir)
+    data, report = work.data, ScanReport(spark, work.path("report"))
     archives = stored_files(data.landed_files, deliveries.ARCHIVE_SUFFIX)
-    records = deliveries.read_zipped_occurrences(archives, on_error="skip").rows("record_no")
+    scan = deliveries.read_zipped_occurrences(archives, on_error="skip")
+    records = read_and_report(scan, report, "record_no")
     return map_matching.match_queues(
         deliveries.with_source_name(records),
         ["source_name", "record_no", "id"],

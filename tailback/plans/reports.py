@@ -38,7 +38,8 @@ def corridor_congested_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lane_opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of a working day in which each corridor is regularly congested."""
-    return corridors.lane_opening_hours(_traffic(spark, data_dir))
+    feed = Dataset(spark, data_dir).occurrences
+    return corridors.lane_opening_hours(_traffic(spark, data_dir), feed)
 
 
 def query_daily_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ WEEKLY_RUN_DATE = date(2024, 3, 18)
 MANUAL_WINDOW = DateWindow.manual("2024-03-01", "2024-05-31")
 RELOAD_WINDOW = DateWindow.manual("2024-01-03", "2024-05-31")
 MAP_HISTORY = DateWindow.manual("2023-01-01", "2024-12-31")
+FEED_PERIOD = DateWindow.manual("2024-01-01", "2024-12-31")
 QUEUE_MAP_VERSION = 24.1
 NEW_DELIVERIES_FROM = datetime(2024, 12, 1, tzinfo=UTC)
 

@@ -4,9 +4,8 @@ facts AS (
     WHERE isodow(start_date_et) <= 5
 ), $hourly,
 totals AS (
-    SELECT corridor_id, sum(coalesce(cell, 0)) AS all_impact, len(list_filter(
-        generate_series(min(date_et), max(date_et), INTERVAL 1 DAY), lambda d: isodow(d) <= 5))
-            AS days
+    SELECT corridor_id, sum(coalesce(cell, 0)) AS all_impact,
+        (SELECT count(DISTINCT date_et) FROM timed WHERE isodow(date_et) <= 5) AS days
     FROM hourly
     GROUP BY corridor_id
 ), busy AS (
@@ -15,7 +14,7 @@ totals AS (
         hour - row_number() OVER (PARTITION BY corridor_id ORDER BY hour) AS run
     FROM hourly JOIN totals USING (corridor_id)
     GROUP BY corridor_id, hour, days, all_impact
-    HAVING share >= 0.2
+    HAVING share >= 0.2 AND days >= 10
 )
 SELECT corridor_id, min(hour) AS first_hour, max(hour) AS last_hour, avg(share) AS congested_share,
     sum(part) AS impact_share

@@ -72,6 +72,11 @@ def test_frequent_junctions_among_more_names_than_the_sketch_holds(spark):
     assert_frequent(sketches.frequent_locations(rows), Counter(rows.toArrow()[0].to_pylist()))
 
 
+def test_a_share_too_small_for_the_error_bound_is_refused(spark):
+    with pytest.raises(ValueError, match="error bound"):
+        sketches.frequent_locations(builders.occurrences(spark), share=1e-6)
+
+
 def test_duplicates_outscore_true_reports_on_held_out_days(spark, sample_dir):
     scored = learning.learn_duplicate_labels(spark, sample_dir)
     rows = scored.toPandas()
@@ -153,7 +158,7 @@ def test_a_planted_lane_effect_is_told_from_a_common_trend(spark):
         builders.occurrences(spark, *rows), builders.labels(spark), roads, corridors
     )
     helped, unchanged, future, quiet = sorted(
-        go_live.estimate_go_live_effect(traffic, corridors).collect()
+        go_live.estimate_go_live_effect(traffic, corridors, settings.FEED_PERIOD).collect()
     )
     assert helped.relative_effect == pytest.approx(-0.4, abs=0.05)
     assert helped.relative_effect_low < -0.4 < helped.relative_effect_high < 0
@@ -161,6 +166,22 @@ def test_a_planted_lane_effect_is_told_from_a_common_trend(spark):
     assert (future.status, quiet.status) == ("outside_data", "no_baseline")
 
 
+def test_a_long_queue_counts_in_full_and_a_cleared_road_has_an_interval(spark):
+    opening = date(2024, 1, 18)
+    watched = [builders.corridor(0, nlfid="0", go_live_date=opening), builders.corridor(nlfid="1")]
+    corridors = builders.frame(spark, watched, CORRIDORS)
+    roads = builders.segment_map(spark, *[builders.segment(n, nlfid=str(n)) for n in range(2)])
+    rows = [occurrence(minutes=3000, xd_seg_id=0)] * 10
+    rows += [occurrence(start=f"{day} 12:00") for day in ("1999-01-01", "2024-01-10", "2024-01-20")]
+    traffic = CorridorTraffic.of(
+        builders.occurrences(spark, *rows), builders.labels(spark), roads, corridors
+    )
+    assert_same_rows(
+        go_live.estimate_go_live_effect(traffic, corridors, settings.FEED_PERIOD),
+        [(0, opening, "estimated", 14, 60_000.0, 0.0, 1.0, 60_000.0, 60_000.0, -1.0, -1.0, -0.7)],
+    )
+
+
 def test_held_out_heads_are_matched_to_their_segments(spark, sample_dir):
     data = Dataset(spark, sample_dir)
     queues = materialize(latest_occurrences(data.occurrences).where("xd_seg_id IS NOT NULL"))

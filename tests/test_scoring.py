@@ -105,3 +105,12 @@ def test_a_day_whose_only_queue_crosses_midnight_has_24_zeros(spark):
 def test_the_day_total_counts_occurrence_hours(spark):
     wide = facts(spark, occurrence(minutes=130), occurrence(minutes=10))
     assert {row.total_count for row in summaries.count_table(wide).collect()} == {4}
+
+
+def test_impossible_stored_hours_shift_no_cell(spark):
+    stored = [(-1, 1), (-1, -1), (23, 99)]
+    hours = spark.createDataFrame(stored, "start_hour_et int, end_hour_et int")
+    readings = ["30 start_minute_et", "15 end_minute_et", "60 max_duration_minutes"]
+    cells = scoring.allocate_hours(hours.selectExpr("*", *readings, "60d total_impact_factor"))
+    filled = [{h: value for h, value in enumerate(row[-24:]) if value} for row in cells.collect()]
+    assert filled == [{0: 60.0, 1: 15.0}, {}, {23: 30.0}]
