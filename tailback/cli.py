@@ -8,10 +8,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailback.jobs import archives, etl, exports, imports, maintenance
+from tailback.jobs import archives, etl, imports, maintenance
+from tailback.jobs.dashboard import Dashboard, LegacyTables
+from tailback.models.duplicates import score_delivery
 from tailback.operators.labels import Box, corridor_duplicates
 from tailback.operators.scoping import Corridor, DateWindow, ScopeError
 from tailback.plans.catalog import all_plans
+from tailback.plans.learning import learn_duplicate_labels
 from tailback.schemas import WIDE
 from tailback.session import build_session
 from tailback.sources.database import URL_SETTING, Database
@@ -41,6 +44,7 @@ _OPTIONS = {
     "--files": dict(help="folder of the files to load"),
     "--direction": dict(help="compass direction, such as Northbound"),
     "--box": dict(type=float, nargs=4, metavar=("WEST", "EAST", "SOUTH", "NORTH")),
+    "--model": dict(help="folder of the duplicate model"),
     "--plan": dict(metavar="NAME", help="a name from the 'plans' command"),
     "--output": dict(default=None, help="new Parquet folder; without it the first rows are shown"),
 }
@@ -127,8 +131,20 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Bring the database named by spark.tailback.jdbc.url in line with the warehouse."""
-    dashboard = exports.Dashboard(Database(spark.conf.get(URL_SETTING)))
-    dashboard.mirror(Warehouse(spark, args.warehouse).facts.read())
+    Dashboard(_database(spark)).mirror(Warehouse(spark, args.warehouse).facts.read())
+
+
+def weekly_database(spark: SparkSession, args: Arguments) -> None:
+    """Append last week to that database, with its own map, and rebuild its summaries."""
+    data = Dataset(spark, args.data)
+    Dashboard(_database(spark)).run_weekly_etl(
+        data.occurrences, data.occurrence_labels, data.corridors, args.run_date
+    )
+
+
+def migrate_workbooks(spark: SparkSession, args: Arguments) -> None:
+    """Replace that database's legacy tables by a folder of workbooks."""
+    LegacyTables(_database(spark)).migrate(spark, args.files)
 
 
 def load_workbooks(spark: SparkSession, args: Arguments) -> None:
@@ -144,6 +160,16 @@ def duplicates(spark: SparkSession, args: Arguments) -> None:
     _deliver(flagged.select("file_name", "id"), args)
 
 
+def learn_duplicates(spark: SparkSession, args: Arguments) -> None:
+    """Learn from the labels which occurrences are duplicates, and save the model."""
+    learn_duplicate_labels(spark, args.data, args.model)
+
+
+def score_duplicates(spark: SparkSession, args: Arguments) -> None:
+    """Score the occurrences of a later delivery with a saved model."""
+    _deliver(score_delivery(Dataset(spark, args.data).occurrences, args.model), args)
+
+
 def run(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made plan on a dataset."""
     _deliver(all_plans()[args.plan](spark, args.data), args)
@@ -160,8 +186,12 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, ...]] = {
     purge: (*_STORE, "--data"),
     compact: _STORE,
     publish: ("--warehouse",),
+    weekly_database: ("--data", "--run-date"),
+    migrate_workbooks: ("--files",),
     load_workbooks: ("--warehouse", "--files"),
     duplicates: ("--labels", "--direction", "--box", "--output"),
+    learn_duplicates: ("--data", "--model"),
+    score_duplicates: ("--data", "--model", "--output"),
     run: ("--plan", "--data", "--output"),
 }
 
@@ -201,6 +231,10 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.grain)
 
 
+def _database(spark: SparkSession) -> Database:
+    return Database(spark.conf.get(URL_SETTING))
+
+
 def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)

@@ -1,18 +1,14 @@
-"""Handing the facts to other systems."""
+"""Handing the facts to other systems as files."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tailback.operators import summaries
-from tailback.operators.conform import conform_schema
-from tailback.session import task_slots
-from tailback.sources.database import Database
+from tailback.session import setting
 from tailback.sources.json_records import rows_to_json
-from tailback.storage.scratch import materialize
 from tailback.storage.table import Table
 
+_LONG_FORM_SPLIT = "16m"
+
 
 def export_json(facts: DataFrame, path: str) -> str:
     """Replace the export under ``path`` with one JSON line per fact; return the lines' folder.
@@ -27,61 +23,7 @@ def export_json(facts: DataFrame, path: str) -> str:
 def replace_long_facts(facts: DataFrame, target: Table) -> None:
     """Replace a table by the facts with one row per clock hour.
 
-    The output is 24 times the input, so the rows are spread over all slots while they are few.
+    The output has 24 times the input's rows, so each task reads less than usual.
     """
-    slots = task_slots(facts.sparkSession)
-    target.replace(summaries.unpivot_hours(facts.repartition(slots), "impact_factor"))
-
-
-@dataclass(frozen=True)
-class Dashboard:
-    """The dashboard's three tables in a relational database."""
-
-    database: Database
-    fact_table: str = "bottleneck_facts"
-    count_table: str = "bottleneck_counts"
-    impact_table: str = "bottleneck_impacts"
-
-    def publish(self, wide: DataFrame) -> None:
-        """Append facts, then replace both summaries from all the facts the database holds."""
-        self.database.append(conform_schema(wide), self.fact_table)
-        self.refresh_summaries(wide.sparkSession)
-
-    def mirror(self, wide: DataFrame) -> None:
-        """Like :meth:`publish`, but the facts take the place of those the database holds."""
-        self.database.refresh(conform_schema(wide), self.fact_table)
-        self.refresh_summaries(wide.sparkSession)
-
-    def refresh_summaries(self, spark: SparkSession) -> None:
-        """Replace the rows of both summaries from one scan of the stored facts."""
-        summary = materialize(summaries.hour_summary(self.facts(spark)))
-        counts = summary.select(*summaries.COUNT_COLUMNS)
-        impacts = summary.select(*summaries.IMPACT_COLUMNS)
-        self.database.refresh(counts, self.count_table)
-        self.database.refresh(impacts, self.impact_table)
-
-    def facts(self, spark: SparkSession) -> DataFrame:
-        """The stored facts, split by start minute, which is even however skewed the traffic is."""
-        return self.database.read_split(spark, self.fact_table, "start_minute_et", range(60))
-
-    def contents_by_day(self, spark: SparkSession) -> DataFrame:
-        """Per date: the rows in each table and the summaries' totals, read from the database."""
-        facts = summaries.dated(self.facts(spark)).groupBy("date_et").count()
-        counts = self._day_rows(spark, self.count_table, "count_rows", "total_count")
-        impacts = self._day_rows(spark, self.impact_table, "impact_rows", "total_impact_factor")
-        return (
-            facts.join(counts, "date_et", "full")
-            .join(impacts, "date_et", "full")
-            .selectExpr(
-                "date_et",
-                "count AS fact_rows",
-                "count_rows",
-                "impact_rows",
-                "total_count",
-                "total_impact_factor",
-            )
-        )
-
-    def _day_rows(self, spark: SparkSession, table: str, rows: str, total: str) -> DataFrame:
-        by_day = self.database.read(spark, table).groupBy("date_et")
-        return by_day.agg(F.count("*").alias(rows), F.max(total).alias(total))
+    with setting(facts.sparkSession, "spark.sql.files.maxPartitionBytes", _LONG_FORM_SPLIT):
+        target.replace(summaries.unpivot_hours(facts, "impact_factor"))

@@ -13,8 +13,7 @@ from tailback.schemas import CELLS, HOURS
 
 COUNT_COLUMNS = ["date_et", "total_count", "hour", "count"]
 IMPACT_COLUMNS = ["date_et", "total_impact_factor", "hour", "impact_factor"]
-
-_COUNT_CELLS = [f"n{hour}" for hour in HOURS]
+COUNT_CELLS = [f"n{hour}" for hour in HOURS]
 
 
 def cell_counts(names: Sequence[str] = CELLS) -> list[Column]:
@@ -83,12 +82,12 @@ def impact_table(wide: DataFrame) -> DataFrame:
 
 def daily_tallies(wide: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Counts and impact per ``keys`` and date from one scan, in a form that can be added up."""
-    return dated(wide).groupBy(*keys, "date_et").agg(*cell_counts(_COUNT_CELLS), *cell_sums())
+    return dated(wide).groupBy(*keys, "date_et").agg(*cell_counts(COUNT_CELLS), *cell_sums())
 
 
 def add_tallies(tallies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Roll :func:`daily_tallies` up to other keys."""
-    sums = [F.expr(f"sum({name}) AS {name}") for name in (*_COUNT_CELLS, *CELLS)]
+    sums = [F.expr(f"sum({name}) AS {name}") for name in (*COUNT_CELLS, *CELLS)]
     return tallies.groupBy(*keys, "date_et").agg(*sums)
 
 
@@ -96,11 +95,11 @@ def tallies_by_hour(tallies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """:func:`daily_tallies` as the count and impact tables side by side."""
     hours = ", ".join(
         f"struct({hour} AS hour, int({count}) AS count, {cell} AS impact_factor)"
-        for hour, count, cell in zip(HOURS, _COUNT_CELLS, CELLS)
+        for hour, count, cell in zip(HOURS, COUNT_CELLS, CELLS)
     )
     days = tallies.selectExpr(
         "*",
-        f"int({' + '.join(_COUNT_CELLS)}) AS total_count",
+        f"int({' + '.join(COUNT_CELLS)}) AS total_count",
         f"{' + '.join(CELLS)} AS total_impact_factor",
     )
     return days.selectExpr("*", f"inline(array({hours}))").selectExpr(

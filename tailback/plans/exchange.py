@@ -1,9 +1,12 @@
 """Reading the files that come in, and writing what goes out."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.jobs import archives, exports, imports
+from tailback.jobs.dashboard import Dashboard, LegacyTables
 from tailback.operators import labels
 from tailback.plans import settings
 from tailback.plans.workspace import Workspace
@@ -15,6 +18,8 @@ from tailback.sources.deliveries import ARCHIVE_SUFFIX, EXTRACT_SUFFIX
 from tailback.sources.json_records import decode_json
 from tailback.sources.wide_csv import read_wide_csv
 
+_HISTORY = "history"
+
 
 def read_zipped_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of every landed archive; the rest is reported and quarantined."""
@@ -108,11 +113,31 @@ def replace_long_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the facts and both summaries over JDBC; return what the database holds per day."""
     work = Workspace(spark, data_dir)
-    dashboard = exports.Dashboard(work.database())
-    dashboard.publish(work.data.wide_facts)
+    dashboard = Dashboard(work.database())
+    dashboard.publish(work.data.wide_facts, _HISTORY)
     return dashboard.contents_by_day(spark)
 
 
+def run_database_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run two scheduled weeks on a database, the second twice; return its summaries."""
+    work = Workspace(spark, data_dir)
+    data, dashboard = work.data, Dashboard(work.database())
+    dashboard.database.append(data.segment_map, dashboard.map_table, load_id=_HISTORY)
+    dashboard.append(data.wide_facts, _HISTORY)
+    for weeks_back in (1, 0, 0):
+        run_date = settings.WEEKLY_RUN_DATE - timedelta(weeks=weeks_back)
+        dashboard.run_weekly_etl(data.occurrences, data.occurrence_labels, data.corridors, run_date)
+    return dashboard.contents_by_hour(spark)
+
+
+def migrate_workbooks_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a database's legacy tables by the workbooks; return totals of what arrived."""
+    work = Workspace(spark, data_dir)
+    tables = LegacyTables(work.database())
+    tables.migrate(spark, work.unpack("workbooks"))
+    return tables.control_totals(spark)
+
+
 def _reported(scan: CsvScan, work: Workspace) -> DataFrame:
     return imports.read_and_report(scan, imports.ScanReport(work.spark, work.path("report")))
 

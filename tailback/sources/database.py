@@ -1,17 +1,26 @@
 """Relational databases, over JDBC, and SQL that runs against warehouse tables."""
 
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from importlib.resources.abc import Traversable
 from typing import Any
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tailback.storage.scratch import materialize, scratch_scope
 
 URL_SETTING = "spark.tailback.jdbc.url"
 
 _ATTEMPTS = 3
+_LOAD_ID_LENGTH = 200
+# Databases measure text in code points, UTF-16 units or bytes; this many do for all of them.
+_UNITS_PER_CODE_POINT = 4
+
+Limits = Mapping[str, int]
 
 
 @dataclass(frozen=True)
@@ -22,7 +31,8 @@ class Database:
     or printed. ``connections`` bounds how many tasks talk to the database at once.
 
     Spark commits a JDBC write task by task. So rows go to a staging table of their own first, and
-    one transaction then moves them into place.
+    one transaction then moves them into place. A write's ``limits`` give the most code points of
+    text columns, which a table that it creates then declares as bounded text.
     """
 
     url: str = field(repr=False)
@@ -34,45 +44,86 @@ class Database:
         """A table; Spark pushes filters and the choice of columns down to the database."""
         return spark.read.load(format="jdbc", **self._settings(table), **options)
 
-    def read_split(self, spark: SparkSession, table: str, column: str, values: range) -> DataFrame:
-        """A whole table over several connections, split on a column that mostly has ``values``."""
-        bounds = {"lowerBound": values.start, "upperBound": values.stop}
-        return self.read(spark, table, partitionColumn=column, **bounds)
-
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Add rows, all of them or none, creating the table if there is none."""
-        self._load(rows, table)
-
-    def refresh(self, rows: DataFrame, table: str) -> None:
+    def query(self, spark: SparkSession, sql: str) -> DataFrame:
+        """The result of SQL that the database runs itself; quote its column names with ``"``."""
+        with closing(self._connect(spark)) as connection:
+            return self.read(spark, f"({_in_dialect(connection, sql)}) answer")
+
+    def append(
+        self, rows: DataFrame, table: str, limits: Limits | None = None, load_id: str | None = None
+    ) -> None:
+        """Add rows, all of them or none, creating the table if there is none.
+
+        A ``load_id`` is entered in ``<table>_loads`` by the same transaction, so that load happens
+        once, wherever a job stops and even if two run at a time.
+        """
+        self._create(rows, table, limits, "ignore")
+        if load_id is None:
+            entry = []
+        elif self._has_load(rows.sparkSession, f"{table}_loads", load_id):
+            return
+        else:
+            entry = [(f"INSERT INTO {table}_loads VALUES (?)", load_id)]
+        with self._staged(rows, table, limits) as (connection, move):
+            _transaction(connection, *entry, move)
+
+    def refresh(self, rows: DataFrame, table: str, limits: Limits | None = None) -> None:
         """Replace a table's rows at once and keep its definition, with its indexes and grants."""
-        self._load(rows, table, f"DELETE FROM {table}")
-
-    def replace(self, rows: DataFrame, table: str) -> None:
-        """Create a table anew with the columns of ``rows``."""
-        rows.write.save(format="jdbc", mode="overwrite", **self._settings(table))
-
-    def _load(self, rows: DataFrame, table: str, *first: str) -> None:
-        rows.limit(0).write.save(format="jdbc", mode="ignore", **self._settings(table))
-        staging = f"{table}_{uuid4().hex[:8]}"
-        rows.limit(0).write.save(format="jdbc", **self._settings(staging))
+        self._create(rows, table, limits, "ignore")
+        with self._staged(rows, table, limits) as (connection, move):
+            _transaction(connection, (f"DELETE FROM {table}",), move)
+
+    def replace(self, rows: DataFrame, table: str, limits: Limits | None = None) -> None:
+        """Create a table anew with the columns of ``rows``, once they have all been staged."""
+        with self._staged(rows, table, limits) as (connection, move):
+            self._create(rows, table, limits, "overwrite")
+            _transaction(connection, move)
+
+    def _create(self, rows: DataFrame, table: str, limits: Limits | None, mode: str) -> None:
+        bounded = ", ".join(f"`{name}` {_varchar(limit)}" for name, limit in (limits or {}).items())
+        types = {"createTableColumnTypes": bounded} if bounded else {}
+        rows.limit(0).write.save(format="jdbc", mode=mode, **types | self._settings(table))
+
+    def _has_load(self, spark: SparkSession, loads: str, load_id: str) -> bool:
+        with closing(self._connect(spark)) as connection:
+            try:
+                _transaction(connection, (f"SELECT 1 FROM {loads} WHERE 1 = 0",))
+            except Py4JJavaError:
+                key = f"load_id VARCHAR({_LOAD_ID_LENGTH}) NOT NULL PRIMARY KEY"
+                _transaction(connection, (f"CREATE TABLE {loads} ({key})",))
+        return not self.read(spark, loads).where(F.col("load_id") == load_id).isEmpty()
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, table: str, limits: Limits | None) -> Iterator[tuple]:
+        """A connection, and the statement that moves the staged rows into the table."""
+        staging, limits = f"{table}_{uuid4().hex[:8]}", limits or {}
+        columns = ", ".join(f'"{name}"' for name in rows.columns)
+        values = ", ".join(
+            f'CAST("{name}" AS {_varchar(limits[name])})' if name in limits else f'"{name}"'
+            for name in rows.columns
+        )
+        self._create(rows, staging, None, "error")
         with closing(self._connect(rows.sparkSession)) as connection:
             try:
                 self._fill(rows, staging)
-                mark = connection.getMetaData().getIdentifierQuoteString().strip()
-                columns = ", ".join(f"{mark}{name}{mark}" for name in rows.columns)
-                move = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
-                _transaction(connection, *first, move)
+                move = f"INSERT INTO {table} ({columns}) SELECT {values} FROM {staging}"
+                yield connection, (move,)
             finally:
-                _transaction(connection, f"DROP TABLE {staging}")
+                _transaction(connection, (f"DROP TABLE {staging}",))
 
     def _fill(self, rows: DataFrame, staging: str) -> None:
-        """Write until the count is right: a task lost just after its commit is run again."""
-        counting = f"(SELECT count(*) AS n FROM {staging}) counted"
-        expected = rows.count()
-        for _ in range(_ATTEMPTS):
-            rows.write.save(format="jdbc", mode="overwrite", **self._settings(staging))
-            if self.read(rows.sparkSession, counting).first()[0] == expected:
-                return
+        """Write until the count is right: a task lost just after its commit is run again.
+
+        The rows are computed once beforehand, by all executors and not just one per connection.
+        """
+        counting = f"SELECT count(*) AS n FROM {staging}"
+        with scratch_scope():
+            rows = materialize(rows)
+            expected = rows.count()
+            for _ in range(_ATTEMPTS):
+                rows.write.save(format="jdbc", mode="overwrite", **self._settings(staging))
+                if self.query(rows.sparkSession, counting).first()[0] == expected:
+                    return
         raise RuntimeError(f"Tasks kept repeating rows in {staging}")
 
     def _connect(self, spark: SparkSession):
@@ -94,12 +145,23 @@ class Database:
         }
 
 
-def _transaction(connection, *statements: str) -> None:
+def _varchar(code_points: int) -> str:
+    return f"VARCHAR({code_points * _UNITS_PER_CODE_POINT})"
+
+
+def _in_dialect(connection, sql: str) -> str:
+    return sql.replace('"', connection.getMetaData().getIdentifierQuoteString().strip())
+
+
+def _transaction(connection, *statements: tuple[str, ...]) -> None:
+    """Run statements, each SQL followed by the texts to bind, all of them or none."""
     connection.setAutoCommit(False)
     try:
-        with closing(connection.createStatement()) as cursor:
-            for statement in statements:
-                cursor.execute(statement)
+        for sql, *texts in statements:
+            with closing(connection.prepareStatement(_in_dialect(connection, sql))) as statement:
+                for number, text in enumerate(texts, 1):
+                    statement.setString(number, text)
+                statement.execute()
         connection.commit()
     finally:
         connection.rollback()

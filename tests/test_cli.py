@@ -3,7 +3,7 @@ from dataclasses import astuple
 import pytest
 
 from tailback.cli import main
-from tailback.jobs.exports import Dashboard
+from tailback.jobs.dashboard import Dashboard
 from tailback.jobs.imports import WorkbookTables
 from tailback.operators.summaries import hour_summary
 from tailback.plans.audits import dedup_audit
@@ -13,6 +13,8 @@ from tailback.sources.database import URL_SETTING, Database
 from tailback.sources.dataset import Dataset
 from tailback.sources.files import restore_files
 from tailback.storage.warehouse import Warehouse
+from tests.awkward import write_dataset
+from tests.builders import occurrence
 from tests.compare import assert_same_rows
 
 SPRING = "--first-day 2024-03-01 --last-day 2024-05-31"
@@ -66,6 +68,16 @@ def test_workbooks_are_loaded_and_duplicates_listed(spark, awkward_dir, tmp_path
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), corridor_duplicates(spark, awkward_dir))
 
 
+def test_a_saved_model_scores_a_later_delivery(spark, sample_dir, tmp_path):
+    inside = occurrence("inside", "2025-01-10 13:10", 10)
+    around = occurrence("a", "2025-01-10 13:00", 40)
+    later = write_dataset(tmp_path, {"occurrences": [around, inside]})
+    main(f"learn-duplicates --data {sample_dir} --model {tmp_path}/model".split())
+    main(f"score-duplicates --data {later} --model {later}/model --output {later}/out".split())
+    scores = dict(spark.read.parquet(f"{tmp_path}/out").collect())
+    assert 0 < scores["a"] < scores["inside"] < 1
+
+
 def test_plans_are_listed_and_run(spark, awkward_dir, tmp_path, capsys):
     main(["plans"])
     assert "dedup_audit" in capsys.readouterr().out

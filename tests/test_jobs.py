@@ -2,26 +2,22 @@
 
 import os
 from datetime import date
-from uuid import uuid4
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tailback.analytics.network import daily_matrix
 from tailback.analytics.requests import plan_report_requests
 from tailback.jobs import archives, backfill, etl, exports, imports, maintenance
-from tailback.operators.conform import conform_schema
 from tailback.operators.scoping import Corridor, DateWindow, ScopeError
 from tailback.operators.summaries import count_table, impact_table
 from tailback.plans.settings import MAIN_CORRIDOR
 from tailback.schemas import CORRIDORS, WIDE
-from tailback.sources.database import Database
 from tailback.sources.dataset import Dataset
 from tailback.sources.files import list_files, restore_files
 from tailback.storage.table import Table
 from tailback.storage.warehouse import Warehouse
 from tests import builders
-from tests.builders import facts, labels, occurrence, occurrences
+from tests.builders import facts, folder_with, labels, occurrence, occurrences
 from tests.compare import assert_same_rows
 from tests.failures import run_with_stops
 
@@ -45,13 +41,6 @@ def assert_summaries_match_facts(warehouse):
     assert_same_rows(warehouse.summaries.impacts.read(), impact_table(warehouse.facts.read()))
 
 
-def folder_with(path, contents):
-    path.mkdir(exist_ok=True)
-    for name, content in contents.items():
-        (path / name).write_bytes(content.encode() if isinstance(content, str) else content)
-    return str(path)
-
-
 @pytest.mark.parametrize(
     ("corridor", "run_date"),
     [(MAIN_CORRIDOR, date(2020, 1, 1)), (Corridor("none", "Upstation", 0, 9), date(2024, 6, 3))],
@@ -235,6 +224,7 @@ def test_loading_workbooks_twice_leaves_the_same_tables(spark, awkward_dir, tmp_
 
 def test_invalid_json_payloads_are_quarantined(spark, tmp_path):
     payloads = [(1, '[{"Id": "O\'Neil", "7": "2.5"}]'), (2, "[]"), (3, '[{"Id": "a"}')]
+    payloads += [(4, '[{"Id":"a"}],[]] junk'), (5, '[{"Id":"a"}],[{"Id":"b"}]]')]
     target, invalid = Table(spark, f"{tmp_path}/rows"), Table(spark, f"{tmp_path}/invalid")
     batches = spark.createDataFrame(payloads, "batch_id long, payload string")
     imports.load_json_batches(batches, target, invalid)
@@ -247,51 +237,6 @@ def test_a_new_export_takes_the_place_of_the_old(spark, tmp_path):
     assert spark.read.text(exports.export_json(facts(spark, OLD), str(tmp_path))).count() == 1
 
 
-def test_the_database_keeps_facts_intact_and_summarises_all_of_them(spark, awkward_dir):
-    database = Database(f"jdbc:derby:memory:{uuid4().hex};create=true", connections=2)
-    dashboard, wide = exports.Dashboard(database), Dataset(spark, awkward_dir).wide_facts
-    widened = count_table(wide).selectExpr("*", "int(NULL) AS remark")
-    database.replace(widened, dashboard.count_table)
-    dashboard.publish(wide)
-    dashboard.publish(facts(spark, OLD))
-    everything = conform_schema(wide.union(facts(spark, OLD)))
-    assert_same_rows(dashboard.facts(spark), everything)
-    counts = database.read(spark, dashboard.count_table)
-    assert counts.columns == widened.columns
-    assert_same_rows(counts.drop("remark"), count_table(everything))
-
-
-def test_a_failed_database_write_changes_nothing(spark):
-    database = Database(f"jdbc:derby:memory:{uuid4().hex};create=true")
-    database.replace(spark.range(2), "numbers")
-    with_null = spark.range(0, 8, 1, 4).selectExpr("nullif(id, 7) AS id")
-    for write in (database.append, database.refresh):
-        with pytest.raises(Exception, match="cannot accept a NULL"):
-            write(with_null, "numbers")
-    assert_same_rows(database.read(spark, "numbers"), [(0,), (1,)])
-    assert database.read(spark, "sys.systables").where("tabletype = 'T'").count() == 1
-
-
-def test_rows_that_a_retried_task_wrote_twice_never_reach_the_table(spark, monkeypatch):
-    database = Database(f"jdbc:derby:memory:{uuid4().hex};create=true")
-    save, repeated = DataFrameWriter.save, []
-
-    def save_twice_once(writer, mode=None, **options):
-        save(writer, mode=mode, **options)
-        if mode == "overwrite" and not repeated:
-            repeated.append(save(writer, mode="append", **options))
-
-    monkeypatch.setattr(DataFrameWriter, "save", save_twice_once)
-    database.append(spark.range(2), "numbers")
-    assert repeated
-    assert_same_rows(database.read(spark, "numbers"), [(0,), (1,)])
-
-
-def test_connection_settings_are_not_printed():
-    # The password is made up for the test.
-    assert "made-up" not in repr(Database("jdbc:x;password=made-up", {"password": "made-up"}))
-
-
 def test_the_stored_query_refuses_other_measures(spark):
     with pytest.raises(ValueError, match="measure"):
         daily_matrix(facts(spark), ["counts' OR '1"])
