@@ -6,6 +6,8 @@ where ``convert_timezone`` resolves both zones again for every row. Differences
 subtraction, because ``timestamp_diff`` would read its arguments in the session's zone.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ WALL_CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+def utc_literal(instant: datetime) -> Column:
+    """An instant as a constant to compare a stored UTC column with, in a way that scans can use."""
+    return F.expr(f"TIMESTAMP_NTZ '{instant.astimezone(UTC).replace(tzinfo=None)}'")
+
+
 def epoch_seconds(time: Column) -> Column:
     """Whole seconds from 1970-01-01 00:00 to a time on the same clock."""
     return (time - F.expr(_EPOCH)).cast("long")

@@ -96,6 +96,6 @@ def append_and_update(wide: DataFrame, warehouse: Warehouse, load_id: str) -> li
 
 def compact_facts(facts: Table) -> DataFrame:
     """Leave one row per id; return the kept rows with the number of ``copies`` each replaced."""
-    kept = distinct_facts(facts.read())
+    kept = materialize(distinct_facts(facts.read()))
     facts.refresh(kept.drop("copies"))
     return kept

@@ -20,7 +20,11 @@ def hourly_series(facts: DataFrame, period: DateWindow) -> DataFrame:
     calendar = facts.sparkSession.range(len(period.days), numPartitions=1).select(
         F.date_add(F.lit(period.first_day), F.col("id").cast("int")).alias("date_et")
     )
-    matrix = calendar.join(daily_hour_impact(facts), "date_et", "left")
+    within = facts.where(
+        f"start_date_et BETWEEN TIMESTAMP_NTZ '{period.first_day} 00:00:00'"
+        f" AND TIMESTAMP_NTZ '{period.last_day} 23:59:59.999999'"
+    )
+    matrix = calendar.join(daily_hour_impact(within), "date_et", "left")
     return unpivot_hours(with_day_total(matrix, "day_impact"), "actual_impact").fillna(0.0)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tailback.analytics import requests
 from tailback.functions.roads import total
-from tailback.functions.times import epoch_seconds
+from tailback.functions.times import utc_literal
 from tailback.jobs import backfill, etl, maintenance
 from tailback.operators import scoring, summaries
 from tailback.plans import settings
@@ -132,12 +132,11 @@ def refresh_touched_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load older deliveries, then newer ones; return the summaries of the days the newer touch."""
     work = Workspace(spark, data_dir)
     warehouse = work.warehouse()
-    wide = scoring.process_occurrences(
-        work.data.occurrences, work.data.occurrence_labels, keep=["landed_at"]
-    )
-    is_new = epoch_seconds(F.col("landed_at")) >= settings.NEW_DELIVERIES_FROM.timestamp()
-    maintenance.append_and_update(wide.where(~is_new), warehouse, "older-deliveries")
-    days = maintenance.append_and_update(wide.where(is_new), warehouse, "newer-deliveries")
+    is_new = F.col("landed_at") >= utc_literal(settings.NEW_DELIVERIES_FROM)
+    for load_id, part in (("older-deliveries", ~is_new), ("newer-deliveries", is_new)):
+        raw = work.data.occurrences.where(part)
+        wide = scoring.process_occurrences(raw, work.data.occurrence_labels)
+        days = maintenance.append_and_update(wide, warehouse, load_id)
     return warehouse.summaries.read().where(is_among("date_et", days))
 
 

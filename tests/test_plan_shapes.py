@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tailback.operators.joins import lookup
 from tailback.operators.summaries import count_table, hour_summary, impact_table
-from tailback.plans import loading, reports, roads, steps
+from tailback.plans import audits, exchange, learning, loading, reports, roads, steps
 from tailback.sources.dataset import Dataset
 
 
@@ -20,6 +20,61 @@ def explain(capsys):
     return text
 
 
+@pytest.fixture
+def physical_plans(spark, sample_dir, explain, monkeypatch):
+    """The plans of everything that a run writes, and last that of its result."""
+    written, writer = [], type(spark.range(0)).write
+
+    def noting(rows):
+        written.append(rows)
+        return writer.fget(rows)
+
+    def of(plan):
+        result = plan(spark, sample_dir)
+        return [explain(rows, "formatted") for rows in (*written, result)]
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(noting))
+    return of
+
+
+@pytest.mark.parametrize("plan", [steps.read_occurrences, steps.read_labels, steps.read_wide_csv])
+def test_csv_records_never_pass_through_python(physical_plans, plan):
+    physical = "".join(physical_plans(plan))
+    assert "Scan csv" in physical and not re.search("Python|Arrow|Pandas", physical)
+
+
+@pytest.mark.parametrize("plan", [audits.duplicate_groups, reports.spillback_chains])
+def test_graphs_use_neither_python_nor_a_single_task(physical_plans, plan):
+    physical = "".join(physical_plans(plan))
+    assert not re.search("Python|Arrow|Pandas|Coalesce|SinglePartition", physical)
+
+
+@pytest.mark.parametrize(
+    ("plan", "exchanges"),
+    [
+        (exchange.replace_long_facts, [0, 0]),
+        (exchange.load_json_batches, [0, 0, 0, 0]),
+        (loading.compact_wide_facts, [1, 1, 0]),
+    ],
+)
+def test_no_shuffle_or_parse_is_wasted(physical_plans, plan, exchanges):
+    physical = physical_plans(plan)
+    assert [text.count(") Exchange") for text in physical] == exchanges
+    assert "".join(physical).count("from_json") <= 1
+
+
+@pytest.mark.parametrize(
+    ("plan", "column"),
+    [
+        (loading.refresh_touched_dates, "landed_at"),
+        (learning.forecast_hourly_impact, "start_date_et"),
+    ],
+)
+def test_bounds_on_stored_times_reach_the_scan(physical_plans, plan, column):
+    physical = "".join(physical_plans(plan))
+    assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\({column}", physical)
+
+
 @pytest.mark.parametrize("summarise", [count_table, impact_table, hour_summary])
 def test_a_summary_shuffles_once_and_reads_no_text(spark, sample_dir, explain, summarise):
     summary = summarise(Dataset(spark, sample_dir).wide_facts)
