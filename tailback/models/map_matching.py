@@ -1,8 +1,9 @@
 """Putting records that have coordinates but no segment id on the road map.
 
-The map has mileposts and no geometry. The main feed has both coordinates and segments, so its
-queue heads serve as landmarks that tie a place to a road and a milepost. A record takes the road
-and milepost of the nearest landmark, and its queue is laid back along that road from there.
+Landmarks tie a place to a road and a milepost. The best are the main feed's queue heads, which
+have both coordinates and segments; where no queue has stood yet, points along the segments' drawn
+lines serve. A record takes the road and milepost of the nearest landmark, and its queue is laid
+back along that road from there.
 Mileposts outlive segment ids, so a landmark helps in every map version.
 """
 
@@ -20,6 +21,7 @@ from tailback.storage.scratch import materialize
 SEARCH_MILES = 0.25
 
 _LANDMARK_SPACING_MILES = 0.02
+_DRAWN_SPACING_MILES = 0.1
 _HEAD = ("to_point_lat", "to_point_lon")
 _HEADING = "upper(left(trim(direction), 1)) AS heading"
 _FORWARD = f"if(station_direction = '{roadmap.UPSTATION}', 1, -1)"
@@ -39,14 +41,34 @@ def learn_landmarks(occurrences: DataFrame, segment_map: DataFrame) -> DataFrame
         .select(F.expr(_HEADING), geo.position(*_HEAD).alias("point"), *ROAD, head.alias("head"))
         .dropna()
     )
-    return (
-        readings.groupBy(*readings.columns)
-        .count()
-        .groupBy("heading", geo.cube("point", _LANDMARK_SPACING_MILES))
-        .agg(F.max(F.struct("count", *ROAD, "head", "point")).alias("best"))
-        .select("heading", "best.*")
-        .drop("count")
+    return _one_per_cube(readings).withColumn("drawn", F.lit(False))
+
+
+def draw_landmarks(geometry: DataFrame, segment_map: DataFrame) -> DataFrame:
+    """Like :func:`learn_landmarks`, from evenly spaced points on each segment's straight line.
+
+    A line much longer than its segment's mileposts allow is misdrawn and gives none.
+    """
+    ends = {end: (f"{end}_lat", f"{end}_lon") for end in ("beg", "end")}
+    lines = geometry.where(geo.usable_point(*ends["beg"]) & geo.usable_point(*ends["end"]))
+    between = ", ".join(f"beg.{a} + share * (end.{a} - beg.{a}) AS {a}" for a in geo.AXES)
+    readings = (
+        lines.distinct()
+        .withColumns({end: geo.position(*point) for end, point in ends.items()})
+        .withColumn("miles", geo.distance("beg", "end"))
+        .join(roadmap.measured_rows(segment_map).distinct(), ["xd_seg_id", "map_version"])
+        .where(F.col("station_direction").isin(roadmap.UPSTATION, roadmap.DOWNSTATION))
+        .where(f"miles <= (ends - begins) / {TICKS_PER_MILE} + {SEARCH_MILES}")
+        .withColumn("steps", F.floor(F.col("miles") / _DRAWN_SPACING_MILES) + 1)
+        .selectExpr("*", "explode(transform(sequence(1, steps), n -> (n - 0.5d) / steps)) AS share")
+        .selectExpr(
+            _HEADING,
+            f"struct({between}) AS point",
+            *ROAD,
+            "bigint(head + (1 - share) * (begins + ends - 2 * head)) AS head",
+        )
     )
+    return _one_per_cube(readings.dropna()).withColumn("drawn", F.lit(True))
 
 
 def place_records(
@@ -71,10 +93,10 @@ def place_records(
         .withColumn("landmark_miles", geo.distance("here", "point"))
         .where(F.col("landmark_miles") <= miles)
         .groupBy(*spot)
-        .agg(F.min(F.struct("landmark_miles", *ROAD, "head")).alias("best"))
+        .agg(F.min(F.struct("drawn", "landmark_miles", *ROAD, "head")).alias("best"))
         .select(*spot, "best.*")
     )
-    return lookup(records, nearest, spot, "left").drop("heading")
+    return lookup(records, nearest, spot, "left").drop("heading", "drawn")
 
 
 def match_queues(
@@ -129,3 +151,14 @@ def match_queues(
         "overlap_miles",
         "landmark_miles",
     )
+
+
+def _one_per_cube(readings: DataFrame) -> DataFrame:
+    return (
+        readings.groupBy(*readings.columns)
+        .count()
+        .groupBy("heading", geo.cube("point", _LANDMARK_SPACING_MILES))
+        .agg(F.max(F.struct("count", *ROAD, "head", "point")).alias("best"))
+        .select("heading", "best.*")
+        .drop("count")
+    )

@@ -84,10 +84,12 @@ def match_queues_to_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     archives = stored_files(data.landed_files, deliveries.ARCHIVE_SUFFIX)
     scan = deliveries.read_zipped_occurrences(archives, on_error="skip")
     records = read_and_report(scan, report, "record_no")
+    learnt = map_matching.learn_landmarks(data.occurrences, data.segment_map)
+    drawn = map_matching.draw_landmarks(data.segment_geometry, data.segment_map)
     return map_matching.match_queues(
         deliveries.with_source_name(records),
         ["source_name", "record_no", "id"],
-        map_matching.learn_landmarks(data.occurrences, data.segment_map),
+        learnt.unionByName(drawn),
         data.segment_map,
     )
 

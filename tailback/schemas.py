@@ -78,6 +78,15 @@ SEGMENT_MAP = _schema(
     start_date=DATE,
     end_date=DATE,
 )
+SEGMENT_GEOMETRY = _schema(
+    xd_seg_id=LONG,
+    map_version=DOUBLE,
+    direction=TEXT,
+    beg_lat=DOUBLE,
+    beg_lon=DOUBLE,
+    end_lat=DOUBLE,
+    end_lon=DOUBLE,
+)
 CORRIDORS = _schema(
     corridor_id=LONG,
     nlfid=TEXT,

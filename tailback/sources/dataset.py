@@ -12,6 +12,7 @@ TABLES: dict[str, StructType] = {
     "occurrence_labels": schemas.OCCURRENCE_LABELS,
     "wide_facts": schemas.WIDE,
     "segment_map": schemas.SEGMENT_MAP,
+    "segment_geometry": schemas.SEGMENT_GEOMETRY,
     "corridors": schemas.CORRIDORS,
     "report_requests": schemas.REPORT_REQUESTS,
     "landed_files": schemas.LANDED_FILES,

@@ -14,7 +14,7 @@ from tailback.analytics.corridors import CorridorTraffic
 from tailback.models import duplicates, duration, forecast, go_live, map_matching, rhythms
 from tailback.operators.revisions import latest_occurrences
 from tailback.plans import learning, reports, settings
-from tailback.schemas import CELLS, CORRIDORS
+from tailback.schemas import CELLS, CORRIDORS, SEGMENT_GEOMETRY
 from tailback.sources.dataset import Dataset
 from tailback.storage.scratch import materialize
 from tests import builders, plain
@@ -220,6 +220,19 @@ def test_a_queue_is_laid_back_from_its_head_and_no_record_is_lost(spark):
     )
 
 
+def test_a_road_without_earlier_queues_is_found_by_its_drawn_line(spark):
+    roads = builders.segment_map(spark, builders.segment(1), builders.segment(2, "32", "31"))
+    line = dict(map_version=24.1, direction="north", beg_lon=-84.35, end_lon=-84.35, end_lat=39.26)
+    lines = [line | dict(xd_seg_id=1, beg_lat=39.246), line | dict(xd_seg_id=2, beg_lat=45.0)]
+    drawn = map_matching.draw_landmarks(builders.frame(spark, lines, SEGMENT_GEOMETRY), roads)
+    records = builders.occurrences(spark, occurrence(), occurrence("misdrawn", to_point_lat=42.0))
+    matched = map_matching.match_queues(records, ["id"], drawn, roads)
+    assert_same_rows(
+        matched.select("id", "xd_seg_id", "is_head", "overlap_miles"),
+        [("a", 1, True, 0.95), ("a", 2, False, 1.0), ("misdrawn", None, None, None)],
+    )
+
+
 @pytest.mark.parametrize(
     "plan",
     [
