@@ -2,6 +2,11 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before kept and
 ``sf_dir`` the folder of input tables. All but the last return the columns of ``documents``.
+
+Odd input has the result that each stage's operator gives it. Further columns are left behind,
+texts of any length are taken whole, and no documents give no rows. A null or empty text goes in
+the first stage; run alone, later ones let it through. From the second stage on, a row without an
+id goes, and of rows that share an id the one with the greatest text stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +41,7 @@ def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Remove runs of lines that occurred before; a document with nothing left goes."""
     return (
         remove_repeated_lines(docs.select(DOCUMENT_COLUMNS))
-        .where("n_removed_lines < n_lines")
+        .where("n_removed_lines = 0 OR n_removed_lines < n_lines")
         .withColumn("n_chars", F.length("text").cast("bigint"))
         .select(DOCUMENT_COLUMNS)
     )
@@ -66,6 +71,7 @@ STAGES = [
 ]
 
 
+@frees_scratch
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all stages on ``documents``; each result is written as Parquet for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
