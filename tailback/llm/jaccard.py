@@ -2,7 +2,8 @@
 
 Two sets that are similar enough share a token in their prefixes under *every* order of the tokens
 (Rong et al., 2013). Candidates meet on the prefixes of the first order, must pass the prefixes of
-the others, and only then are their whole sets compared. Shingles are compared by 64-bit hashes.
+the others, and only then are their whole sets compared. Cheap bounds from sizes, positions and
+parity bits thin the candidates out on the way. Shingles are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.llm.rows import map_rows, one_row_per_id, text_bytes
-from tailback.llm.shingles import ShingleOrders, shingle_set
+from tailback.llm.shingles import ShingleOrders, parity_bits, shingle_set
 from tailback.operators.computed import with_computed
 from tailback.operators.graph import connected_components
 from tailback.operators.joins import lookup
@@ -60,19 +61,22 @@ class JaccardJoin:
     ) -> None:
         if words_per_shingle < 1 or orders < 2 or not 0 < similarity <= 1:
             raise ValueError("Need a word per shingle, two orders and a similarity in (0, 1]")
-        self._texts, self._words, self._order_count = text_bytes(documents), words_per_shingle, orders
+        self._texts = text_bytes(documents)
+        self._words, self._order_count = words_per_shingle, orders
         self._similarity = Fraction(similarity).limit_denominator(1_000_000)
         self._orders = ShingleOrders(self._texts, words_per_shingle, self._similarity)
 
         prefixes = materialize(self._first_prefixes())
+        self._parities = prefixes.select("doc_id", "size", "parity")
         firsts = prefixes.groupBy("digest").agg(F.min("doc_id").alias("first"))
         self.members = materialize(
-            lookup(prefixes.drop("prefix"), firsts, ["digest"]).selectExpr(
+            lookup(prefixes, firsts, ["digest"]).selectExpr(
                 "doc_id", "size AS n_shingles", "if(size > 0, first, doc_id) AS representative"
             )
         )
         representatives = self.members.where("doc_id = representative").select("doc_id")
-        self._postings = self._shared_postings(prefixes.join(representatives, "doc_id", "left_semi"))
+        distinct = prefixes.join(representatives, "doc_id", "left_semi")
+        self._postings = self._shared_postings(distinct)
 
     def links(self) -> DataFrame:
         """Every linked pair of representatives ``a`` < ``b``, with its ``jaccard``.
@@ -109,9 +113,10 @@ class JaccardJoin:
             for doc_id, content in rows:
                 shingles = shingle_set(content, words)
                 digest = xxhash.xxh3_128_digest(shingles.tobytes())
-                yield doc_id, len(shingles), digest, orders.prefix(shingles, 0)
+                prefix = orders.prefix(shingles, 0)
+                yield doc_id, len(shingles), digest, parity_bits(shingles), prefix
 
-        schema = "doc_id bigint, size bigint, digest binary, prefix array<bigint>"
+        schema = "doc_id long, size long, digest binary, parity array<long>, prefix array<long>"
         return map_rows(self._texts, describe, schema)
 
     def _shared_postings(self, prefixes: DataFrame) -> DataFrame:
@@ -162,32 +167,38 @@ class JaccardJoin:
     @frees_scratch
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The candidates ``a``, ``b`` that pass the other orders' filters and the exact test."""
-        pairs = materialize(pairs)
+        pairs = materialize(self._within_parity_bound(pairs))
         involved = pairs.selectExpr("explode(array(a, b)) AS doc_id").distinct()
         profiles = materialize(self._profiles(self._texts.join(involved, "doc_id", "left_semi")))
-
-        def with_both(rows: DataFrame, columns: list[str]) -> DataFrame:
-            for end in "ab":
-                side = profiles.select(
-                    F.col("doc_id").alias(end), F.struct(*columns).alias(f"of_{end}")
-                )
-                rows = rows.join(side.hint("merge"), end)
-            return rows
-
         prefixes = [name for name in profiles.columns if name.startswith("prefix")]
         in_all_orders = " AND ".join(f"arrays_overlap(of_a.{p}, of_b.{p})" for p in prefixes)
-        passed = with_both(pairs, prefixes).where(in_all_orders).select("a", "b")
+        passed = _with_both(pairs, profiles, prefixes).where(in_all_orders).select("a", "b")
         sizes = {
             "shared": F.expr("bigint(size(array_intersect(of_a.shingles, of_b.shingles)))"),
             "size_a": F.expr("bigint(size(of_a.shingles))"),
             "size_b": F.expr("bigint(size(of_b.shingles))"),
         }
         return (
-            with_computed(with_both(passed, ["shingles"]), sizes)
+            with_computed(_with_both(passed, profiles, ["shingles"]), sizes)
             .where(self._enough("shared", "size_a", "size_b"))
             .selectExpr("a", "b", "shared / (size_a + size_b - shared) AS jaccard")
         )
 
+    def _within_parity_bound(self, pairs: DataFrame) -> DataFrame:
+        """Chance meetings grow faster than the corpus, so they go before anything large moves."""
+        folding = {
+            "both": F.concat("of_a.parity", "of_b.parity"),
+            "width": F.least(F.size("of_a.parity"), F.size("of_b.parity")),
+        }
+        folded = "aggregate(sequence(i, size(both) - 1, width), 0L, (bits, j) -> bits ^ both[j])"
+        differing = f"aggregate(sequence(0, width - 1), 0L, (n, i) -> n + bit_count({folded}))"
+        overlap = f"(of_a.size + of_b.size - {differing}) div 2"
+        return (
+            with_computed(_with_both(pairs, self._parities, ["size", "parity"]), folding)
+            .where(self._enough(f"({overlap})", "of_a.size", "of_b.size"))
+            .select("a", "b")
+        )
+
     def _profiles(self, texts: DataFrame) -> DataFrame:
         """Whole sets take more room than the texts, so they are made for candidates only."""
         orders, words, further = self._orders, self._words, range(1, self._order_count)
@@ -207,6 +218,14 @@ class JaccardJoin:
         return f"{overlap} * {shared + total} >= ({size} + {other_size}) * {shared}"
 
 
+def _with_both(pairs: DataFrame, documents: DataFrame, columns: list[str]) -> DataFrame:
+    """Add some columns of each pair's documents as ``of_a`` and ``of_b``."""
+    for end in "ab":
+        side = documents.select(F.col("doc_id").alias(end), F.struct(*columns).alias(f"of_{end}"))
+        pairs = pairs.join(side.hint("merge"), end)
+    return pairs
+
+
 def _relabelled(rows: DataFrame, labels: DataFrame, column: str = "component") -> DataFrame:
     """Replace the nodes in a column by their components, where they have one."""
     joined = lookup(rows, labels.toDF(column, "label"), [column], "left")

@@ -7,6 +7,7 @@ from fractions import Fraction
 import numpy as np
 import xxhash
 import zstandard
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 
 from tailback.llm.rows import map_rows
@@ -15,6 +16,7 @@ _CELL_BITS = 22
 _STRIPES = 16
 _CLASS_BITS = 4
 _NOISE_WIDTHS = 4
+_PARITY_BITS_PER_SHINGLE = 3
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -25,7 +27,7 @@ def shingle_set(content: bytes, words_per_shingle: int) -> np.ndarray:
     one shingle, and a text without words has none.
     """
     words = content.lower().split()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    hashes = hash_array(np.fromiter(words, object, len(words)), categorize=False)
     width = min(words_per_shingle, len(words))
     shingles = hashes[: len(words) - width + 1].copy()
     for step in range(1, width):
@@ -35,6 +37,17 @@ def shingle_set(content: bytes, words_per_shingle: int) -> np.ndarray:
     return np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """A few bits per shingle, a power of two of them, of which each shingle flips one.
+
+    Folded to one length, two sets' bits differ in no more places than the sets do (the bitmap
+    filter of Sandes, Teodoro and Melo, 2020).
+    """
+    width = max(64, 1 << (_PARITY_BITS_PER_SHINGLE * len(shingles)).bit_length())
+    flips = np.bincount(shingles.view(np.int64) & (width - 1), minlength=width)
+    return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
+
+
 class ShingleOrders:
     """Several orders of all shingles: rare before common, and each shuffled in its own way.
 
