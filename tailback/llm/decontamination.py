@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailback.llm.rows import one_row_per_id
+from tailback.llm.rows import id_list, join_side, one_row_per_id
 from tailback.operators.computed import with_computed
-from tailback.storage.scratch import materialize_measured
+from tailback.storage.scratch import materialize
 
 # Words that stand for a number, besides digits.
 NUMBER_WORDS = """
@@ -33,8 +33,6 @@ UNITS = """
     percent degree degrees
 """.split()
 
-BROADCAST_BYTES = 32 * 1024 * 1024
-
 _TOKEN = r"[\p{L}\p{M}]++|\d++(?:[.,]\d++)*+"
 
 
@@ -81,7 +79,7 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()
 ) -> DataFrame:
     """The rows whose ``doc_id`` has no leaked passage, unchanged. Rows without an id go too."""
-    leaks = find_passages(documents, benchmark, evidence).where("leaked").select("doc_id")
+    leaks = id_list(find_passages(documents, benchmark, evidence).where("leaked"))
     return one_row_per_id(documents).join(leaks, "doc_id", "left_anti")
 
 
@@ -167,7 +165,7 @@ def _document_windows(documents: DataFrame, window: int) -> DataFrame:
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """One row per ``key``, hinted for broadcast if the counted rows of fixed size are few enough.
+    """One row per ``key``, with the values in its ``slots``.
 
     A copy in one case has no names, so items are also read with their names left in. A window that
     is mostly placeholders would match any list of numbers or names, and counts only as it stands.
@@ -189,8 +187,7 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
         .select("key", "entry.*")
     )
     row_bytes = F.octet_length(F.col("item_id").cast("string")) + 8 * (window + 10)
-    entries, measured = materialize_measured(entries, size=F.sum(row_bytes))
-    return entries.hint("broadcast" if (measured["size"] or 0) <= BROADCAST_BYTES else "merge")
+    return join_side(materialize(entries), row_bytes)
 
 
 def _in_passages(hits: DataFrame, window: int) -> DataFrame:

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.llm.rows import map_rows, one_row_per_id, text_bytes
+from tailback.llm.rows import id_list, map_rows, one_row_per_id, text_bytes
 from tailback.llm.shingles import ShingleOrders, parity_bits, shingle_set
 from tailback.operators.computed import with_computed
 from tailback.operators.graph import connected_components
@@ -38,8 +38,8 @@ def similarity_components(documents: DataFrame, **settings) -> DataFrame:
 def drop_near_copies(documents: DataFrame, **settings) -> DataFrame:
     """Of each component, the document with the smallest id, with all its columns."""
     components = similarity_components(documents, **settings)
-    kept = components.where("doc_id = component_id").select("doc_id")
-    return one_row_per_id(documents).join(kept, "doc_id", "left_semi")
+    copies = id_list(components.where("doc_id != component_id"))
+    return one_row_per_id(documents).join(copies, "doc_id", "left_anti")
 
 
 class JaccardJoin:
@@ -168,7 +168,7 @@ class JaccardJoin:
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The candidates ``a``, ``b`` that pass the other orders' filters and the exact test."""
         pairs = materialize(self._within_parity_bound(pairs))
-        involved = pairs.selectExpr("explode(array(a, b)) AS doc_id").distinct()
+        involved = id_list(pairs.selectExpr("explode(array(a, b)) AS doc_id"))
         profiles = materialize(self._profiles(self._texts.join(involved, "doc_id", "left_semi")))
         prefixes = [name for name in profiles.columns if name.startswith("prefix")]
         in_all_orders = " AND ".join(f"arrays_overlap(of_a.{p}, of_b.{p})" for p in prefixes)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.llm.rows import one_row_per_id
+from tailback.llm.rows import join_side, one_row_per_id
 from tailback.operators.joins import lookup
 from tailback.storage.scratch import frees_scratch, materialize
 
@@ -34,9 +34,10 @@ def remove_repeated_lines(documents: DataFrame, window: int = WINDOW_LINES) -> D
     if window < 1:
         raise ValueError("A window needs at least one line")
     documents = one_row_per_id(documents)
+    spans = join_side(_repeated_spans(documents, window), 32 * (1 + F.size("spans")))
     marked = (
         documents.select("doc_id", F.struct("*").alias("row"))
-        .join(_repeated_spans(documents, window), "doc_id", "left")
+        .join(spans, "doc_id", "left")
         .selectExpr("row", r"split(row.text, '\n') AS lines", "coalesce(spans, array()) AS spans")
     )
     results = {

@@ -1,13 +1,17 @@
-"""What the corpus operators share: one meaning of an id, and streaming rows through Python."""
+"""What the corpus operators share: the meaning of an id, checked broadcasts, rows in Python."""
 
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tailback.storage.scratch import materialize
+
+BROADCAST_BYTES = 32 * 1024 * 1024
+
 _ROWS_UNPACKED_AT_ONCE = 256
 _BATCH_BYTES = 4 * 1024 * 1024
 _BYTES_PER_VALUE = 48
@@ -35,6 +39,21 @@ def text_bytes(documents: DataFrame) -> DataFrame:
     )
 
 
+def join_side(stored: DataFrame, row_bytes: Column) -> DataFrame:
+    """Have a join broadcast stored rows if they are measured to be small, and else shuffle them.
+
+    Spark would go by the size of their compressed files, which errs in both directions.
+    """
+    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    return stored.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
+
+
+def id_list(rows: DataFrame) -> DataFrame:
+    """Each ``doc_id`` once, as a :func:`join_side`."""
+    row_bytes = F.octet_length(F.col("doc_id").cast("string")) + 16
+    return join_side(materialize(rows.select("doc_id").distinct()), row_bytes)
+
+
 def map_rows(
     rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:

@@ -3,8 +3,9 @@ import re
 
 import pytest
 
-from tailback.llm import decontamination, plans
+from tailback.llm import plans
 from tailback.llm.decontamination import drop_contaminated, find_passages, flag_contamination
+from tailback.llm.rows import BROADCAST_BYTES
 from tests.llm.corpora import frame, prose, sample, with_odd_rows
 
 ITEMS = "item_id bigint, text string"
@@ -33,9 +34,9 @@ def test_changed_values_are_caught_only_if_the_slots_agree(spark):
     assert [(row.start, row.leaked) for row in worksheet] == [(0, True), (31, True)]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, decontamination.BROADCAST_BYTES])
+@pytest.mark.parametrize("broadcast_bytes", [0, BROADCAST_BYTES])
 def test_disguised_copies_are_flagged_and_clean_texts_are_not(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr("tailback.llm.rows.BROADCAST_BYTES", broadcast_bytes)
     draw = random.Random(1)
     leaks = [
         ORIGINAL.upper(),
