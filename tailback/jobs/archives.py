@@ -20,6 +20,7 @@ from tailback.sources.files import list_files, spread
 from tailback.sources.wide_csv import list_wide_csv, read_wide_csv, write_wide_csv
 from tailback.storage.filesystem import Folder
 from tailback.storage.ledger import Batch, Ledger
+from tailback.storage.scratch import scratch_scope
 from tailback.storage.table import Table
 from tailback.storage.warehouse import Warehouse
 
@@ -86,6 +87,7 @@ def run_archive_etl(
     warehouse.rebuild_summaries()
 
 
+@scratch_scope()
 def _stage(batch: Batch, labels: DataFrame, staging: Staging) -> None:
     scan = deliveries.read_zipped_occurrences(spread(batch.files), on_error="skip")
     scan = CsvScan(mark_flagged(scan.lines, labels), scan.columns).materialized()
@@ -111,6 +113,7 @@ def _gathered(records: DataFrame) -> DataFrame:
     return deliveries.with_source_name(records.repartition(slots, "file_name", part))
 
 
+@scratch_scope()
 def _load(batch: Batch, facts: Table, ledger: Ledger) -> str:
     scan = read_wide_csv(batch.files).materialized()
     rejected = scan.lines.where("problem IS NOT NULL OR malformed").select("file_name").distinct()

@@ -22,8 +22,15 @@ from tailback.storage.filesystem import literal
 from tailback.storage.scratch import materialize
 
 # With a fixed line separator, a CRLF within quotes is left as it is, and line ends may be mixed.
-_DIALECT = {"multiLine": True, "escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": "raw"}
-_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_DIALECT = {
+    "multiLine": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "maxColumns": 1_000_000,
+    "columnNameOfCorruptRecord": "raw",
+}
+_WITHIN_QUOTES = '(?:[^"]++|"")*+'
+_FIELD = f',("{_WITHIN_QUOTES}"?|[^,]*+)'
 
 
 @dataclass(frozen=True)
@@ -123,8 +130,9 @@ def _split(files: DataFrame, member: str | None, usual_width: int) -> tuple[Data
         return rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
 
     # Spark hands over a record of another width as the text that it was.
-    written = f"regexp_extract_all({without_return('raw')} || ',', r'{_FIELD}', 1)"
-    unquoted = """if(x LIKE '"%"', replace(substr(x, 2, length(x) - 2), '""', '"'), x)"""
+    written = f"regexp_extract_all(',' || {without_return('raw')}, '{_FIELD}', 1)"
+    inside = f"""regexp_extract(x, '"({_WITHIN_QUOTES})')"""
+    unquoted = f"""if(startswith(x, '"'), replace({inside}, '""', '"'), x)"""
     usual = f"array({', '.join([*names[:-1], without_return(names[-1])])})"
     records = materialize(
         texts.withColumn("path", percent_decoded(F.col("_metadata.file_path")))

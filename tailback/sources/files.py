@@ -27,8 +27,8 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp_ltz, length long, con
 _FILES_PER_TASK = 256
 _BUFFER_BYTES = 1024 * 1024
 
-# The paths that Spark's readers pass over in silence or cannot open.
-_SHUNNED = r"/(?:[._][^/]*|[^/]*:[^/]*|[^/]*\._COPYING_)\z"
+# Other paths may be passed over in silence, taken for compressed or refused by Spark's readers.
+_PLAIN_CSV_PATH = r"/[^._/:][^/:]*\.csv\z"
 
 # Marks a name that had to be percent-encoded to be a visible file inside its folder.
 _ENCODED = "%%"
@@ -109,7 +109,7 @@ def restore_files(table: DataFrame, folder: str) -> str:
 def plain_paths(files: DataFrame, member: str | None = None) -> pa.Table:
     """Per ``file_name``, a ``path`` at which Spark's readers find it, or else a ``problem``.
 
-    An archive's ``member``, stored content and files with shunned names are copied to scratch
+    An archive's ``member``, stored content and files with unusual names are copied to scratch
     space by the executors. Like any listing that Spark scans, the result is held by the caller.
     """
     scratch = scratch_folder(files.sparkSession, "files")
@@ -122,7 +122,8 @@ def plain_paths(files: DataFrame, member: str | None = None) -> pa.Table:
             yield pa.record_batch({"file_name": batch[0], "path": paths, "problem": problems})
 
     sources = as_sources(files)
-    in_place = F.lit(member is None) & F.col("content").isNull() & ~F.col("path").rlike(_SHUNNED)
+    is_plain = F.col("path").rlike(_PLAIN_CSV_PATH).eqNullSafe(True)
+    in_place = is_plain & F.lit(member is None)
     schema = "file_name string, path string, problem string"
     copied = sources.where(~in_place).mapInArrow(copy_all, schema)
     return copied.union(sources.where(in_place).selectExpr("file_name", "path", "NULL")).toArrow()

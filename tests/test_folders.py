@@ -36,12 +36,12 @@ def statuses(table):
     ids=["archives", "extracts", "labels"],
 )
 def test_empty_files_are_reported_and_odd_names_read(spark, tmp_path, read, content, problem):
-    names = ["_hidden", ".hidden", "a:b", "copy._COPYING_", "x[1]*{a,b}\\ %41+é"]
-    folder = folder_with(tmp_path / "in[1]", {"empty": b"", **dict.fromkeys(names, content)})
+    names = ["_hidden.csv", ".hidden.csv", "a:b.csv", "plain.gz", "x[1]*{a,b}\\ %41+é.csv"]
+    folder = folder_with(tmp_path / "in[1]", {"empty.csv": b"", **dict.fromkeys(names, content)})
     report = imports.ScanReport(spark, f"{tmp_path}/report")
     rows = imports.read_and_report(read(list_files(spark, folder)), report)
     assert_same_rows(rows.select("file_name", "id"), [(name, "a") for name in names])
-    assert_same_rows(statuses(report.files), [("empty", problem), *zip(names, ["ok"] * 5)])
+    assert_same_rows(statuses(report.files), [("empty.csv", problem), *zip(names, ["ok"] * 5)])
 
 
 def test_an_empty_staged_file_and_an_empty_workbook_are_reported(spark, tmp_path):

@@ -62,6 +62,12 @@ def test_quotes_line_ends_and_blank_lines_read_like_the_standard_library(spark,
     assert_same_rows(scan.rows("record_no"), expected)
 
 
+def test_a_record_of_very_many_fields_and_an_unclosed_quote_spoil_nothing_else(spark):
+    contents = {"wide": f"Id,label\na,No{',' * 30_000}\nb,Yes", "cut": 'label,Id\nNo,"c,d'}
+    rows = deliveries.read_labels(builders.files(spark, contents), ["id", "label"]).rows()
+    assert_same_rows(rows, [("wide", "a", "No"), ("wide", "b", "Yes"), ("cut", "c,d", "No")])
+
+
 def test_a_damaged_archive_has_the_same_status_at_any_size(spark, tmp_path):
     # The compressed stream of the member is spoilt on purpose.
     member = {deliveries.OCCURRENCE_MEMBER: builders.record_csv(occurrence())}
