@@ -3,10 +3,13 @@ import random
 from collections import defaultdict
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from tailback.llm import plans
 from tailback.llm.jaccard import JaccardJoin, similarity_components
+from tailback.llm.rows import text_bytes
+from tailback.llm.shingles import ShingleOrders, shingle_set
 from tests.compare import assert_same_rows
 from tests.llm.corpora import by_id, frame, sample, with_odd_rows, words
 from tests.test_operators import groups_by_search
@@ -89,3 +92,16 @@ def test_the_sample_corpus(spark, sample_dir):
     sets = shingle_sets(sample(sample_dir, "documents", "doc_id", "text"))
     expected = components_of(sets, links_of_all_overlapping_pairs(sets))
     assert_same_rows(plans.near_copy_components(spark, sample_dir), expected)
+
+
+def test_each_further_order_rejects_more_and_never_a_similar_pair(spark):
+    draw, orders = random.Random(4), ShingleOrders(text_bytes(frame(spark, [])), 1, Fraction(4, 5))
+
+    def passes(shared):
+        text = words(draw, 200 - shared)
+        a, b = (shingle_set(" ".join(part).encode(), 1) for part in (text[:100], text[-100:]))
+        return [np.isin(orders.prefix(a, n), orders.prefix(b, n)).any() for n in range(3)]
+
+    assert np.all([passes(shared=89) for _ in range(200)])
+    one, two, three = np.cumprod([passes(shared=3) for _ in range(200)], axis=1).sum(axis=0)
+    assert one > 1.5 * two > 2.25 * three
