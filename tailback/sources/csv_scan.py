@@ -22,11 +22,12 @@ from tailback.storage.filesystem import literal
 from tailback.storage.scratch import materialize
 
 # With a fixed line separator, a CRLF within quotes is left as it is, and line ends may be mixed.
+# The parser sets room aside for ``maxColumns`` fields in every file; a wider record fails the scan.
 _DIALECT = {
     "multiLine": True,
     "escape": '"',
     "lineSep": "\n",
-    "maxColumns": 1_000_000,
+    "maxColumns": 50_000,
     "columnNameOfCorruptRecord": "raw",
 }
 _WITHIN_QUOTES = '(?:[^"]++|"")*+'
