@@ -65,18 +65,12 @@ class SuffixArrays:
         windows = np.diff(first, append=len(seeds))
         first, windows = first[seeds[first] >= 0], windows[seeds[first] >= 0]
         position, part = seeds[first], bounds.searchsorted(first, side="right") - 1
-        lead = position - first
-
-        padded = np.frombuffer(bytes(self.reach) + text + bytes(self.window), np.uint8)
-        around = sliding_window_view(padded, self.reach + self.window)[position]
-        around *= self._covered(lead, windows)
 
         entries = np.zeros(len(first), self.entry)
-        entries["before"], entries["suffix"] = np.hsplit(around, [self.reach])
-        entries["lead"], entries["windows"] = lead, windows
+        entries["lead"], entries["windows"] = position - first, windows
         entries["document"] = (np.array(doc_ids, np.int64).view(np.uint64) ^ _SIGN)[part]
         entries["position"] = position - bounds[part] + np.array(offsets)[part]
-        return entries
+        return self._with_text(entries, self._padded(text), position)
 
     def merge(self, arrays: Iterable[np.ndarray]) -> np.ndarray:
         """All entries in suffix order; sorted arrays are merged in linear time."""
@@ -85,16 +79,19 @@ class SuffixArrays:
 
     def take(self, array: np.ndarray, which: np.ndarray) -> np.ndarray:
         """``array[which]``, moving whole entries rather than field after field."""
-        return self._flat(array)[which].view(self.entry)
-
-    def sharing_seeds(self, level: np.ndarray, batch: np.ndarray) -> np.ndarray:
-        """Scan two sorted arrays side by side for the level's entries with a seed of the batch."""
-        stored, asked = self._seeds(level), self._seeds(batch)
-        both = np.concatenate([asked[_changes(asked)], stored])
+        places = np.flatnonzero(which) if which.dtype == bool else which
+        return self._flat(array).take(places).view(self.entry)
+
+    def sharing_seeds(self, level: bytes, batch: np.ndarray) -> np.ndarray:
+        """Scan a packed level beside a batch; unpack only the entries with a seed of the batch."""
+        numbers, text, places = self._opened(level)
+        stored = _strings(sliding_window_view(text[self.reach :], self.seed)[places])
+        asked = self._seeds(batch)
+        both = np.concatenate([asked, stored])
         order = both.argsort(kind="stable")
-        from_batch = order < len(both) - len(stored)
-        matched = from_batch[_group_starts(both[order])]
-        return self.take(level, matched[~from_batch])
+        from_batch = order < len(asked)
+        matched = from_batch[_group_starts(both.take(order))][~from_batch]
+        return self._entries(numbers[matched], text, places[matched])
 
     def settle(self, array: np.ndarray, crowd: int) -> tuple[np.ndarray, np.ndarray]:
         """Split a sorted array into its open entries and marks, and the rest.
@@ -136,36 +133,58 @@ class SuffixArrays:
         for around, (lead, windows) in zip(self._around(array), extents):
             yield around[self.reach - lead :][: windows + self.window - 1].tobytes()
 
-    def shards(self, array: np.ndarray, count: int) -> np.ndarray:
-        """Open entries are dealt by seed; the others need no partner and are dealt by place."""
+    def deal(self, array: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each shard's entries, still sorted: open ones go by seed, and the others by place."""
         digest = np.zeros(len(array), np.uint64)
         for start in self._word_starts():
             word = self._bytes(array)[:, start : start + 8].copy().view("<u8")[:, 0]
             digest = (digest ^ word) * _ODD
         place = (array["document"] * _ODD + array["position"] // 4096) * _ODD
-        return (np.where(array["state"] == OPEN, digest, place) >> 32) % count
+        dealt = (np.where(array["state"] == OPEN, digest, place) >> 32) % shards
+        order = dealt.astype(np.min_scalar_type(shards)).argsort(kind="stable")
+        starts = np.flatnonzero(_changes(dealt[order]))
+        return zip(dealt[order[starts]].tolist(), np.split(self.take(array, order), starts[1:]))
 
     def pack(self, array: np.ndarray) -> bytes:
-        """The entries compressed: their numbers byte plane by plane, then their unpadded text."""
-        numbers = self._bytes(array)[:, self._text_bytes :].T.tobytes()
+        """The entries compressed: their numbers byte plane by plane, then their text end to end."""
+        numbers = self._bytes(array)[:, self._text_bytes :].copy().T.copy().tobytes()
         text = self._around(array)[self._covered(array["lead"], array["windows"])].tobytes()
         return len(array).to_bytes(4) + zstandard.compress(numbers + text, 2)
 
     def unpack(self, packed: bytes) -> np.ndarray:
         """The inverse of :meth:`pack`."""
-        array = np.empty(int.from_bytes(packed[:4]), self.entry)
-        content = np.frombuffer(zstandard.decompress(memoryview(packed)[4:]), np.uint8)
-        numbers = self._bytes(array)[:, self._text_bytes :]
-        numbers[:] = content[: numbers.size].reshape(numbers.T.shape).T
-        around = np.zeros((len(array), self._text_bytes), np.uint8)
-        around[self._covered(array["lead"], array["windows"])] = content[numbers.size :]
-        array["before"], array["suffix"] = np.hsplit(around, [self.reach])
-        return array
+        return self._entries(*self._opened(packed))
+
+    def _opened(self, packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of each entry's numbers, the padded text, and each seed's place in it."""
+        count, planes = int.from_bytes(packed[:4]), self.entry.itemsize - self._text_bytes
+        content = memoryview(zstandard.decompress(memoryview(packed)[4:]))
+        numbers = np.frombuffer(content[: planes * count], np.uint8).reshape(planes, count)
+        lead, windows = numbers[:2]
+        rest = self._from_seed_on(lead, windows)
+        return numbers.T, self._padded(content[numbers.size :]), np.cumsum(lead + rest) - rest
+
+    def _entries(self, numbers: np.ndarray, padded: np.ndarray, places: np.ndarray) -> np.ndarray:
+        entries = np.empty(len(numbers), self.entry)
+        self._bytes(entries)[:, self._text_bytes :] = numbers
+        return self._with_text(entries, padded, places)
+
+    def _with_text(self, entries: np.ndarray, padded: np.ndarray, places: np.ndarray) -> np.ndarray:
+        around = sliding_window_view(padded, self._text_bytes)[places]
+        around *= self._covered(entries["lead"], entries["windows"]).view(np.uint8)
+        entries["before"], entries["suffix"] = np.hsplit(around, [self.reach])
+        return entries
+
+    def _padded(self, text: bytes | memoryview) -> np.ndarray:
+        return np.frombuffer(b"".join([bytes(self.reach), text, bytes(self.window)]), np.uint8)
+
+    def _from_seed_on(self, lead: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """How many bytes of its suffix each entry has; a mark has its seed alone."""
+        return np.where(windows > 0, windows.astype(np.intp) - lead + self.window - 1, self.seed)
 
     def _covered(self, lead: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """Which of the bytes around each entry's seed lie in its windows; a mark has its seed."""
-        end = np.where(windows > 0, windows.astype(np.intp) - lead + self.window - 1, self.seed)
-        starting, ended = self.reach - lead, self.reach + end
+        """Which of the bytes around each entry's seed it has."""
+        starting, ended = self.reach - lead, self.reach + self._from_seed_on(lead, windows)
         return self._from_column.take(starting, axis=0) ^ self._from_column.take(ended, axis=0)
 
     def _seed_of_each_window(self, text: bytes) -> np.ndarray:

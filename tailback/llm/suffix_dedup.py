@@ -21,8 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tailback.llm.rows import in_chunks, map_rows, text_bytes
 from tailback.llm.suffix_array import CROWDED, OPEN, REPEATED, Spans, SuffixArrays
 from tailback.operators.joins import lookup
-from tailback.session import short_lived_shuffles, task_slots
-from tailback.storage.filesystem import Folder, NewFolder
+from tailback.session import short_lived_shuffles
+from tailback.storage.filesystem import Folder, NewFolder, literal
 from tailback.storage.scratch import frees_scratch, scratch_folder
 from tailback.storage.task_files import TaskFiles
 
@@ -120,16 +120,19 @@ class SuffixIndex:
         if self._state["last_id"] is not None and first_id <= self._state["last_id"]:
             raise ValueError(f"The index already holds ids up to {self._state['last_id']}")
 
+        levels, carried, size = list(self._state["levels"]), set(), 1
+        while levels and levels[-1][1] == size:
+            carried.add(levels.pop()[0])
+            size *= 2
         level, findings = self._new_level(), f"findings-{uuid4().hex}"
         with short_lived_shuffles(self._spark):
-            self._scan(texts, first_id, level).write.parquet(self._folder.child(findings))
-        levels = [*self._state["levels"], (level, 1)]
-        # The carries of a binary counter, done in one pass.
-        carried, size = [levels.pop()[0]], 1
-        while levels and levels[-1][1] == size:
-            carried, size = [levels.pop()[0], *carried], 2 * size
-        levels.append((self._merge(carried) if size > 1 else level, size))
-        self._commit(last_id=last_id, levels=levels, findings=[*self._state["findings"], findings])
+            scanned = self._scan(self._sorted_runs(texts), first_id, carried, level)
+            scanned.write.parquet(self._folder.child(findings))
+        self._commit(
+            last_id=last_id,
+            levels=[*levels, (level, size)],
+            findings=[*self._state["findings"], findings],
+        )
 
     def repeats(self, from_batch: int = 0) -> DataFrame:
         """The spans ``removed`` from each ``doc_id`` that has any, from this batch on."""
@@ -150,61 +153,55 @@ class SuffixIndex:
             .applyInArrow(_merge_spans, f"doc_id bigint, removed {_SPANS}")
         )
 
-    def _scan(self, texts: DataFrame, first_id: int, level: str) -> DataFrame:
-        """Write the batch's level; return repeated spans, and crowded ones with their bytes."""
-        arrays, shards, folder = self._arrays, self._state["shards"], self._folder.path
-        earlier, crowd = [name for name, _ in self._state["levels"]], self._state["crowd"]
+    def _sorted_runs(self, texts: DataFrame) -> DataFrame:
+        """The batch's suffixes in sorted runs by ``shard``; each shard also gets a null run."""
+        arrays, shards, crowd = self._arrays, self._state["shards"], self._state["crowd"]
 
         def sort_runs(rows: Iterator[tuple]) -> Iterator[tuple]:
             parts = in_chunks(_parts(rows, arrays.window), lambda p: len(p[2]), _SAMPLED_AT_ONCE)
             for samples in in_chunks(map(arrays.sample, parts), len, _ENTRIES_SORTED_AT_ONCE):
                 for entries in arrays.settle(arrays.merge(samples), crowd):
-                    dealt = arrays.shards(entries, shards)
-                    order = dealt.argsort(kind="stable")
-                    numbers, starts = np.unique(dealt[order], return_index=True)
-                    for shard, run in zip(numbers.tolist(), np.split(order, starts[1:])):
-                        yield shard, arrays.pack(arrays.take(entries, run))
+                    yield from ((n, run.tobytes()) for n, run in arrays.deal(entries, shards))
+
+        every_shard = self._spark.range(shards, numPartitions=1).selectExpr("int(id)", "NULL")
+        return map_rows(texts, sort_runs, "shard int, run binary").union(every_shard)
+
+    def _scan(self, runs: DataFrame, first_id: int, carried: set[str], level: str) -> DataFrame:
+        """Find repeated spans, and crowded ones with their bytes, against all levels.
+
+        The same tasks merge the batch with the ``carried`` levels and write that as ``level``.
+        """
+        arrays, folder, crowd = self._arrays, self._folder.path, self._state["crowd"] * _LEEWAY
+        earlier = [name for name, _ in self._state["levels"]]
 
         def scan_shard(key: tuple, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard, files, batch = key[0].as_py(), TaskFiles(), arrays.merge([])
-            runs = (arrays.unpack(run.as_py()) for some in rows for run in some["run"])
-            for some in in_chunks(runs, len, _ENTRIES_SORTED_AT_ONCE):
+            buffers = (run.as_buffer() for some in rows for run in some["run"] if run.is_valid)
+            arrivals = (np.frombuffer(buffer, arrays.entry) for buffer in buffers)
+            for some in in_chunks(arrivals, len, _ENTRIES_SORTED_AT_ONCE):
                 still_open = [run for run in some if run["state"][0] == OPEN]
                 closed = [run for run in some if run["state"][0] != OPEN]
-                batch, settled = arrays.settle(arrays.merge([batch, *still_open]), crowd * _LEEWAY)
+                batch, settled = arrays.settle(arrays.merge([batch, *still_open]), crowd)
                 yield from _settled_findings(arrays, arrays.merge([settled, *closed]))
 
-            levels = _read_shard(arrays, files, folder, earlier, shard)
-            partners = [arrays.sharing_seeds(stored, batch) for stored in levels]
-            remaining, settled = arrays.settle(arrays.merge([*partners, batch]), crowd * _LEEWAY)
-            is_new = (arrays.spans(remaining)[0] >= first_id) | (remaining["windows"] == 0)
-            files.write(f"{folder}/{level}/{shard}", arrays.pack(arrays.take(remaining, is_new)))
+            stored = {name: files.read(f"{folder}/{name}/{shard}") for name in earlier}
+            partners = [arrays.sharing_seeds(packed, batch) for packed in stored.values()]
+            remaining, settled = arrays.settle(arrays.merge([*partners, batch]), crowd)
             yield from _settled_findings(arrays, settled)
             yield from map(_decided_findings, arrays.repeated_windows(remaining))
 
+            is_new = (arrays.spans(remaining)[0] >= first_id) | (remaining["windows"] == 0)
+            older = [arrays.unpack(stored[name]) for name in carried]
+            merged = arrays.merge([*older, arrays.take(remaining, is_new)])
+            files.write(f"{folder}/{level}/{shard}", arrays.pack(merged))
+
         return (
-            map_rows(texts, sort_runs, "shard int, run binary")
-            .groupBy("shard")
+            runs.groupBy("shard")
             .applyInArrow(scan_shard, from_arrow_schema(_FINDINGS))
             .withColumn("own", F.col("doc_id") >= first_id)
             .where("own OR undecided IS NOT NULL")
         )
 
-    def _merge(self, levels: list[str]) -> str:
-        arrays, shards, folder = self._arrays, self._state["shards"], self._folder.path
-        target = self._new_level()
-
-        def merge_shards(rows: Iterator[tuple]) -> Iterator[tuple]:
-            files = TaskFiles()
-            for (shard,) in rows:
-                merged = arrays.merge(_read_shard(arrays, files, folder, levels, shard))
-                files.write(f"{folder}/{target}/{shard}", arrays.pack(merged))
-                yield (shard,)
-
-        numbers = self._spark.range(shards, numPartitions=min(shards, task_slots(self._spark)))
-        map_rows(numbers, merge_shards, "shard bigint").write.save(format="noop", mode="append")
-        return target
-
     def _new_level(self) -> str:
         level = NewFolder(self._spark, self._folder.path, "level")
         self._written[level.name] = level
@@ -220,7 +217,8 @@ class SuffixIndex:
 
     def _findings(self, names: list[str]) -> DataFrame:
         schema = from_arrow_schema(_FINDINGS).add("own", "boolean")
-        return self._spark.read.schema(schema).parquet(*map(self._folder.child, names))
+        paths = [literal(self._folder.child(name)) for name in names]
+        return self._spark.read.schema(schema).parquet(*paths)
 
     def _windows(self, findings: DataFrame) -> DataFrame:
         size = self._arrays.window
@@ -257,15 +255,6 @@ def _parts(rows: Iterator[tuple], window: int) -> Iterator[tuple[int, int, bytes
             yield doc_id, start, content[start : start + _SAMPLED_AT_ONCE + window - 1]
 
 
-def _read_shard(
-    arrays: SuffixArrays, files: TaskFiles, folder: str, levels: list[str], shard: int
-) -> Iterator[np.ndarray]:
-    """One shard of each level; a small batch may have had nothing for it."""
-    for level in levels:
-        if files.exists(path := f"{folder}/{level}/{shard}"):
-            yield arrays.unpack(files.read(path))
-
-
 def _settled_findings(arrays: SuffixArrays, settled: np.ndarray) -> Iterator[pa.RecordBatch]:
     repeated, crowded = (arrays.take(settled, settled["state"] == s) for s in (REPEATED, CROWDED))
     yield _decided_findings(arrays.spans(repeated))
