@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from fractions import Fraction
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailback.llm.rows import id_list, map_rows, one_row_per_id, text_bytes
@@ -149,9 +149,15 @@ class JaccardJoin:
         )
 
     def _pairs_across(self, postings: DataFrame) -> DataFrame:
-        """Candidates of different components; rows ``in_largest`` never even meet each other."""
+        """Candidates of different components; rows ``in_largest`` never even meet each other.
+
+        Two documents that share one of the tokens just ``before`` have met there already.
+        """
+        in_order = Window.partitionBy("doc_id").orderBy("place")
+        before = F.array(*[F.lag("token", steps).over(in_order) for steps in (1, 2)])
+        postings = materialize(postings.withColumn("before", F.array_compact(before)))
         smaller = postings.where("early").selectExpr(
-            "token", "in_largest AS side", "struct(doc_id, size, rest, component) AS other"
+            "token", "in_largest AS side", "struct(doc_id, size, rest, component, before) AS other"
         )
         sides = "explode(if(in_largest, array(false), array(false, true))) AS side"
         return (
@@ -160,6 +166,7 @@ class JaccardJoin:
             .where("component != other.component")
             .where("other.size < size OR other.size = size AND other.doc_id < doc_id")
             .where(self._enough("least(rest, other.rest)", "size", "other.size"))
+            .where("NOT arrays_overlap(before, other.before)")
             .selectExpr("least(doc_id, other.doc_id) AS a", "greatest(doc_id, other.doc_id) AS b")
             .distinct()
         )
@@ -242,4 +249,4 @@ def _in_mixed_buckets(postings: DataFrame) -> DataFrame:
         .where("n > 1")
     )
     marked = lookup(postings, mixed, ["token"]).selectExpr("*", "component = largest AS in_largest")
-    return materialize(marked.drop("largest", "n"))
+    return marked.drop("largest", "n")
