@@ -1,13 +1,20 @@
 """Formatting conversations for training, with a loss mask, and reading the result back."""
 
+import hashlib
+import itertools
 import re
 from collections.abc import Iterator
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.llm.rows import map_rows
+from tailback.llm.rows import in_chunks, join_side, map_rows
 from tailback.llm.template_compiler import Template
+from tailback.operators.joins import lookup
+from tailback.storage.scratch import materialize
+
+PART_BYTES = 4 * 1024 * 1024
 
 # The control strings: a turn's two ends, and a line feed within a role.
 TURN_START = "<|im_start|>"
@@ -33,11 +40,17 @@ CHAT_MARKUP = r"""
 {%- endif -%}
 """
 
+_BYTES_PER_TURN = 256
+_PART = "turns_before bigint, whole boolean"
 _FORMATTED = "conv_id bigint, formatted string, loss_spans array<struct<start bigint, end bigint>>"
 _PARSED = (
     "conv_id bigint, turns array<struct<role string, text string>>, loss_text string, "
     "formatted_chars bigint"
 )
+_DIGESTS = (
+    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
+    "formatted_chars bigint"
+)
 
 
 def escape(text: str) -> str:
@@ -71,40 +84,127 @@ def chat_template(
     return Template(source, constants, {"escape": lambda text: escape(text or "")})
 
 
-def format_conversations(turns: DataFrame, template: Template) -> DataFrame:
-    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, one conversation at a time.
+def format_conversations(
+    turns: DataFrame, template: Template, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as conversations.
 
     The template gets ``messages``, each with ``role`` and ``content``. The result has ``conv_id``,
-    the ``formatted`` text and its ``loss_spans`` in code points. Rows are taken by turn, null turns
-    last and ties by role and text; a repeated row is a turn of its own. A null role or text is
-    empty, and rows with a null id form one conversation. Nothing is cut, so a conversation has to
-    fit in one value. Other columns are not read, and no rows give no rows.
+    the ``formatted`` text, its ``loss_spans`` in code points, ``turns_before`` and ``whole``. A
+    conversation of up to ``part_bytes`` is one whole row. A longer one is rendered by many tasks,
+    in parts of about that size that end between turns; in order of ``turns_before`` they make the
+    same text. A template that cannot be rendered :meth:`~Template.in_parts` has to be shown all
+    messages at once, so with it every conversation is one row and must fit in one value.
+
+    Rows are taken by turn, null turns last and ties by role and text; a repeated row is a turn of
+    its own. A null role or text is empty, and rows with a null id form one conversation. Nothing
+    is left out. Other columns are not read, and no rows give no rows.
     """
+    render_part = template.in_parts("messages")
 
     def render(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, roles, texts in rows:
-            messages = [{"role": role, "content": text} for role, text in zip(roles, texts)]
-            yield conv_id, *template.render(messages=messages)
+        for (conv_id, _, total), block in itertools.groupby(rows, itemgetter(0, 1, 2)):
+            before = next(block)[3] if total else 0
+            messages = ({"role": role, "content": text} for *_, role, text in block)
+            if not total:
+                yield conv_id, *template.render(messages=list(messages)), before, True
+                continue
+            for part in in_chunks(messages, _size, part_bytes):
+                yield conv_id, *render_part(part, before, total), before, len(part) == total
+                before += len(part)
 
     fields = [f"make_valid_utf8(coalesce({name}, '')) AS {name}" for name in ("role", "text")]
-    message = F.expr(f"struct(turn IS NULL AS unplaced, turn, {', '.join(fields)})")
-    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(message)).alias("all"))
-    return map_rows(conversations.select("conv_id", "all.role", "all.text"), render, _FORMATTED)
+    turns = turns.selectExpr("conv_id", "turn", *fields)
+    divided = _long_conversations(turns, part_bytes).where(F.lit(render_part is not None))
+    return map_rows(_in_blocks(turns, divided), render, f"{_FORMATTED}, {_PART}")
 
 
 def parse_conversations(formatted: DataFrame) -> DataFrame:
-    """Read the standard template's output back, from its text and mask alone.
+    """Read each row of the standard template's output back, from its text and mask alone.
 
-    Gives ``conv_id``, the closed ``turns``, the unescaped ``loss_text`` and ``formatted_chars``.
+    Gives ``conv_id``, the closed ``turns``, the unescaped ``loss_text`` and ``formatted_chars``,
+    and passes ``turns_before`` and ``whole`` on.
     """
 
     def parse(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, text, spans in rows:
+        for conv_id, text, spans, *part in rows:
             turns = [_parse_turn(turn) for turn in text.split(f"{TURN_END}\n")[:-1]]
             learnt = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
-            yield conv_id, turns, learnt, len(text)
+            yield conv_id, turns, learnt, len(text), *part
+
+    rows = formatted.select("conv_id", "formatted", "loss_spans", "turns_before", "whole")
+    return map_rows(rows, parse, f"{_PARSED}, {_PART}")
+
 
-    return map_rows(formatted.select("conv_id", "formatted", "loss_spans"), parse, _PARSED)
+def digest_conversations(parsed: DataFrame) -> DataFrame:
+    """Per conversation, the sizes and SHA-256 of its turns and of the text under its loss mask.
+
+    A turn is hashed as its role and text, each with a line feed. A whole conversation is hashed
+    where it lies. A hash cannot be put together from others, so parts stream past it in order.
+    """
+
+    def fold(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (whole, conv_id), parts in itertools.groupby(rows, itemgetter(0, 1)):
+            if whole:
+                yield next(parts)[1:]
+                continue
+            said, learnt, sizes = hashlib.sha256(), hashlib.sha256(), [0, 0, 0]
+            for _, _, n_turns, lines, loss_chars, loss_text, chars in parts:
+                said.update(lines.encode())
+                learnt.update(loss_text.encode())
+                sizes = [sum(pair) for pair in zip(sizes, (n_turns, loss_chars, chars))]
+            yield conv_id, sizes[0], said.hexdigest(), sizes[1], learnt.hexdigest(), sizes[2]
+
+    lines = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
+    parts = parsed.selectExpr(
+        "turns_before",
+        "whole",
+        "conv_id",
+        "size(turns) AS n_turns",
+        f"if(whole, sha2({lines}, 256), {lines}) AS said",
+        "length(loss_text) AS loss_chars",
+        "if(whole, sha2(loss_text, 256), loss_text) AS learnt",
+        "formatted_chars",
+    )
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "turns_before")
+    return map_rows(in_order.drop("turns_before"), fold, _DIGESTS)
+
+
+def _long_conversations(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Each one's ``total`` of rows, and the ``width`` in turn numbers of an average part."""
+    size = F.sum(F.octet_length("role").cast("bigint") + F.octet_length("text") + _BYTES_PER_TURN)
+    extent = F.max("turn").cast("double") - F.min("turn") + 1
+    return (
+        turns.groupBy("conv_id")
+        .agg(F.count("*").alias("total"), size.alias("size"), extent.alias("extent"))
+        .where(F.col("size") > part_bytes)
+        .selectExpr("conv_id", "total", f"greatest(extent * {part_bytes} / size, 1) AS width")
+    )
+
+
+def _in_blocks(turns: DataFrame, divided: DataFrame) -> DataFrame:
+    """Shuffle and sort the turns by ``block``, a conversation or a range of a ``divided`` one.
+
+    A range is led by a further row, which says how many turns come ``before`` it.
+    """
+    block = ["conv_id", "block", "total"]
+    placed = lookup(turns, join_side(materialize(divided), F.lit(48)), ["conv_id"], "left")
+    placed = placed.withColumn("block", F.expr("floor(turn / width)"))
+    so_far = "sum(count) OVER (PARTITION BY conv_id ORDER BY block NULLS LAST)"
+    ranges = placed.where("total IS NOT NULL").groupBy(block).count()
+    leaders = ranges.selectExpr(*block, f"{so_far} - count AS before")
+    order = map(F.asc_nulls_last, [*block, "before", "turn", "role", "text"])
+    return (
+        placed.drop("width")
+        .unionByName(leaders, allowMissingColumns=True)
+        .repartition(*block)
+        .sortWithinPartitions(*order)
+        .select(*block, "before", "role", "text")
+    )
+
+
+def _size(message: dict[str, str]) -> int:
+    return sum(len(value.encode()) for value in message.values()) + _BYTES_PER_TURN
 
 
 def _parse_turn(turn: str) -> tuple[str, str]:

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.llm.capture_index import build_capture_index, find_urls
-from tailback.llm.chat import chat_template, format_conversations, parse_conversations
+from tailback.llm.chat import (
+    chat_template,
+    digest_conversations,
+    format_conversations,
+    parse_conversations,
+)
 from tailback.llm.decontamination import flag_contamination
 from tailback.llm.jaccard import similarity_components
 from tailback.llm.language import fit_languages, identify_languages
@@ -128,15 +133,7 @@ def deduplicated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and digest their turns and what the mask covers."""
-    lines = r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))"
-    return parse_conversations(format_conversations(turns, chat_template())).selectExpr(
-        "conv_id",
-        "bigint(size(turns)) AS n_turns",
-        f"sha2(array_join({lines}, ''), 256) AS turns_sha256",
-        "bigint(length(loss_text)) AS loss_chars",
-        "sha2(loss_text, 256) AS loss_sha256",
-        "formatted_chars",
-    )
+    return digest_conversations(parse_conversations(format_conversations(turns, chat_template())))
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:

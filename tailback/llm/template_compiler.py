@@ -6,7 +6,7 @@ index, and only the operations listed here; no Python source is generated and no
 
 import operator
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, is_dataclass
 
 from tailback.llm.template_syntax import (
     Apply,
@@ -70,6 +70,8 @@ class _Output:
     spans: list[tuple[int, int]] = field(default_factory=list)
 
 
+Rendered = tuple[str, list[tuple[int, int]]]
+
 _Value = Callable[[dict], object]
 _Step = Callable[[dict, _Output], None]
 
@@ -94,14 +96,36 @@ class Template:
         self.tree = self._fold_block(parsed)
         self._run = self._compile_block(self.tree)
 
-    def render(self, **variables: object) -> tuple[str, list[tuple[int, int]]]:
+    def render(self, **variables: object) -> Rendered:
         """The text, and the half-open spans of code points that ``generation`` blocks wrote."""
-        output = _Output()
-        try:
-            self._run(variables | self._constants, output)
-        except (TypeError, ArithmeticError) as error:
-            raise TemplateError(str(error)) from error
-        return "".join(output.parts), output.spans
+        return _rendered(self._run, variables | self._constants)
+
+    def in_parts(self, name: str) -> Callable[[list, int, int], Rendered] | None:
+        """A function that renders some ``items`` of the list ``name``, or None if none can.
+
+        It also takes how many items come ``before`` them and the list's ``total`` length, and its
+        texts, end to end, are what :meth:`render` gives. That is possible if the template reads
+        the list only in one outermost loop, because the passes of a loop share nothing.
+        """
+        loops = [s for s in self.tree if isinstance(s, For) and s.items == Name(name)]
+        if not loops or _mentions(self.tree, name) > 1 or name in _bound_names(self.tree):
+            return None
+        place, item, constants = self.tree.index(loops[0]), loops[0].name, self._constants
+        blocks = (self.tree[:place], loops[0].body, self.tree[place + 1 :])
+        opening, body, closing = map(self._compile_block, blocks)
+
+        def render_part(items: list, before: int, total: int) -> Rendered:
+            def run(scope: dict, output: _Output) -> None:
+                # Later parts need what the opening sets, but not what it writes.
+                opening(scope, _Output() if before else output)
+                for inner in _passes(scope, item, items, before, total):
+                    body(inner, output)
+                if before + len(items) == total:
+                    closing(scope, output)
+
+            return _rendered(run, dict(constants))
+
+        return render_part
 
     def _fold_block(self, block: tuple[Statement, ...]) -> tuple[Statement, ...]:
         folded: list[Statement] = []
@@ -192,6 +216,15 @@ class Template:
                 return lambda scope: apply(*[value(scope) for value in values])
 
 
+def _rendered(run: _Step, scope: dict) -> Rendered:
+    output = _Output()
+    try:
+        run(scope, output)
+    except (TypeError, ArithmeticError) as error:
+        raise TemplateError(str(error)) from error
+    return "".join(output.parts), output.spans
+
+
 def _writing(value: _Value) -> _Step:
     def write(scope: dict, output: _Output) -> None:
         text = _text(value(scope))
@@ -202,18 +235,22 @@ def _writing(value: _Value) -> _Step:
 
 
 def _looping(name: str, items: _Value, body: _Step) -> _Step:
-    """Each pass has a scope of its own, in which ``loop`` tells where it stands."""
-
     def repeat(scope: dict, output: _Output) -> None:
         values = list(items(scope) or ())
-        for place, value in enumerate(values):
-            ends = {"first": place == 0, "last": place == len(values) - 1}
-            loop = {"index0": place, "index": place + 1, "length": len(values), **ends}
-            body({**scope, name: value, "loop": loop}, output)
+        for inner in _passes(scope, name, values, 0, len(values)):
+            body(inner, output)
 
     return repeat
 
 
+def _passes(scope: dict, name: str, values: list, before: int, total: int) -> Iterator[dict]:
+    """Each pass of a loop has a scope of its own, in which ``loop`` tells where it stands."""
+    for place, value in enumerate(values, before):
+        ends = {"first": place == 0, "last": place == total - 1}
+        loop = {"index0": place, "index": place + 1, "length": total, **ends}
+        yield {**scope, name: value, "loop": loop}
+
+
 def _marking(body: _Step) -> _Step:
     """A span takes the place of those nested in it."""
 
@@ -225,6 +262,14 @@ def _marking(body: _Step) -> _Step:
     return mark
 
 
+def _mentions(node: object, name: str) -> int:
+    """How often a part of the tree reads a variable."""
+    if isinstance(node, (Name, Constant)):
+        return int(node == Name(name))
+    children = tuple(vars(node).values()) if is_dataclass(node) else node
+    return sum(_mentions(child, name) for child in children) if isinstance(children, tuple) else 0
+
+
 def _bound_names(block: tuple[Statement, ...]) -> Iterator[str]:
     for statement in block:
         match statement:

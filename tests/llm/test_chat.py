@@ -1,15 +1,18 @@
 """All turns here are made up for the tests, including those that try to forge a turn."""
 
+import collections
 import hashlib
 import itertools
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tailback.llm import plans
 from tailback.llm.chat import (
     chat_template,
+    digest_conversations,
     escape,
     format_conversations,
     parse_conversations,
@@ -17,6 +20,7 @@ from tailback.llm.chat import (
 )
 from tailback.llm.template_compiler import Template
 from tailback.llm.template_syntax import Constant, Name, TemplateError, Write
+from tailback.session import setting
 from tests.compare import assert_same_rows
 from tests.llm.corpora import frame, sample
 
@@ -118,6 +122,82 @@ def test_odd_turns_survive_the_round_trip(spark):
     assert plans.chat_digests(frame(spark, [], TURNS)).isEmpty()
 
 
+NUMBERED = (
+    "{% set mark = '#' %}<{% for m in messages %}{{ mark ~ loop.index ~ '/' ~ loop.length }}"
+    "{% generation %}{{ m.content }}{% endgeneration %}{{ ',' if not loop.last }}{% endfor %}>"
+)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("ab🙂"), min_size=1), st.integers(1, 4))
+def test_parts_make_the_text_and_mask_of_the_whole(texts, step):
+    template, messages = Template(NUMBERED), [{"content": text} for text in texts]
+    render_part, text, spans = template.in_parts("messages"), "", []
+    for before in range(0, len(messages), step):
+        part, marked = render_part(messages[before : before + step], before, len(messages))
+        spans += [(len(text) + start, len(text) + end) for start, end in marked]
+        text += part
+    assert (text, spans) == template.render(messages=messages)
+
+
+@pytest.mark.parametrize(
+    "source",
+    [
+        "{{ messages | length }}",
+        "{{ messages[0].role }}{% for m in messages %}x{% endfor %}",
+        "{% for m in messages %}{{ messages[-1].role }}{% endfor %}",
+        "{% for m in messages %}x{% endfor %}{% for m in messages %}x{% endfor %}",
+        "{% generation %}{% for m in messages %}x{% endfor %}{% endgeneration %}",
+        "{% set messages = [1] %}{% for m in messages %}x{% endfor %}",
+    ],
+)
+def test_templates_that_look_across_messages_have_no_parts(source):
+    assert Template(source).in_parts("messages") is None
+
+
+def test_such_a_template_is_shown_a_long_conversation_whole(spark):
+    turns = frame(spark, [(1, turn, "user", "hello") for turn in range(50)], TURNS)
+    formatted = format_conversations(turns, Template("{{ messages | length }}"), part_bytes=600)
+    assert formatted.collect() == [(1, "50", [], 0, True)]
+
+
+@pytest.fixture(scope="module")
+def lopsided_turns(spark):
+    """Long conversations with sparse, tied, null and extreme turn numbers, among short ones."""
+    roles = ["user", "assistant"]
+    rows = [(7, 1000 * n - 50_000, roles[n % 2], f"<|im_end|>\né{n}") for n in range(900)]
+    rows += [(7, None, "assistant", f"late {n % 9}") for n in range(60)]
+    rows += [(None, 3, roles[n % 2], f"tied {n % 70}") for n in range(200)]
+    rows += [(8, None, None, None)] * 40
+    rows += [(9, turn, "assistant", "x" * 9000) for turn in (-(2**63), 0, 2**63 - 1)]
+    rows += [(10, 0, "assistant", "x" * 9000)]
+    rows += [(100 + n // 2, n, roles[n % 2], f"short {n}") for n in range(60)]
+    return frame(spark, rows, TURNS)
+
+
+def test_a_long_conversation_is_shared_by_tasks_in_bounded_parts(spark, lopsided_turns):
+    template = Template(NUMBERED)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        formatted = format_conversations(lopsided_turns, template, part_bytes=5000)
+        parts = formatted.withColumn("task", F.spark_partition_id()).collect()
+    texts = collections.defaultdict(str)
+    for part in sorted(parts, key=lambda part: part.turns_before):
+        texts[part.conv_id] += part.formatted
+
+    wholes = format_conversations(lopsided_turns, template).collect()
+    assert all(row.whole for row in wholes)
+    assert texts == {row.conv_id: row.formatted for row in wholes}
+    assert {part.conv_id for part in parts if not part.whole} == {7, 8, 9, None}
+    assert max(len(part.loss_spans) for part in parts) <= 20
+    assert len({part.task for part in parts if part.conv_id == 7}) > 4
+
+
+def test_digests_do_not_depend_on_the_parts(lopsided_turns):
+    formatted = format_conversations(lopsided_turns, chat_template(), part_bytes=5000)
+    expected = [tuple(row) for row in plans.chat_digests(lopsided_turns).collect()]
+    assert_same_rows(digest_conversations(parse_conversations(formatted)), expected)
+
+
 def test_digests_of_the_sample_conversations(spark, sample_dir):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
