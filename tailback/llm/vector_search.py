@@ -4,6 +4,9 @@ After Weber, Schek and Blott (1998). Each block of vectors has a file of exact v
 approximation, a few bits per component that name its cell. A search scans the cells for bounds on
 every score, then reads exact vectors, most promising first, until the k-th result is certain. With
 the negated score as the distance, a score's upper bound is the distance's lower bound.
+
+A task takes some queries through a stripe of many blocks and carries their results from block to
+block, so that the cells of later blocks rule out nearly every row.
 """
 
 import math
@@ -12,24 +15,26 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tailback.llm.rows import one_row_per_id
 from tailback.session import task_slots
-from tailback.storage.filesystem import Folder
+from tailback.storage.filesystem import Folder, literal
 from tailback.storage.task_files import TaskFiles
 
 CELL_BITS = 6
 VALUES_PER_BLOCK = 1 << 20
 
 _MOST_ROWS_PER_BLOCK = 16_384
+_MOST_BLOCKS_PER_STRIPE = 256
+_TILES_PER_SLOT = 4
 _QUERIES_PER_TILE = 512
 _QUERIES_PER_SCAN = 32
 _ROWS_PER_PAGE = 64
 _ROUNDING = 1e-9
 _LONG = np.iinfo(np.int64)
-_APPROXIMATION = "block int, dimensions int, bits int, ids binary, marks binary, cells binary"
+_BLOCK = "block bigint, rows bigint, dimensions bigint, bits bigint"
 _MATCH = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
@@ -59,20 +64,16 @@ def build_vector_index(
     dimensions = longest or 1
     block_rows = min(max(values_per_block // dimensions, 1), _MOST_ROWS_PER_BLOCK)
 
-    def approximate(key: tuple, block: pa.Table) -> pa.Table:
-        number, block = key[0].as_py(), block.sort_by("vec_id")
-        exact = _matrix(block["vector"], dimensions)
-        TaskFiles().write(f"{target}/vectors/{number}", exact.astype("<i8").tobytes())
-        marks, cells = _quantised(exact, bits)
-        ids = block["vec_id"].to_numpy().astype("<i8").tobytes()
-        numbers = {"block": number, "dimensions": dimensions, "bits": bits}
-        return pa.table(
-            {name: pa.array([value], pa.int32()) for name, value in numbers.items()}
-            | {"ids": [ids], "marks": [marks], "cells": [cells]}
-        )
+    def store(key: tuple, block: pa.Table) -> pa.Table:
+        number, block, files = key[0].as_py(), block.sort_by("vec_id"), TaskFiles()
+        ids, exact = block["vec_id"].to_numpy(), _matrix(block["vector"], dimensions)
+        files.write(f"{target}/vectors/{number}", exact.astype("<i8").tobytes())
+        files.write(f"{target}/approximations/{number}", _approximation(ids, exact, bits))
+        entry = {"block": number, "rows": len(ids), "dimensions": dimensions, "bits": bits}
+        return pa.Table.from_pylist([entry])
 
     blocks = vectors.withColumn("block", _dealt(math.ceil(count / block_rows))).groupBy("block")
-    blocks.applyInArrow(approximate, _APPROXIMATION).write.parquet(f"{target}/approximations")
+    blocks.applyInArrow(store, _BLOCK).write.parquet(f"{target}/blocks")
 
 
 def search_vector_index(
@@ -82,44 +83,43 @@ def search_vector_index(
 
     Queries have the form of indexed rows, and odd ones are treated alike. Ties go to the smaller
     ``vec_id``; with fewer than ``k`` candidates all are returned, and with none no rows. A score
-    beyond the range of a long counts as the nearest long. Each task meets one block of queries
-    with one block's approximation, so neither side is broadcast and no exact vector is shuffled.
+    beyond the range of a long counts as the nearest long. Tasks read the index where it lies, so
+    nothing is broadcast, and only queries and their ``k`` results per stripe are shuffled.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = queries.sparkSession
     source = Folder(spark, folder).path
-    approximations = spark.read.schema(_APPROXIMATION).parquet(f"{source}/approximations")
+    blocks = spark.read.schema(_BLOCK).parquet(literal(f"{source}/blocks"))
     queries = _usable(queries)
-    groups = math.ceil(queries.count() / _QUERIES_PER_TILE)
-    blocks = (approximations.agg(F.max("block")).first()[0] or 0) + 1
+    groups, count = max(math.ceil(queries.count() / _QUERIES_PER_TILE), 1), max(blocks.count(), 1)
+    to_fill_slots = min(_TILES_PER_SLOT * task_slots(spark) / groups, count)
+    stripes = math.ceil(max(to_fill_slots, count / _MOST_BLOCKS_PER_STRIPE))
 
-    def search_tile(asked: pa.Table, approximation: pa.Table) -> pa.Table:
-        if not len(asked) or not len(approximation):
+    def search_tile(asked: pa.Table, stripe: pa.Table) -> pa.Table:
+        if not len(asked) or not len(stripe):
             return _MATCH.empty_table()
-        (stored,) = approximation.to_pylist()
-        cells = _Cells.unpack(stored)
-        matrix = _matrix(asked["vector"], stored["dimensions"])
-        matches = []
-        with TaskFiles().open(f"{source}/vectors/{stored['block']}") as stream:
-            exact = _VectorFile(stream, *cells.low.shape)
-            query_ids = asked["vec_id"].to_numpy()
-            for query_id, query, bounds in zip(query_ids, matrix, cells.scan(matrix)):
-                rows = _in_bound_order(*bounds, k + exclude_own_id)
-                if exclude_own_id:
-                    rows = rows[cells.ids[rows] != query_id]
-                rows, scores = _refine(exact, query, rows, bounds[1], k)
-                matches.append([np.full(len(rows), query_id), cells.ids[rows], scores])
+        stored, query_ids = stripe["blocks"][0].as_py(), asked["vec_id"].to_pylist()
+        searches = [
+            _Search(query, k, query_id if exclude_own_id else None)
+            for query_id, query in zip(query_ids, _matrix(asked["vector"], stored[0]["dimensions"]))
+        ]
+        for block in stored:
+            _search_block(searches, source, **block)
+        matches = [(np.full(len(s.ids), q), s.ids, s.scores) for q, s in zip(query_ids, searches)]
         return pa.table([np.concatenate(column) for column in zip(*matches)], schema=_MATCH)
 
-    def tiles(rows: DataFrame, other: str, count: int):
-        copied = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(max(count - 1, 0)))))
-        return copied.repartition(task_slots(spark), "group", "block").groupBy("group", "block")
+    def tiles(rows: DataFrame, other: str, count: int) -> GroupedData:
+        copied = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        return copied.repartition(task_slots(spark), "group", "stripe").groupBy("group", "stripe")
 
+    striped = blocks.groupBy(F.expr(f"int(block % {stripes}) AS stripe")).agg(
+        F.collect_list(F.struct(*blocks.columns)).alias("blocks")
+    )
     best_first = "PARTITION BY query_id ORDER BY score DESC, vec_id"
     return (
-        tiles(queries.withColumn("group", _dealt(groups)), "block", blocks)
-        .cogroup(tiles(approximations, "group", groups))
+        tiles(queries.withColumn("group", _dealt(groups)), "stripe", stripes)
+        .cogroup(tiles(striped, "group", groups))
         .applyInArrow(search_tile, "query_id bigint, vec_id bigint, score bigint")
         .selectExpr("query_id", f"row_number() OVER ({best_first}) AS rank", "vec_id", "score")
         .where(F.col("rank") <= k)
@@ -135,12 +135,12 @@ class _Cells:
     high: np.ndarray
 
     @classmethod
-    def unpack(cls, stored: dict) -> "_Cells":
-        ids, dimensions = np.frombuffer(stored["ids"], "<i8"), stored["dimensions"]
-        planes = np.frombuffer(stored["cells"], np.uint8).reshape(stored["bits"], -1)
-        digits = np.unpackbits(planes, axis=1, count=len(ids) * dimensions)
+    def unpack(cls, stored: bytes, rows: int, dimensions: int, bits: int) -> "_Cells":
+        numbers = np.frombuffer(stored, "<i8", rows + (2 << bits) * dimensions)
+        ids, marks = numbers[:rows], numbers[rows:].reshape(2, -1, dimensions).astype(float)
+        planes = np.frombuffer(stored, np.uint8, offset=numbers.nbytes).reshape(bits, -1)
+        digits = np.unpackbits(planes, axis=1, count=rows * dimensions)
         cells = sum(plane << bit for bit, plane in enumerate(digits)).reshape(-1, dimensions)
-        marks = np.frombuffer(stored["marks"], "<i8").reshape(2, -1, dimensions).astype(float)
         return cls(ids, *(np.take_along_axis(side, cells, axis=0) for side in marks))
 
     def scan(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -174,27 +174,52 @@ class _VectorFile:
         return self._values[rows]
 
 
-def _in_bound_order(least: np.ndarray, most: np.ndarray, k: int) -> np.ndarray:
-    """The rows that ``k`` others do not surely beat, by falling bound and then by id."""
-    assured = np.partition(least, -k)[-k] if len(least) > k else -math.inf
-    rows = np.flatnonzero(most >= assured)
-    return rows[np.argsort(-most[rows], kind="stable")]
-
-
-def _refine(
-    exact: _VectorFile, query: np.ndarray, candidates: np.ndarray, most: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Read candidates ``k`` at a time until the next one's bound cannot displace the k-th score."""
-    rows, scores = candidates[:0], np.empty(0, np.int64)
-    for start in range(0, len(candidates), k):
-        unread = candidates[start : start + k]
-        if start and (int(scores[-1]), -rows[-1]) > (float(most[unread[0]]), -unread[0]):
-            break
-        rows = np.concatenate([rows, unread])
-        scores = np.concatenate([scores, _inner_products(exact.rows(unread), query)])
-        best = np.lexsort([rows, ~scores])[:k]
-        rows, scores = rows[best], scores[best]
-    return rows, scores
+class _Search:
+    """One query and its best ``ids`` and ``scores`` so far, in order of rank."""
+
+    def __init__(self, query: np.ndarray, k: int, excluded_id: int | None) -> None:
+        self.query, self._k, self._excluded_id = query, k, excluded_id
+        self.ids = self.scores = np.empty(0, np.int64)
+
+    def refine(
+        self, exact: _VectorFile, ids: np.ndarray, least: np.ndarray, most: np.ndarray
+    ) -> None:
+        """Read candidates ``k`` at a time until the next one's bound cannot displace the k-th."""
+        candidates, k = self._in_bound_order(ids, least, most), self._k
+        for start in range(0, len(candidates), k):
+            unread = candidates[start : start + k]
+            if self._to_beat() > (float(most[unread[0]]), -int(ids[unread[0]])):
+                return
+            found = np.concatenate([self.ids, ids[unread]])
+            scores = np.concatenate([self.scores, _inner_products(exact.rows(unread), self.query)])
+            best = np.lexsort([found, ~scores])[:k]
+            self.ids, self.scores = found[best], scores[best]
+
+    def _in_bound_order(self, ids: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """The rows that ``k`` others do not surely beat, by falling bound and then by id."""
+        rows = np.flatnonzero(most >= float(self._to_beat()[0]))
+        if self._excluded_id is not None:
+            rows = rows[ids[rows] != self._excluded_id]
+        if len(rows) > self._k:
+            rows = rows[most[rows] >= np.partition(least[rows], -self._k)[-self._k]]
+        return rows[np.argsort(-most[rows], kind="stable")]
+
+    def _to_beat(self) -> tuple[float, int]:
+        """The k-th result's score and negated id."""
+        if len(self.ids) < self._k:
+            return -math.inf, 0
+        return int(self.scores[-1]), -int(self.ids[-1])
+
+
+def _search_block(
+    searches: list[_Search], folder: str, block: int, rows: int, dimensions: int, bits: int
+) -> None:
+    files = TaskFiles()
+    cells = _Cells.unpack(files.read(f"{folder}/approximations/{block}"), rows, dimensions, bits)
+    with files.open(f"{folder}/vectors/{block}") as stream:
+        exact = _VectorFile(stream, rows, dimensions)
+        for search, bounds in zip(searches, cells.scan(np.stack([s.query for s in searches]))):
+            search.refine(exact, cells.ids, *bounds)
 
 
 def _inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -204,14 +229,15 @@ def _inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return unbounded.clip(_LONG.min, _LONG.max).astype(np.int64)
 
 
-def _quantised(exact: np.ndarray, bits: int) -> tuple[bytes, bytes]:
-    """Cut each dimension into equally filled cells: their ends, and each value's cell by bit."""
+def _approximation(ids: np.ndarray, exact: np.ndarray, bits: int) -> bytes:
+    """The ids, the ends of each dimension's equally filled cells, and each value's cell by bit."""
     ordered = np.sort(exact, axis=0)
     edges = np.linspace(0, len(exact), (1 << bits) + 1).astype(int)
     low, high = ordered[edges[:-1]], ordered[np.maximum(edges[1:] - 1, edges[:-1])]
     cells = np.stack([marks.searchsorted(values) for marks, values in zip(high.T, exact.T)], axis=1)
     planes = [np.packbits(cells >> bit & 1) for bit in range(bits)]
-    return np.stack([low, high]).astype("<i8").tobytes(), np.stack(planes).tobytes()
+    numbers = np.concatenate([ids, low, high], axis=None)
+    return numbers.astype("<i8").tobytes() + np.stack(planes).tobytes()
 
 
 def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:

@@ -45,22 +45,50 @@ def test_coarse_or_fine_cells_give_the_exact_result(spark, tmp_path, bits, k, ex
     assert_same_rows(found, by_scoring_all(queries, vectors, k, exclude_own_id))
 
 
+def test_results_and_ties_carry_over_the_many_blocks_of_a_stripe(spark, tmp_path):
+    draw, folder = random.Random(4), f"{tmp_path}/index[1]"
+    vectors = {n: [draw.randint(-2, 2) for _ in range(3)] for n in range(-500, 1500)}
+    vectors |= {n: [2, 2, 2] for n in range(1500, 2500)}
+    rows = frame(spark, vectors.items(), VECTORS)
+    build_vector_index(rows, folder, bits=2, values_per_block=30)
+    found = search_vector_index(rows.where("vec_id % 100 = 0"), folder, 12, exclude_own_id=True)
+    queries = {n: vector for n, vector in vectors.items() if n % 100 == 0}
+    assert_same_rows(found, by_scoring_all(queries, vectors, 12, True))
+
+
+def scanned(vectors, first_id, query):
+    """A block's ids, the query's bounds in it, and a file of its vectors that counts reads."""
+    stored = vector_search._approximation(first_id + np.arange(len(vectors)), vectors, 6)
+    cells = vector_search._Cells.unpack(stored, *vectors.shape, 6)
+    exact = Mock(rows=Mock(side_effect=lambda rows: vectors[rows]))
+    return exact, cells.ids, *next(cells.scan(query[None]))
+
+
 def test_few_exact_vectors_are_read():
     vectors = np.random.default_rng(1).integers(-1000, 1000, (5000, 16))
-    marks, cells = vector_search._quantised(vectors, 6)
-    stored = {"ids": np.arange(5000).tobytes(), "dimensions": 16, "bits": 6}
-    approximation = vector_search._Cells.unpack(stored | {"marks": marks, "cells": cells})
-    least, most = next(approximation.scan(vectors[:1]))
+    exact, ids, least, most = scanned(vectors, 0, vectors[0])
     scores = vectors @ vectors[0]
     assert (least <= scores).all() and (scores <= most).all()
 
-    exact = Mock(rows=Mock(side_effect=lambda rows: vectors[rows]))
-    candidates = vector_search._in_bound_order(least, most, 10)
-    rows, _ = vector_search._refine(exact, vectors[0], candidates, most, 10)
-    assert rows.tolist() == np.argsort(-scores)[:10].tolist()
+    search = vector_search._Search(vectors[0], 10, None)
+    candidates = search._in_bound_order(ids, least, most)
+    search.refine(exact, ids, least, most)
+    assert search.ids.tolist() == np.argsort(-scores)[:10].tolist()
     assert 10 * exact.rows.call_count < min(len(candidates), 50)
 
 
+def test_later_blocks_are_mostly_ruled_out_by_their_cells():
+    vectors = np.random.default_rng(2).integers(-1000, 1000, (100_000, 16))
+    search, read = vector_search._Search(vectors[0], 10, None), 0
+    for start in range(0, len(vectors), 1000):
+        exact, *block = scanned(vectors[start : start + 1000], start, vectors[0])
+        search.refine(exact, *block)
+        read += sum(len(call.args[0]) for call in exact.rows.call_args_list)
+    assert search.ids.tolist() == np.argsort(-(vectors @ vectors[0]))[:10].tolist()
+    # Searched apart, each of the hundred blocks would need ten reads.
+    assert read < 150
+
+
 def test_components_are_floored_and_unusable_vectors_become_null(spark):
     embeddings = [[0.5, -0.01], [], None, [1.0, None], [math.nan], [-math.inf]]
     rows = frame(spark, enumerate(embeddings), "vec_id bigint, embedding array<float>")
