@@ -21,15 +21,19 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     """The rows as things that can be referred to by ``key``.
 
     A row with a null key is left out. Rows that share a key are one thing, and the row with the
-    greatest ``content`` stands for it. The keys are counted first so that contents, which are far
-    larger, are shuffled only if there is something to choose.
+    greatest ``content`` stands for it. Contents are far larger than keys, so the repeated keys are
+    measured first: if they can be broadcast, only their own rows are shuffled.
     """
     named = rows.where(F.col(key).isNotNull())
-    if not named.groupBy(key).count().where("count > 1").count():
+    repeated = named.groupBy(key).count().where("count > 1").select(key)
+    size = repeated.agg(F.sum(_key_bytes(key))).first()[0]
+    if not size:
         return named
-    packed = named.select(F.col(key).alias("key"), F.struct("*").alias("row"))
-    order = F.struct(F.col("row")[content], F.col("row").cast("string"))
-    return packed.groupBy("key").agg(F.max_by("row", order).alias("row")).select("row.*")
+    if size > BROADCAST_BYTES:
+        return _greatest(named, key, content)
+    keys = F.broadcast(materialize(repeated))
+    alone, shared = (named.join(keys, named[key] == keys[key], how) for how in ("anti", "semi"))
+    return alone.union(_greatest(shared, key, content))
 
 
 def text_bytes(documents: DataFrame) -> DataFrame:
@@ -50,8 +54,7 @@ def join_side(stored: DataFrame, row_bytes: Column) -> DataFrame:
 
 def id_list(rows: DataFrame) -> DataFrame:
     """Each ``doc_id`` once, as a :func:`join_side`."""
-    row_bytes = F.octet_length(F.col("doc_id").cast("string")) + 16
-    return join_side(materialize(rows.select("doc_id").distinct()), row_bytes)
+    return join_side(materialize(rows.select("doc_id").distinct()), _key_bytes("doc_id"))
 
 
 def map_rows(
@@ -81,6 +84,16 @@ def in_chunks(items: Iterable, size_of: Callable[..., int], size: int) -> Iterat
         yield chunk
 
 
+def _greatest(rows: DataFrame, key: str, content: str) -> DataFrame:
+    packed = rows.select(F.col(key).alias("key"), F.struct("*").alias("row"))
+    order = F.struct(F.col("row")[content], F.col("row").cast("string"))
+    return packed.groupBy("key").agg(F.max_by("row", order).alias("row")).select("row.*")
+
+
+def _key_bytes(key: str) -> Column:
+    return F.octet_length(F.col(key).cast("string")) + 16
+
+
 def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_UNPACKED_AT_ONCE):
