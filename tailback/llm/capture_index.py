@@ -103,24 +103,26 @@ def find_prefixes(wanted: DataFrame, folder: str) -> DataFrame:
 
 
 def _find(keys: DataFrame, folder: str, as_prefix: bool) -> DataFrame:
+    """Each shard gets its own task, since a single key may stand for most of the index."""
     spark = keys.sparkSession
     index = Folder(spark, folder)
     source, shards = index.path, json.loads(index.read_text(_SHARD_LIST))
+    numbers = {shard: number for number, (_, _, shard) in enumerate(shards)}
 
     def route(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (key,) in rows:
             for _, _, shard in _matching(shards, key, as_prefix, last=1):
-                yield shard, key
+                yield numbers[shard], key
 
     def search(rows: Iterator[tuple]) -> Iterator[tuple]:
         files = TaskFiles()
-        for shard, asked in itertools.groupby(rows, itemgetter(0)):
+        for number, asked in itertools.groupby(rows, itemgetter(0)):
             in_order = (key for _, key in asked)
-            yield from _search_shard(files, f"{source}/{shard}", in_order, as_prefix)
+            yield from _search_shard(files, f"{source}/{shards[number][2]}", in_order, as_prefix)
 
-    routed = map_rows(keys, route, "shard string, key string")
-    by_shard = routed.hint("rebalance", "shard").sortWithinPartitions("shard", "key")
-    return map_rows(by_shard, search, f"key string, {CAPTURE}")
+    routed = map_rows(keys, route, "shard int, key string")
+    by_shard = routed.repartitionById(max(len(shards), 1), "shard")
+    return map_rows(by_shard.sortWithinPartitions("shard", "key"), search, f"key string, {CAPTURE}")
 
 
 def _search_shard(

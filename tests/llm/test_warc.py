@@ -104,3 +104,17 @@ def test_the_sample_pages_survive_the_round_trip(spark, sample_dir):
     ]
     found = plans.archive_pages(spark, sample_dir)
     assert_same_rows(found.drop("record_type", "refers_to"), expected)
+
+
+def test_the_captures_of_one_hot_url_are_found_by_many_tasks(spark, tmp_path):
+    captures = spark.range(4000).selectExpr(
+        "'https://example.com/' AS url",
+        "id AS page_id",
+        *[f"'a' AS {side}archive" for side in ("", "payload_")],
+        *[f"id AS {side}{name}" for side in ("", "payload_") for name in ("offset", "length")],
+    )
+    build_capture_index(captures, str(tmp_path))
+    site = spark.range(1).selectExpr("'com,example' AS prefix")
+    for found in (find_urls(captures, str(tmp_path)), find_prefixes(site, str(tmp_path))):
+        per_task = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == 4000 and max(per_task) < 1000
