@@ -2,7 +2,8 @@
 
 Texts become templates in which such words are typed placeholders, and windows of the templates are
 joined by hash. A passage counts if it also fills the item's slots consistently: whoever stands in
-for Alice does so throughout. Only Spark's own functions are used.
+for Alice does so throughout. Items with the same template and the same pattern of repeated values
+are one family, which is matched once for all its members. Only Spark's own functions are used.
 """
 
 from dataclasses import dataclass
@@ -55,16 +56,22 @@ def flag_contamination(
 ) -> DataFrame:
     """Per ``doc_id``: whether it is ``contaminated``, its ``matched_tokens`` and ``item_ids``.
 
-    See :func:`find_passages` for odd input. With an empty benchmark every document is clean.
+    A token counts once, however many items it matches. See :func:`find_passages` for odd input.
+    With an empty benchmark every document is clean.
     """
+    items = _items(benchmark)
     leaks = (
-        find_passages(documents, benchmark, evidence)
+        _passages(documents, items, evidence)
         .where("leaked")
         .groupBy("doc_id")
         .agg(
-            F.sum("matched_tokens").alias("matched_tokens"),
-            F.expr("sort_array(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
+            F.expr("bigint(size(array_distinct(flatten(collect_set(places))))) AS matched_tokens"),
+            F.collect_set("family").alias("families"),
         )
+        .selectExpr("doc_id", "matched_tokens", "explode(families) AS family")
+        .join(items.select("family", "item_id"), "family")
+        .groupBy("doc_id", "matched_tokens")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     ids = documents.select("doc_id").where("doc_id IS NOT NULL").distinct()
     return ids.join(leaks, "doc_id", "left").selectExpr(
@@ -79,46 +86,75 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()
 ) -> DataFrame:
     """The rows whose ``doc_id`` has no leaked passage, unchanged. Rows without an id go too."""
-    leaks = id_list(find_passages(documents, benchmark, evidence).where("leaked"))
+    leaks = id_list(_passages(documents, _items(benchmark), evidence).where("leaked"))
     return one_row_per_id(documents).join(leaks, "doc_id", "left_anti")
 
 
 def find_passages(
     documents: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()
 ) -> DataFrame:
-    """One row per passage of a document that follows the template of a benchmark item.
+    """One row per passage of a document and family of benchmark items whose template it follows.
 
-    Columns: ``doc_id``, the half-open span of tokens ``start`` to ``end``, ``item_ids``,
-    ``matched_tokens``, ``changed_slots``, ``consistency`` and the verdict ``leaked``. Case,
-    punctuation and spacing do not hide a copy. A window that several items share is credited to
-    the shortest, then to the smallest ``item_id``, so a window finds one partner at most.
+    Columns: ``doc_id``, the half-open span of tokens ``start`` to ``end``, the family's
+    ``item_ids``, ``matched_tokens``, ``changed_slots`` against the nearest of those items,
+    ``consistency`` and the verdict ``leaked``. Case, punctuation and spacing do not hide a copy.
+    Every family that shares a window is checked on its own, so passages may overlap.
 
     Null texts, and texts or items shorter than a window, match nothing; long ones are searched
     whole. Null and repeated ids are resolved by :func:`~tailback.llm.rows.one_row_per_id`. Only
     the ids and texts are read, and an empty table on either side gives no rows.
     """
+    items = _items(benchmark)
+    changed = "filter(bindings, binding -> binding.word != words[binding.slot])"
+    span, verdict = ["doc_id", "start", "end"], ["consistency", "leaked"]
+    return (
+        _passages(documents, items, evidence)
+        .join(items.select("family", "item_id", "words"), "family")
+        .groupBy("family", *span, "matched_tokens", *verdict)
+        .agg(
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.expr(f"min(size(array_distinct({changed}.slot))) AS changed_slots"),
+        )
+        .select(*span, "item_ids", "matched_tokens", "changed_slots", *verdict)
+    )
+
+
+def _passages(documents: DataFrame, items: DataFrame, evidence: Evidence) -> DataFrame:
+    """The judged passages per ``doc_id`` and ``family``, with their ``places`` and ``bindings``."""
     windows = _document_windows(one_row_per_id(documents.select("doc_id", "text")), evidence.window)
-    hits = windows.join(_benchmark_windows(benchmark, evidence.window), "key")
+    hits = windows.join(_benchmark_windows(items, evidence.window), "key")
     tokens = _in_passages(hits, evidence.window).selectExpr(
         "*", "posexplode(arrays_zip(words, slots)) AS (step, token)"
     )
-
-    def different(*values: str, where: str = "token.slots IS NOT NULL") -> Column:
-        return F.size(F.collect_set(F.when(F.expr(where), F.xxhash64("item_id", *values))))
-
-    bindings = different("token.slots", "token.words")
-    one_to_one = F.least(different("token.slots"), different("token.words"))
-    passages = tokens.groupBy("doc_id", "passage").agg(
+    binding = "nvl2(token.slots, struct(token.slots AS slot, token.words AS word), NULL)"
+    passages = tokens.groupBy("doc_id", "family", "passage").agg(
         F.min("start").alias("start"),
         (F.max("start") + evidence.window).alias("end"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        F.expr("size(collect_set(start + step)) AS matched_tokens"),
-        different("token.slots", where="token.slots != token.words").alias("changed_slots"),
-        F.coalesce(F.try_divide(one_to_one, bindings), F.lit(1.0)).alias("consistency"),
+        F.expr("collect_set(start + step) AS places"),
+        F.expr(f"collect_set({binding}) AS bindings"),
         F.least(F.min("item_tokens"), F.lit(evidence.tokens)).alias("needed"),
     )
+    measures = {"matched_tokens": F.size("places"), "consistency": _consistency("bindings")}
     leaked = F.expr("matched_tokens >= needed") & (F.col("consistency") >= evidence.consistency)
-    return passages.withColumn("leaked", leaked).drop("passage", "needed")
+    return passages.withColumns(measures).withColumn("leaked", leaked)
+
+
+def _consistency(bindings: str) -> Column:
+    """1 if these distinct pairs of a slot and a word are one to one, and less the more clash."""
+    slots, words = (F.size(F.array_distinct(f"{bindings}.{side}")) for side in ("slot", "word"))
+    return F.coalesce(F.try_divide(F.least(slots, words), F.size(bindings)), F.lit(1.0))
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    """Each item with its ``family`` and ``slots``, numbered by where their value first stands."""
+    items = _canonical(one_row_per_id(benchmark.select("item_id", "text"), "item_id"))
+    fillers = F.expr("zip_with(words, kinds, (word, kind) -> nvl2(kind, word, NULL))")
+    columns = {
+        "form": F.expr(_reading("kind IS NOT NULL")),
+        "slots": F.expr("transform(fillers, filler -> int(array_position(fillers, filler)) - 1)"),
+    }
+    items = with_computed(with_computed(items, {"fillers": fillers}), columns).drop("fillers")
+    return materialize(items.withColumn("family", F.xxhash64("form", "slots")))
 
 
 def _canonical(texts: DataFrame) -> DataFrame:
@@ -164,44 +200,51 @@ def _document_windows(documents: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """One row per ``key``, with the values in its ``slots``.
+def _benchmark_windows(items: DataFrame, window: int) -> DataFrame:
+    """One row per ``key`` and ``family``, with its ``slots`` and its first and last start.
 
     A copy in one case has no names, so items are also read with their names left in. A window that
     is mostly placeholders would match any list of numbers or names, and counts only as it stands.
     """
-    items = one_row_per_id(benchmark.select("item_id", "text"), "item_id")
-    readings = [_reading("kind IS NOT NULL"), _reading("kind != '<name>'")]
-    cut = {name: f"slice({name}, start + 1, {window})" for name in ("words", "kinds", "template")}
+    cut = {name: f"slice({name}, start + 1, {window})" for name in ("words", "template")}
     literal = f"filter(zip_with({cut['words']}, {cut['template']}, (a, b) -> a = b), same -> same)"
-    slots = f"zip_with({cut['words']}, {cut['kinds']}, (word, kind) -> nvl2(kind, word, NULL))"
+    alike = f"OVER (PARTITION BY family, slice(form, start + 1, {window}))"
+    slots = f"slice(slots, start + 1, {window})"
     # A window that recurs in its item with other values says nothing about any one of them.
-    unambiguous = f"if(min({slots}) = max({slots}), min({slots}), array())"
+    unambiguous = "if(min(least_slots) = max(most_slots), min(least_slots), array())"
     entries = (
-        _windows(_canonical(items), readings, window)
+        _windows(items, ["form", _reading("kind != '<name>'")], window)
         .where(f"2 * size({literal}) >= {window}")
-        .groupBy("key", "item_id", F.size("words").alias("item_tokens"))
-        .agg(F.min("start").alias("item_start"), F.expr(unambiguous).alias("slots"))
-        .groupBy("key")
-        .agg(F.expr("min(struct(item_tokens, item_id, item_start, slots)) AS entry"))
-        .select("key", "entry.*")
+        .selectExpr(
+            "key",
+            "family",
+            "size(words) AS item_tokens",
+            f"min(start) {alike} AS first_start",
+            f"max(start) {alike} AS last_start",
+            f"min({slots}) {alike} AS least_slots",
+            f"max({slots}) {alike} AS most_slots",
+        )
+        .groupBy("key", "family", "item_tokens")
+        .agg(
+            F.min("first_start").alias("first_start"),
+            F.max("last_start").alias("last_start"),
+            F.expr(unambiguous).alias("slots"),
+        )
     )
-    row_bytes = F.octet_length(F.col("item_id").cast("string")) + 8 * (window + 10)
-    return join_side(materialize(entries), row_bytes)
+    return join_side(materialize(entries), F.lit(8 * (window + 10)))
 
 
 def _in_passages(hits: DataFrame, window: int) -> DataFrame:
-    """Keep each place's most literal hit and number the ``passage`` that it belongs to.
+    """Keep each place's most literal hit per family and number the ``passage`` that it belongs to.
 
-    A passage goes on through adjacent windows, and across a short edit if the same item goes on.
+    A passage goes on through adjacent windows and across a short edit, as long as the item goes on.
     """
-    in_order = Window.partitionBy("doc_id").orderBy("start", "reading")
+    in_order = Window.partitionBy("doc_id", "family").orderBy("start", "reading")
     hits = hits.withColumn("again", F.lag("start").over(in_order).eqNullSafe(F.col("start")))
-    previous = F.lag(F.struct("start", "item_id", "item_start")).over(in_order)
+    previous = F.lag(F.struct("start", "first_start")).over(in_order)
     goes_on = f"""
-        start = previous.start + 1
-        OR item_id = previous.item_id AND item_start > previous.item_start
-            AND start <= previous.start + {2 * window}
+        start = previous.start + 1 AND last_start > previous.first_start
+        OR start <= previous.start + {2 * window} AND first_start > previous.first_start
     """
     return (
         hits.where("NOT again")

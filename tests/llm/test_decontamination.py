@@ -62,6 +62,22 @@ def test_disguised_copies_are_flagged_and_clean_texts_are_not(spark, monkeypatch
     assert {row.doc_id for row in flags if row.contaminated} == set(range(len(leaks)))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, BROADCAST_BYTES])
+def test_every_item_that_shares_a_template_is_checked(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("tailback.llm.rows.BROADCAST_BYTES", broadcast_bytes)
+    refilled = QUESTION.format("Ida", 7, "miles", "Jo", "Kim", 8, "Lou", "Max", 4)
+    documents = frame(spark, [(1, refilled), (2, RENAMED)])
+    items = [(1, ORIGINAL), (2, MUDDLED), (3, RENAMED)]
+    benchmark = frame(spark, items, ITEMS)
+    assert drop_contaminated(documents, benchmark).isEmpty()
+    leaks = find_passages(documents, benchmark).where("leaked").orderBy("doc_id").collect()
+    assert [(row.item_ids, row.changed_slots) for row in leaks] == [([2], 9), ([1, 3], 0)]
+
+    with_excerpt = frame(spark, [*items, (4, " ".join(ORIGINAL.split()[:10]))], ITEMS)
+    flags = flag_contamination(documents, with_excerpt).collect()
+    assert sorted(flags) == [(1, True, 31, [2, 4]), (2, True, 31, [1, 3, 4])]
+
+
 def test_the_sample_corpus_against_shared_runs_of_thirteen_words(spark, sample_dir, capsys):
     def runs(text):
         words = re.findall(r"\w+", text.lower())
