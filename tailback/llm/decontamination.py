@@ -44,6 +44,10 @@ class Evidence:
     ``window`` tokens must match in a row. Such windows must cover ``tokens`` tokens, or all of a
     shorter item. And the slots must be filled with at least this ``consistency``, where 1 means
     that the item's values and the passage's correspond one to one.
+
+    Placeholders alone would match any list of numbers or names. So a passage with other values
+    must hold, over its whole length, half a window of literal words, or all that the item has. One
+    word only heads a list and is never enough.
     """
 
     window: int = 8
@@ -120,25 +124,61 @@ def find_passages(
 
 
 def _passages(documents: DataFrame, items: DataFrame, evidence: Evidence) -> DataFrame:
-    """The judged passages per ``doc_id`` and ``family``, with their ``places`` and ``bindings``."""
-    windows = _document_windows(one_row_per_id(documents.select("doc_id", "text")), evidence.window)
-    hits = windows.join(_benchmark_windows(items, evidence.window), "key")
-    tokens = _in_passages(hits, evidence.window).selectExpr(
-        "*", "posexplode(arrays_zip(words, slots)) AS (step, token)"
+    """The judged passages per ``doc_id`` and ``family``, with their ``places`` and ``bindings``.
+
+    Windows that are verbatim or half literal are firm. The others can match out of step, as in a
+    list with a value put in, so they never clear a passage that its firm windows prove a copy.
+    """
+    tokens = (
+        _in_passages(_hits(documents, items, evidence.window), evidence.window)
+        .withColumn("firm", F.expr(f"reading = 0 OR 2 * size(literal_steps) >= {evidence.window}"))
+        .selectExpr("*", "posexplode(arrays_zip(words, slots)) AS (step, token)")
     )
     binding = "nvl2(token.slots, struct(token.slots AS slot, token.words AS word), NULL)"
+    literal = "if(array_contains(literal_steps, step), start + step, NULL)"
     passages = tokens.groupBy("doc_id", "family", "passage").agg(
         F.min("start").alias("start"),
         (F.max("start") + evidence.window).alias("end"),
         F.expr("collect_set(start + step) AS places"),
         F.expr(f"collect_set({binding}) AS bindings"),
+        F.expr("collect_set(if(firm, start + step, NULL)) AS firm_places"),
+        F.expr(f"collect_set(if(firm, {binding}, NULL)) AS firm_bindings"),
+        F.expr(f"size(collect_set({literal})) AS literals"),
+        F.min("item_literals").alias("item_literals"),
         F.least(F.min("item_tokens"), F.lit(evidence.tokens)).alias("needed"),
     )
+
+    def suffice(places: str, bindings: str) -> Column:
+        consistent = _consistency(bindings) >= evidence.consistency
+        return (F.size(places) >= F.col("needed")) & consistent
+
+    worded = F.expr(f"literals >= least({evidence.window} / 2, greatest(item_literals, 2))")
+    leaked = (worded & suffice("places", "bindings")) | suffice("firm_places", "firm_bindings")
     measures = {"matched_tokens": F.size("places"), "consistency": _consistency("bindings")}
-    leaked = F.expr("matched_tokens >= needed") & (F.col("consistency") >= evidence.consistency)
     return passages.withColumns(measures).withColumn("leaked", leaked)
 
 
+def _hits(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Each window of a document with each family that has it too.
+
+    A window of nothing but placeholders fits very many families and cannot make a leak by itself,
+    so it is paired with those that its document also meets in some other window.
+    """
+    entries = _benchmark_windows(items, window)
+    keys = join_side(materialize(entries.select("key").distinct()), F.lit(32))
+    partners = join_side(entries, F.lit(8 * (window + 10)))
+    windows = _document_windows(one_row_per_id(documents.select("doc_id", "text")), window)
+    literal_steps = F.expr(f"filter(sequence(0, {window - 1}), step -> literal[step])")
+    known = materialize(
+        windows.join(keys, "key", "semi").withColumn("literal_steps", literal_steps).drop("literal")
+    )
+    bare = F.expr("reading > 0 AND size(literal_steps) = 0")
+    anchored = known.where(~bare).join(partners, "key")
+    bare_entries = join_side(entries.where("bare"), F.lit(8 * (window + 10)))
+    wanted = anchored.select("doc_id", "family").distinct().join(bare_entries, "family")
+    return anchored.unionByName(known.where(bare).hint("merge").join(wanted, ["doc_id", "key"]))
+
+
 def _consistency(bindings: str) -> Column:
     """1 if these distinct pairs of a slot and a word are one to one, and less the more clash."""
     slots, words = (F.size(F.array_distinct(f"{bindings}.{side}")) for side in ("slot", "word"))
@@ -152,6 +192,7 @@ def _items(benchmark: DataFrame) -> DataFrame:
     columns = {
         "form": F.expr(_reading("kind IS NOT NULL")),
         "slots": F.expr("transform(fillers, filler -> int(array_position(fillers, filler)) - 1)"),
+        "item_literals": F.expr("size(filter(kinds, kind -> kind IS NULL))"),
     }
     items = with_computed(with_computed(items, {"fillers": fillers}), columns).drop("fillers")
     return materialize(items.withColumn("family", F.xxhash64("form", "slots")))
@@ -195,59 +236,71 @@ def _windows(canonical: DataFrame, readings: list[str], window: int) -> DataFram
 
 
 def _document_windows(documents: DataFrame, window: int) -> DataFrame:
-    return _windows(_canonical(documents), [_reading("kind IS NOT NULL")], window).selectExpr(
-        "key", "doc_id", "start", "reading", f"slice(words, start + 1, {window}) AS words"
+    literal = F.transform("kinds", lambda kind: kind.isNull())
+    canonical = with_computed(_canonical(documents), {"literal": literal})
+    cuts = [f"slice({name}, start + 1, {window}) AS {name}" for name in ("words", "literal")]
+    return _windows(canonical, [_reading("kind IS NOT NULL")], window).selectExpr(
+        "key", "doc_id", "start", "reading", *cuts
     )
 
 
 def _benchmark_windows(items: DataFrame, window: int) -> DataFrame:
     """One row per ``key`` and ``family``, with its ``slots`` and its first and last start.
 
-    A copy in one case has no names, so items are also read with their names left in. A window that
-    is mostly placeholders would match any list of numbers or names, and counts only as it stands.
+    A copy in one case has no names, so items are also read with their names left in. A window is
+    ``bare`` if its key holds placeholders only.
     """
-    cut = {name: f"slice({name}, start + 1, {window})" for name in ("words", "template")}
-    literal = f"filter(zip_with({cut['words']}, {cut['template']}, (a, b) -> a = b), same -> same)"
+    bare = f"reading = 1 AND forall(slice(kinds, start + 1, {window}), kind -> kind IS NOT NULL)"
     alike = f"OVER (PARTITION BY family, slice(form, start + 1, {window}))"
     slots = f"slice(slots, start + 1, {window})"
     # A window that recurs in its item with other values says nothing about any one of them.
     unambiguous = "if(min(least_slots) = max(most_slots), min(least_slots), array())"
     entries = (
         _windows(items, ["form", _reading("kind != '<name>'")], window)
-        .where(f"2 * size({literal}) >= {window}")
         .selectExpr(
             "key",
             "family",
             "size(words) AS item_tokens",
+            "item_literals",
+            f"{bare} AS bare",
             f"min(start) {alike} AS first_start",
             f"max(start) {alike} AS last_start",
             f"min({slots}) {alike} AS least_slots",
             f"max({slots}) {alike} AS most_slots",
         )
-        .groupBy("key", "family", "item_tokens")
+        .groupBy("key", "family", "item_tokens", "item_literals")
         .agg(
+            F.bool_or("bare").alias("bare"),
             F.min("first_start").alias("first_start"),
             F.max("last_start").alias("last_start"),
             F.expr(unambiguous).alias("slots"),
         )
     )
-    return join_side(materialize(entries), F.lit(8 * (window + 10)))
+    return materialize(entries)
 
 
 def _in_passages(hits: DataFrame, window: int) -> DataFrame:
     """Keep each place's most literal hit per family and number the ``passage`` that it belongs to.
 
     A passage goes on through adjacent windows and across a short edit, as long as the item goes on.
+    Windows that recur in the item can bridge two copies, so the others must also keep their order.
+    Where those start again, the bridge counts towards the length of both passages.
     """
     in_order = Window.partitionBy("doc_id", "family").orderBy("start", "reading")
     hits = hits.withColumn("again", F.lag("start").over(in_order).eqNullSafe(F.col("start")))
     previous = F.lag(F.struct("start", "first_start")).over(in_order)
-    goes_on = f"""
-        start = previous.start + 1 AND last_start > previous.first_start
-        OR start <= previous.start + {2 * window} AND first_start > previous.first_start
-    """
+    goes_on = f"start <= previous.start + {2 * window} AND last_start > previous.first_start"
+    landmark = F.expr("if(first_start = last_start, struct(run, first_start), NULL)")
+    passed = F.last(landmark, True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    backwards = Window.partitionBy("doc_id", "family").orderBy(F.desc("start"))
+    ahead = F.last(F.when(landmark.isNotNull(), F.struct("run", "own")), True).over(backwards)
     return (
         hits.where("NOT again")
         .withColumn("previous", previous)
-        .withColumn("passage", F.count_if(F.expr(f"({goes_on}) IS NOT TRUE")).over(in_order))
+        .withColumn("run", F.count_if(F.expr(f"({goes_on}) IS NOT TRUE")).over(in_order))
+        .withColumn("restarts", landmark <= passed)
+        .withColumn("own", F.col("run") + F.count_if("restarts").over(in_order))
+        .withColumn("ahead", ahead)
+        .selectExpr("*", "explode(sequence(own, if(ahead.run = run, ahead.own, own))) AS passage")
+        .withColumn("slots", F.expr("if(passage = own, slots, array())"))
     )

@@ -23,6 +23,10 @@ NUMBERS = "continue " + " ".join(map(str, range(20)))
 BENCHMARK = [*enumerate([ORIGINAL, SHORT, NUMBERS, "too short", None, ""], 1), (None, "x")]
 
 
+def listed(*numbers):
+    return " ".join(map(str, numbers))
+
+
 def test_changed_values_are_caught_only_if_the_slots_agree(spark):
     rows = list(enumerate([ORIGINAL, RENAMED, MUDDLED, f"{RENAMED} {ORIGINAL.replace('12', '5')}"]))
     passages = find_passages(frame(spark, rows), frame(spark, BENCHMARK * 2, ITEMS))
@@ -78,6 +82,49 @@ def test_every_item_that_shares_a_template_is_checked(spark, monkeypatch, broadc
     assert sorted(flags) == [(1, True, 31, [2, 4]), (2, True, 31, [1, 3, 4])]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, BROADCAST_BYTES])
+def test_items_dense_in_values_are_caught_but_bare_lists_are_not(
+    spark, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("tailback.llm.rows.BROADCAST_BYTES", broadcast_bytes)
+    # These questions are made up for the test.
+    race = "Tom ran {} km in {} minutes and Ann ran {} km in {} minutes. Who ran faster?"
+    sort, mean = "sort these numbers by size: {}", "find the mean of {} and round it down"
+    convert = "Convert {} km {} meters to miles and feet"
+    items = [race.format(5, 20, 3, 15), sort.format(listed(*range(30))), convert.format(5, 300)]
+    items += [mean.format(listed(*range(100, 110))), NUMBERS]
+    leaks = [
+        race.format(6, 25, 4, 18),
+        sort.format(listed(*range(200, 230))),
+        convert.format(7, 250),
+        mean.format(listed(*range(100, 105), 77, *range(105, 110))),
+    ]
+    clean = [
+        "Tom ran 6 km in 6 minutes and Tom ran 6 km in 6 minutes. Who ran faster?",
+        "continue " + listed(*range(50, 90)),
+        listed(*range(8), *range(50, 70)),
+    ]
+    documents, benchmark = list(enumerate(leaks + clean)), list(enumerate(items))
+    flags = flag_contamination(frame(spark, documents), frame(spark, benchmark, ITEMS))
+    found = flags.where("contaminated").drop("contaminated").collect()
+    assert sorted(found) == [(0, 18, [0]), (1, 35, [1]), (2, 9, [2]), (3, 19, [3])]
+
+
+def test_long_lists_neither_split_a_copy_nor_join_two(spark):
+    # These items are made up for the test.
+    def comparison(first):
+        left, right = (listed(*range(start, start + 9)) for start in (first, first + 20))
+        return f"{left} is smaller in sum than {right}"
+
+    rows = [(1, NUMBERS.replace(" 10 ", " and 10 ")), (2, f"{comparison(200)} {comparison(300)}")]
+    laps = "{} ran {} km {} meters in {} hours {} minutes {}. " * 2
+    rows.append((3, "7. " + laps.format("Ida", *range(20, 25), "Jo", *range(30, 35))))
+    items = [NUMBERS, comparison(100), laps.format("Tom", *range(5), "Ann", *range(5, 10))]
+    benchmark = frame(spark, list(enumerate(items, 1)), ITEMS)
+    flags = flag_contamination(frame(spark, rows), benchmark).collect()
+    assert sorted(flags) == [(1, True, 21, [1]), (2, True, 46, [2]), (3, True, 24, [3])]
+
+
 def test_the_sample_corpus_against_shared_runs_of_thirteen_words(spark, sample_dir, capsys):
     def runs(text):
         words = re.findall(r"\w+", text.lower())
