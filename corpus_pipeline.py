@@ -21,16 +21,19 @@ from tailback.storage.scratch import frees_scratch
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 LEAST_LANGUAGE_SHARE = 0.5
+# Well under a half, as a language learnt from little text leaves much of a clean one unexplained.
+LEAST_LANGUAGE_FIT = 0.2
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that are at least half in one language, learnt from the labelled ones.
 
-    A missing label is filled in. Texts without a letter go, as do all if none has a label.
+    A missing label is filled in. Texts without a letter go, as do all if none has a label. So do
+    texts that no learnt language fits, such as random letters or an unknown script.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
     return (
-        identify_languages(docs, fit_languages(docs))
+        identify_languages(docs, fit_languages(docs), least_fit=LEAST_LANGUAGE_FIT)
         .where(F.col("score") >= LEAST_LANGUAGE_SHARE)
         .withColumn("lang", F.coalesce("lang", "lang_pred"))
         .select(DOCUMENT_COLUMNS)

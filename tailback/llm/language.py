@@ -25,6 +25,7 @@ PENALTY = 4.0
 _BUCKET_BITS = 18
 _BUCKETS = 1 << _BUCKET_BITS
 _BORROWED = 0.01
+_CREDITED_NGRAMS = 3
 _TOLERANCE = 2e-3
 _BLANK = int.from_bytes(b"    ")
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
@@ -80,7 +81,7 @@ def fit_languages(labelled: DataFrame, max_languages: int = MAX_LANGUAGES) -> La
 
 
 def identify_languages(
-    documents: DataFrame, model: LanguageModel, penalty: float = PENALTY
+    documents: DataFrame, model: LanguageModel, penalty: float = PENALTY, least_fit: float = 0.0
 ) -> DataFrame:
     """Add each row's ``mixture`` of languages, the largest as ``lang_pred`` with its ``score``.
 
@@ -88,6 +89,7 @@ def identify_languages(
     the three names are replaced. The score is the language's proportion, and ties go to the first
     label in sort order. A further language must gain ``penalty`` × ln(n-grams) in log-likelihood.
     A text that is null or has no letter, or any text under an empty model, is ``und`` with score 0.
+    So is a text of which its languages explain less than ``least_fit``, the rest being noise.
     """
     languages = model.languages
     likelihoods = documents.sparkSession.sparkContext.broadcast(model.likelihoods)
@@ -96,7 +98,10 @@ def identify_languages(
         buckets, counts = np.unique(_ngrams(text), return_counts=True)
         if not len(buckets) or not languages:
             return UNDETERMINED, 0.0, []
-        chosen = select_mixture(likelihoods.value.take(buckets, axis=1), counts, penalty)
+        seen = likelihoods.value.take(buckets, axis=1)
+        chosen = select_mixture(seen, counts, penalty)
+        if least_fit and _explained(seen, counts, chosen) < least_fit:
+            return UNDETERMINED, 0.0, []
         mixture = [(languages[language], share) for language, share in chosen]
         return *mixture[0], mixture
 
@@ -136,6 +141,20 @@ def select_mixture(
     return sorted(mixture, key=lambda part: (-part[1], part[0]))
 
 
+def _explained(
+    likelihoods: np.ndarray, counts: np.ndarray, mixture: list[tuple[int, float]]
+) -> float:
+    """The share of the n-grams that a mixture keeps against noise, to which all are equally likely.
+
+    A text starts with a few n-grams to its credit, since one unknown word does not make it noise.
+    """
+    total = int(counts.sum())
+    mixed = sum(share * likelihoods[language] for language, share in mixture)
+    with_noise = np.stack([mixed, np.full_like(mixed, 1 / _BUCKETS)])
+    kept = float(_proportions(with_noise, (counts / total).astype(np.float32))[0])
+    return (kept * total + _CREDITED_NGRAMS) / (total + _CREDITED_NGRAMS)
+
+
 def _proportions(likelihoods: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Expectation-maximisation: share out each n-gram by its posterior, until nothing moves."""
     shares = np.full(len(likelihoods), 1 / len(likelihoods), np.float32)

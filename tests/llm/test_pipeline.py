@@ -2,7 +2,7 @@ import random
 
 import corpus_pipeline
 from tailback.storage.scratch import materialize
-from tests.llm.corpora import frame, prose
+from tests.llm.corpora import frame, prose, words
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEMS = "item_id bigint, text string"
@@ -51,6 +51,26 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert (kept[3].text, kept[3].n_chars, kept[5].lang) == (own, len(own), "xx")
 
 
+def test_texts_that_no_language_fits_go_and_short_clean_ones_stay(spark):
+    # The two languages and the junk are made up for the test.
+    draw = random.Random(1)
+    north, south = words(draw, 300, "abcdefg"), words(draw, 300, "efghijk")
+
+    def text(vocabulary, count):
+        return " ".join(draw.choices(vocabulary, k=count))
+
+    labelled = [(text(north, 5000), "north"), (text(south, 5000), "south")]
+    mixed = f"{text(north, 52)} {text(south, 48)} {prose(draw, 9)}"
+    clean = [north[0], text(south, 3), "Ox", mixed]
+    junk = [prose(draw, 200), "qwrt zxvm plqq", "это текст на другом языке", "漢字の文章です"]
+    texts = labelled + [(content, None) for content in clean + junk]
+    rows = [(doc_id, *pair, "made up", 0) for doc_id, pair in enumerate(texts)]
+    docs = frame(spark, rows, DOCUMENTS)
+    kept = sorted(corpus_pipeline.keep_identified(spark, docs, "").collect())
+    assert [row.text for row in kept] == [content for content, _ in labelled] + clean
+    assert [row.lang for row in kept[:4]] == ["north", "south"] * 2
+
+
 def test_no_documents(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
