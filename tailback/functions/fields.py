@@ -57,7 +57,11 @@ class FieldParser:
         """The helper columns that the other methods refer to."""
         arrays = {}
         for data_type, texts in self._texts.items():
-            values = f"transform(array({', '.join(texts)}), x -> {typed_sql('x', data_type)})"
+            value = typed_sql("x", data_type)
+            if data_type == DOUBLE:
+                # A queue touches few of its 24 hour cells, so most doubles need no parsing.
+                value = f"if(x = '0.0', 0d, {value})"
+            values = f"transform(array({', '.join(texts)}), x -> {value})"
             if data_type == DOUBLE:
                 values = f"transform({values}, x -> if(abs(x) < double('inf'), x, NULL))"
             arrays[_array_name(data_type)] = F.expr(values)

@@ -18,6 +18,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -48,6 +49,11 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return setting(spark, _LISTING_TASKS, str(task_slots(spark)))
 
 
+def batched_reading(spark: SparkSession) -> AbstractContextManager[None]:
+    """Fill tasks by bytes; by default a file counts as 4 MB at least, so a task gets only a few."""
+    return setting(spark, _OPEN_COST, "16k")
+
+
 def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Free an action's shuffle files when it ends, rather than at some later garbage collection."""
     return setting(spark, _SHUFFLE_CLEANUP, "true")

@@ -16,20 +16,23 @@ from tailback.functions.fields import FieldParser
 from tailback.operators.computed import with_computed
 from tailback.operators.joins import lookup
 from tailback.schemas import TEXT, header
-from tailback.session import batched_listing
+from tailback.session import batched_listing, batched_reading
 from tailback.sources.files import percent_decoded, plain_paths
 from tailback.storage.filesystem import literal
 from tailback.storage.scratch import materialize
 
 # With a fixed line separator, a CRLF within quotes is left as it is, and line ends may be mixed.
 # The parser sets room aside for ``maxColumns`` fields in every file; a wider record fails the scan.
+# It also takes a new buffer for every file, by default of a million characters.
 _DIALECT = {
     "multiLine": True,
     "escape": '"',
     "lineSep": "\n",
     "maxColumns": 50_000,
+    "inputBufferSize": 65_536,
     "columnNameOfCorruptRecord": "raw",
 }
+_TYPING_BYTES = 2 * 1024 * 1024
 _WITHIN_QUOTES = '(?:[^"]++|"")*+'
 _FIELD = f',("{_WITHIN_QUOTES}"?|[^,]*+)'
 
@@ -135,7 +138,7 @@ def _split(files: DataFrame, member: str | None, usual_width: int) -> tuple[Data
     inside = f"""regexp_extract(x, '"({_WITHIN_QUOTES})')"""
     unquoted = f"""if(startswith(x, '"'), replace({inside}, '""', '"'), x)"""
     usual = f"array({', '.join([*names[:-1], without_return(names[-1])])})"
-    records = materialize(
+    records = (
         texts.withColumn("path", percent_decoded(F.col("_metadata.file_path")))
         .withColumn("raw", F.expr(r"trim(LEADING '\n' FROM raw)"))
         .where(r"raw IS NULL OR raw NOT IN ('', '\r')")
@@ -145,6 +148,8 @@ def _split(files: DataFrame, member: str | None, usual_width: int) -> tuple[Data
             f"if(raw IS NULL, {usual}, transform({written}, x -> {unquoted})) AS fields",
         )
     )
+    with batched_reading(spark):
+        records = materialize(records, _TYPING_BYTES)
     firsts = records.groupBy("path").agg(
         F.min("place").alias("first"), F.min_by("fields", "place").alias("headers")
     )

@@ -53,15 +53,17 @@ def frees_scratch[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame
     return settled
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_bytes: int | None = None) -> DataFrame:
     """Compute rows once and read them back, so later steps survive the loss of any executor.
 
     Parquet is used rather than ``checkpoint()`` because readers can prune its columns and Spark
-    knows its size when it plans a join.
+    knows its size when it plans a join. With ``split_bytes``, readers can share out a file in
+    pieces of that size, which evens out costly work on rows that a few tasks have written.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    options = {"parquet.block.size": split_bytes} if split_bytes else {}
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(literal(path))
 
 

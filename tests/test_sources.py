@@ -62,6 +62,23 @@ def test_quotes_line_ends_and_blank_lines_read_like_the_standard_library(spark,
     assert_same_rows(scan.rows("record_no"), expected)
 
 
+def test_quotes_and_line_ends_survive_wherever_a_read_buffer_ends(spark):
+    draw, letters = random.Random(4), [*'a ,"\né', "\r\n"]
+    records = [["".join(draw.choices(letters, k=6)) for _ in "ab"] for _ in range(80_000)]
+    listed = builders.files(spark, {"long": builders.csv_text([[*"AB"], *records], "\r\n")})
+    rows = csv_scan.scan_by_name(listed, StructType.fromDDL("a string, b string")).rows("record_no")
+    assert [[row.a, row.b] for row in rows.orderBy("record_no").collect()] == records
+
+
+def test_many_small_files_share_a_few_tasks(spark, tmp_path):
+    slots = spark.sparkContext.defaultParallelism
+    contents = {f"{number}.csv": f"Id,label\n{number},No\n" for number in range(100 * slots)}
+    listed = files.list_files(spark, builders.folder_with(tmp_path, contents))
+    rows = deliveries.read_labels(listed, ["id"]).rows()
+    assert_same_rows(rows, [(name, name.removesuffix(".csv")) for name in contents])
+    assert len(rows.inputFiles()) <= slots + 1
+
+
 def test_a_record_of_very_many_fields_and_an_unclosed_quote_spoil_nothing_else(spark):
     contents = {"wide": f"Id,label\na,No{',' * 30_000}\nb,Yes", "cut": 'label,Id\nNo,"c,d'}
     rows = deliveries.read_labels(builders.files(spark, contents), ["id", "label"]).rows()
