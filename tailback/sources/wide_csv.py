@@ -1,7 +1,12 @@
 """Staged CSV: wide rows with their 46 headers, waiting to be loaded into a warehouse."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,29 +14,49 @@ from tailback.functions.fields import without_offset_sql
 from tailback.operators.conform import format_local_times, format_utc_times
 from tailback.operators.scoring import EDGES
 from tailback.schemas import STAGED, TIME, header
-from tailback.session import batched_listing
+from tailback.session import batched_listing, batched_reading
 from tailback.sources.csv_scan import CsvScan, scan_exact
 from tailback.sources.files import as_listing, no_files, percent_decoded
+from tailback.storage.filesystem import Folder
+from tailback.storage.scratch import materialize
+from tailback.storage.task_files import TaskFiles
 
-# Spark's folder name for an empty partition value.
+# Spark's folder name for an empty partition value, and the characters it escapes in other values.
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_wide_csv(wide: DataFrame, path: str) -> None:
     """Write wide rows to a new folder, with one CSV output in it per ``source_name``.
 
     An output is a folder too. Each task writes the rows it already holds, so nothing is shuffled
-    and a large source is shared by many tasks.
+    and a large source is shared by many tasks. The folder is complete once it holds ``_SUCCESS``.
+
+    Spark formats the lines and the tasks put their files in place, a retried task under the same
+    names. Spark's partitioned writer would commit the outputs one after another, and on a mounted
+    file system it may start several processes for each just to set permissions.
     """
+    target = Folder(wide.sparkSession, path)
+    if target.exists():
+        raise FileExistsError(target.path)
+    target.create()
+    root, titles = target.path, ",".join(map(header, STAGED.names))
+
+    def write_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, task = TaskFiles(), TaskContext.get().partitionId()
+        for number, (output, chunks) in enumerate(groupby(_chunks(batches), itemgetter(0))):
+            with files.create(f"{root}/{output}/part-{task:05d}-{number}.csv", root) as stream:
+                stream.write(f"{titles}\n".encode())
+                stream.writelines(chunk for _, chunk in chunks)
+        yield from ()
+
     text = format_utc_times(format_local_times(wide.sortWithinPartitions("source_name")))
-    titled = text.selectExpr("source_name", *[f"{c} AS `{header(c)}`" for c in STAGED.names])
-    titled.write.partitionBy("source_name").csv(
-        path,
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    line = F.concat(F.to_csv(F.struct(*STAGED.names), _DIALECT), F.lit("\n"))
+    lines = text.select(F.col("source_name").cast("string"), line.cast("binary").alias("line"))
+    lines.mapInArrow(write_all, "source_name string").write.save(format="noop", mode="append")
+    target.write_text("_SUCCESS", "")
 
 
 def list_wide_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -42,7 +67,8 @@ def list_wide_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
     escaped = F.regexp_extract("path", r"/source_name=([^/]*)/[^/]*\z", 1)
     source = F.when(escaped == _EMPTY_NAME, "").otherwise(percent_decoded(escaped))
-    return as_listing(listing, source)
+    with batched_reading(spark):
+        return materialize(as_listing(listing, source))
 
 
 def read_wide_csv(files: DataFrame) -> CsvScan:
@@ -52,3 +78,12 @@ def read_wide_csv(files: DataFrame) -> CsvScan:
         checks[f"{edge}_date_utc"] = (f"{edge}_date_utc", TIME)
         checks[f"{edge}_date_et"] = (without_offset_sql(f"{edge}_date_et"), TIME)
     return scan_exact(files, STAGED, checks=checks)
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """The lines that each batch holds of a source, after the name of that source's folder."""
+    for batch in batches:
+        rows = zip(batch["source_name"].to_pylist(), batch["line"].to_pylist())
+        for source, lines in groupby(rows, itemgetter(0)):
+            name = _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", source or _EMPTY_NAME)
+            yield f"source_name={name}", b"".join(line for _, line in lines)

@@ -37,11 +37,17 @@ class TaskFiles:
             return stream.read()
 
     @contextmanager
-    def create(self, location: str) -> Iterator[pa.NativeFile]:
-        """A stream whose bytes appear at ``location`` whole or not at all."""
+    def create(self, location: str, root: str | None = None) -> Iterator[pa.NativeFile]:
+        """A stream whose bytes appear at ``location`` whole or not at all.
+
+        The draft waits beside that location, or in a ``root`` folder that many locations share.
+        """
         file_system, path = self._resolve(location)
-        drafts = posixpath.join(posixpath.dirname(path), _DRAFTS)
+        folder = posixpath.dirname(path)
+        drafts = posixpath.join(self._resolve(root)[1] if root else folder, _DRAFTS)
         file_system.create_dir(drafts)
+        if root:
+            file_system.create_dir(folder)
         draft = posixpath.join(drafts, uuid4().hex)
         with file_system.open_output_stream(draft, compression=None) as stream:
             yield stream
