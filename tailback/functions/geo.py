@@ -6,7 +6,7 @@ the earth. A grid of cubes has no seam at the date line and no pinch at the pole
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_MILES = 3958.8
@@ -50,6 +50,12 @@ def cube(point: str, side: float) -> Column:
     return F.expr(_cube_number(*(f"floor({point}.{axis} / {side!r}d)" for axis in AXES)))
 
 
+def cube_centre(point: str, side: float) -> Column:
+    """The middle of the cube of a grid that holds a position."""
+    middles = (f"(floor({point}.{axis} / {side!r}d) + 0.5d) * {side!r}d AS {axis}" for axis in AXES)
+    return F.expr(f"struct({', '.join(middles)})")
+
+
 def cubes_within(low: str, high: str, reach: float, side: float) -> Column:
     """All cubes of a grid that come within ``reach`` of the box between two positions."""
     x, y, z = (
@@ -61,6 +67,15 @@ def cubes_within(low: str, high: str, reach: float, side: float) -> Column:
     return F.expr(f"flatten(transform({x}, i -> flatten(transform({y}, j -> {row}))))")
 
 
+def bounding_box_over(point: str, window: WindowSpec) -> Column:
+    """The :func:`bounding_box` of the positions in a window; null ones are left out."""
+    low, high = (
+        F.struct(*[extreme(f"{point}.{axis}").over(window).alias(axis) for axis in AXES])
+        for extreme in (F.min, F.max)
+    )
+    return F.struct(low.alias("low"), high.alias("high"))
+
+
 def bounding_box(point: str) -> Column:
     """Aggregate: the ``low`` and ``high`` corner of the smallest box around some positions."""
     low, high = (

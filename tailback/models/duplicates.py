@@ -26,7 +26,7 @@ FEATURES = {
     "covered": "int(leader.ends >= ends)",
     "covered_when_busy": "int(leader.ends >= ends) * ln(same_day)",
     "busy": "ln(same_day)",
-    "miles_to_leader": "miles",
+    "miles_to_leader": "leader.miles",
     "leader_head_start": "log1p(begins - leader.begins)",
     "minutes": "log1p(greatest(max_duration_minutes, 0))",
     "minutes_unknown": "int(coalesce(max_duration_minutes <= 0, true))",
@@ -34,6 +34,11 @@ FEATURES = {
     "head_inside_segment": "int(end_segment_offset_miles > 0)",
 }
 
+_DESCRIBING = [
+    *["id", "first_begins", "begins", "ends", "day", "xd_seg_id"],
+    *["direction", "to_point_lat", "to_point_lon"],
+    *["max_duration_minutes", "max_length_miles", "end_segment_offset_miles"],
+]
 _SCORE_STEPS = 100_000
 
 
@@ -49,13 +54,14 @@ def describe_reports(occurrences: DataFrame) -> DataFrame:
     reports = materialize(
         with_epoch_span(ids)
         .withColumn("day", F.floor(F.col("begins") / (24 * HOUR_SECONDS)))
-        .drop("start_date", "end_date", "from_intersection_name", "to_intersection_name")
+        .select(*_DESCRIBING)
     )
+    miles = geo.distance("point", "leader.point").alias("miles")
+    match = F.struct("leader.rank", "leader.begins", "leader.id", "leader.ends", miles)
     leaders = (
         open_neighbours(placed_reports(reports), SAME_PLACE_MILES)
-        .groupBy("id", "point")
-        .agg(F.min("leader").alias("leader"))
-        .select("id", "leader", geo.distance("point", "leader.point").alias("miles"))
+        .groupBy("id")
+        .agg(F.min(match).alias("leader"))
     )
     segment_day = ["xd_seg_id", "day"]
     traffic = reports.dropna(subset=segment_day).groupBy(*segment_day).count()

@@ -5,6 +5,10 @@ a cube has a *leader*: of the reports that have begun in it, the one that lasts
 asks each cube within reach for its leader. If that one is near, no other report of the cube
 matters. If it is too far, a cube with few reports is searched directly, and a crowded one is cut
 into smaller cubes and asked again.
+
+Nearly all questions are settled after a single shuffle, by a sweep through each block of cubes and
+day. Joins, which move a report many times but can split any crowd, settle the rest: those whose
+leader is too far, and those of a block and day with too many reports for one task.
 """
 
 import math
@@ -16,22 +20,27 @@ from pyspark.sql import functions as F
 from tailback.functions import geo
 from tailback.functions.times import HOUR_SECONDS
 from tailback.operators.joins import lookup
-from tailback.operators.ordered import hour_of, in_hours_open
+from tailback.operators.ordered import day_of, hour_of, in_hours_open, in_later_periods
 from tailback.storage.scratch import materialize, materialize_measured
 
 CROWD = 64
+SWEEP_ROWS = 200_000
 
 _REPORT = ["id", "direction", "point", "begins", "ends"]
 _LEADER = "struct(-ends AS rank, begins, id, ends, point)"
 _LEADERS_TURN = "struct(leader.begins, leader.rank, leader.id)"
 _OWN_TURN = "struct(begins, -ends AS rank, id)"
 _SLOT = ["cube", "hour", "direction"]
+_SWEEP = ["block", "day", "direction"]
+_CUBES_PER_SWEEP_SIDE = 32
 _SUBDIVISION = 4
 _FINEST_LEVEL = 8
 _REACHES_PER_BLOCK = 4
 
 
-def open_neighbours(reports: DataFrame, miles: float, crowd: int = CROWD) -> DataFrame:
+def open_neighbours(
+    reports: DataFrame, miles: float, crowd: int = CROWD, sweep_rows: int = SWEEP_ROWS
+) -> DataFrame:
     """Pair reports with earlier ones within ``miles`` that are still open when they begin.
 
     ``reports`` has a unique ``id``, ``direction``, ``point``, and ``begins`` and ``ends`` in
@@ -39,12 +48,91 @@ def open_neighbours(reports: DataFrame, miles: float, crowd: int = CROWD) -> Dat
     the one with the smaller id, is the earlier. The result has a report's columns and a ``leader``
     struct. It holds only a few pairs per report, always including the longest-lasting match in each
     cube: ``min(leader)`` is the best match overall, and the pairs connect all that matches would.
+    ``crowd`` and ``sweep_rows`` only choose how a match is found.
     """
     reach = geo.chord_miles(miles)
     side = 0.999 * reach / math.sqrt(3)
-    members = reports.withColumn("cube", geo.cube("point", side))
-    askers = members.withColumnRenamed("cube", "home")
-    cubes = _cubes_around(members, reach)
+    members = reports.select(*_REPORT, geo.cube("point", side).alias("cube"))
+    visits = _visits(reports.select(*_REPORT), reach, _CUBES_PER_SWEEP_SIDE * side)
+    overfull, measured = materialize_measured(
+        visits.groupBy(*_SWEEP).count().where(F.col("count") > sweep_rows), n=F.count("*")
+    )
+    found = []
+    if measured["n"]:
+        askers = lookup(visits.where("asks"), overfull, _SWEEP, "left_semi")
+        askers = askers.select(*_REPORT, geo.cube("point", side).alias("home")).distinct()
+        found += _joined(askers, members, _cubes_around(members, reach), side, reach, crowd)
+        visits = lookup(visits, overfull, _SWEEP, "left_anti")
+
+    is_near = geo.distance("point", "leader.point") <= reach
+    answers, measured = materialize_measured(_swept(visits, side, reach), far=F.count_if(~is_near))
+    found.append(answers.where(is_near).drop("cube"))
+    if measured["far"]:
+        askers = materialize(answers.where(~is_near).selectExpr(*_REPORT, "cube AS home"))
+        members = materialize(_met_by(members, askers)).withColumn("home", F.col("cube"))
+        found += _joined(askers, members, _boxes(members, "home"), side, reach, crowd)
+    return reduce(DataFrame.unionByName, found)
+
+
+def _visits(reports: DataFrame, reach: float, block: float) -> DataFrame:
+    """Each report in every block and day where it ``asks`` for leaders, or ``stays`` to be one."""
+    home = geo.cube("point", block)
+    arrivals = (
+        reports.withColumn("block", F.explode(geo.cubes_within("point", "point", reach, block)))
+        .withColumn("day", day_of("begins"))
+        .withColumns({"asks": F.lit(True), "stays": F.col("block") == home})
+    )
+    at_home, nights = reports.withColumn("block", home), day_of("ends") - day_of("begins")
+    overnight = at_home.where(nights == 1).withColumn("day", day_of("ends"))
+    lasting, place = materialize(at_home.where(nights > 1)), ["block", "direction"]
+    wanted = lookup(arrivals, lasting.select(*place).distinct(), place, "left_semi")
+    later = materialize(in_later_periods(lasting, wanted, place, "day", day_of))
+    return arrivals.unionByName(
+        overnight.unionByName(later).withColumns({"asks": F.lit(False), "stays": F.lit(True)})
+    )
+
+
+def _swept(visits: DataFrame, side: float, reach: float) -> DataFrame:
+    """The open ``leader`` of each ``cube`` in a report's reach; both windows share one shuffle."""
+    occupied = F.collect_set(F.when(F.col("stays"), geo.cube_centre("point", side)))
+    apart = " + ".join(f"pow(centre.{axis} - point.{axis}, 2)" for axis in geo.AXES)
+    in_reach = f"filter(centres, centre -> {apart} <= {(reach + side) ** 2!r}d)"
+    is_member = F.col("stays") & (F.col("cube") == geo.cube("point", side))
+    earlier = (
+        Window.partitionBy(*_SWEEP, "cube")
+        .orderBy("begins", F.desc("ends"), "id")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        visits.withColumn("centres", occupied.over(Window.partitionBy(*_SWEEP)))
+        .withColumn("centre", F.explode(F.expr(in_reach)))
+        .withColumn("cube", geo.cube("centre", side))
+        .withColumn("member", F.when(is_member, F.col("point")))
+        .withColumns(
+            {
+                "leader": F.expr(f"min(if(member IS NULL, NULL, {_LEADER}))").over(earlier),
+                "box": geo.bounding_box_over("member", earlier),
+            }
+        )
+        .where("asks AND leader.ends >= begins")
+        .where(geo.distance_to_box("point", "point", "box") <= reach)
+        .select(*_REPORT, "cube", "leader")
+    )
+
+
+def _met_by(members: DataFrame, askers: DataFrame) -> DataFrame:
+    """The members of the cubes that are asked, but for those whose only day has no question."""
+    days = F.explode(F.array(day_of("begins"), F.lit(None))).alias("day")
+    asked = materialize(askers.select(F.col("home").alias("cube"), "direction", days).distinct())
+    only_day = F.when(day_of("begins") == day_of("ends"), day_of("begins"))
+    dated = members.withColumn("day", only_day)
+    return lookup(dated, asked, ["cube", "direction", "day"], "left_semi").drop("day")
+
+
+def _joined(
+    askers: DataFrame, members: DataFrame, cubes: DataFrame, side: float, reach: float, crowd: int
+) -> list[DataFrame]:
+    """The matches of ``askers`` among the members of the ``cubes`` listed for their ``home``."""
     found = []
     for level in range(_FINEST_LEVEL + 1):
         questions = materialize(
@@ -77,7 +165,7 @@ def open_neighbours(reports: DataFrame, miles: float, crowd: int = CROWD) -> Dat
             "left_semi",
         ).withColumn("cube", geo.cube("point", side))
         cubes = _boxes(members, "home")
-    return reduce(DataFrame.unionByName, found)
+    return found
 
 
 def _boxes(members: DataFrame, *keys: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Calculations along an order that avoid putting a whole key in one window."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,7 +11,7 @@ from tailback.session import task_slots
 from tailback.storage.scratch import materialize
 
 _CELLS = 128
-_CELL_HOURS = [_CELLS**level for level in range(4)]
+_CELL_WIDTHS = [_CELLS**level for level in range(4)]
 
 
 def running_totals(
@@ -138,29 +138,46 @@ def hour_of(second: str) -> Column:
     return F.floor(F.col(second) / HOUR_SECONDS)
 
 
+def day_of(second: str) -> Column:
+    """The epoch day that holds the epoch second in a column."""
+    return F.floor(F.col(second) / (24 * HOUR_SECONDS))
+
+
 def in_hours_open(intervals: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each interval in the ``hour`` of its start, and in every later ``wanted`` one it reaches.
+    """Each interval in the ``hour`` of its start, and in every later ``wanted`` one it reaches."""
+    later = in_later_periods(intervals, wanted, keys, "hour", hour_of)
+    return intervals.withColumn("hour", hour_of("begins")).unionByName(later)
+
 
-    ``wanted`` has ``keys`` and ``hour``. An interval is cut into up to 129 cells of the width that
-    suits its length, and an hour looks into one cell of each width. So the cost follows the hours
-    that are asked for, even if an interval lasts for millennia.
+def in_later_periods(
+    intervals: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    period: str,
+    period_of: Callable[[str], Column],
+) -> DataFrame:
+    """Each interval in every ``wanted`` hour or day that it reaches after that of its start.
+
+    ``wanted`` has ``keys`` and the column ``period``. An interval is cut into up to 129 cells of
+    the width that suits its length, and a period looks into one cell of each width. So the cost
+    follows the periods that are asked for, even if an interval lasts for millennia.
     """
-    first, last = hour_of("begins"), hour_of("ends")
-    width = F.coalesce(*[F.when(last - first <= _CELLS * hours, hours) for hours in _CELL_HOURS])
+    first, last = period_of("begins"), period_of("ends")
+    width = F.coalesce(*[F.when(last - first <= _CELLS * each, each) for each in _CELL_WIDTHS])
     cells = F.sequence(F.floor((first + 1) / F.col("_width")), F.floor(last / F.col("_width")))
     lasting = intervals.where(last > first).withColumn("_width", width)
-    hours = (
-        wanted.select(*keys, "hour")
+    periods = (
+        wanted.select(*keys, period)
         .distinct()
-        .withColumn("_width", F.explode(F.lit(_CELL_HOURS)))
-        .withColumn("_cell", F.expr("floor(hour / _width)"))
+        .withColumn("_width", F.explode(F.lit(_CELL_WIDTHS)))
+        .withColumn("_cell", F.expr(f"floor({period} / _width)"))
     )
-    later = (
+    return (
         lasting.withColumn("_cell", F.explode(cells))
-        .join(hours.hint("merge"), [*keys, "_width", "_cell"])
-        .where(F.col("hour").between(first + 1, last))
+        .join(periods.hint("merge"), [*keys, "_width", "_cell"])
+        .where(F.col(period).between(first + 1, last))
+        .drop("_width", "_cell")
     )
-    return intervals.withColumn("hour", first).unionByName(later.drop("_width", "_cell"))
 
 
 def _rows_so_far(keys: Sequence[str], order: str) -> WindowSpec:

@@ -120,6 +120,34 @@ def test_few_pairs_give_the_best_match_and_the_same_groups_as_all_pairs(spark, c
     assert groups_by_search(few) == groups_by_search(every)
 
 
+@pytest.mark.parametrize("sweep_rows", [90, 10_000])
+def test_matches_across_days_and_blocks_are_found_however_full_a_block_is(spark, sweep_rows):
+    draw, rows = random.Random(6), []
+    for number in range(600):
+        # Four blocks meet where the equator crosses the date line.
+        place = (draw.uniform(-0.008, 0.008), draw.choice([-1, 1]) * draw.uniform(179.992, 180))
+        begins = 1800 * int(draw.triangular(-100, 140))
+        minutes = draw.choice([0, 30, 60] * 12 + [1500, 5000])
+        rows.append((f"{number:03d}", *place, begins, begins + 60 * minutes))
+    matches = defaultdict(list)
+    for id, *place, begins, ends in rows:
+        for other, *spot, began, ended in rows:
+            is_open = (began, -ended, other) < (begins, -ends, id) and ended >= begins
+            if is_open and haversine_miles(place, spot) <= 0.25:
+                matches[id].append((-ended, began, other))
+
+    reports = spark.createDataFrame(rows, ["id", "lat", "lon", "begins", "ends"])
+    reports = reports.withColumns({"direction": F.lit("N"), "point": geo.position("lat", "lon")})
+    found = defaultdict(list)
+    for row in open_neighbours(materialize(reports), 0.25, sweep_rows=sweep_rows).collect():
+        found[row.id].append(row.leader[:3])
+
+    assert {id: min(found[id]) for id in found} == {id: min(matches[id]) for id in matches}
+    assert all(set(found[id]) <= set(matches[id]) for id in found)
+    few, every = ([(a, b) for a in side for *_, b in side[a]] for side in (found, matches))
+    assert groups_by_search(few) == groups_by_search(every)
+
+
 def test_twenty_thousand_copies_of_one_report_are_never_paired(spark):
     original = occurrences(spark, occurrence(from_intersection_name="Birch St"))
     numbers = F.expr("explode(transform(sequence(10000, 29999), n -> string(n)))")

@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tailback.models import duplicates
 from tailback.operators.joins import lookup
 from tailback.operators.summaries import count_table, hour_summary, impact_table
 from tailback.plans import audits, exchange, learning, loading, reports, roads, steps
 from tailback.sources.dataset import Dataset
+from tests.builders import occurrence, occurrences
 
 
 @pytest.fixture
@@ -49,6 +51,17 @@ def test_graphs_use_neither_python_nor_a_single_task(physical_plans, plan):
     assert not re.search("Python|Arrow|Pandas|Coalesce|SinglePartition", physical)
 
 
+def shuffles_of_positions(physical_plans, operator):
+    """Not counting the join in cells of time, which takes only reports that last for days."""
+    rows = [occurrence("a"), occurrence("b", "2024-01-10 13:10:00")]
+    physical = "".join(physical_plans(lambda spark, _: operator(occurrences(spark, *rows))))
+    return len(re.findall(r"\) Exchange\nInput (?!.*_cell#).*\bpoint#", physical))
+
+
+def test_describing_reports_shuffles_their_positions_once(physical_plans):
+    assert shuffles_of_positions(physical_plans, duplicates.describe_reports) == 1
+
+
 @pytest.mark.parametrize(
     ("plan", "exchanges"),
     [
