@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tailback.analytics import relations
 from tailback.models import duplicates
 from tailback.operators.joins import lookup
 from tailback.operators.summaries import count_table, hour_summary, impact_table
@@ -62,6 +63,11 @@ def test_describing_reports_shuffles_their_positions_once(physical_plans):
     assert shuffles_of_positions(physical_plans, duplicates.describe_reports) == 1
 
 
+@pytest.mark.parametrize("operator", [relations.duplicate_groups, relations.duplicate_candidates])
+def test_finding_duplicates_shuffles_their_positions_once(physical_plans, operator):
+    assert shuffles_of_positions(physical_plans, operator) == 1
+
+
 @pytest.mark.parametrize(
     ("plan", "exchanges"),
     [
