@@ -15,14 +15,15 @@ from tailback.storage.scratch import materialize
 
 SAME_PLACE_MILES = 0.25
 
+_HEAD = ("to_point_lat", "to_point_lon")
+
 
 def placed_reports(timed: DataFrame) -> DataFrame:
     """Of rows with ``begins`` and ``ends``, those that have a span, a direction and a head."""
-    head = ("to_point_lat", "to_point_lon")
     return (
         timed.where("begins <= ends AND direction IS NOT NULL")
-        .where(geo.usable_point(*head))
-        .select("id", "direction", geo.position(*head).alias("point"), "begins", "ends")
+        .where(geo.usable_point(*_HEAD))
+        .select("id", "direction", geo.position(*_HEAD).alias("point"), "begins", "ends")
     )
 
 
@@ -32,7 +33,7 @@ def duplicate_candidates(occurrences: DataFrame, miles: float = SAME_PLACE_MILES
     ``covered_by`` is the covering id that ends last, then begins first, then is smallest.
     """
     return (
-        _neighbours(occurrences, miles)
+        _neighbours(_latest_spans(occurrences, *_HEAD), miles)
         .where("leader.ends >= ends")
         .groupBy("id")
         .agg(F.expr("min(leader).id AS covered_by"))
@@ -41,8 +42,11 @@ def duplicate_candidates(occurrences: DataFrame, miles: float = SAME_PLACE_MILES
 
 def duplicate_groups(occurrences: DataFrame, miles: float = SAME_PLACE_MILES) -> DataFrame:
     """Groups of ids that overlap in time at nearly the same place, directly or through others."""
-    edges = _neighbours(occurrences, miles).selectExpr("id AS a", "leader.id AS b")
-    return connected_groups(edges).withColumnRenamed("node", "id")
+    latest = _latest_spans(occurrences, *_HEAD)
+    numbered = latest.withColumn("id", F.col("serial"))
+    edges = _neighbours(numbered, miles).selectExpr("id AS a", "leader.id AS b")
+    names = latest.selectExpr("serial AS node", "id AS name")
+    return connected_groups(edges, names).withColumnRenamed("node", "id")
 
 
 def spillback_chains(occurrences: DataFrame) -> DataFrame:
@@ -51,8 +55,8 @@ def spillback_chains(occurrences: DataFrame) -> DataFrame:
     A queue's parent is the newest queue standing with its tail at the child's head. Queues are not
     paired: heads and tails meet in bins of time, once each is reduced to its distinct seconds.
     """
-    queues = materialize(
-        with_epoch_span(latest_occurrences(occurrences))
+    queues = (
+        _latest_spans(occurrences, "to_intersection_name", "from_intersection_name")
         .where("begins <= ends AND direction IS NOT NULL")
         .withColumnsRenamed({"to_intersection_name": "head", "from_intersection_name": "tail"})
         .select("id", "head", "tail", "direction", "begins", "ends")
@@ -61,9 +65,12 @@ def spillback_chains(occurrences: DataFrame) -> DataFrame:
     return trace_to_roots(lookup(queues, parents, ["head", "direction", "begins"]))
 
 
-def _neighbours(occurrences: DataFrame, miles: float) -> DataFrame:
-    reports = placed_reports(with_epoch_span(latest_occurrences(occurrences)))
-    return open_neighbours(materialize(reports), miles)
+def _latest_spans(occurrences: DataFrame, *place: str) -> DataFrame:
+    return latest_occurrences(with_epoch_span(occurrences), [*place, "direction", "begins", "ends"])
+
+
+def _neighbours(timed: DataFrame, miles: float) -> DataFrame:
+    return open_neighbours(placed_reports(timed), miles)
 
 
 def _parents(queues: DataFrame) -> DataFrame:

@@ -28,9 +28,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def connected_groups(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with the smallest node of its component, ``group_id``, and ``group_size``."""
+def connected_groups(edges: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Each ``node`` with the smallest node of its component, ``group_id``, and ``group_size``.
+
+    Every pass moves the nodes several times, so long names are best replaced by numbers. Given
+    ``names``, with the ``name`` of each ``node``, the result is that of edges between the names.
+    """
     labels = connected_components(edges)
+    if names is not None:
+        labels = labels.join(names, "node").selectExpr("name AS node", "component")
     groups = labels.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tailback.functions.roads import TICKS_PER_MILE
 
+_SIEVE_BUCKETS = 2**22
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may be hot, to ``table``; null matches null.
@@ -25,6 +27,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop(*renamed.values())
 
 
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose ``keys`` are in ``table``, and some others; null matches null.
+
+    A semi-join shuffles every row as soon as the table is too large to broadcast. Here the rows
+    never move: only the hash buckets that the table fills are broadcast, and their number is
+    bounded. A larger table lets more other rows through. Keys must be of one type on both sides.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_SIEVE_BUCKETS))
+    filled = table.select(bucket.alias("_bucket")).distinct()
+    return rows.join(F.broadcast(filled), bucket == F.col("_bucket"), "left_semi")
+
+
 @dataclass(frozen=True)
 class Bins:
     """Equal bins over the usual extent of an axis.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tailback.functions import geo
 from tailback.functions.times import HOUR_SECONDS
-from tailback.operators.joins import lookup
+from tailback.operators.joins import lookup, sift
 from tailback.operators.ordered import day_of, hour_of, in_hours_open, in_later_periods
 from tailback.storage.scratch import materialize, materialize_measured
 
@@ -69,7 +69,7 @@ def open_neighbours(
     found.append(answers.where(is_near).drop("cube"))
     if measured["far"]:
         askers = materialize(answers.where(~is_near).selectExpr(*_REPORT, "cube AS home"))
-        members = materialize(_met_by(members, askers)).withColumn("home", F.col("cube"))
+        members = _met_by(members, askers)
         found += _joined(askers, members, _boxes(members, "home"), side, reach, crowd)
     return reduce(DataFrame.unionByName, found)
 
@@ -85,7 +85,7 @@ def _visits(reports: DataFrame, reach: float, block: float) -> DataFrame:
     at_home, nights = reports.withColumn("block", home), day_of("ends") - day_of("begins")
     overnight = at_home.where(nights == 1).withColumn("day", day_of("ends"))
     lasting, place = materialize(at_home.where(nights > 1)), ["block", "direction"]
-    wanted = lookup(arrivals, lasting.select(*place).distinct(), place, "left_semi")
+    wanted = sift(arrivals, lasting, place)
     later = materialize(in_later_periods(lasting, wanted, place, "day", day_of))
     return arrivals.unionByName(
         overnight.unionByName(later).withColumns({"asks": F.lit(False), "stays": F.lit(True)})
@@ -121,12 +121,19 @@ def _swept(visits: DataFrame, side: float, reach: float) -> DataFrame:
 
 
 def _met_by(members: DataFrame, askers: DataFrame) -> DataFrame:
-    """The members of the cubes that are asked, but for those whose only day has no question."""
-    days = F.explode(F.array(day_of("begins"), F.lit(None))).alias("day")
-    asked = materialize(askers.select(F.col("home").alias("cube"), "direction", days).distinct())
-    only_day = F.when(day_of("begins") == day_of("ends"), day_of("begins"))
-    dated = members.withColumn("day", only_day)
-    return lookup(dated, asked, ["cube", "direction", "day"], "left_semi").drop("day")
+    """The members that may be open when their cube is asked; that cube becomes their ``home``.
+
+    One that ends on its first day needs a question on that day, and one that ends by its second
+    hour needs one in those two hours. Longer ones have a null period, which every question marks.
+    """
+    members = members.withColumn("home", F.col("cube"))
+    for period_of, periods in ((day_of, 1), (hour_of, 2)):
+        first = period_of("begins")
+        marks = F.array(*[first - back for back in range(periods)], F.lit(None))
+        asked = askers.withColumn("period", F.explode(marks))
+        dated = members.withColumn("period", F.when(period_of("ends") - first < periods, first))
+        members = sift(dated, asked, ["home", "direction", "period"]).drop("period")
+    return materialize(members)
 
 
 def _joined(
@@ -158,12 +165,7 @@ def _joined(
             break
         side /= _SUBDIVISION
         askers = answers.where("outcome = 'divide'").selectExpr(*_REPORT, "cube AS home")
-        members = lookup(
-            members.selectExpr(*_REPORT, "cube AS home"),
-            askers.select("direction", "home").distinct(),
-            ["home", "direction"],
-            "left_semi",
-        ).withColumn("cube", geo.cube("point", side))
+        members = _met_by(members, askers).withColumn("cube", geo.cube("point", side))
         cubes = _boxes(members, "home")
     return found
 

@@ -4,10 +4,15 @@ The winner is the greatest struct of a row's values. Unlike a ranking window thi
 map side, so a hot id never gathers in one task, and ties always fall the same way.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailback.functions.times import epoch_micros
+from tailback.operators.joins import sift
 from tailback.schemas import OCCURRENCES, WIDE
+from tailback.storage.scratch import materialize, materialize_measured
 
 
 def newest_delivery() -> Column:
@@ -15,14 +20,26 @@ def newest_delivery() -> Column:
     return F.expr(f"max({_row_sql(OCCURRENCES.names, 'landed_at')})")
 
 
-def latest_occurrences(occurrences: DataFrame) -> DataFrame:
-    """The most recently delivered row of each id; rows without an id are left out."""
-    return (
-        occurrences.where("id IS NOT NULL")
-        .groupBy("id")
-        .agg(newest_delivery().alias("row"))
-        .select("id", "row.*")
-    )
+def latest_occurrences(occurrences: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The most recently delivered row of each id; rows without an id are left out.
+
+    Given ``columns``, raw or derived from raw ones, the result has only those, ``id`` and a unique
+    ``serial`` number, and is materialized. The same row wins, but its other values are shuffled
+    only where they have a tie to break.
+    """
+    rows = occurrences.where("id IS NOT NULL")
+    if not columns:
+        return rows.groupBy("id").agg(newest_delivery().alias("row")).select("id", "row.*")
+
+    wanted = F.struct(*columns)
+    latest, measured = materialize_measured(_last_listed(rows, wanted), ties=F.count_if("tied"))
+    settled = latest.where("NOT tied").drop("tied")
+    if not measured["ties"]:
+        return settled
+    tied = latest.where("tied").select("id", "serial")
+    winner = F.max_by(wanted, F.expr(_row_sql(OCCURRENCES.names, "landed_at")))
+    winners = sift(rows, tied, ["id"]).groupBy("id").agg(winner.alias("row")).join(tied, "id")
+    return settled.unionByName(materialize(winners.select("id", "serial", "row.*")))
 
 
 def distinct_facts(facts: DataFrame) -> DataFrame:
@@ -38,6 +55,19 @@ def distinct_facts(facts: DataFrame) -> DataFrame:
     )
 
 
+def _last_listed(rows: DataFrame, wanted: Column) -> DataFrame:
+    """Each id's ``wanted`` values by landing time and index alone; ``tied`` if several remain."""
+    order = [epoch_micros(F.col("landed_at")), F.col("bottleneck_summary_index")]
+    reverse = [part for value in order for part in (value.isNull(), F.bitwise_not(value))]
+    greatest = F.max(F.struct(*order, wanted.alias("row")))["row"]
+    least = F.min(F.struct(*reverse, wanted.alias("row")))["row"]
+    return (
+        rows.groupBy("id")
+        .agg(greatest.alias("row"), (greatest != least).alias("tied"))
+        .select("id", F.monotonically_increasing_id().alias("serial"), "row.*", "tied")
+    )
+
+
 def _row_sql(columns: list[str], first: str) -> str:
     others = [name for name in columns if name not in ("id", first)]
     return f"struct({', '.join([first, *others])})"

@@ -15,6 +15,7 @@ from tailback.operators.graph import connected_groups, trace_to_roots
 from tailback.operators.joins import Bins, overlap_join
 from tailback.operators.nearby import open_neighbours
 from tailback.operators.ordered import rank_with_totals, running_totals
+from tailback.operators.revisions import latest_occurrences
 from tailback.storage.scratch import materialize
 from tests.builders import labels, occurrence, occurrences, segment, segment_map
 from tests.compare import assert_same_rows
@@ -87,6 +88,29 @@ def test_components_of_a_long_chain_a_star_and_a_tangle(spark):
     assert_same_rows(groups, groups_by_search(edges))
 
 
+def test_groups_of_numbered_nodes_take_the_smallest_name(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")
+    names = spark.createDataFrame(list(enumerate("azxy")), "node long, name string")
+    assert_same_rows(connected_groups(edges, names), [(name, "x", 3) for name in "xyz"])
+
+
+def test_columns_that_are_not_asked_for_still_break_ties_between_deliveries(spark):
+    draw = random.Random(7)
+    choices = {
+        "landed_at": [None, datetime(1969, 6, 1), datetime(1969, 6, 1, microsecond=1)],
+        "bottleneck_summary_index": [None, -(2**31), 5],
+        "from_intersection_name": [None, "Alder Rd", "Cedar Way"],
+        "direction": [None, "Northbound", "Southbound"],
+        "to_point_lat": [None, 39.0, 40.0],
+    }
+    drawn = [{name: draw.choice(values) for name, values in choices.items()} for _ in range(2000)]
+    rows = occurrences(spark, *[occurrence(str(draw.randrange(500)), **row) for row in drawn])
+    columns = ["direction", "to_point_lat"]
+    latest = latest_occurrences(rows, columns)
+    assert_same_rows(latest.drop("serial"), latest_occurrences(rows).select("id", *columns))
+    assert latest.select("serial").distinct().count() == latest.count()
+
+
 def test_roots_are_found_however_deep(spark):
     links = spark.range(1, 300).selectExpr("id", "if(id < 200, id - 1, 100) AS parent_id")
     expected = [(n, 0, n if n < 200 else 101) for n in range(1, 300)]

@@ -10,6 +10,7 @@ from tailback.models import duplicates
 from tailback.operators.joins import lookup
 from tailback.operators.summaries import count_table, hour_summary, impact_table
 from tailback.plans import audits, exchange, learning, loading, reports, roads, steps
+from tailback.session import setting
 from tailback.sources.dataset import Dataset
 from tests.builders import occurrence, occurrences
 
@@ -68,6 +69,27 @@ def test_finding_duplicates_shuffles_their_positions_once(physical_plans, operat
     assert shuffles_of_positions(physical_plans, operator) == 1
 
 
+def test_grouping_duplicates_shuffles_no_unused_column_and_links_numbers(physical_plans):
+    rows = [occurrence("a"), occurrence("a"), occurrence("b", "2024-01-10 13:10:00")]
+    plans = physical_plans(lambda spark, _: relations.duplicate_groups(occurrences(spark, *rows)))
+    physical = "".join(plans)
+    assert not re.search(r"\) Exchange\nInput .*_name#|partial_max\(.*_name#", physical)
+    assert set(re.findall(r"ReadSchema: struct<a:(\w+)", physical)) == {"bigint"}
+
+
+def test_a_far_leader_does_not_send_all_reports_through_a_shuffle(spark, physical_plans):
+    rows = occurrences(
+        spark,
+        occurrence("far", minutes=30, to_point_lat=39.26),
+        occurrence("near", to_point_lat=39.26004),
+        occurrence("asker", "2024-01-10 13:10:00", to_point_lat=39.26364),
+    )
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        physical = "".join(physical_plans(lambda *_: relations.duplicate_groups(rows)))
+    assert "outcome#" in physical
+    assert set(re.findall(r"(\w+Join) LeftSemi", physical)) == {"BroadcastHashJoin"}
+
+
 @pytest.mark.parametrize(
     ("plan", "exchanges"),
     [
