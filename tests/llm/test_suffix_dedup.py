@@ -93,6 +93,24 @@ def test_levels_merge_like_a_binary_counter_across_jobs_and_stops(spark, tmp_pat
         index.add(texts)
 
 
+def test_runs_enter_the_shuffle_at_under_three_times_their_text(spark, tmp_path):
+    draw = random.Random(3)
+    rows = [(number, prose(draw, 500)) for number in range(60)]
+    runs = SuffixIndex(spark, str(tmp_path), 4)._sorted_runs(text_bytes(frame(spark, rows)))
+    [shuffled] = runs.selectExpr("sum(length(run))").first()
+    assert shuffled < 3 * sum(len(text.encode()) for _, text in rows)
+
+
+def test_long_and_short_runs_of_odd_rows_meet_in_one_shard(spark, tmp_path):
+    long = prose(random.Random(4), 2000)
+    rows = with_odd_rows([(1, long), (2, long[300:420]), (3, "\0" * 55), (4, "\0" * 50)])
+    texts, index = text_bytes(frame(spark, rows)), SuffixIndex(spark, str(tmp_path), 1)
+    runs = index._sorted_runs(texts).where("run IS NOT NULL")
+    assert {run.compressed for run in runs.collect()} == {True, False}
+    index.add(texts)
+    assert found(cut_spans(texts, index.repeats())) == by_remembering_strings(rows)
+
+
 def test_no_documents(spark):
     assert remove_repeated_strings(frame(spark, [])).isEmpty()
 
