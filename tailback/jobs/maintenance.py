@@ -34,27 +34,27 @@ def upsert_facts(
 ) -> MergeReport:
     """Merge each unflagged id's latest delivery into the facts, replacing all rows with that id.
 
-    Only partitions that hold a replaced row are rewritten. Rows without an id cannot be merged;
+    Incoming rows are written once, where they will stay. Only partitions that hold a replaced row
+    are rewritten, and both changes become visible together. Rows without an id cannot be merged;
     they replace the contents of ``quarantine``.
     """
     latest = conform_schema(drop_flagged(latest_occurrences(occurrences), labels), RECORD)
-    (incoming, measured), _ = concurrently(
+    (folders, incoming), _ = concurrently(
         facts.spark,
-        lambda: materialize_measured(latest, ids=F.count("*")),
+        lambda: facts.prepare(score_occurrences(latest)),
         lambda: quarantine.refresh(occurrences.where("id IS NULL")),
     )
-    ids = incoming.select("id")
-    replaced, days = (
-        facts.read()
-        .join(ids, "id", "left_semi")
-        .agg(F.count_distinct("id"), F.collect_set(F.expr("struct(date(start_date_et) AS day)")))
-        .first()
+    replaced, measured = materialize_measured(
+        _start_days(facts.read().join(incoming, "id", "left_semi")),
+        ids=F.count_if(F.col("number") == 0),
+        starts=F.collect_set("start"),
     )
+    report = MergeReport(incoming.count() - measured["ids"], measured["ids"])
     facts.rewrite_days(
-        [entry.day for entry in days],
-        lambda stored: stored.join(ids, "id", "left_anti").unionByName(score_occurrences(incoming)),
+        [start.day for start in measured["starts"]],
+        lambda stored: stored.join(replaced, "id", "left_anti"),
+        added=folders,
     )
-    report = MergeReport(measured["ids"] - replaced, replaced)
     log.info("Inserted %d ids and replaced %d", report.inserted, report.replaced)
     return report
 
@@ -99,3 +99,13 @@ def compact_facts(facts: Table) -> DataFrame:
     kept = materialize(distinct_facts(facts.read()))
     facts.refresh(kept.drop("copies"))
     return kept
+
+
+def _start_days(facts: DataFrame) -> DataFrame:
+    """Each id's different ``start`` days, numbered from 0; the struct keeps a null day in a set."""
+    starts = F.collect_set(F.expr("struct(date(start_date_et) AS day)"))
+    return (
+        facts.groupBy("id")
+        .agg(starts.alias("starts"))
+        .select("id", F.posexplode("starts").alias("number", "start"))
+    )

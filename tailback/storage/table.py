@@ -111,13 +111,28 @@ class Table:
         """Replace the table, its columns included."""
         self._store(self.version(), None, [], rows, None)
 
+    def prepare(self, rows: DataFrame) -> tuple[list[Part], DataFrame]:
+        """Write rows in the table's layout and types; return their folders and a read of them.
+
+        They are no part of the table until a :meth:`rewrite` adds those folders.
+        """
+        current = self.version()
+        parts = self._write(rows.to(self._read(current, []).schema), None)
+        return parts, self._read(current, parts)
+
     def rewrite(
-        self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]
+        self,
+        partitions: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        added: Collection[Part] = (),
     ) -> None:
-        """Replace what ``read(partitions)`` returns by ``change`` of it; other folders stay."""
+        """Replace what ``read(partitions)`` returns by ``change`` of it; other folders stay.
+
+        The folders ``added``, from :meth:`prepare`, become visible in the same step.
+        """
         current = self.version()
         affected = _holding(current.parts, partitions)
-        others = [part for part in current.parts if part not in affected]
+        others = [part for part in current.parts if part not in affected] + list(added)
         self._store(current, current.schema, others, change(self._read(current, affected)), None)
 
     def unused_folders(self) -> list[str]:

@@ -10,7 +10,7 @@ from tailback.operators.summaries import COUNT_COLUMNS, IMPACT_COLUMNS, hour_sum
 from tailback.session import concurrently
 from tailback.storage.ledger import Ledger
 from tailback.storage.scratch import materialize
-from tailback.storage.table import Table
+from tailback.storage.table import Part, Table
 
 Days = Collection[date | None]
 
@@ -35,9 +35,11 @@ class FactTable(Table):
         """The rows that start on these local days; ``None`` stands for rows without a start."""
         return self.read(_partitions(days)).where(starts_on(days))
 
-    def rewrite_days(self, days: Days, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite_days(
+        self, days: Days, change: Callable[[DataFrame], DataFrame], added: Collection[Part] = ()
+    ) -> None:
         """Rewrite only the partitions that hold these days; ``change`` gets all their rows."""
-        self.rewrite(_partitions(days), change)
+        self.rewrite(_partitions(days), change, added)
 
 
 class Summaries:

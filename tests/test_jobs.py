@@ -151,6 +151,36 @@ def test_a_merge_reports_and_can_be_repeated(spark, warehouse, tmp_path):
     assert quarantine.read().count() == 1
 
 
+def test_a_merge_keeps_odd_stored_rows_and_leaves_other_months_alone(spark, warehouse, tmp_path):
+    [other_month] = warehouse.facts.read().inputFiles()
+    cut = "x" * 36
+    staying = [occurrence(None), occurrence(None), occurrence("twice"), occurrence("twice")]
+    going = [occurrence(cut), occurrence(cut, "2023-02-01 12:00"), occurrence(cut, start_date=None)]
+    warehouse.facts.append(facts(spark, *staying, *going))
+    quarantine, flags = Table(spark, f"{tmp_path}/quarantine"), labels(spark, (None, "No"))
+    for ids, report in (([f"{cut}1", f"{cut}2", None, None], (1, 1)), ([], (0, 0))):
+        raw = occurrences(spark, *map(occurrence, ids))
+        merged = maintenance.upsert_facts(raw, flags, warehouse.facts, quarantine)
+        assert merged == maintenance.MergeReport(*report)
+        expected = facts(spark, OLD, *staying, occurrence(cut), occurrence(cut))
+        assert_same_rows(warehouse.facts.read(), expected)
+        assert quarantine.read().count() == ids.count(None)
+    assert other_month in warehouse.facts.read().inputFiles()
+
+
+def test_a_stopped_merge_shows_none_of_its_rows(spark, warehouse, tmp_path):
+    raw, seen = occurrences(spark, occurrence("old"), occurrence("new")), []
+    quarantine = Table(spark, f"{tmp_path}/quarantine")
+
+    def merge():
+        seen.append(stored_ids(warehouse))
+        maintenance.upsert_facts(raw, labels(spark), warehouse.facts, quarantine)
+
+    assert run_with_stops(merge) == 2
+    assert seen == [["old"]] * 3
+    assert_same_rows(warehouse.facts.read(), facts(spark, occurrence("old"), occurrence("new")))
+
+
 def test_a_reload_clears_quiet_days_and_leaves_other_months_alone(spark, warehouse):
     [other_month] = warehouse.facts.read().inputFiles()
     warehouse.facts.append(facts(spark, occurrence("gone", "2024-01-20 12:00")))

@@ -104,6 +104,13 @@ def test_no_shuffle_or_parse_is_wasted(physical_plans, plan, exchanges):
     assert "".join(physical).count("from_json") <= 1
 
 
+def test_a_merge_never_reads_its_incoming_rows_back_whole(physical_plans):
+    *writes, _ = physical_plans(loading.upsert_wide_facts)
+    scans = re.findall(r"Location: .*/(.*)\]\n(?:Pushed.*\n)?ReadSchema: (.*)", "".join(writes))
+    whole = sorted(source for source, columns in scans if "max_length_miles" in columns)
+    assert whole == ["occurrences.parquet", "occurrences.parquet", "wide_facts.parquet"]
+
+
 @pytest.mark.parametrize(
     ("plan", "column"),
     [
