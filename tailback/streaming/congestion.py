stream_congestion_alerts: stop shuffling a reading once per window

Symptom: Alerts over 0.05 GB of occurrences wrote and read 502 MB of shuffle.
Evidence: Each reading was copied into its four windows first, so the copies crossed the join with the touched windows (261 MB) and two aggregations (198 MB).
Fix: Readings now cross shuffles unexpanded: they are joined by segment and day, and the windows of a two-hour block are aggregated as columns of one row. The same windows are updated, and hot ones still spread by id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 804 -> 664 s, shuffle 5.35 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3135 -> 2063 s, shuffle 32.46 -> 13.19 GB, spill 0.00 -> 0.00 GB, read 8.99 -> 8.96 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 781 -> 673 s, shuffle 5.23 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 319 -> 302 MB.

@@ -21,6 +21,8 @@ from tailback.streaming.runner import run_available
 
 _QUARTER_SECONDS = 15 * 60
 _WINDOW_REACH = HOUR_SECONDS - _QUARTER_SECONDS
+_BLOCK_SECONDS = 2 * HOUR_SECONDS
+_DAY_SECONDS = 24 * HOUR_SECONDS
 
 
 class CongestionAlerts:
@@ -56,16 +58,8 @@ class CongestionAlerts:
         edges = [self._periods.of_second(f"quarter {sign} {_WINDOW_REACH}") for sign in "-+"]
         nearby = self._readings.read(named_in(arrived, *edges))
 
-        window = ["xd_seg_id", "window"]
-        touched = _in_windows(arrived).select(*window).distinct()
-        alerts = (
-            lookup(_in_windows(nearby), touched, window, "left_semi")
-            .groupBy(*window, "id")
-            .agg(F.max("impact").alias("impact"))
-            .groupBy("xd_seg_id", from_epoch_seconds(F.col("window")).alias("window_start_utc"))
-            .agg(F.count("*").alias("ids"), F.round(F.sum("impact"), 2).alias("impact_factor"))
-            .where(F.col("impact_factor") >= self._threshold)
-        )
+        totals = _window_totals(_in_touched_windows(nearby, arrived))
+        alerts = totals.where(F.col("impact_factor") >= self._threshold)
         self.alerts.upsert(alerts, load_id)
 
 
@@ -156,6 +150,60 @@ def _combined(pieces: DataFrame, *keys: str) -> DataFrame:
     return pieces.groupBy("xd_seg_id", *keys).agg(*merged, F.max("stored_end").alias("stored_end"))
 
 
+def _in_touched_windows(nearby: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each nearby reading in those of its windows that hold an arrived one.
+
+    Readings are joined by segment and day, so they cross the shuffle before they are copied into
+    windows. A day's set of ``fresh`` quarters is bounded by the clock, however hot the segment.
+    """
+    day = ["xd_seg_id", "day"]
+    touched = _in_days(arrived).groupBy(*day).agg(F.collect_set("quarter").alias("fresh"))
+    quarters = f"sequence(window, window + {_WINDOW_REACH}, {_QUARTER_SECONDS})"
+    return (
+        _in_windows(lookup(_in_days(nearby), touched, day))
+        .where(f"floor(window / {_DAY_SECONDS}) = day AND arrays_overlap(fresh, {quarters})")
+        .select("xd_seg_id", "window", "id", "impact")
+    )
+
+
+def _window_totals(placed: DataFrame) -> DataFrame:
+    """Each segment's and window's number of ids and the sum of their greatest impacts.
+
+    The windows that begin in one block of time are aggregated side by side, as columns. So an id
+    is shuffled once per block rather than once per window, and a hot window still spreads by id.
+    """
+    offsets = {f"at_{offset}": offset for offset in range(0, _BLOCK_SECONDS, _QUARTER_SECONDS)}
+    greatest = [
+        F.expr(f"max(if(window = block + {offset}, impact, NULL)) AS {name}")
+        for name, offset in offsets.items()
+    ]
+    totals = [
+        F.struct(
+            (F.col("block") + offset).alias("window"),
+            F.count(name).alias("ids"),
+            F.round(F.sum(name), 2).alias("impact_factor"),
+        )
+        for name, offset in offsets.items()
+    ]
+    start = from_epoch_seconds(F.col("window")).alias("window_start_utc")
+    return (
+        placed.withColumn("block", F.expr(f"window - pmod(window, {_BLOCK_SECONDS})"))
+        .groupBy("xd_seg_id", "block", "id")
+        .agg(*greatest)
+        .groupBy("xd_seg_id", "block")
+        .agg(F.array(*totals).alias("totals"))
+        .select("xd_seg_id", F.inline("totals"))
+        .where("ids > 0")
+        .select("xd_seg_id", start, "ids", "impact_factor")
+    )
+
+
+def _in_days(readings: DataFrame) -> DataFrame:
+    """Each reading on the one or two days on which its windows begin."""
+    first, last = (f"floor((quarter - {back}) / {_DAY_SECONDS})" for back in (_WINDOW_REACH, 0))
+    return readings.withColumn("day", F.expr(f"explode(sequence({first}, {last}))"))
+
+
 def _in_windows(readings: DataFrame) -> DataFrame:
     starts = f"sequence(quarter - {_WINDOW_REACH}, quarter, {_QUARTER_SECONDS})"
     return readings.withColumn("window", F.expr(f"explode({starts})"))

@@ -1,11 +1,13 @@
 """Arrival order, batch sizes, stops and replays must not change what a stream stores."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from tailback.plans.sql import definitions
+from tailback.session import setting
 from tailback.sources.dataset import Dataset
+from tailback.storage.keyed import KeyedTable
 from tailback.storage.ledger import Ledger
 from tailback.storage.table import Table
 from tailback.streaming.archives import ingest_new_archives
@@ -64,6 +66,54 @@ def test_a_batch_that_was_stored_but_not_acknowledged(spark, tmp_path, monkeypat
     assert [row.rows_seen for row in result(job).collect()] == [2]
 
 
+def test_alerts_across_midnight_count_an_id_once_and_skip_odd_rows(spark, tmp_path):
+    job = CongestionAlerts(spark, f"{tmp_path}/job", threshold=0)
+    night = "2024-01-10 23:50"
+    odd = [
+        occurrence(None, night),
+        occurrence("b", night, xd_seg_id=None),
+        occurrence("c", night, start_date=None),
+        occurrence("d", night, max_length_miles=None),
+    ]
+    first = [occurrence("a", night, 10)] * 2 + [occurrence("e", "2024-01-11 00:20", 1)]
+    for rows in (odd, first, [], [occurrence("a", "2024-01-11 00:20", 30)]):
+        job.run(land(occurrences(spark, *rows), tmp_path / "feed"))
+    untouched = {"10 23:00": (1, 20.0), "10 23:15": (1, 20.0)}
+    touched = dict.fromkeys(["10 23:30", "10 23:45", "11 00:00", "11 00:15"], (2, 62.0))
+    expected = [
+        (1, datetime.fromisoformat(f"2024-01-{start}"), *totals)
+        for start, totals in (untouched | touched).items()
+    ]
+    assert_same_rows(job.alerts.read(), expected)
+    changes = Table(spark, f"{tmp_path}/job/alerts")
+    assert changes.read_load(changes.version().load_ids[-1]).count() == len(touched)
+
+
+def shuffled_rows(node):
+    """How many rows each shuffle of an executed physical plan wrote."""
+    if node.nodeName() == "Exchange":
+        yield node.metrics().apply("shuffleRecordsWritten").value()
+    for place in range(node.children().size()):
+        yield from shuffled_rows(node.children().apply(place))
+
+
+def test_a_reading_is_not_shuffled_once_for_each_of_its_windows(spark, tmp_path, monkeypatch):
+    seen = []
+
+    def noting(table, alerts, load_id):
+        raised = len(alerts.collect())
+        seen.append((raised, max(shuffled_rows(alerts._jdf.queryExecution().executedPlan()))))
+
+    monkeypatch.setattr(KeyedTable, "upsert", noting)
+    feed = land(occurrences(spark, occurrence(minutes=200)), tmp_path / "feed")
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        CongestionAlerts(spark, f"{tmp_path}/job").run(feed)
+    assert seen == [(4, 1)]
+
+
 def test_a_late_row_unites_two_spells(spark, tmp_path):
     job, spell_sizes = CongestionSpells(spark, f"{tmp_path}/job"), []
     for starts in (["12:00", "12:25"], ["12:12"]):
