@@ -30,14 +30,19 @@ class SuffixArrays:
 
     Entries sort as plain bytes: by suffix, then by what precedes it, then by document. An entry
     without windows is a mark, which says that its seed is crowded.
+
+    With ``spaced_seeds``, a window prefers seeds whose lowest-hashing four bytes lie in their
+    middle (open syncmers; Edgar, 2021). Two of those cannot begin close together, so a text needs
+    fewer entries. Only arrays that chose their seeds in the same way can be compared.
     """
 
-    def __init__(self, window: int) -> None:
+    def __init__(self, window: int, spaced_seeds: bool = False) -> None:
         if not 10 <= window <= 255:
             raise ValueError("The match length must be between 10 and 255 bytes")
         self.window = window
         self.seed = max(8, window // 3)
         self.reach = window - self.seed
+        self.spaced_seeds = spaced_seeds
         self.entry = np.dtype(
             [
                 ("suffix", np.uint8, window),
@@ -188,19 +193,25 @@ class SuffixArrays:
         return self._from_column.take(starting, axis=0) ^ self._from_column.take(ended, axis=0)
 
     def _seed_of_each_window(self, text: bytes) -> np.ndarray:
-        """A sliding minimum, by doubling, over hashes that carry their position in the low half."""
+        """A sliding minimum over hashes that carry their position in the low half."""
         words = np.ndarray(len(text) - 7, "<u8", text, strides=1).copy()
         lowest = np.zeros(len(text) - self.seed + 1, np.uint64)
         for start in self._word_starts():
             lowest += words[start : start + len(lowest)]
             lowest *= _ODD + np.uint64(2 << 40)
+        if self.spaced_seeds:
+            lowest |= _SIGN
+            lowest[self._is_centred(text)] &= ~_SIGN
         lowest &= _HIGH_HALF
         lowest |= np.arange(len(lowest), dtype=np.uint64)
-        covered = 1
-        while covered <= self.reach:
-            step = min(covered, self.reach + 1 - covered)
-            lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-        return lowest.astype(np.int32)
+        return _sliding_minimum(lowest, self.reach + 1).astype(np.int32)
+
+    def _is_centred(self, text: bytes) -> np.ndarray:
+        """Whether each possible seed's middle four bytes hash lower than those on either side."""
+        hashes = np.ndarray(len(text) - 3, "<u4", text, strides=1) * np.uint32(_ODD >> 32)
+        count, half = len(text) - self.seed + 1, (self.seed - 4) // 2
+        middle, side = hashes[half:][:count], _sliding_minimum(hashes, half)
+        return (middle < side[:count]) & (middle < side[half + 1 :][:count])
 
     def _possible_matches(self, array: np.ndarray) -> np.ndarray:
         """A window has half its bytes on one side of the seed; a match must agree on that side."""
@@ -249,6 +260,15 @@ class SuffixArrays:
         return array.view(np.uint8).reshape(len(array), self.entry.itemsize)
 
 
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values, by doubling."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def _strings(rows: np.ndarray) -> np.ndarray:
     """Rows of bytes as strings of one width, which compare and sort byte by byte."""
     return np.ascontiguousarray(rows).reshape(-1).view(f"S{rows.shape[1]}")

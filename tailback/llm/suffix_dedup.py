@@ -106,9 +106,10 @@ class SuffixIndex:
         if latest := self._folder.last_name("states"):
             self._state = json.loads(self._folder.read_text(f"states/{latest}"))
         else:
-            settings = {"shards": shards, "match_bytes": match_bytes, "crowd": crowd}
+            settings = dict(shards=shards, match_bytes=match_bytes, crowd=crowd, spaced_seeds=True)
             self._state = settings | {"last_id": None, "levels": [], "findings": []}
-        self._arrays = SuffixArrays(self._state["match_bytes"])
+        spaced_seeds = self._state.get("spaced_seeds", False)
+        self._arrays = SuffixArrays(self._state["match_bytes"], spaced_seeds)
 
     @property
     def level_sizes(self) -> list[int]:

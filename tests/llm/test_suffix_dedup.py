@@ -1,4 +1,5 @@
 import hashlib
+import json
 import random
 import re
 
@@ -7,6 +8,7 @@ import pytest
 
 from tailback.llm import plans
 from tailback.llm.rows import text_bytes
+from tailback.llm.suffix_array import SuffixArrays
 from tailback.llm.suffix_dedup import SuffixIndex, cut_spans, remove_repeated_strings
 from tests.compare import assert_same_rows
 from tests.failures import run_with_stops
@@ -111,6 +113,31 @@ def test_long_and_short_runs_of_odd_rows_meet_in_one_shard(spark, tmp_path):
     assert found(cut_spans(texts, index.repeats())) == by_remembering_strings(rows)
 
 
+def test_a_new_index_needs_fewer_entries_than_plain_minimizers(spark, tmp_path):
+    parts = [(1, 0, prose(random.Random(5), 20_000).encode())]
+    spaced = SuffixIndex(spark, str(tmp_path), 1)._arrays.sample(parts)
+    assert len(spaced) < 0.92 * len(SuffixArrays(50).sample(parts))
+
+
+@pytest.mark.parametrize("size", [10, 21, 27, 50, 255])
+def test_a_window_gets_the_same_spaced_seed_wherever_it_stands(size):
+    arrays = SuffixArrays(size, spaced_seeds=True)
+    text = "".join(text for _, text in patchwork(random.Random(size), 20)).encode()
+    entries = arrays.sample([(1, 0, text)])
+    alone = [
+        arrays.sample([(1, start, text[start : start + size])])["position"].item()
+        for start in range(len(text) - size + 1)
+    ]
+    assert np.repeat(entries["position"], entries["windows"]).tolist() == alone
+
+
+def test_an_index_begun_without_spaced_seeds_goes_on_without(spark, tmp_path):
+    state = dict(shards=1, match_bytes=50, crowd=256, last_id=None, levels=[], findings=[])
+    (tmp_path / "states").mkdir()
+    (tmp_path / "states/0000000000.json").write_text(json.dumps(state))
+    assert not SuffixIndex(spark, str(tmp_path), 1)._arrays.spaced_seeds
+
+
 def test_no_documents(spark):
     assert remove_repeated_strings(frame(spark, [])).isEmpty()
 
